@@ -96,9 +96,9 @@ def csv_date_formats(spark: SparkSession, source: str) -> DataFrame:
         .selectExpr(
             "file_name",
             "date_values",
-            f"element_at(array{DATE_FORMATS}, guessed) AS guessed_format",
-            f"element_at(array{DATE_FORMATS}, best) AS best_format",
-            "date_values - coalesce(element_at(fits, guessed), 0) AS unreadable_as_guessed",
+            f"try_element_at(array{DATE_FORMATS}, guessed) AS guessed_format",
+            f"try_element_at(array{DATE_FORMATS}, best) AS best_format",
+            "date_values - coalesce(try_element_at(fits, guessed), 0) AS unreadable_as_guessed",
             "date_values - array_max(fits) AS unreadable_as_best",
         )
     )
