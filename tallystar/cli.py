@@ -30,7 +30,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     shared.add_argument("--output", help="new folder to write the result to, as Parquet")
-    shared.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
+    shared.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
     parser = argparse.ArgumentParser(prog="tallystar", description="Run one job or report.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)

@@ -1,4 +1,4 @@
 """Column expressions, built only from Spark's own functions so that they run in generated code.
 
-Arguments that stand for a column are column names or SQL expressions.
+Where a column is given as text, it may be a name or a SQL expression.
 """

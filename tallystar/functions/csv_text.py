@@ -41,15 +41,14 @@ def split_fields(line: str) -> Column:
     )
 
 
-def unescape(field: str) -> Column:
+def unescape(field: Column) -> Column:
     """A field of `split_fields` with its doubled quotes made single."""
-    return F.expr(f"""replace({field}, '""', '"')""")
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def field_value(field: str) -> Column:
+def field_value(field: Column) -> Column:
     """The text of a field of `split_fields`, or null if it is a null marker."""
-    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
-    return F.when(F.expr(f"{field} NOT IN ({markers})"), unescape(field))
+    return F.when(~field.isin(*NULL_MARKERS), unescape(field))
 
 
 def has_number_form(text: str, data_type: str) -> Column:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.dedup import first_per_key, upsert
 from tallystar.operators.joins import lookup
-from tallystar.plans.admission import check_complete
+from tallystar.plans.admission import check_complete, rejected
 from tallystar.plans.stars import DIM_CUSTOMER
 from tallystar.schemas import ORDER_LINES, WH_CUSTOMER
-from tallystar.session import cached, run_together
+from tallystar.session import run_together
+from tallystar.sources.scratch import materialize
 from tallystar.sources.store import open_target
 from tallystar.sources.tables import Source
 
@@ -38,21 +39,21 @@ def load_successive_exports(
         if lines.isEmpty():
             return _with_last_loaded(store.read(WH_CUSTOMER.name))
 
-    stored = store.read(WH_CUSTOMER.name) if store.has(WH_CUSTOMER.name) else tables.read(WH_CUSTOMER)
+    first_run = not store.has(WH_CUSTOMER.name)
+    stored = tables.read(WH_CUSTOMER) if first_run else store.read(WH_CUSTOMER.name)
     first_lines = first_per_key(lines, ["export_day", *DIM_CUSTOMER.key], DIM_CUSTOMER.attributes)
-    with cached(check_complete(first_lines)) as offers:
-        ledger = offers.groupBy("export_day").agg(
-            F.expr("count_if(reason IS NULL) AS accepted_offers"),
-            F.expr("count(reason) AS rejected_offers"),
-        )
-        rejected = offers.where("reason IS NOT NULL").hint("rebalance")
-        customers = _apply_offers(_with_last_loaded(stored), offers.where("reason IS NULL"))
-        writes = [
-            partial(store.replace, WH_CUSTOMER.name, customers),
-            partial(store.append, LOADED_EXPORTS, ledger),
-            partial(store.append, REJECTED_OFFERS, rejected),
-        ]
-        run_together(spark, writes)
+    offers = materialize(check_complete(first_lines))
+    customers = _apply_offers(_with_last_loaded(stored), offers.where("reason IS NULL"))
+    ledger = offers.groupBy("export_day").agg(
+        F.expr("count_if(reason IS NULL) AS accepted_offers"),
+        F.expr("count(reason) AS rejected_offers"),
+    )
+    writes = [
+        partial(store.replace, WH_CUSTOMER.name, customers),
+        partial(store.append, LOADED_EXPORTS, ledger),
+        partial(store.append, REJECTED_OFFERS, rejected(offers)),
+    ]
+    run_together(spark, writes)
     store.commit()
     return store.read(WH_CUSTOMER.name)
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType
 
 from tallystar.functions.dates import EXPORT_DATE_FORMAT
 from tallystar.functions.money import exact_total, stable_total
-from tallystar.jobs.etl import write_stars
+from tallystar.jobs.etl import published_stars, write_stars
 from tallystar.jobs.extract import stage_records
 from tallystar.jobs.warehouse import WarehouseLoad
 from tallystar.plans.deliveries import checked_records
@@ -34,13 +34,13 @@ def daily_refresh(
     inputs = Source(spark, source)
     store = open_target(spark, target, "daily_refresh")
 
-    staged = stage_records(store, checked_records(read_deliveries(inputs)))
+    staged, _ = stage_records(store, checked_records(read_deliveries(inputs)))
     store.commit()
 
     write_stars(store, staged, STAR_TABLES, date_format)
     store.commit()
 
-    WarehouseLoad(inputs, store, lambda table: store.read(table.name)).load_all()
+    WarehouseLoad(inputs, store, published_stars(store)).load_all()
     store.commit()
     return run_summary(store)
 

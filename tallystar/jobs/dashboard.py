@@ -10,13 +10,7 @@ from tallystar.functions.money import exact_total
 from tallystar.operators.ordering import with_position
 from tallystar.plans import charts
 from tallystar.plans.segments import segment_counts, value_segments
-from tallystar.plans.stars import (
-    DIM_LOCATION,
-    DIM_PRODUCT,
-    FACT_SALES,
-    FACT_SALES_BY_LOCATION,
-    read_star,
-)
+from tallystar.plans.stars import read_location_star, read_product_star
 from tallystar.schemas import WH_CUSTOMER, WH_CUSTOMER_ORDER
 from tallystar.session import run_together
 from tallystar.sources.scratch import materialize
@@ -36,10 +30,8 @@ def dashboard_refresh(spark: SparkSession, source: str, target: str | None = Non
     tables = Source(spark, source)
     orders = tables.read(WH_CUSTOMER_ORDER, "customer_name", "sales")
     customers = tables.read(WH_CUSTOMER, "customer_name")
-    by_country = charts.country_sales(
-        read_star(tables, FACT_SALES_BY_LOCATION), read_star(tables, DIM_LOCATION), monthly=True
-    )
-    by_line = _line_months(tables)
+    by_country = charts.country_sales(*read_location_star(tables), monthly=True)
+    by_line = charts.product_line_sales(*read_product_star(tables), monthly=True)
     parts = run_together(
         spark,
         [
@@ -64,7 +56,7 @@ def product_line_chart_json(
     point = F.struct(period().alias("period"), F.expr("coalesce(sales, 0) AS sales"))
     dated_points = F.collect_list(F.when(F.expr("time_index IS NOT NULL"), point))
     payloads = (
-        _line_months(Source(spark, source))
+        charts.product_line_sales(*read_product_star(Source(spark, source)), monthly=True)
         .where("productline IS NOT NULL")
         .groupBy("productline")
         .agg(F.sort_array(dated_points).alias("points"))
@@ -77,11 +69,6 @@ def product_line_chart_json(
     return open_target(spark, target, "dashboard").publish(PRODUCT_LINE_CHARTS, payloads)
 
 
-def _line_months(tables: Source) -> DataFrame:
-    facts, products = read_star(tables, FACT_SALES), read_star(tables, DIM_PRODUCT)
-    return charts.product_line_sales(facts, products, monthly=True)
-
-
 def _customer_points(orders: DataFrame, customers: DataFrame) -> DataFrame:
     totals = charts.customer_sales(orders, customers)
     counts = segment_counts(value_segments(orders))
@@ -112,11 +99,12 @@ def _product_points(line_months: DataFrame) -> DataFrame:
         .groupBy("productline")
         .agg(exact_total("sales").alias("sales"), F.sum("quantity").alias("quantity"))
     )
-    default_line = charts.only_line(line_months, None)
+    default_line = line_months.where(F.col("productline") == charts.default_line(line_months))
+    default_periods = charts.line_periods(default_line)
     fit = ("period", "actual", "predicted")
     return _stack(
         _points("sales_by_product_line", totals, "productline", "sales", "quantity"),
-        _points("sales_by_product_line_month", charts.line_periods(default_line), "period", "sales"),
+        _points("sales_by_product_line_month", default_periods, "period", "sales"),
         _points("predict_sales_month", charts.trend(line_months), *fit),
         _points("predict_sales_by_product_line_month", charts.trend(default_line), *fit),
     )

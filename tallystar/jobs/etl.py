@@ -11,6 +11,7 @@ from tallystar.plans.stars import (
     CUSTOMER_STAR,
     LOCATION_STAR,
     PRODUCT_STAR,
+    STAR_TABLES,
     StarTable,
     export_columns,
     unreadable_dates,
@@ -71,6 +72,11 @@ def write_stars(
     run_together(store.spark, (partial(store.replace, *output) for output in outputs.items()))
 
 
+def published_stars(store: Store) -> dict[StarTable, DataFrame]:
+    """All eight star tables of a store."""
+    return {table: store.read(table.name) for table in STAR_TABLES}
+
+
 def _run_star(
     spark: SparkSession,
     source: str,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.operators.filters import filter_late
 from tallystar.plans.deliveries import QUARANTINE_COLUMNS, STAGED_COLUMNS, checked_records
 from tallystar.schemas import ORDER_LINES
 from tallystar.sources.csv_files import read_deliveries
@@ -21,9 +22,9 @@ def extract_csv(spark: SparkSession, source: str, target: str | None = None) ->
     and returns the former.
     """
     store = open_target(spark, target, "extract_csv")
-    staged = stage_records(store, checked_records(read_deliveries(Source(spark, source))))
+    staged, _ = stage_records(store, checked_records(read_deliveries(Source(spark, source))))
     store.commit()
-    return staged
+    return staged.drop("file_name")
 
 
 def csv_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -33,16 +34,16 @@ def csv_quarantine(spark: SparkSession, source: str, target: str | None = None)
     `bad_column` names the first unreadable column.
     """
     checked = checked_records(read_deliveries(Source(spark, source)))
-    # A filter would be pushed below the parsing and repeat it for every field that it looks at.
-    refused = checked.select(
-        F.inline(F.when(F.isnotnull("reason"), F.array(F.struct(*QUARANTINE_COLUMNS))))
-    )
+    refused = filter_late(checked.select(*QUARANTINE_COLUMNS), "reason IS NOT NULL")
     return open_target(spark, target, QUARANTINE).publish(QUARANTINE, refused)
 
 
-def stage_records(store: Store, checked: DataFrame, *, append: bool = False) -> DataFrame:
-    """Write checked records to staging or to the quarantine in one pass; return those staged."""
+def stage_records(
+    store: Store, checked: DataFrame, *, append: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Write checked records to staging or the quarantine in one pass, and return both parts."""
     destination = F.expr(f"if(reason IS NULL, '{ORDER_LINES.name}', '{QUARANTINE}')")
     rows = checked.withColumn("raw_text", F.expr("if(reason IS NULL, NULL, raw_text)"))
     columns = {ORDER_LINES.name: STAGED_COLUMNS, QUARANTINE: QUARANTINE_COLUMNS}
-    return store.distribute(rows, destination, columns, append=append)[ORDER_LINES.name]
+    written = store.distribute(rows, destination, columns, append=append)
+    return written[ORDER_LINES.name], written[QUARANTINE]

@@ -4,20 +4,13 @@ A load inserts new keys and overwrites stored ones; it never deletes, and repeat
 nothing. Its first run starts from the wh_ tables in `source`, later runs from those in `target`.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.jobs.warehouse import WarehouseLoad, reject_log
-from tallystar.plans.stars import (
-    DIM_CUSTOMER,
-    DIM_LOCATION,
-    DIM_PRODUCT,
-    StarTable,
-    export_columns,
-    read_star,
-)
+from tallystar.plans.stars import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, StarTable, export_columns
 from tallystar.schemas import (
     ORDER_LINES,
     WAREHOUSE,
@@ -131,15 +124,7 @@ def rejects_dimensions(spark: SparkSession, source: str, target: str | None = No
 
 
 def _start_load(spark: SparkSession, source: str, target: str | None) -> WarehouseLoad:
-    tables = Source(spark, source)
-
-    def stored_keys(table: StarTable) -> DataFrame:
-        if tables.published.has(table.name):
-            return tables.published.read(table.name)
-        return tables.read(ORDER_LINES, *table.key)
-
-    store = open_target(spark, target, "warehouse")
-    return WarehouseLoad(tables, store, partial(read_star, tables), stored_keys)
+    return WarehouseLoad(Source(spark, source), open_target(spark, target, "warehouse"))
 
 
 def _upsert(spark: SparkSession, source: str, target: str | None, table: Table) -> DataFrame:
@@ -153,7 +138,7 @@ def _rejects(
     spark: SparkSession, source: str, target: str | None, table: Table, *shown: str
 ) -> DataFrame:
     load = _start_load(spark, source, target)
-    load.log_rejects(table, load.checked(table).where("reason IS NOT NULL"))
+    load.log_rejects(table, load.checked(table))
     load.store.commit()
     log = load.store.read(reject_log(table))
     return log.selectExpr("first_line_id AS line_id", "ordernumber", *shown, "reason")

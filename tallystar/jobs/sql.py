@@ -66,7 +66,8 @@ latest AS (
     FROM offers WHERE COLUMNS(*) IS NOT NULL
     QUALIFY export_day = max(export_day) OVER (PARTITION BY customername))""",
     """
-SELECT *, NULL::DATE AS last_loaded FROM wh_customer ANTI JOIN latest ON customer_name = customername
+SELECT *, NULL::DATE AS last_loaded
+FROM wh_customer ANTI JOIN latest ON customer_name = customername
 UNION ALL FROM latest""",
 )
 
@@ -166,7 +167,8 @@ _CHARTS = {
 DASHBOARD_REFRESH = " UNION ALL ".join(
     f"""
 SELECT '{report}' AS report, {name} AS series, {label} AS label,
-       row_number() OVER (PARTITION BY series ORDER BY {label}) AS point_no, {value}::DOUBLE AS value
+       row_number() OVER (PARTITION BY series ORDER BY {label}) AS point_no,
+       {value}::DOUBLE AS value
 FROM ({query})"""
     for report, (query, label, series) in _CHARTS.items()
     for name, value in series.items()

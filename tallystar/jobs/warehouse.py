@@ -1,14 +1,14 @@
 """One load of star tables into the warehouse; the batch and streaming jobs both run it."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallystar.operators.dedup import upsert
-from tallystar.operators.sizing import sized
+from tallystar.operators.sizing import local_rows, stored_if_large
 from tallystar.plans import admission, stars
-from tallystar.plans.stars import StarTable
+from tallystar.plans.stars import StarTable, read_star, scan_facts
 from tallystar.schemas import (
     WH_CUSTOMER,
     WH_CUSTOMER_ORDER,
@@ -19,7 +19,7 @@ from tallystar.schemas import (
     WH_TIME,
     Table,
 )
-from tallystar.session import cached, run_together
+from tallystar.session import run_together
 from tallystar.sources.blocks import OrderBlocks
 from tallystar.sources.store import Store
 from tallystar.sources.tables import Source
@@ -35,13 +35,6 @@ FED_BY = {
     WH_SALES_BY_LOCATION: stars.FACT_SALES_BY_LOCATION,
 }
 
-# Tables refer only to those of earlier waves; the tables of one wave load side by side.
-_WAVES = (
-    (WH_CUSTOMER, WH_PRODUCT, WH_TIME, WH_LOCATION),
-    (WH_CUSTOMER_ORDER, WH_SALES_BY_LOCATION),
-    (WH_SALES_FACT,),
-)
-
 
 def reject_log(table: Table) -> str:
     """The name under which the rows rejected for a warehouse table are published."""
@@ -51,81 +44,97 @@ def reject_log(table: Table) -> str:
 class WarehouseLoad:
     """Checks incoming star rows, merges the accepted ones, and logs the others.
 
-    A table starts from its published state in `store`, or on its first load from `opening`. The
-    caller commits the store, so readers see either none of a load or all of it.
-
-    `incoming` gives the rows of a star table, and `keys_from` rows with the same spread of keys
-    that are cheap to scan.
+    A table starts from its published state in `store`, on its first load from `source`, and empty
+    if `source` holds no warehouse at all. The incoming rows are the stars of `source`, unless
+    stored ones are passed as `incoming`. The caller commits the store, so readers see either none
+    of a load or all of it.
     """
 
     def __init__(
-        self,
-        opening: Source,
-        store: Store,
-        incoming: Callable[[StarTable], DataFrame],
-        keys_from: Callable[[StarTable], DataFrame] | None = None,
+        self, source: Source, store: Store, incoming: Mapping[StarTable, DataFrame] | None = None
     ):
         self.store = store
-        self._opening = opening
-        self._incoming = incoming
-        self._keys_from = keys_from or incoming
+        self._source = source
+        self._given = incoming or {}
         self._blocks: dict[Table, OrderBlocks] = {}
         self._loaded: set[Table] = set()
 
     def current(self, table: Table) -> DataFrame:
         """All of a warehouse table as it stands at this point of the load."""
         if self.store.has(table.name):
-            return self.store.read(table.name)
-        return self._opening.read(table)
+            return self.store.read(table.name).select(*table.columns)
+        if any(map(self._source.has, (table, *FED_BY))):
+            return self._source.read(table)
+        return local_rows(self.store.spark, [], table.ddl)
 
     def load_all(self) -> None:
-        """Load all seven tables, each after those it refers to."""
-        for wave in _WAVES:
-            run_together(self.store.spark, (partial(self.load, table) for table in wave))
+        """Load all seven tables, each after those it refers to and otherwise side by side."""
+
+        def load_in_turn(*tables: Table) -> None:
+            for table in tables:
+                self.load(table)
+
+        def load_sales() -> None:
+            parents = ((WH_CUSTOMER, WH_CUSTOMER_ORDER), (WH_PRODUCT,), (WH_TIME,))
+            run_together(self.store.spark, (partial(load_in_turn, *tables) for tables in parents))
+            self.load(WH_SALES_FACT)
+
+        load_locations = partial(load_in_turn, WH_LOCATION, WH_SALES_BY_LOCATION)
+        run_together(self.store.spark, [load_sales, load_locations])
 
     def load(self, table: Table) -> None:
         """Write one merged table and its reject log."""
-        with cached(self.checked(table)) as checked:
-            merge = partial(self._merge, table, checked.where("reason IS NULL"))
-            log = partial(self.log_rejects, table, checked.where("reason IS NOT NULL"))
-            run_together(self.store.spark, [merge, log])
+        checked = self.checked(table)
+        if table in (WH_CUSTOMER_ORDER, WH_SALES_FACT) or not self._is_stored(FED_BY[table]):
+            checked = stored_if_large(checked)
+        merge = partial(self._merge, table, checked.where("reason IS NULL"))
+        log = partial(self.log_rejects, table, checked)
+        run_together(self.store.spark, [merge, log])
         self._loaded.add(table)
 
     def checked(self, table: Table) -> DataFrame:
         """The star rows offered to a table, each with the `reason` to reject it, if any."""
-        rows = self._incoming(FED_BY[table])
+        star = FED_BY[table]
+        rows = self._given[star] if star in self._given else read_star(self._source, star)
         if table is WH_CUSTOMER_ORDER:
-            return admission.check_orders(
-                rows, self._claims(), self._stored(table), self._keys_from(FED_BY[table])
-            )
+            stored = self._stored(table)
+            return admission.check_orders(rows, self._claims(), stored, self._scan(star))
         if table is WH_SALES_FACT:
             orders, products = self._known_orders(), self._known(WH_PRODUCT)
-            return admission.check_sales(rows, orders, products, self._keys_from(FED_BY[table]))
+            return admission.check_sales(rows, orders, products, self._scan(star))
         if table is WH_SALES_BY_LOCATION:
             return admission.check_amounts(rows)
         return admission.check_complete(rows)
 
-    def log_rejects(self, table: Table, rejected: DataFrame) -> None:
+    def log_rejects(self, table: Table, checked: DataFrame) -> None:
         """Write the rejected rows in place of the last load's."""
-        self.store.replace(reject_log(table), rejected.hint("rebalance"))
+        self.store.replace(reject_log(table), admission.rejected(checked))
 
     def blocks(self, table: Table) -> OrderBlocks:
         """The blocks of a fact table that this load rewrites: on its first load, all of them."""
         if table not in self._blocks:
-            orders = self._keys_from(FED_BY[table]).select("ordernumber")
+            orders = self._scan(FED_BY[table]).select("ordernumber")
             if not self.store.has(table.name):
-                orders = orders.union(self._opening.read(table, "order_number"))
+                orders = orders.union(self.current(table).select("order_number"))
             self._blocks[table] = OrderBlocks.touched_by(orders)
         return self._blocks[table]
 
     def _merge(self, table: Table, accepted: DataFrame) -> None:
-        renamed = accepted.select(*FED_BY[table].columns, "first_line_id")
-        merged = upsert(self._stored(table), renamed.toDF(*table.columns, "first_line_id"), table.key)
+        offered = accepted.select(*FED_BY[table].columns, "first_line_id")
+        renamed = offered.toDF(*table.columns, "first_line_id")
+        merged = upsert(self._stored(table), renamed, table.key)
         if "order_number" in table.key:
             self.blocks(table).replace(self.store, table.name, merged, "order_number")
         else:
             self.store.replace(table.name, merged)
 
+    def _is_stored(self, star: StarTable) -> bool:
+        return star in self._given or self._source.published.has(star.name)
+
+    def _scan(self, star: StarTable) -> DataFrame:
+        """Incoming facts for the steps that repeats do not disturb, without a shuffle."""
+        return self._given[star] if star in self._given else scan_facts(self._source, star)
+
     def _stored(self, table: Table, touched_by: Table | None = None) -> DataFrame:
         """The part of a table that the incoming rows, or those of another table, can meet."""
         if "order_number" in table.key and self.store.has(table.name):
@@ -138,7 +147,7 @@ class WarehouseLoad:
         if dimension in self._loaded:
             return keys
         accepted = self.checked(dimension).where("reason IS NULL")
-        return sized(keys.union(accepted.select(*FED_BY[dimension].key)).distinct())
+        return stored_if_large(keys.union(accepted.select(*FED_BY[dimension].key)).distinct())
 
     def _known_orders(self) -> DataFrame:
         keys = self._stored(WH_CUSTOMER_ORDER, touched_by=WH_SALES_FACT).select("order_number")
@@ -147,8 +156,5 @@ class WarehouseLoad:
         return keys.union(self._claims().where("known").select("ordernumber")).distinct()
 
     def _claims(self) -> DataFrame:
-        return admission.order_claims(
-            self._incoming(stars.FACT_CUSTOMER_ORDER),
-            self._known(WH_CUSTOMER),
-            self._keys_from(stars.FACT_CUSTOMER_ORDER),
-        )
+        facts = self._scan(stars.FACT_CUSTOMER_ORDER)
+        return admission.order_claims(facts, self._known(WH_CUSTOMER))

@@ -66,7 +66,8 @@ def fit_seasonal(monthly: DataFrame) -> DataFrame:
     With a level per month, least squares takes the slope from the changes between years alone: the
     months' covariances over their variances, pooled. No matrix has to be solved.
     """
-    per_month = monthly.groupBy("product_line", F.expr("pmod(time_index - 1, 12) + 1 AS month")).agg(
+    month_of_year = F.expr("pmod(time_index - 1, 12) + 1 AS month")
+    per_month = monthly.groupBy("product_line", month_of_year).agg(
         F.expr("avg(time_index) AS mean_index"),
         F.expr("avg(double(sales)) AS mean_sales"),
         F.expr("regr_sxy(double(sales), time_index) AS sxy"),

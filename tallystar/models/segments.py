@@ -19,7 +19,7 @@ from tallystar.plans.segments import (
     value_segments,
     with_segments,
 )
-from tallystar.plans.stars import FACT_CUSTOMER_ORDER, read_star
+from tallystar.plans.stars import FACT_CUSTOMER_ORDER, read_complete_facts
 from tallystar.schemas import WH_CUSTOMER, WH_CUSTOMER_ORDER, WH_PRODUCT, WH_SALES_FACT
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import Store, open_target
@@ -91,7 +91,8 @@ def segment_migration(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.expr("double(sum(sales)) AS value"))
     )
     centres = three_means(totals)
-    from_years = centres.selectExpr("cohort AS from_year").intersect(centres.selectExpr("cohort - 1"))
+    years = centres.selectExpr("cohort AS from_year")
+    from_years = years.intersect(years.selectExpr("from_year - 1"))
     both_roles = assign_segments(totals, centres).selectExpr(
         "customer_name",
         "stack(2, cohort, segment_label, NULL, cohort - 1, NULL, segment_label) "
@@ -147,7 +148,7 @@ def assign_new_customers(spark: SparkSession, source: str, model_folder: str) ->
     tables = Source(spark, source)
     model = Store(spark, model_folder).read(SEGMENT_MODEL)
     centres = sorted(row.centre for row in model.take(len(SEGMENT_LABELS)))
-    facts = read_star(tables, FACT_CUSTOMER_ORDER).dropna().where(is_finite("sales"))
+    facts = read_complete_facts(tables, FACT_CUSTOMER_ORDER).where(is_finite("sales"))
     stored = tables.read(WH_CUSTOMER_ORDER).selectExpr("customer_name AS customername").distinct()
     totals = (
         order_values(facts)

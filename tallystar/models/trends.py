@@ -8,7 +8,7 @@ from tallystar.operators.regression import fit_lines
 from tallystar.operators.series import fill_months
 from tallystar.plans.charts import product_line_sales, trend
 from tallystar.plans.rollups import months_per_attribute, months_per_key
-from tallystar.plans.stars import DIM_PRODUCT, FACT_SALES, read_star
+from tallystar.plans.stars import FACT_SALES, read_product_star, read_star
 from tallystar.reports.products import chosen_line_months
 from tallystar.schemas import WH_LOCATION, WH_SALES_BY_LOCATION, WH_SALES_FACT
 from tallystar.sources.tables import Source
@@ -33,8 +33,7 @@ def predict_sales_by_product_line_month(
 
 def trend_all_product_lines(spark: SparkSession, source: str) -> DataFrame:
     """Monthly sales of every product line beside that line's own least squares fit."""
-    tables = Source(spark, source)
-    facts, products = read_star(tables, FACT_SALES), read_star(tables, DIM_PRODUCT)
+    facts, products = read_product_star(Source(spark, source))
     return trend(product_line_sales(facts, products, monthly=True), ["productline"])
 
 
@@ -54,4 +53,5 @@ def trend_by_country(spark: SparkSession, source: str) -> DataFrame:
         tables.read(WH_SALES_BY_LOCATION), tables.read(WH_LOCATION), "customer_name", "country"
     )
     r_squared = "if(min(sales) < max(sales), regr_r2(double(sales), time_index), NULL) AS r_squared"
-    return fit_lines(fill_months(monthly, "country", fill_gaps=True), ["country"], F.expr(r_squared))
+    filled = fill_months(monthly, "country", fill_gaps=True)
+    return fit_lines(filled, ["country"], F.expr(r_squared))

@@ -18,7 +18,7 @@ import numpy as np
 from tallystar.operators.histogram import Bin, Histograms
 
 _COST_OVER_SCATTER = 400
-_BINS_SHARPENED_PER_PASS = 16
+_BINS_SHARPENED_PER_PASS = 64
 
 
 def best_splits(histograms: Histograms, cohort: Hashable, most: int) -> dict[int, list[Bin]]:

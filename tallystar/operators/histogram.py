@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tallystar.functions.money import stable_total
 from tallystar.operators.sizing import local_rows
 
-MAX_BINS = 500_000
+MAX_BINS = 1_000_000
 
-_BINS_PER_LOG_UNIT = 16
+_BINS_PER_LOG_UNIT = 64
 _CUTS_PER_BIN = 64
 
 

@@ -1,4 +1,4 @@
-"""Many-to-one joins that survive hot keys."""
+"""Joining and co-locating rows in ways that survive hot keys."""
 
 from collections.abc import Sequence
 
@@ -62,6 +62,14 @@ def lookup(
     return joined.drop("_salt")
 
 
+def colocate(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle once by `key`, so that all later groupings that include it need no shuffle.
+
+    If a key is hot the rows are left as they are, and each grouping reduces before it shuffles.
+    """
+    return rows.repartition(*key) if is_small(rows) or not hot_keys(rows, key) else rows
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[tuple[int, int]]:
     """The hash of each key that would crowd a shuffle partition, and the pieces to cut it into.
 

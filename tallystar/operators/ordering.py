@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import join_on
-from tallystar.operators.sizing import is_small, sized
+from tallystar.operators.sizing import is_small, stored_if_large
 from tallystar.sources.scratch import materialize
 
 
@@ -29,7 +29,7 @@ def with_position(
     Only an input that is checked to be small goes through a window. A larger one is range
     partitioned and numbered per partition; then each partition is shifted by those before it.
     """
-    rows = sized(rows)
+    rows = stored_if_large(rows)
     if is_small(rows):
         window = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumn(name, F.row_number().over(window).cast("bigint"))
@@ -46,5 +46,5 @@ def with_position(
         .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
         .select(*group, "_range", (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
     )
-    shifted = join_on(ranges, sized(shifts), [*group, "_range"], null_safe=True)
+    shifted = join_on(ranges, stored_if_large(shifts), [*group, "_range"], null_safe=True)
     return shifted.selectExpr(*rows.columns, f"_serial + _shift AS {name}")

@@ -1,24 +1,33 @@
-"""Putting monthly series on a common axis."""
+"""Labelling monthly series and putting them on a common axis."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import period
+from tallystar.operators.filters import filter_late
+from tallystar.operators.sizing import stored_if_large
+
+
+def label_months(monthly: DataFrame) -> DataFrame:
+    """Replace `time_index` by its `period`, and drop the totals of undated rows."""
+    dated = filter_late(monthly, "time_index IS NOT NULL")
+    return dated.withColumn("time_index", period()).withColumnRenamed("time_index", "period")
 
 
 def align_series(monthly: DataFrame, series: str, *, fill_gaps: bool = False) -> DataFrame:
     """One row per series, whose `points` hold (time_index, period, sales) all along the axis.
 
-    `monthly` has one row per series and time_index. The axis is the months that any series has,
-    or with `fill_gaps` every month from the first to the last. Missing sales are 0. The calendar
-    bounds both the axis and each series, however many series there are.
+    `monthly` has one row per series and time_index; undated rows are ignored. The axis is the
+    months that any series has, or with `fill_gaps` every month from the first to the last. Missing
+    sales are 0. The calendar bounds both the axis and each series, however many series there are.
     """
-    by_month = monthly.groupBy(series).agg(
-        F.expr("map_from_entries(collect_list(struct(time_index, sales))) AS sales")
-    )
+    entries = "collect_list(struct(time_index, sales)) FILTER (WHERE time_index IS NOT NULL)"
+    by_month = monthly.groupBy(series).agg(F.expr(f"map_from_entries({entries}) AS sales"))
+    by_month = stored_if_large(by_month).where("size(sales) > 0")
     months = by_month.selectExpr("explode(map_keys(sales)) AS time_index")
     if fill_gaps:
-        months = months.selectExpr("explode(sequence(min(time_index), max(time_index))) AS time_index")
+        every_month = F.sequence(F.min("time_index"), F.max("time_index"))
+        months = months.select(F.explode(every_month).alias("time_index"))
     axis = months.agg(F.sort_array(F.collect_set(F.struct("time_index", period().alias("period")))))
     return by_month.withColumn("axis", axis.scalar()).selectExpr(
         series,

@@ -19,9 +19,13 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def sized(rows: DataFrame) -> DataFrame:
-    """A summary of large data, stored so that its true size is known before it is joined."""
-    return rows if is_small(rows) else materialize(rows)
+def stored_if_large(rows: DataFrame, derived_from: DataFrame | None = None) -> DataFrame:
+    """`rows`, computed once and stored unless they, or what they are derived from, are small.
+
+    For results that are used several times, and for summaries of large data whose true size
+    decides how they are joined.
+    """
+    return rows if is_small(rows if derived_from is None else derived_from) else materialize(rows)
 
 
 def local_rows(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:

@@ -7,7 +7,8 @@ null if it may be stored. Tables of known keys have the warehouse's column names
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import join_on, lookup
+from tallystar.operators.joins import lookup
+from tallystar.operators.sizing import stored_if_large
 
 
 def check_complete(rows: DataFrame) -> DataFrame:
@@ -20,10 +21,11 @@ def check_amounts(facts: DataFrame) -> DataFrame:
     return check_complete(facts.withColumn("sales", F.expr("try_cast(sales AS decimal(15,2))")))
 
 
-def order_claims(facts: DataFrame, customers: DataFrame, keys_from: DataFrame) -> DataFrame:
+def order_claims(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Per order and customer of the complete order facts: the first line, and if it is `known`.
 
-    An order has several facts, so the customer checks run on these far fewer rows.
+    An order has several facts, so the customer checks run on these far fewer rows. Repeats among
+    the facts do not matter.
     """
     claims = (
         facts.where(_null_value(facts).isNull())
@@ -31,7 +33,7 @@ def order_claims(facts: DataFrame, customers: DataFrame, keys_from: DataFrame) -
         .agg(F.min("first_line_id").alias("first_line_id"))
     )
     known = customers.selectExpr("customer_name AS customername", "true AS known")
-    return lookup(claims, known, ["customername"], "left", keys_from=keys_from)
+    return lookup(claims, known, ["customername"], "left", keys_from=facts)
 
 
 def check_orders(
@@ -41,25 +43,20 @@ def check_orders(
 
     An order belongs to its stored customer, or else to the first known customer who claims it.
     """
-    stored = stored_orders.selectExpr("order_number AS ordernumber", "customer_name AS stored_owner")
+    stored = stored_orders.selectExpr("order_number AS ordernumber", "customer_name AS owner")
     first_claims = claims.groupBy("ordernumber").agg(
-        F.expr("min_by(customername, if(known, first_line_id, NULL)) AS first_claimant")
+        F.expr("min(first_line_id) FILTER (WHERE known) AS first_claim")
     )
-    owners = join_on(first_claims, stored, ["ordernumber"], "left")
-    refused = lookup(claims, owners, ["ordernumber"], keys_from=keys_from).selectExpr(
+    owners = first_claims.join(stored, "ordernumber", "left")
+    verdicts = lookup(claims, owners, ["ordernumber"], keys_from=keys_from).selectExpr(
         "ordernumber",
         "customername",
         """CASE WHEN known IS NULL THEN 'missing_customer'
-                WHEN customername != coalesce(stored_owner, first_claimant)
+                WHEN coalesce(customername != owner, first_line_id != first_claim)
                 THEN 'order_customer_conflict' END AS reason""",
     )
-    checked = lookup(
-        facts,
-        refused.where("reason IS NOT NULL"),
-        ["ordernumber", "customername"],
-        "left",
-        keys_from=keys_from,
-    )
+    refused = stored_if_large(verdicts.where("reason IS NOT NULL"), derived_from=keys_from)
+    checked = lookup(facts, refused, ["ordernumber", "customername"], "left", keys_from=keys_from)
     return checked.withColumn("reason", F.coalesce(_null_value(facts), "reason"))
 
 
@@ -81,6 +78,11 @@ def check_sales(
     return checked.withColumn("reason", F.expr(reason)).drop("order_known", "product_known")
 
 
+def rejected(checked: DataFrame) -> DataFrame:
+    """The rows with a `reason`. They are few in every task, so they are gathered for writing."""
+    return checked.where("reason IS NOT NULL").hint("rebalance")
+
+
 def _null_value(rows: DataFrame) -> Column:
     any_null = " OR ".join(f"{column} IS NULL" for column in rows.columns)
     return F.expr(f"if({any_null}, 'null_value', NULL)")

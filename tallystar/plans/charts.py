@@ -14,15 +14,16 @@ from tallystar.functions.money import stable_total
 from tallystar.operators.joins import join_on
 from tallystar.operators.ordering import with_position
 from tallystar.operators.regression import with_fitted
-from tallystar.operators.series import fill_months
+from tallystar.operators.series import fill_months, label_months
 from tallystar.schemas import require_columns
 
-_SALES = "cast(sum(sales) AS decimal(38,2)) AS sales"
+SALES_OR_NULL = "cast(sum(sales) AS decimal(38,2)) AS sales"
 
 
 def customer_sales(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """`total_sales` of each stored customer that has orders; NaN counts as 0."""
-    totals = orders.groupBy("customer_name").agg(stable_total("nanvl(sales, 0)").alias("total_sales"))
+    total = stable_total("nanvl(sales, 0)").alias("total_sales")
+    totals = orders.groupBy("customer_name").agg(total)
     return totals.join(customers.select("customer_name"), "customer_name")
 
 
@@ -37,10 +38,11 @@ def country_sales(facts: DataFrame, locations: DataFrame, *, monthly: bool) -> D
     per_customer = (
         facts.withColumn("time_index", time_index("orderdate"))
         .groupBy("customername", *month)
-        .agg(F.expr(_SALES))
+        .agg(F.expr(SALES_OR_NULL))
     )
     located = join_on(per_customer, locations, ["customername"], null_safe=True)
-    return located.where("country IS NOT NULL").groupBy("country", *month).agg(F.expr(_SALES))
+    located = located.where("country IS NOT NULL")
+    return located.groupBy("country", *month).agg(F.expr(SALES_OR_NULL))
 
 
 def product_line_sales(facts: DataFrame, products: DataFrame, *, monthly: bool) -> DataFrame:
@@ -55,19 +57,21 @@ def product_line_sales(facts: DataFrame, products: DataFrame, *, monthly: bool)
     per_product = (
         facts.withColumn("time_index", time_index("orderdate"))
         .groupBy("productcode", *month)
-        .agg(F.expr(_SALES), F.expr("sum(quantityordered) FILTER (WHERE sales IS NOT NULL) AS units"))
+        .agg(
+            F.expr(SALES_OR_NULL),
+            F.expr("sum(quantityordered) FILTER (WHERE sales IS NOT NULL) AS units"),
+        )
     )
     return (
         join_on(per_product, products, ["productcode"], "left", null_safe=True)
         .groupBy("productline", *month)
-        .agg(F.expr(_SALES), F.sum("units").alias("quantity"))
+        .agg(F.expr(SALES_OR_NULL), F.sum("units").alias("quantity"))
     )
 
 
 def country_grid(country_months: DataFrame) -> DataFrame:
     """Sales for every pair of a country and a period that occur, 0 where there were none."""
-    dated = country_months.where("time_index IS NOT NULL")
-    return fill_months(dated, "country").select("country", "period", "sales")
+    return fill_months(country_months, "country").select("country", "period", "sales")
 
 
 def line_options(rows: DataFrame) -> DataFrame:
@@ -78,17 +82,16 @@ def line_options(rows: DataFrame) -> DataFrame:
     )
 
 
-def only_line(rows: DataFrame, product_line: str | None) -> DataFrame:
-    """The rows of one product line; by default of the first in sorted order."""
-    chosen = rows.agg(F.min("productline")).scalar() if product_line is None else F.lit(product_line)
-    return rows.where(F.col("productline") == chosen)
+def default_line(rows: DataFrame) -> str | None:
+    """The product line that reports show unless told otherwise: the first in sorted order."""
+    first = rows.select("productline").dropna().orderBy("productline").first()
+    return first.productline if first else None
 
 
 def line_periods(line_months: DataFrame) -> DataFrame:
     """Sales per product line and period with a dated fact; facts without an amount count as 0."""
-    return line_months.where("time_index IS NOT NULL").select(
-        "productline", period().alias("period"), F.expr("coalesce(sales, 0) AS sales")
-    )
+    periods = label_months(line_months)
+    return periods.selectExpr("productline", "period", "coalesce(sales, 0) AS sales")
 
 
 def trend(amounts: DataFrame, series: Sequence[str] = ()) -> DataFrame:
@@ -98,7 +101,7 @@ def trend(amounts: DataFrame, series: Sequence[str] = ()) -> DataFrame:
     neither filled nor fitted.
     """
     require_columns("the trend's input", amounts.columns, [*series, "time_index", "sales"])
-    monthly = amounts.groupBy(*series, "time_index").agg(F.expr(_SALES)).dropna()
+    monthly = amounts.groupBy(*series, "time_index").agg(F.expr(SALES_OR_NULL)).dropna()
     return with_fitted(monthly, series).select(
         *series,
         period().alias("period"),

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.csv_text import field_value, split_fields, strict_number
 from tallystar.operators.joins import lookup
-from tallystar.operators.sizing import sized
+from tallystar.operators.sizing import stored_if_large
 from tallystar.schemas import SOURCE_COLUMNS, SOURCE_TYPES
 
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "raw_text", "reason", "bad_column")
-STAGED_COLUMNS = ("line_id", *SOURCE_COLUMNS)
+STAGED_COLUMNS = ("line_id", *SOURCE_COLUMNS, "file_name")
 
 _NUMERIC_TYPES = {column: kind for column, kind in SOURCE_TYPES.items() if kind != "string"}
 
@@ -42,20 +42,24 @@ def records(csv_lines: DataFrame, headers: DataFrame, columns: Sequence[str] = (
     Adds `fields` (null if the quoting is broken), `well_formed`, and `header_ok`, which tells
     whether the file's header names all of `columns`. Null markers become null.
     """
-    places = {column: f"array_position(names, '{column.upper()}')" for column in columns}
+    places = ", ".join(f"array_position(names, '{column.upper()}') - 1" for column in columns)
     layouts = headers.selectExpr(
-        "file_name",
-        "size(names) AS header_width",
-        " AND ".join(["true", *(f"{place} > 0" for place in places.values())]) + " AS header_ok",
-        *(f"int({place} - 1) AS {column}_at" for column, place in places.items()),
+        "file_name", "size(names) AS width", f"cast(array({places}) AS array<int>) AS places"
     )
     body = csv_lines.where("line_no != 1 AND raw_text != ''")
+    # A loop over the columns: written out, the generated method is too long for the JVM to compile.
+    texts = F.transform("places", lambda place: field_value(F.get("fields", place)))
     return (
-        lookup(body, sized(layouts), ["file_name"], "left")
+        lookup(body, stored_if_large(layouts), ["file_name"], "left")
         .withColumn("fields", split_fields("raw_text"))
-        .withColumn("well_formed", F.expr("array_size(fields) <=> header_width"))
-        .withColumns({column: field_value(f"get(fields, {column}_at)") for column in columns})
-        .selectExpr(*csv_lines.columns, "header_ok", "fields", "well_formed", *columns)
+        .withColumn("texts", texts)
+        .selectExpr(
+            *csv_lines.columns,
+            "NOT array_contains(places, -1) AS header_ok",
+            "fields",
+            "array_size(fields) <=> width AS well_formed",
+            *(f"texts[{index}] AS {column}" for index, column in enumerate(columns)),
+        )
     )
 
 

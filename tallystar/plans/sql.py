@@ -7,6 +7,9 @@ for scale; tests compare the Spark results with it.
 from tallystar.functions.csv_text import NULL_MARKERS, NUMBER_FORMS
 from tallystar.schemas import SOURCE_TYPES
 
+# NaN as null. DuckDB's isnan is not used: it trusts Parquet statistics, which leave NaN out.
+SALES_OR_NULL = "CASE WHEN NOT ends_with(sales::VARCHAR, 'nan') THEN sales END"
+
 
 def statement(*parts: str) -> str:
     """A query from its common table expressions and, last, its SELECT."""
@@ -17,8 +20,8 @@ def statement(*parts: str) -> str:
 def day(text: str, layout: str = "%d/%m/%Y") -> str:
     """A text is a date if printing the parsed date gives the same text."""
     parsed = f"try_strptime({text}, '{layout}')"
-    return f"""CASE WHEN strftime({parsed}, '{layout}') = {text} AND year({parsed}) BETWEEN 1 AND 9999
-                    THEN {parsed}::DATE END"""
+    return f"""CASE WHEN strftime({parsed}, '{layout}') = {text}
+                         AND year({parsed}) BETWEEN 1 AND 9999 THEN {parsed}::DATE END"""
 
 
 def stars_of(export: str) -> str:
@@ -26,7 +29,7 @@ def stars_of(export: str) -> str:
     return f"""
 lines AS (
     SELECT * REPLACE ({day("orderdate")} AS orderdate,
-                      CASE WHEN NOT isnan(sales) THEN sales END AS sales)
+                      {SALES_OR_NULL} AS sales)
     FROM {export}),
 fact_sales AS (
     SELECT ordernumber, productcode, orderdate, quantityordered, priceeach,
@@ -174,7 +177,7 @@ _NEAREST = """CASE WHEN total <= (low + medium) / 2 THEN 'Low Value'
 
 
 def segments_of(totals: str) -> str:
-    """Lloyd's `centres` per cohort, and `segments`, for a query of (customer_name, cohort, total)."""
+    """Lloyd's `centres` per cohort, and `segments`, for a query of customer, cohort and total."""
     return f"""
 members AS MATERIALIZED ({totals}),
 steps AS (

@@ -8,13 +8,15 @@ product and location stars recompute it as quantity times price.
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import EXPORT_DATE_FORMAT, strict_date
 from tallystar.operators.dedup import first_per_key
+from tallystar.operators.joins import colocate
 from tallystar.schemas import ORDER_LINES, require_columns
 from tallystar.sources.tables import Source
 
@@ -27,6 +29,8 @@ class StarTable:
     key: tuple[str, ...]
     attributes: tuple[str, ...] = ()
     computed: Mapping[str, str] = field(default_factory=dict)
+    # An attribute that describes the line rather than the key, and so changes all the time.
+    per_line: str | None = None
 
     @property
     def source_columns(self) -> tuple[str, ...]:
@@ -36,14 +40,23 @@ class StarTable:
     def columns(self) -> tuple[str, ...]:
         return (*self.source_columns, *self.computed)
 
+    def only(self, *attributes: str) -> "StarTable":
+        """This dimension with fewer attributes, which is cheaper to build."""
+        return replace(self, attributes=attributes)
+
     def build(self, export: DataFrame, date_format: str = EXPORT_DATE_FORMAT) -> DataFrame:
         """This table, with `first_line_id`, from order lines as they were delivered."""
         require_columns("the export", export.columns, export_columns([self]))
-        return self._first_rows(clean_lines(export, date_format), "line_id")
+        lines = clean_lines(export, date_format)
+        if not self.attributes or self.per_line in self.attributes:
+            return self._first_rows(lines, "line_id")
+        # Picking text by position makes Spark sort. Steady attributes have few versions per key,
+        # so hashing the lines down to those first leaves little to sort.
+        return self._first_rows(first_per_key(lines, self.source_columns), "first_line_id")
 
-    def merge(self, one: DataFrame, other: DataFrame) -> DataFrame:
-        """This table for two sets of lines together, given the table for each."""
-        return self._first_rows(one.unionByName(other), "first_line_id")
+    def merge(self, *parts: DataFrame) -> DataFrame:
+        """This table for several sets of lines together, given the rows built from each."""
+        return self._first_rows(reduce(DataFrame.unionByName, parts), "first_line_id")
 
     def _first_rows(self, rows: DataFrame, position: str) -> DataFrame:
         computed = [f"{formula} AS {column}" for column, formula in self.computed.items()]
@@ -77,6 +90,7 @@ DIM_CUSTOMER = StarTable(
         "country",
         "dealsize",
     ),
+    per_line="dealsize",
 )
 
 FACT_SALES_BY_LOCATION = StarTable(
@@ -85,10 +99,16 @@ FACT_SALES_BY_LOCATION = StarTable(
     computed=_LINE_AMOUNT,
 )
 DIM_LOCATION = StarTable(
-    "dim_location", key=("customername",), attributes=("productline", "country", "addressline1")
+    "dim_location",
+    key=("customername",),
+    attributes=("productline", "country", "addressline1"),
+    per_line="productline",
 )
 DIM_TIME_LOC = StarTable("dim_time_loc", key=("orderdate",), computed=_CALENDAR)
 
+PRODUCT_LINES = DIM_PRODUCT.only("productline")
+CUSTOMER_COUNTRIES = DIM_LOCATION.only("country")
+
 # Each star lists its fact table first.
 PRODUCT_STAR = (FACT_SALES, DIM_PRODUCT, DIM_TIME)
 CUSTOMER_STAR = (FACT_CUSTOMER_ORDER, DIM_CUSTOMER)
@@ -122,5 +142,31 @@ def read_star(source: Source, table: StarTable) -> DataFrame:
     if source.published.has(table.name):
         rows = source.published.read(table.name)
         require_columns(table.name, rows.columns, table.columns)
-        return rows
+        return rows.select(*table.columns, "first_line_id")
     return table.build(source.read(ORDER_LINES, *export_columns([table])))
+
+
+def read_product_star(source: Source) -> tuple[DataFrame, DataFrame]:
+    """The sales facts, and each product's line."""
+    return read_star(source, FACT_SALES), read_star(source, PRODUCT_LINES)
+
+
+def read_location_star(source: Source) -> tuple[DataFrame, DataFrame]:
+    """The location facts, and each customer's country."""
+    return read_star(source, FACT_SALES_BY_LOCATION), read_star(source, CUSTOMER_COUNTRIES)
+
+
+def scan_facts(source: Source, table: StarTable) -> DataFrame:
+    """A fact table's key and `first_line_id` straight from storage: repeats may still be in."""
+    if source.published.has(table.name):
+        return read_star(source, table).drop(*table.computed)
+    lines = clean_lines(source.read(ORDER_LINES, *table.key, "line_id"))
+    return lines.withColumnRenamed("line_id", "first_line_id")
+
+
+def read_complete_facts(source: Source, table: StarTable) -> DataFrame:
+    """The facts without a null, prepared for further grouping by order."""
+    if source.published.has(table.name):
+        return read_star(source, table).dropna()
+    export = source.read(ORDER_LINES, *export_columns([table])).dropna()
+    return table.build(colocate(export, ["ordernumber"])).dropna()

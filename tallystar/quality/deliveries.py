@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.csv_text import field_value, has_number_form, unescape
-from tallystar.functions.dates import EXPORT_DATE_FORMAT, period, strict_date, time_index
+from tallystar.functions.dates import EXPORT_DATE_FORMAT, strict_date, time_index
 from tallystar.functions.money import stable_total
-from tallystar.operators.sizing import sized
+from tallystar.operators.series import label_months
+from tallystar.operators.sizing import stored_if_large
 from tallystar.plans.deliveries import file_headers, records
 from tallystar.plans.stars import CUSTOMER_STAR, LOCATION_STAR, PRODUCT_STAR
 from tallystar.schemas import SOURCE_COLUMNS
@@ -43,11 +44,11 @@ def csv_column_profile(spark: SparkSession, source: str) -> DataFrame:
     with one name only the first.
     """
     lines = read_deliveries(Source(spark, source))
-    headers = sized(file_headers(lines))
+    headers = stored_if_large(file_headers(lines))
     breadth = (
         F.when(has_number_form("field", "bigint"), 1)
         .when(has_number_form("field", "double"), 2)
-        .when(field_value("field").isNotNull(), 3)
+        .when(field_value(F.col("field")).isNotNull(), 3)
     )
     per_place = (
         records(lines, headers)
@@ -65,7 +66,7 @@ def csv_column_profile(spark: SparkSession, source: str) -> DataFrame:
     )
     return columns.join(per_place, ["file_name", "place"], "left").select(
         "file_name",
-        unescape("name").alias("column_name"),
+        unescape(F.col("name")).alias("column_name"),
         F.expr("coalesce(elt(breadth, 'integer', 'decimal', 'text'), 'empty') AS inferred_type"),
         F.expr("coalesce(records - filled, 0) AS null_values"),
         F.expr("coalesce(filled, 0) AS filled_values"),
@@ -122,12 +123,11 @@ def csv_lenient_monthly_sales(
         )
         .groupBy(time_index("day").alias("time_index"))
         .agg(
-            F.expr("count(day) AS records"),
+            F.expr("count(*) AS records"),
             F.expr("count_if(amount IS NULL) AS zeroed_records"),
             stable_total("amount").alias("sales"),
         )
-        .where("records > 0")
-        .select(period().alias("period"), "records", "zeroed_records", "sales")
+        .transform(label_months)
     )
 
 

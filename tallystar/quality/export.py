@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import EXPORT_DATE_FORMAT, strict_date
 from tallystar.functions.money import is_finite
 from tallystar.operators.joins import lookup
-from tallystar.operators.sizing import sized
+from tallystar.operators.sizing import stored_if_large
 from tallystar.schemas import ORDER_LINES, SOURCE_COLUMNS
 from tallystar.sources.tables import Source
 
@@ -46,7 +46,8 @@ def source_constraint_profile(
         f"""struct('{column}' AS column_name,
                    count(*) - count({column}) AS null_lines,
                    count_if({column}_broken) AS invalid_lines,
-                   min(if({column} IS NULL OR {column}_broken, line_id, NULL)) AS first_bad_line_id)"""
+                   min(if({column} IS NULL OR {column}_broken, line_id, NULL))
+                   AS first_bad_line_id)"""
         for column in SOURCE_COLUMNS
     )
     return (
@@ -79,7 +80,7 @@ def customer_name_variants(spark: SparkSession, source: str) -> DataFrame:
     match_key = F.translate(
         F.trim(F.regexp_replace("customername", " +", " ")), ascii_uppercase, ascii_lowercase
     )
-    names = sized(
+    names = stored_if_large(
         Source(spark, source)
         .read(ORDER_LINES, "customername")
         .where("customername IS NOT NULL")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import period, time_index
+from tallystar.functions.dates import time_index
 from tallystar.functions.money import exact_total, is_finite, stable_total
-from tallystar.plans.stars import FACT_CUSTOMER_ORDER, FACT_SALES, clean_lines, read_star
+from tallystar.operators.joins import colocate
+from tallystar.operators.series import label_months
+from tallystar.plans.stars import FACT_CUSTOMER_ORDER, FACT_SALES, clean_lines, read_complete_facts
 from tallystar.schemas import ORDER_LINES
 from tallystar.sources.tables import Source
 
@@ -20,18 +22,36 @@ def reconcile_fact_totals(spark: SparkSession, source: str) -> DataFrame:
     not tell an order's products apart.
     """
     export = Source(spark, source).read(ORDER_LINES, "line_id", "customername", *FACT_SALES.key)
-    lines = clean_lines(export.dropna())
-    product = _stage_totals(lines, "productcode", "product")
-    location = _stage_totals(lines, "customername", "location").drop("delivered_sales")
-    stages = product.join(location, "time_index")
-    return stages.select(period().alias("period"), *stages.columns[1:])
+    once_per_star = "stack(2, true, productcode, false, customername) AS (by_product, subject)"
+    key = ("by_product", "ordernumber", "subject", "orderdate")
+    return (
+        colocate(clean_lines(export.dropna()), ["ordernumber"])
+        .selectExpr("*", once_per_star)
+        .groupBy(*key, "quantityordered", "priceeach")
+        .agg(F.expr("count(*) AS copies"), F.expr("min(line_id) AS first_line_id"))
+        .withColumn("amount", F.expr(_AMOUNT))
+        .groupBy(*key)
+        .agg(
+            F.expr("sum(amount * copies) FILTER (WHERE by_product) AS delivered"),
+            F.expr("sum(amount) AS facts"),
+            F.expr("max_by(amount, first_line_id) AS loaded"),
+        )
+        .groupBy(time_index("orderdate").alias("time_index"))
+        .agg(
+            exact_total("delivered").alias("delivered_sales"),
+            exact_total("if(by_product, facts, NULL)").alias("product_fact_sales"),
+            exact_total("if(by_product, loaded, NULL)").alias("product_loaded_sales"),
+            exact_total("if(by_product, NULL, facts)").alias("location_fact_sales"),
+            exact_total("if(by_product, NULL, loaded)").alias("location_loaded_sales"),
+        )
+        .transform(label_months)
+    )
 
 
 def order_value_last_vs_sum(spark: SparkSession, source: str) -> DataFrame:
-    """Sales per customer with all of an order's facts summed, beside the last one that a load keeps."""
+    """Sales per customer over all facts of its orders, beside the last ones that a load keeps."""
     return (
-        read_star(Source(spark, source), FACT_CUSTOMER_ORDER)
-        .dropna()
+        read_complete_facts(Source(spark, source), FACT_CUSTOMER_ORDER)
         .groupBy("customername", "ordernumber")
         .agg(stable_total("sales").alias("total"), F.max_by("sales", "first_line_id").alias("last"))
         .groupBy("customername")
@@ -58,15 +78,13 @@ def sales_definition_gap(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("gap", F.expr("sales - double(computed)"))
         .groupBy(time_index("orderdate").alias("time_index"), "productline")
         .agg(
-            F.count("orderdate").alias("line_count"),
+            F.count("*").alias("line_count"),
             stable_total("sales").alias("billed_sales"),
             exact_total("computed").alias("computed_sales"),
             F.expr(f"count_if(gap > {_HALF_A_CENT}) AS billed_higher"),
             F.expr(f"count_if(gap < -{_HALF_A_CENT}) AS billed_lower"),
         )
-        .where("line_count > 0")
-        .select(period().alias("period"), "*")
-        .drop("time_index")
+        .transform(label_months)
     )
 
 
@@ -84,33 +102,9 @@ def late_delivery_restatement(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("sales", F.expr(_AMOUNT))
         .groupBy(time_index("orderdate").alias("time_index"))
         .agg(
-            F.count("orderdate").alias("facts"),
             exact_total("if(late, NULL, sales)").alias("sales_at_close"),
             exact_total("sales").alias("final_sales"),
             F.count_if("late").alias("late_facts"),
         )
-        .where("facts > 0")
-        .select(period().alias("period"), "sales_at_close", "final_sales", "late_facts")
-    )
-
-
-def _stage_totals(lines: DataFrame, subject: str, star: str) -> DataFrame:
-    """One star's three monthly totals, carried through its two groupings in a single plan."""
-    key = ("ordernumber", subject, "orderdate")
-    return (
-        lines.groupBy(*key, "quantityordered", "priceeach")
-        .agg(F.expr("count(*) AS copies"), F.expr("min(line_id) AS first_line_id"))
-        .withColumn("amount", F.expr(_AMOUNT))
-        .groupBy(*key)
-        .agg(
-            F.expr("sum(amount * copies) AS delivered"),
-            F.expr("sum(amount) AS distinct_amounts"),
-            F.expr("max_by(amount, first_line_id) AS last_amount"),
-        )
-        .groupBy(time_index("orderdate").alias("time_index"))
-        .agg(
-            exact_total("delivered").alias("delivered_sales"),
-            exact_total("distinct_amounts").alias(f"{star}_fact_sales"),
-            exact_total("last_amount").alias(f"{star}_loaded_sales"),
-        )
+        .transform(label_months)
     )

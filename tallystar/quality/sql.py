@@ -49,7 +49,8 @@ fits AS (
     FROM (SELECT *, {field("orderdate")} AS written FROM records WHERE well_formed)
     WHERE written IS NOT NULL),
 files AS (
-    SELECT file_name, count(*) AS date_values, ['yyyy-MM-dd', 'MM/dd/yyyy', 'dd/MM/yyyy'] AS formats,
+    SELECT file_name, count(*) AS date_values,
+           ['yyyy-MM-dd', 'MM/dd/yyyy', 'dd/MM/yyyy'] AS formats,
            [count(iso), count(month_first), count(day_first)] AS counts,
            first(list_position([iso IS NULL, month_first IS NULL, day_first IS NULL], false)
                  ORDER BY line_no) AS guess

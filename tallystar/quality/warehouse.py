@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import period, time_index
 from tallystar.functions.money import exact_total
 from tallystar.operators.dedup import last_per_key
-from tallystar.plans.stars import FACT_SALES, read_star
+from tallystar.plans.stars import FACT_SALES, read_complete_facts
 from tallystar.schemas import (
     WH_CUSTOMER,
     WH_CUSTOMER_ORDER,
@@ -45,7 +45,7 @@ def load_change_preview(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = Source(spark, source)
     key = list(WH_SALES_FACT.key)
-    facts = read_star(tables, FACT_SALES).dropna()
+    facts = read_complete_facts(tables, FACT_SALES)
     offered = facts.toDF(*key, "new_quantity", "new_price", "new_sales", "first_line_id")
     status = """CASE WHEN sales IS NULL THEN 'new'
                      WHEN new_sales IS NULL THEN 'absent'
@@ -80,7 +80,9 @@ def warehouse_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     differing = (
         tables.read(WH_LOCATION)
         .join(customers, "customer_name", "left")
-        .selectExpr("1 AS count", "country != customer_country OR address != customer_address AS failed")
+        .selectExpr(
+            "1 AS count", "country != customer_country OR address != customer_address AS failed"
+        )
     )
     return reduce(DataFrame.union, [*checks, _result("location_differs_from_customer", differing)])
 

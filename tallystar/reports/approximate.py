@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import period, time_index
 from tallystar.functions.money import exact_total, is_finite
+from tallystar.operators.filters import filter_late
 from tallystar.plans.stars import clean_lines
 from tallystar.schemas import ORDER_LINES, WH_SALES_FACT
 from tallystar.sources.tables import Source
@@ -34,13 +35,13 @@ def approx_active_customers(spark: SparkSession, source: str) -> DataFrame:
     )
     # A sketch skips empty text, which is a customer here, so names get a prefix.
     monthly = (
-        clean_lines(export)
+        clean_lines(export.where("country IS NOT NULL"))
         .groupBy("country", time_index("orderdate").alias("time_index"))
         .agg(
             F.expr(f"hll_sketch_agg(concat('-', customername), {_HLL_LOG_REGISTERS}) AS customers"),
             F.expr(f"hll_sketch_agg(ordernumber, {_HLL_LOG_REGISTERS}) AS orders"),
         )
-        .where("country IS NOT NULL AND time_index IS NOT NULL")
+        .transform(filter_late, "time_index IS NOT NULL")
     )
     return (
         monthly.groupingSets([("country", "time_index"), ("country",)], "country", "time_index")
@@ -66,7 +67,8 @@ def approx_line_sales_quantiles(spark: SparkSession, source: str) -> DataFrame:
             F.count("*").alias("line_count"),
             F.percentile_approx("sales", fractions, _QUANTILE_ACCURACY).alias("quantiles"),
         )
-        .selectExpr("*", f"inline(arrays_zip(array{PERCENTILES}, quantiles)) AS (percentile_no, sales)")
+        .withColumn("pairs", F.expr(f"arrays_zip(array{PERCENTILES}, quantiles)"))
+        .selectExpr("*", "inline(pairs) AS (percentile_no, sales)")
         .select("productline", "dealsize", "percentile_no", "line_count", "sales")
     )
 

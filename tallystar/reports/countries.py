@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallystar.operators.series import align_series, fill_months
 from tallystar.plans.charts import country_grid, country_sales
 from tallystar.plans.rollups import months_per_attribute
-from tallystar.plans.stars import DIM_LOCATION, FACT_SALES_BY_LOCATION, read_star
+from tallystar.plans.stars import read_location_star
 from tallystar.schemas import WH_LOCATION, WH_SALES_BY_LOCATION
 from tallystar.sources.tables import Source
 
@@ -24,9 +24,10 @@ def sales_by_country_month(spark: SparkSession, source: str) -> DataFrame:
 
 def country_month_series(spark: SparkSession, source: str) -> DataFrame:
     """Data for a multi-series chart: per country, its monthly sales as an array along `periods`."""
-    dated = _star_sales(spark, source, monthly=True).where("time_index IS NOT NULL")
-    return align_series(dated, "country").selectExpr(
-        "country AS label", "points.period AS periods", "cast(points.sales AS array<double>) AS data"
+    return align_series(_star_sales(spark, source, monthly=True), "country").selectExpr(
+        "country AS label",
+        "points.period AS periods",
+        "cast(points.sales AS array<double>) AS data",
     )
 
 
@@ -40,7 +41,8 @@ def country_month_growth(spark: SparkSession, source: str) -> DataFrame:
         tables.read(WH_SALES_BY_LOCATION), tables.read(WH_LOCATION), "customer_name", "country"
     )
     months = Window.partitionBy("country").orderBy("time_index")
-    this_year = Window.partitionBy("country", F.expr("(time_index - 1) div 12")).orderBy("time_index")
+    year = F.expr("(time_index - 1) div 12")
+    this_year = Window.partitionBy("country", year).orderBy("time_index")
     return fill_months(monthly, "country", fill_gaps=True).select(
         "country",
         "period",
@@ -52,6 +54,4 @@ def country_month_growth(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _star_sales(spark: SparkSession, source: str, *, monthly: bool) -> DataFrame:
-    tables = Source(spark, source)
-    facts, locations = read_star(tables, FACT_SALES_BY_LOCATION), read_star(tables, DIM_LOCATION)
-    return country_sales(facts, locations, monthly=monthly)
+    return country_sales(*read_location_star(Source(spark, source)), monthly=monthly)

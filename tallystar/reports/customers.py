@@ -20,7 +20,8 @@ def order_summary(spark: SparkSession, source: str) -> DataFrame:
     """Total sales per customer from the loaded orders, unrounded and sorted by name."""
     tables = Source(spark, source)
     orders = tables.read(WH_CUSTOMER_ORDER, "customer_name", "sales")
-    return customer_sales(orders, tables.read(WH_CUSTOMER, "customer_name")).orderBy("customer_name")
+    customers = tables.read(WH_CUSTOMER, "customer_name")
+    return customer_sales(orders, customers).orderBy("customer_name")
 
 
 def top_customers_per_country(spark: SparkSession, source: str, top: int = 10) -> DataFrame:

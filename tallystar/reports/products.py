@@ -1,11 +1,13 @@
 """Reports by product line from the product star. A product stays in the line it first had."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallystar.functions.dates import time_index
 from tallystar.operators.joins import lookup
-from tallystar.operators.sizing import sized
+from tallystar.operators.sizing import stored_if_large
 from tallystar.plans import charts
-from tallystar.plans.stars import DIM_PRODUCT, FACT_SALES, read_star
+from tallystar.plans.stars import PRODUCT_LINES, read_product_star, read_star
 from tallystar.sources.store import open_target
 from tallystar.sources.tables import Source
 
@@ -14,14 +16,13 @@ PRODUCT_LINE_OPTIONS = "product_line_options"
 
 def sales_by_product_line(spark: SparkSession, source: str) -> DataFrame:
     """Sales and units per product line. Facts without an amount add no units either."""
-    tables = Source(spark, source)
-    facts, products = read_star(tables, FACT_SALES), read_star(tables, DIM_PRODUCT)
+    facts, products = read_product_star(Source(spark, source))
     return charts.product_line_sales(facts, products, monthly=False).dropna().orderBy("productline")
 
 
 def product_line_options(spark: SparkSession, source: str) -> DataFrame:
     """The sorted product lines that a report can be asked for; the first is the default."""
-    return charts.line_options(read_star(Source(spark, source), DIM_PRODUCT)).orderBy("option_no")
+    return charts.line_options(read_star(Source(spark, source), PRODUCT_LINES)).orderBy("option_no")
 
 
 def sales_by_product_line_month(
@@ -43,17 +44,17 @@ def chosen_line_months(
     Facts are narrowed to the line's products first. Where those are few enough to broadcast, Spark
     does so at the scan, and the facts of all other lines are never shuffled.
     """
-    tables = Source(spark, source)
-    products = sized(read_star(tables, DIM_PRODUCT).select("productcode", "productline"))
-    options = charts.line_options(products).orderBy("option_no")
-    open_target(spark, target, "selector").publish(PRODUCT_LINE_OPTIONS, options)
-
-    chosen = charts.only_line(products, product_line)
-    facts = lookup(
-        read_star(tables, FACT_SALES),
-        chosen.select("productcode"),
-        ["productcode"],
-        "left_semi",
-        null_safe=True,
+    facts, products = read_product_star(Source(spark, source))
+    products = stored_if_large(products)
+    options = open_target(spark, target, "selector").publish(
+        PRODUCT_LINE_OPTIONS, charts.line_options(products).orderBy("option_no")
+    )
+    if product_line is None:
+        product_line = charts.default_line(options)
+
+    chosen = products.where(F.col("productline") == product_line).select("productcode")
+    return (
+        lookup(facts, chosen, ["productcode"], "left_semi", null_safe=True)
+        .groupBy(time_index("orderdate").alias("time_index"))
+        .agg(F.expr(charts.SALES_OR_NULL), F.lit(product_line).cast("string").alias("productline"))
     )
-    return charts.product_line_sales(facts, chosen, monthly=True)

@@ -148,9 +148,11 @@ def warehouse_sales_detail(
 
 def _totals_by(tables: Source, dimension: DataFrame, key: str) -> DataFrame:
     """`total_sales` per combination of a dimension's attributes, summed per key before the join."""
-    per_key = tables.read(WH_SALES_FACT, key, "sales").groupBy(key).agg(F.sum("sales").alias("sales"))
     return (
-        per_key.join(dimension, key)
+        tables.read(WH_SALES_FACT, key, "sales")
+        .groupBy(key)
+        .agg(F.sum("sales").alias("sales"))
+        .join(dimension, key)
         .groupBy(*dimension.drop(key).columns)
         .agg(exact_total("sales").alias("total_sales"))
     )

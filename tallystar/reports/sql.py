@@ -1,14 +1,21 @@
 """The reports in DuckDB SQL, for tests to compare with."""
 
-from tallystar.plans.sql import COUNTRY_GRID, CUSTOMER_TOTALS, LINE_MONTHS, STARS, statement
+from tallystar.plans.sql import (
+    COUNTRY_GRID,
+    CUSTOMER_TOTALS,
+    LINE_MONTHS,
+    SALES_OR_NULL,
+    STARS,
+    statement,
+)
 
 DIM_PRODUCT = statement(STARS, "FROM dim_product ORDER BY first_line_id")
 DIM_CUSTOMER = statement(STARS, "FROM dim_customer ORDER BY first_line_id")
 DIM_LOCATION = statement(STARS, "FROM dim_location ORDER BY first_line_id")
 DIM_TIME = statement(STARS, "FROM dim_time ORDER BY first_line_id")
 
-ORDER_SUMMARY = """
-SELECT customer_name, fsum(if(isnan(sales), 0, sales)) AS total_sales
+ORDER_SUMMARY = f"""
+SELECT customer_name, coalesce(sum({SALES_OR_NULL}), 0) AS total_sales
 FROM wh_customer_order JOIN wh_customer USING (customer_name) GROUP BY 1 ORDER BY 1"""
 
 TOP_CUSTOMERS_PER_COUNTRY = statement(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.operators.sizing import sized
+from tallystar.operators.sizing import stored_if_large
 from tallystar.schemas import CSV_LINES
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import FileFormat
@@ -71,7 +71,7 @@ def number_lines(text: DataFrame, last_line_id: int = 0) -> DataFrame:
         (F.sum("lines").over(in_file) - F.col("last")).alias("line_no_shift"),
         (F.sum("lines").over(in_all_files) - F.col("last") + last_line_id).alias("line_id_shift"),
     )
-    return lines.join(sized(shifts), split).selectExpr(
+    return lines.join(stored_if_large(shifts), split).selectExpr(
         "serial + line_id_shift AS line_id",
         "file_name",
         "serial + line_no_shift AS line_no",

@@ -1,14 +1,11 @@
 """Extracting CSV files as they are delivered."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.jobs.extract import stage_records
 from tallystar.operators.joins import lookup
 from tallystar.plans.deliveries import checked_records
-from tallystar.session import cached, run_together
 from tallystar.sources.csv_files import number_lines, stream_deliveries
 from tallystar.sources.store import Store
 from tallystar.sources.tables import Source
@@ -35,25 +32,24 @@ def extract_batch(batch: DataFrame, store: Store) -> DataFrame:
     lines = batch if "line_id" in batch.columns else number_lines(batch, _last_line_id(store))
     if store.has(LEDGER):
         lines = lookup(lines, store.read(LEDGER).select("file_name"), ["file_name"], "left_anti")
-    with cached(checked_records(lines)) as checked:
-        staged, _ = run_together(
-            store.spark,
-            [
-                partial(stage_records, store, checked, append=True),
-                partial(store.append, LEDGER, _ledger(lines, checked)),
-            ],
-        )
+    staged, refused = stage_records(store, checked_records(lines), append=True)
+    store.append(LEDGER, _ledger(lines, staged, refused))
     return staged
 
 
-def _ledger(lines: DataFrame, checked: DataFrame) -> DataFrame:
-    files = lines.groupBy("file_name").agg(F.max("line_id").alias("last_line_id"))
-    counts = checked.groupBy("file_name").agg(
-        F.expr("count_if(reason IS NULL) AS accepted_records"),
-        F.expr("count(reason) AS refused_records"),
-        F.expr("sum(quantityordered) FILTER (WHERE reason IS NULL) AS quantity"),
+def _ledger(lines: DataFrame, staged: DataFrame, refused: DataFrame) -> DataFrame:
+    """Per file of the batch, also one without records, the counts of what was written."""
+    entries = (
+        lines.selectExpr("file_name", "line_id", "NULL AS accepted", "0 AS quantityordered")
+        .union(staged.selectExpr("file_name", "line_id", "true", "coalesce(quantityordered, 0)"))
+        .union(refused.selectExpr("file_name", "line_id", "false", "0"))
+    )
+    return entries.groupBy("file_name").agg(
+        F.expr("count_if(accepted) AS accepted_records"),
+        F.expr("count_if(NOT accepted) AS refused_records"),
+        F.expr("sum(quantityordered) AS quantity"),
+        F.expr("max(line_id) AS last_line_id"),
     )
-    return files.join(counts, "file_name", "left").fillna(0)
 
 
 def _last_line_id(store: Store) -> int:

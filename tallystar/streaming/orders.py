@@ -3,19 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import stable_total
+from tallystar.operators.joins import colocate, lookup
 from tallystar.plans.rollups import order_values
-from tallystar.plans.stars import FACT_CUSTOMER_ORDER, export_columns
-from tallystar.schemas import ORDER_LINES
-from tallystar.sources.blocks import OrderBlocks, order_block
+from tallystar.plans.stars import FACT_CUSTOMER_ORDER
+from tallystar.sources.blocks import OrderBlocks
 from tallystar.sources.store import Store
-from tallystar.sources.tables import Source
-from tallystar.streaming.runner import run_stream
+from tallystar.streaming.runner import add_to_totals, run_stream, stream_lines
 
 ORDER_SUMMARY = "live_order_summary"
 
-_FACTS = "seen_order_facts"
-_SUBTOTALS = "order_block_subtotals"
+_SEEN_FACTS = "seen_order_facts"
+
+# A total is kept in parts from which a value can be taken out again without leaving a trace:
+# ordinary amounts as exact decimals, absurdly large ones apart from them, and infinities as counts.
+_PARTS = {
+    "order_count": "sign",
+    "ordinary_sales": "cast(if(abs(sales) < 1e12, sign * sales, 0) AS decimal(38,12))",
+    "huge_sales": "if(abs(sales) >= 1e12 AND abs(sales) < double('inf'), sign * sales, 0)",
+    "plus_infinities": "if(sales = double('inf'), sign, 0)",
+    "minus_infinities": "if(sales = double('-inf'), sign, 0)",
+}
+_TOTAL = """double(sum(ordinary_sales)) + sum(huge_sales)
+            + if(sum(plus_infinities) > 0, double('inf'), 0)
+            + if(sum(minus_infinities) > 0, double('-inf'), 0) AS total_sales"""
 
 
 def stream_order_summary(
@@ -26,36 +36,28 @@ def stream_order_summary(
     An order is worth the sales of its latest distinct line. A correction therefore takes the
     earlier value out of the total, and a line that is sent again never brings it back.
     """
-    lines = Source(spark, source).stream(
-        ORDER_LINES, *export_columns([FACT_CUSTOMER_ORDER]), files_per_batch=files_per_batch
-    )
-    return run_stream("stream_order_summary", lines, target, _restate).read(ORDER_SUMMARY)
+    lines = stream_lines(spark, source, [FACT_CUSTOMER_ORDER], files_per_batch)
+    store = run_stream("stream_order_summary", lines, target, _restate)
+    return store.read(ORDER_SUMMARY).select("customername", "order_count", "total_sales")
 
 
 def _restate(batch: DataFrame, store: Store) -> None:
-    """Sum the touched order blocks anew, then add up all blocks' subtotals.
-
-    Subtracting replaced values instead would let rounding errors and infinities linger.
-    """
+    """For the orders that a batch mentions, subtract their old value and add their new one."""
     blocks = OrderBlocks.touched_by(batch)
-    facts = FACT_CUSTOMER_ORDER.build(batch.dropna())
-    if store.has(_FACTS):
-        facts = FACT_CUSTOMER_ORDER.merge(blocks.read(store, _FACTS), facts)
-    blocks.replace(store, _FACTS, facts, "ordernumber")
-
-    subtotals = (
-        order_values(blocks.read(store, _FACTS))
-        .groupBy("customername", order_block("ordernumber").alias("block"))
-        .agg(
-            F.min("ordernumber").alias("first_ordernumber"),
-            F.count("*").alias("order_count"),
-            stable_total("sales").alias("sales"),
-        )
-    )
-    blocks.replace(store, _SUBTOTALS, subtotals, "first_ordernumber")
-
-    per_customer = store.read(_SUBTOTALS).groupBy("customername")
-    totals = per_customer.agg(
-        F.sum("order_count").alias("order_count"), stable_total("sales").alias("total_sales")
-    )
-    store.replace(ORDER_SUMMARY, totals)
+    earlier = blocks.read(store, _SEEN_FACTS) if store.has(_SEEN_FACTS) else None
+    facts = FACT_CUSTOMER_ORDER.build(colocate(batch.dropna(), ["ordernumber"]))
+    facts = blocks.append(store, _SEEN_FACTS, facts, "ordernumber")
+    if earlier is None:
+        changes = _signed_values(facts, 1)
+    else:
+        mentioned = facts.select("ordernumber").distinct()
+        history = lookup(earlier, mentioned, ["ordernumber"], "left_semi")
+        before = _signed_values(FACT_CUSTOMER_ORDER.merge(history), -1)
+        changes = before.union(_signed_values(FACT_CUSTOMER_ORDER.merge(history, facts), 1))
+    sums = [F.sum(part).alias(part) for part in _PARTS]
+    add_to_totals(store, ORDER_SUMMARY, changes, ["customername"], *sums, F.expr(_TOTAL))
+
+
+def _signed_values(facts: DataFrame, sign: int) -> DataFrame:
+    parts = [f"{formula} AS {part}" for part, formula in _PARTS.items()]
+    return order_values(facts).withColumn("sign", F.lit(sign)).selectExpr("customername", *parts)

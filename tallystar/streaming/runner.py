@@ -8,18 +8,28 @@ batch that Spark replays after a stop is applied exactly once.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallystar.operators.joins import join_on
 from tallystar.operators.sizing import local_rows
-from tallystar.plans.stars import StarTable
+from tallystar.plans.stars import StarTable, export_columns
+from tallystar.schemas import ORDER_LINES
 from tallystar.sources.blocks import OrderBlocks
 from tallystar.sources.scratch import new_folder
 from tallystar.sources.store import Store
+from tallystar.sources.tables import Source
 
 ApplyBatch = Callable[[DataFrame, Store], None]
 
 
+def stream_lines(
+    spark: SparkSession, source: str, tables: Sequence[StarTable], files_per_batch: int | None
+) -> DataFrame:
+    """Arriving order lines, narrowed to what `tables` need: Spark cannot prune a batch later."""
+    columns = export_columns(tables)
+    return Source(spark, source).stream(ORDER_LINES, *columns, files_per_batch=files_per_batch)
+
+
 def run_stream(name: str, rows: DataFrame, target: str | None, apply_batch: ApplyBatch) -> Store:
     """Apply all that has arrived since the last run with this target, then return its store."""
     spark = rows.sparkSession
@@ -68,3 +78,12 @@ def new_facts(store: Store, name: str, table: StarTable, batch: DataFrame) -> Da
     """The facts of a batch that no earlier batch had; table `name` remembers them."""
     facts = table.build(batch).drop("first_line_id")
     return append_unseen(store, name, facts, table.key, OrderBlocks.touched_by(batch))
+
+
+def add_to_totals(
+    store: Store, name: str, changes: DataFrame, key: Sequence[str], *sums: Column
+) -> None:
+    """Replace a table of totals by the `sums` over its rows and `changes` together."""
+    if store.has(name):
+        changes = changes.union(store.read(name).select(*changes.columns))
+    store.replace(name, changes.groupBy(*key).agg(*sums))

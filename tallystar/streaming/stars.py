@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.plans.stars import DIM_CUSTOMER, FACT_SALES, export_columns
-from tallystar.schemas import ORDER_LINES
+from tallystar.plans.stars import DIM_CUSTOMER, FACT_SALES
 from tallystar.sources.store import Store
-from tallystar.sources.tables import Source
-from tallystar.streaming.runner import new_facts, run_stream
+from tallystar.streaming.runner import new_facts, run_stream, stream_lines
 
 LIVE_FACT_SALES = "live_fact_sales"
 LIVE_DIM_CUSTOMER = "live_dim_customer"
@@ -16,9 +14,7 @@ def stream_fact_sales(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append each sales fact to `live_fact_sales` once, however late it is sent again."""
-    lines = Source(spark, source).stream(
-        ORDER_LINES, *export_columns([FACT_SALES]), files_per_batch=files_per_batch
-    )
+    lines = stream_lines(spark, source, [FACT_SALES], files_per_batch)
     return run_stream("stream_fact_sales", lines, target, _append_facts).read(LIVE_FACT_SALES)
 
 
@@ -26,10 +22,9 @@ def stream_dim_customer(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each customer's first line in `live_dim_customer`; an earlier line may arrive later."""
-    lines = Source(spark, source).stream(
-        ORDER_LINES, *export_columns([DIM_CUSTOMER]), files_per_batch=files_per_batch
-    )
-    return run_stream("stream_dim_customer", lines, target, _merge_customers).read(LIVE_DIM_CUSTOMER)
+    lines = stream_lines(spark, source, [DIM_CUSTOMER], files_per_batch)
+    store = run_stream("stream_dim_customer", lines, target, _merge_customers)
+    return store.read(LIVE_DIM_CUSTOMER)
 
 
 def _append_facts(batch: DataFrame, store: Store) -> None:

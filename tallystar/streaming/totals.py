@@ -1,19 +1,18 @@
-"""Totals kept current from arriving order lines. A batch adds its change; nothing is summed anew."""
+"""Totals kept current from arriving order lines. A batch only adds its own change."""
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import period, time_index
 from tallystar.functions.money import exact_total
 from tallystar.operators.regression import fit_lines
-from tallystar.plans.stars import FACT_SALES, FACT_SALES_BY_LOCATION, export_columns
-from tallystar.schemas import ORDER_LINES, WH_LOCATION, WH_PRODUCT
+from tallystar.plans.stars import FACT_SALES, FACT_SALES_BY_LOCATION
+from tallystar.schemas import WH_LOCATION, WH_PRODUCT
 from tallystar.sources.store import Store
 from tallystar.sources.tables import Source
-from tallystar.streaming.runner import new_facts, run_stream
+from tallystar.streaming.runner import add_to_totals, new_facts, run_stream, stream_lines
 
 COUNTRY_MONTHS = "live_country_months"
 LINE_MONTHS = "live_product_line_months"
@@ -28,33 +27,21 @@ def stream_sales_by_country_month(
     Late lines restate their month, and repeats count once. Customers without a stored location
     form the null country.
     """
-    lines = Source(spark, source).stream(
-        ORDER_LINES, *export_columns([FACT_SALES_BY_LOCATION]), files_per_batch=files_per_batch
-    )
-    store = run_stream("stream_sales_by_country_month", lines, target, partial(_add_countries, source))
+    lines = stream_lines(spark, source, [FACT_SALES_BY_LOCATION], files_per_batch)
+    add_batch = partial(_add_countries, source)
+    store = run_stream("stream_sales_by_country_month", lines, target, add_batch)
     return store.read(COUNTRY_MONTHS)
 
 
 def stream_product_line_trend(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Refit every stored product line's monthly trend after each batch: `live_product_line_trends`."""
-    lines = Source(spark, source).stream(
-        ORDER_LINES, *export_columns([FACT_SALES]), files_per_batch=files_per_batch
-    )
+    """Refit each product line's monthly trend after every batch, in `live_product_line_trends`."""
+    lines = stream_lines(spark, source, [FACT_SALES], files_per_batch)
     store = run_stream("stream_product_line_trend", lines, target, partial(_refit_lines, source))
     return store.read(LINE_TRENDS)
 
 
-def add_to_totals(
-    store: Store, name: str, changes: DataFrame, key: Sequence[str], *sums: Column
-) -> None:
-    """Replace a table of totals by the `sums` over its rows and `changes` together."""
-    if store.has(name):
-        changes = changes.unionByName(store.read(name))
-    store.replace(name, changes.groupBy(*key).agg(*sums))
-
-
 def _add_countries(source: str, batch: DataFrame, store: Store) -> None:
     locations = Source(store.spark, source).read(WH_LOCATION, "customer_name", "country")
     facts = new_facts(store, "seen_location_facts", FACT_SALES_BY_LOCATION, batch)

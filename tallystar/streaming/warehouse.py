@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import EXPORT_DATE_FORMAT
 from tallystar.jobs.daily import run_summary
+from tallystar.jobs.etl import published_stars
 from tallystar.jobs.warehouse import WarehouseLoad, reject_log
-from tallystar.plans.stars import FACT_SALES, STAR_TABLES, StarTable, export_columns
-from tallystar.schemas import ORDER_LINES, WAREHOUSE, WH_SALES_FACT, Table
+from tallystar.plans.admission import rejected
+from tallystar.plans.stars import FACT_SALES, STAR_TABLES, StarTable
+from tallystar.schemas import WAREHOUSE, WH_SALES_FACT, Table
 from tallystar.session import cached, run_together
 from tallystar.sources.blocks import OrderBlocks
 from tallystar.sources.csv_files import stream_deliveries
 from tallystar.sources.store import Store
 from tallystar.sources.tables import Source
 from tallystar.streaming.extract import extract_batch
-from tallystar.streaming.runner import append_unseen, run_stream
+from tallystar.streaming.runner import append_unseen, run_stream, stream_lines
 
 _LAST_LINE = "last_loaded_line_id"
 _WAITING_FACTS = reject_log(WH_SALES_FACT)
@@ -35,9 +37,7 @@ def stream_load_warehouse(
     the reject log and is loaded once the order is. Deliveries are expected in line_id order; one
     that is not costs a full reload, with the same result. Returns wh_sales_fact.
     """
-    lines = Source(spark, source).stream(
-        ORDER_LINES, *export_columns(STAR_TABLES), files_per_batch=files_per_batch
-    )
+    lines = stream_lines(spark, source, STAR_TABLES, files_per_batch)
 
     def load(batch: DataFrame, store: Store) -> None:
         with cached(batch):
@@ -82,12 +82,11 @@ def load_lines(lines: DataFrame, opening: Source, store: Store, date_format: str
 class _ContinuedLoad(WarehouseLoad):
     """A load that adds to the reject logs of the loads before it."""
 
-    def log_rejects(self, table: Table, rejected: DataFrame) -> None:
-        rejected = rejected.hint("rebalance")
+    def log_rejects(self, table: Table, checked: DataFrame) -> None:
         if table is WH_SALES_FACT:
-            self.blocks(table).replace(self.store, _WAITING_FACTS, rejected, "ordernumber")
+            self.blocks(table).replace(self.store, _WAITING_FACTS, rejected(checked), "ordernumber")
         else:
-            self.store.append(reject_log(table), rejected)
+            self.store.append(reject_log(table), rejected(checked))
 
 
 def _load_new_rows(
@@ -103,7 +102,7 @@ def _load_new_rows(
         # Only a line of its own order can free a fact, so other blocks need not be looked at.
         waiting = blocks.read(store, _WAITING_FACTS).drop("reason")
         incoming[FACT_SALES] = incoming[FACT_SALES].unionByName(waiting)
-    _ContinuedLoad(opening, store, incoming.get).load_all()
+    _ContinuedLoad(opening, store, incoming).load_all()
 
 
 def _reload(
@@ -122,4 +121,4 @@ def _reload(
     for table in WAREHOUSE:
         store.start_over(table.name)
         store.start_over(reject_log(table))
-    _ContinuedLoad(opening, store, lambda table: store.read(table.name)).load_all()
+    _ContinuedLoad(opening, store, published_stars(store)).load_all()

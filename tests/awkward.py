@@ -13,14 +13,15 @@ from tallystar.schemas import SOURCE_COLUMNS
 from tallystar.sources.blocks import ORDERS_PER_BLOCK
 from tests.support import HEADER, csv_rows, line, record
 
+BOM = "\ufeff"
 ORDERS = [7, -3, 0, 2**63 - 1, *(n * ORDERS_PER_BLOCK // 8 + n for n in range(1, 45))]
 CUSTOMERS = [
     *("Acme", "acme", " Acme  ", "ACME", "", " ", "NA", "#1 Toys", 'The "Best", Inc.', "O'Neil\\"),
-    *("Café", "Café", "CAFÉ", "two\nlines", "～", "\U0001f600", "A  b", "a B"),
+    *("Café", "Cafe\u0301", "CAFÉ", "two\nlines", "\uff5e", "\U0001f600", "A  b", "a B"),
     *(f"Shop {number}" for number in range(22)),
 ]
 PRODUCTS = ["P1", "p1", "P1 ", "", *(f"P{number}" for number in range(2, 14))]
-PRODUCT_LINES = ["Boats", "boats", "Racers' Kits", "Vélos", "～", "\U0001f680"]
+PRODUCT_LINES = ["Boats", "boats", "Racers' Kits", "Vélos", "\uff5e", "\U0001f680"]
 COUNTRIES = ["Norland", "norland", "", "Ýsmark", "a/b=c%", "Sudland"]
 DAYS = [date(2022, 11, 30) + timedelta(days=17 * step) for step in range(45)]
 ODD_DATES = [
@@ -49,22 +50,26 @@ def csv_files(rng: random.Random) -> dict[str, list[str]]:
         lines = order_lines(rng, count)
         return [",".join(_field(row.get(name), quote_all) for name in columns) for row in lines]
 
+    quoted_header = '"' + HEADER.replace(",", '","') + '"'
     shuffled = ["note", *rng.sample(SOURCE_COLUMNS, len(SOURCE_COLUMNS))]
     damaged = [
-        *("", HEADER, record() + ",", record()[:20], ",,,,,,,,,,,,,,,,", '"', " ", "﻿" + record()),
+        *("", HEADER, record() + ",", record()[:20], ",,,,,,,,,,,,,,,,", '"', " ", BOM + record()),
         *(record(city=text) for text in ('"open', 'in"side', '"a"b', ' "a"', '"a" ', '"a\\"b"')),
-        *(record(city=text) for text in ('""', '""""', '"NA"', " NA", '","', '"a"",""b"', "a\\", "a\r")),
+        *(record(city=text) for text in ('""', '""""', '"NA"', " NA", '","', '"a"",""b"')),
+        *(record(city=text) for text in ("a\\", "a\r")),
         *(record(ordernumber=text) for text in (str(2**63), str(-(2**63)), "0" * 40 + "7", "1.0")),
         *(record(quantityordered=text) for text in (str(2**31), "+1", " 1", "-", "-0", "١", '"3"')),
-        *(record(priceeach=text) for text in ("99999999.99", "100000000", "1.234", "1.", ".5", "1e2")),
-        *(record(sales=text) for text in ('"12,50"', "$41.10", "inf", "1d", "-0.125", "nan", "1\n")),
+        *(record(priceeach=text) for text in ("99999999.99", "100000000")),
+        *(record(priceeach=text) for text in ("1.234", "1.", ".5", "1e2")),
+        *(record(sales=text) for text in ('"12,50"', "$41.10", "inf", "1d")),
+        *(record(sales=text) for text in ("-0.125", "nan", "1\n")),
         record(sales="9" * 400, orderdate="NULL"),
         record(days_since_lastorder="x", msrp="y"),
         record(addressline1='"' + 'a"",' * 20_000 + '"'),
     ]
     return {
         "plain.csv": [HEADER, *records(SOURCE_COLUMNS, 150)],
-        "quoted.csv": ['﻿"' + HEADER.replace(",", '","') + '"', *records(SOURCE_COLUMNS, 40, True)],
+        "quoted.csv": [BOM + quoted_header, *records(SOURCE_COLUMNS, 40, True)],
         "shuffled.csv": [",".join(shuffled).upper(), *records(shuffled, 40)],
         "damaged.csv": [HEADER, *damaged],
         "twice named.csv": [HEADER + ',SALES,,"a""b"', record() + ",oops,,1.5"],
@@ -86,9 +91,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         return [value for value in pool if rng.random() < share]
 
     def facts(subjects, count):
-        keys = {(_skewed(rng, ORDERS), _skewed(rng, subjects), rng.choice(DAYS)) for _ in range(count)}
-        amounts = [(rng.randint(-1, 4), _price(rng)) for _ in keys]
-        return [(*key, units, price, units * price) for key, (units, price) in zip(sorted(keys), amounts)]
+        keys = {
+            (_skewed(rng, ORDERS), _skewed(rng, subjects), rng.choice(DAYS)) for _ in range(count)
+        }
+        priced = [(key, rng.randint(-1, 4), _price(rng)) for key in sorted(keys)]
+        return [(*key, units, price, units * price) for key, units, price in priced]
 
     stored_sales = [nan, inf, 0.0, -15.5, *(rng.randrange(10**6) / 100 for _ in range(30))]
     return {
@@ -102,7 +109,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
             (order, _skewed(rng, CUSTOMERS), rng.choice(stored_sales), rng.randint(-2, 90))
             for order in some(ORDERS, 0.7)
         ],
-        "wh_product": [(code, _skewed(rng, PRODUCT_LINES), _price(rng)) for code in some(PRODUCTS, 0.7)],
+        "wh_product": [
+            (code, _skewed(rng, PRODUCT_LINES), _price(rng)) for code in some(PRODUCTS, 0.7)
+        ],
         "wh_time": [(day, rng.choice([day.month, 1]), day.year) for day in some(DAYS, 0.8)],
         "wh_sales_fact": facts(PRODUCTS, 500),
         "wh_location": [
@@ -118,7 +127,9 @@ def _fresh_line(rng: random.Random, line_id: int) -> dict:
         line_id,
         ordernumber=_skewed(rng, ORDERS) if rng.random() < 0.9 else rng.randrange(100, 130),
         productcode=_skewed(rng, PRODUCTS) if rng.random() < 0.9 else f"N{rng.randrange(30)}",
-        orderdate=rng.choice(ODD_DATES) if rng.random() < 0.15 else f"{_skewed(rng, DAYS):%d/%m/%Y}",
+        orderdate=(
+            rng.choice(ODD_DATES) if rng.random() < 0.15 else f"{_skewed(rng, DAYS):%d/%m/%Y}"
+        ),
         quantityordered=rng.randint(-1, 4),
         priceeach=_price(rng),
         sales=rng.choice([nan, 0.0, -0.0, 0.125, *(rng.randrange(10**5) / 100 for _ in range(12))]),

@@ -6,6 +6,9 @@ from tallystar.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import LARGE_DATA_PLANS, settings, write_source
 
+# Tiny queries end before the JVM's optimising compiler pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",
-            # Tiny queries end before the optimising compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
         },
     )
     yield session

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives what DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallystar.cli import COMMANDS
@@ -8,7 +10,7 @@ from tallystar.models import sql as models
 from tallystar.quality import sql as quality
 from tallystar.reports import sql as reports
 from tallystar.streaming import sql as streaming
-from tests.support import assert_matches_sql
+from tests.support import LARGE_DATA_PLANS, assert_matches_sql, settings
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -46,16 +48,20 @@ def check(spark, name, folder):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample, name):
-    check(spark, name, sample)
-
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The checks of all selected queries on one folder, run side by side to save time.
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_and_skewed_rows_with_large_data_plans(spark, awkward, large_data_plans, name):
-    check(spark, name, awkward)
+    The awkward tables are skewed, so they go through the plans for large data.
+    """
+    folder = request.getfixturevalue(request.param)
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    plans = LARGE_DATA_PLANS if request.param == "awkward" else {}
+    with settings(spark, plans), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in names}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+def test_result_equals_sql(comparisons, name):
+    comparisons[name].result()

@@ -73,7 +73,8 @@ def test_heavy_keys(spark, source):
                         unnest([customername, productcode]) AS key FROM order_lines)
            WHERE key IS NOT NULL GROUP BY 1, 2""",
     )
-    reported = {row[:2]: row[2] for row in rows_of(reports.approx_heavy_customers_products(spark, source))}
+    estimates = rows_of(reports.approx_heavy_customers_products(spark, source))
+    reported = {(dimension, key): lines for dimension, key, lines in estimates}
     for dimension, key, lines, all_lines in counts:
         if (dimension, key) in reported:
             assert lines >= 0.005 * all_lines
@@ -92,7 +93,8 @@ def test_sampled_sales(spark, source):
     )
     estimates = sorted(rows_of(reports.approx_monthly_sales_sample(spark, source)))
     assert estimates == sorted(rows_of(reports.approx_monthly_sales_sample(spark, source)))
-    for (period, drawn, estimate), (month, facts, sales, squares) in zip(estimates, months, strict=True):
+    assert len(estimates) == len(months)
+    for (period, drawn, estimate), (month, facts, sales, squares) in zip(estimates, months):
         assert period == month
         assert abs(drawn - facts / 10) <= 1.5 * sqrt(facts) + 1
         assert abs(estimate - sales) <= 15 * sqrt(squares)

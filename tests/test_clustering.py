@@ -67,7 +67,8 @@ def cohorts(spark, shapes):
 
 
 def assert_nearest_own_mean(points, clusters, share):
-    points, clusters = np.asarray(points, dtype=float).reshape(len(clusters), -1), np.asarray(clusters)
+    points = np.asarray(points, dtype=float).reshape(len(clusters), -1)
+    clusters = np.asarray(clusters)
     names = np.unique(clusters)
     means = np.array([points[clusters == name].mean(axis=0) for name in names])
     distances = np.linalg.norm(points[:, None, :] - means, axis=2)
@@ -103,13 +104,15 @@ def test_a_million_values_take_few_passes_and_few_bins(spark, monkeypatch):
 
     local = -1000 * np.log(np.arange(1, 10**6) / 1e6)
     nearest = np.searchsorted((centres[:-1] + centres[1:]) / 2, local)
-    assert [local[nearest == index].mean() for index in range(3)] == pytest.approx(centres, rel=1e-12)
+    means = [local[nearest == index].mean() for index in range(3)]
+    assert means == pytest.approx(centres, rel=1e-12)
 
 
 def test_reproducible_segments_ignore_the_partitioning(spark, sample):
     results = []
     for partitions in ("1", "7"):
-        with settings(spark, {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}):
+        fixed = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}
+        with settings(spark, fixed):
             results.append(sorted(rows_of(models.customer_segments_reproducible(spark, sample))))
     assert results[0] == results[1]
 
@@ -163,7 +166,9 @@ def test_multi_feature_segments_are_settled_and_numbered_by_sales(spark, request
     assert means == sorted(means)
 
 
-@pytest.mark.parametrize("totals", [[4.0] * 5, [1.0] * 50 + [9.0], [1.0] * 200 + [1.01] * 200 + [1e9]])
+@pytest.mark.parametrize(
+    "totals", [[4.0] * 5, [1.0] * 50 + [9.0], [1.0] * 200 + [1.01] * 200 + [1e9]]
+)
 def test_few_distinct_points_get_a_segment_each(spark, tmp_path, totals):
     result = models.customer_segments_multi_feature(spark, orders_with_totals(tmp_path, totals))
     numbered = set(enumerate(sorted(set(totals)), start=1))
@@ -172,7 +177,11 @@ def test_few_distinct_points_get_a_segment_each(spark, tmp_path, totals):
 
 @pytest.mark.parametrize(
     "query",
-    [models.customer_segments, models.segment_count_selection, models.customer_segments_multi_feature],
+    [
+        models.customer_segments,
+        models.segment_count_selection,
+        models.customer_segments_multi_feature,
+    ],
 )
 def test_no_orders_give_no_rows(spark, empty, query):
     assert query(spark, empty).collect() == []
@@ -188,7 +197,8 @@ def test_segment_filter_takes_any_segment_or_all(spark, tmp_path):
 
 
 def test_a_stored_model_assigns_customers_without_refitting(spark, tmp_path, target):
-    models.segment_new_customers(spark, orders_with_totals(tmp_path / "then", [0.0, 10.0, 20.0]), target)
+    earlier = orders_with_totals(tmp_path / "then", [0.0, 10.0, 20.0])
+    models.segment_new_customers(spark, earlier, target)
     later = write_source(
         tmp_path / "now",
         wh_customer_order=[(1, "Known", 1e6, 1)],

@@ -17,6 +17,8 @@ from tallystar.functions.money import finite_or_zero, stable_total
 from tallystar.operators.sizing import local_rows
 from tests.support import settings
 
+CSV_ROWS = st.lists(st.text('a," \\é', max_size=4), min_size=2, max_size=5)
+
 
 def evaluate(spark, expression, values, data_type="string"):
     rows = local_rows(spark, [(value,) for value in values], f"x {data_type}")
@@ -34,7 +36,8 @@ def test_only_real_days_in_the_exact_format_are_dates(spark, ansi):
         **dict.fromkeys([" 05/03/2024", "05/03/2024\n", "05/03/2024 10:00", "05/03/24", "", None]),
     }
     # Samoa's clocks skipped 30 December 2011.
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.ansi.enabled": ansi}):
+    session = {"spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.ansi.enabled": ansi}
+    with settings(spark, session):
         assert evaluate(spark, strict_date("x"), cases) == list(cases.values())
 
 
@@ -43,7 +46,8 @@ def test_only_real_days_in_the_exact_format_are_dates(spark, ansi):
     [("yyyy-MM-dd", "2024-03-05"), ("MM/dd/yyyy", "03/05/2024"), ("yyyyMMdd", "20240305")],
 )
 def test_other_date_formats(spark, date_format, text):
-    assert evaluate(spark, strict_date("x", date_format), [text, "05.03.2024"]) == [date(2024, 3, 5), None]
+    days = evaluate(spark, strict_date("x", date_format), [text, "05.03.2024"])
+    assert days == [date(2024, 3, 5), None]
 
 
 @pytest.mark.parametrize("date_format", ["d/M/yyyy", "dd/MM", "dd/MM/yyyy/dd", "dd'MM'yyyy", ""])
@@ -53,7 +57,8 @@ def test_unsupported_date_formats_are_refused(date_format):
 
 
 def test_periods_of_time_indexes(spark):
-    indexes = evaluate(spark, time_index("x"), [date(2023, 12, 31), date(2024, 1, 1), date(1, 1, 1)], "date")
+    days = [date(2023, 12, 31), date(2024, 1, 1), date(1, 1, 1)]
+    indexes = evaluate(spark, time_index("x"), days, "date")
     assert indexes == [24288, 24289, 13]
     assert evaluate(spark, period("x"), indexes, "int") == ["2023-12", "2024-01", "0001-01"]
 
@@ -79,7 +84,7 @@ def test_non_finite_amounts(spark):
 
 
 @given(
-    st.lists(st.lists(st.text('a," \\é', max_size=4), min_size=2, max_size=5), min_size=30, max_size=60),
+    st.lists(CSV_ROWS, min_size=30, max_size=60),
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
 )
 @examples(max_examples=10, deadline=None, database=None, derandomize=True)

@@ -16,7 +16,7 @@ from tallystar.jobs.exports import csv_name
 from tallystar.jobs.extract import QUARANTINE
 from tallystar.plans import charts
 from tallystar.plans.stars import DIM_CUSTOMER, STAR_TABLES, read_star
-from tallystar.schemas import MissingColumnsError
+from tallystar.schemas import ORDER_LINES, MissingColumnsError
 from tallystar.sources.blocks import ORDERS_PER_BLOCK
 from tallystar.sources.store import Store
 from tallystar.sources.tables import Source
@@ -31,6 +31,7 @@ from tests.support import (
     rows_of,
     stopping_at,
     write_source,
+    write_table,
 )
 
 
@@ -38,7 +39,8 @@ def test_extraction_replaces_staging_and_quarantine(spark, sample, awkward, targ
     jobs.extract_csv(spark, sample, target)
     jobs.extract_csv(spark, awkward, target)
     store = Store(spark, target)
-    assert_matches_sql(store.read("order_lines"), sql.EXTRACT_CSV, awkward)
+    staged = store.read("order_lines").drop("file_name")
+    assert_matches_sql(staged, sql.EXTRACT_CSV, awkward)
     assert_matches_sql(store.read(QUARANTINE), sql.CSV_QUARANTINE, awkward)
     reasons = {reason for (reason,) in rows_of(store.read(QUARANTINE), "reason")}
     assert reasons == {"bad_header", "broken_quoting", "field_count", "bad_number"}
@@ -60,7 +62,8 @@ def test_one_jobs_target_is_the_next_ones_source(spark, tmp_path):
 def test_a_star_stops_only_for_the_columns_it_needs(spark, tmp_path, awkward, target):
     export = spark.read.parquet(f"{awkward}/order_lines.parquet")
     export.drop("country").write.parquet(str(tmp_path / "order_lines.parquet"))
-    for job in (jobs.etl_customer_order, jobs.etl_sales_by_location, reports.sales_by_country_month):
+    needy = (jobs.etl_customer_order, jobs.etl_sales_by_location, reports.sales_by_country_month)
+    for job in needy:
         with pytest.raises(MissingColumnsError, match="country"):
             job(spark, str(tmp_path))
     assert_matches_sql(jobs.etl_sales(spark, str(tmp_path), target), sql.ETL_SALES, awkward)
@@ -87,6 +90,14 @@ def test_a_stopped_load_restarts_and_a_repeated_one_changes_nothing(spark, awkwa
     assert_full_load(Store(spark, target), awkward)
 
 
+def test_a_load_starts_a_new_warehouse_but_refuses_half_of_one(spark, tmp_path):
+    write_table(tmp_path / "new" / "order_lines.parquet", ORDER_LINES, [line(1)])
+    facts = jobs.upsert_sales_fact(spark, str(tmp_path / "new"))
+    assert rows_of(facts) == [(1, "P1", date(2024, 1, 15), 2, 10, 20)]
+    with pytest.raises(FileNotFoundError, match="wh_product"):
+        jobs.upsert_sales_fact(spark, write_source(tmp_path / "half", wh_product=None))
+
+
 def test_orders_keep_their_owner_and_their_correction(spark, tmp_path, target):
     source = write_source(
         tmp_path,
@@ -115,7 +126,8 @@ def test_orders_keep_their_owner_and_their_correction(spark, tmp_path, target):
 def test_a_later_load_rewrites_only_the_blocks_it_touches(spark, tmp_path, target):
     old, recent = 1, 5 * ORDERS_PER_BLOCK
     monday = write_source(tmp_path / "1", order_lines=[line(1), line(2, ordernumber=recent)])
-    tuesday = write_source(tmp_path / "2", order_lines=[line(3, ordernumber=recent, quantityordered=9)])
+    correction = line(3, ordernumber=recent, quantityordered=9)
+    tuesday = write_source(tmp_path / "2", order_lines=[correction])
     jobs.upsert_sales_by_location(spark, monday, target)
     before = Store(spark, target).paths("wh_sales_by_location")
     facts = jobs.upsert_sales_by_location(spark, tuesday, target)
@@ -129,10 +141,11 @@ def test_a_backlog_takes_each_export_once_and_in_date_order(spark, tmp_path, tar
     def sent(line_id, day, **changes):
         return line(line_id, received_at=datetime(2024, 3, day, 4), **changes)
 
-    early = [sent(1, 2, city="Second"), sent(2, 3, city=None), sent(3, 3, city="Not first that day")]
+    early = [sent(1, 2, city="Second"), sent(2, 3, city=None), sent(3, 3, city="Not the first")]
     late = [sent(4, 1, city="First"), sent(5, 1, customername="New")]
     stored = [("Idle", "A", "B", "0", "1 Quay", "Port", "Norland", "Minor")]
-    jobs.load_successive_exports(spark, write_source(tmp_path / "1", order_lines=early, wh_customer=stored), target)
+    first_part = write_source(tmp_path / "1", order_lines=early, wh_customer=stored)
+    jobs.load_successive_exports(spark, first_part, target)
     everything = write_source(tmp_path / "2", order_lines=early + late)
     customers = jobs.load_successive_exports(spark, everything, target)
 
@@ -141,14 +154,16 @@ def test_a_backlog_takes_each_export_once_and_in_date_order(spark, tmp_path, tar
         ("Idle", "Port", None),
         ("New", "Port", date(2024, 3, 1)),
     ]
-    assert jobs.load_successive_exports(spark, everything, target).inputFiles() == customers.inputFiles()
+    unchanged = jobs.load_successive_exports(spark, everything, target)
+    assert unchanged.inputFiles() == customers.inputFiles()
     store = Store(spark, target)
     assert [(day.day, *counts) for day, *counts in sorted(rows_of(store.read(LOADED_EXPORTS)))] == [
         (1, 2, 0),
         (2, 1, 0),
         (3, 0, 1),
     ]
-    assert rows_of(store.read(REJECTED_OFFERS), "export_day", "first_line_id") == [(date(2024, 3, 3), 2)]
+    rejected = rows_of(store.read(REJECTED_OFFERS), "export_day", "first_line_id")
+    assert rejected == [(date(2024, 3, 3), 2)]
 
 
 def test_a_failed_stage_stops_the_daily_refresh_until_it_is_restarted(spark, awkward, target):
@@ -191,5 +206,5 @@ def test_star_csv_files_read_back_as_the_star_tables(spark, awkward, target):
     jobs.publish_star_csv(spark, awkward, target)
     for table in STAR_TABLES:
         rows = rows_of(read_star(Source(spark, awkward), table), *table.columns)
-        without_empty_text = [tuple(None if value == "" else value for value in row) for row in rows]
-        assert_same_rows(rows_of(Store(spark, target).read(csv_name(table))), without_empty_text)
+        expected = [tuple(None if value == "" else value for value in row) for row in rows]
+        assert_same_rows(rows_of(Store(spark, target).read(csv_name(table))), expected)

@@ -28,7 +28,8 @@ def skewed(spark):
 
 def test_first_row_keeps_its_nulls(spark):
     rows = [("a", 9, "late"), ("a", 2, None), (None, 5, "x"), (None, 7, "y")]
-    first = first_per_key(local_rows(spark, rows, "k string, line_id bigint, v string"), ["k"], ["v"])
+    lines = local_rows(spark, rows, "k string, line_id bigint, v string")
+    first = first_per_key(lines, ["k"], ["v"])
     assert_same_rows(rows_of(first), [("a", None, 2), (None, "x", 5)])
 
 
@@ -84,7 +85,10 @@ def test_top_rows_are_pruned_before_the_shuffle(skewed):
     assert rows_of(top.where("key <=> NULL").orderBy("rank"), "id") == [(59_999,), (59_996,)]
 
 
-@pytest.mark.parametrize("fill_gaps, months", [(False, ["2023-12", "2024-02"]), (True, ["2023-12", "2024-01", "2024-02"])])
+@pytest.mark.parametrize(
+    "fill_gaps, months",
+    [(False, ["2023-12", "2024-02"]), (True, ["2023-12", "2024-01", "2024-02"])],
+)
 def test_series_share_one_axis(spark, fill_gaps, months):
     monthly = local_rows(
         spark,
@@ -92,7 +96,8 @@ def test_series_share_one_axis(spark, fill_gaps, months):
         "name string, time_index int, sales decimal(38,2)",
     )
     filled = fill_months(monthly, "name", fill_gaps=fill_gaps)
-    expected = [(name, month, 5 * ((name, month) == ("a", "2023-12"))) for name in "ab" for month in months]
+    sold = {("a", "2023-12"): 5}
+    expected = [(name, month, sold.get((name, month), 0)) for name in "ab" for month in months]
     assert sorted(rows_of(filled, "name", "period", "sales")) == expected
 
 
@@ -107,7 +112,9 @@ def test_lines_equal_numpy_and_a_single_month_is_flat(spark):
 def test_orders_are_linked_across_stretches_and_days(spark):
     rng = random.Random(3)
     numbers = rng.sample(range(-(2**22), 2**22), 400)
-    orders = sorted((rng.choice("aab"), date(2024, 1, rng.randint(1, 4)), number) for number in numbers)
+    orders = sorted(
+        (rng.choice("aab"), date(2024, 1, rng.randint(1, 4)), number) for number in numbers
+    )
     expected = []
     for before, (customer, day, number) in zip([(None,), *orders], orders):
         link = (before[2], (day - before[1]).days) if before[0] == customer else (None, None)

@@ -55,7 +55,8 @@ def test_a_chosen_line_with_its_trend_and_the_options(spark, three_lines, target
     "product_line, expected", [(None, []), ("Aardvarks", []), ("Boats", [("Boats", "2024-01", 0)])]
 )
 def test_lines_without_dated_or_priced_facts(spark, three_lines, product_line, expected):
-    assert rows_of(reports.sales_by_product_line_month(spark, three_lines, product_line)) == expected
+    months = reports.sales_by_product_line_month(spark, three_lines, product_line)
+    assert rows_of(months) == expected
 
 
 def test_chart_json(spark, three_lines):
@@ -75,18 +76,21 @@ def test_a_customer_keeps_its_first_country_and_equal_lines_collapse(spark, tmp_
 def test_a_straight_history_is_forecast_without_error(spark, tmp_path, target):
     source = monthly_facts(tmp_path, {(2023, month): 100 - 10 * month for month in range(4, 12)})
     forecasts = models.forecast_product_lines(spark, source, target, months_ahead=2)
-    assert_same_rows(rows_of(forecasts), [("Boats", 1, "2023-12", -20.0), ("Boats", 2, "2024-01", -30.0)])
+    expected = [("Boats", 1, "2023-12", -20.0), ("Boats", 2, "2024-01", -30.0)]
+    assert_same_rows(rows_of(forecasts), expected)
     assert Store(spark, target).read(TREND_MODELS).first().slope == pytest.approx(-10)
     assert_same_rows(rows_of(models.trend_backtest(spark, source)), [("Boats", 2, 0.0, 0.0, 10.0)])
 
 
 def test_seasonal_fit_equals_least_squares_on_indicator_columns(spark, tmp_path, target):
-    sales = {(2021, 3): 5, (2021, 11): 90, (2022, 3): 20, (2022, 11): 140, (2022, 12): 7, (2023, 3): 11}
+    months = [(2021, 3), (2021, 11), (2022, 3), (2022, 11), (2022, 12), (2023, 3)]
+    sales = dict(zip(months, [5, 90, 20, 140, 7, 11]))
 
     def design(year, month):
         return [year * 12 + month - 24000, *(month == level for level in (3, 11, 12))]
 
-    weights = np.linalg.lstsq(np.array([design(*month) for month in sales]), list(sales.values()))[0]
+    matrix = np.array([design(*month) for month in sales])
+    weights = np.linalg.lstsq(matrix, list(sales.values()))[0]
     expected = [
         ("Boats", f"{year}-{month:02}", float(weights @ design(year, month)))
         for year, month in [(2023, 11), (2023, 12), (2024, 3)]

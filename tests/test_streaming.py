@@ -1,6 +1,7 @@
 """Streams end where a batch query does, however their input is cut, ordered or interrupted."""
 
 import os
+from math import inf
 from pathlib import Path
 
 import pytest
@@ -78,7 +79,10 @@ def test_arrival_order_and_stops_do_not_matter(spark, tmp_path, target, monkeypa
 
     inbox.deliver(LINES[0:450:2], LINES[1:450:2])
     for stop in (stop_before_commit, stop_after_commit):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        with (
+            monkeypatch.context() as patch,
+            pytest.raises(StreamingQueryException, match="Stopped"),
+        ):
             patch.setattr(Store, "commit", stop)
             job(spark, inbox.source, target, files_per_batch=1)
     assert_matches_sql(job(spark, inbox.source, target, files_per_batch=1), expected, inbox.source)
@@ -118,7 +122,8 @@ def test_each_file_is_extracted_once(spark, tmp_path, target):
 
     each_once, store = write_source(tmp_path / "once", csv_lines=rows), Store(spark, target)
     assert_matches_sql(ledger, sql.STREAM_EXTRACT_CSV, each_once)
-    assert_matches_sql(store.read("order_lines"), jobs_sql.EXTRACT_CSV, each_once)
+    staged = store.read("order_lines").drop("file_name")
+    assert_matches_sql(staged, jobs_sql.EXTRACT_CSV, each_once)
     assert_matches_sql(store.read(QUARANTINE), jobs_sql.CSV_QUARANTINE, each_once)
 
 
@@ -139,3 +144,16 @@ def test_a_stream_without_any_delivery_publishes_empty_tables(spark, tmp_path, t
     assert streaming.stream_fact_sales(spark, inbox.source, target).isEmpty()
     inbox.deliver([line(1)])
     assert streaming.stream_fact_sales(spark, inbox.source, target).count() == 1
+
+
+def test_a_corrected_value_leaves_no_trace_in_the_total(spark, tmp_path, target):
+    inbox = Inbox(tmp_path)
+    wrong = [inf, 1e300, 0.1 + 0.2, 0.125]
+    inbox.deliver([line(order, ordernumber=order, sales=wrong[order]) for order in range(4)])
+    totals = streaming.stream_order_summary(spark, inbox.source, target)
+    assert rows_of(totals) == [("Acme", 4, inf)]
+
+    corrections = [line(10 + order, ordernumber=order, sales=1.0) for order in range(3)]
+    inbox.deliver(corrections, [line(20, ordernumber=0, sales=inf)])
+    totals = streaming.stream_order_summary(spark, inbox.source, target, files_per_batch=1)
+    assert rows_of(totals) == [("Acme", 4, 3.125)]
