@@ -29,6 +29,9 @@ _HELP = {
 def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    shared.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+    )
     shared.add_argument("--output", help="new folder to write the result to, as Parquet")
     shared.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
@@ -51,12 +54,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    command, cores, output, show = map(options.pop, ("command", "local", "output", "show"))
+    command, output, show = map(options.pop, ("command", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallystar").setLevel(logging.INFO)
 
-    result = COMMANDS[command](build_session(cores), **options)
+    spark = build_session(options.pop("local"), dict(options.pop("conf")))
+    result = COMMANDS[command](spark, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(show, truncate=False)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value

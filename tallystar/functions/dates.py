@@ -10,15 +10,19 @@ EXPORT_DATE_FORMAT = "dd/MM/yyyy"
 _PARTS = ("yyyy", "MM", "dd")
 
 
+def check_date_format(date_format: str) -> None:
+    """A format holds yyyy, MM and dd once each, perhaps separated by `-`, `/`, `.` or a space."""
+    known_symbols = re.fullmatch(r"(?:yyyy|MM|dd|[-/. ])+", date_format)
+    if not known_symbols or any(date_format.count(part) != 1 for part in _PARTS):
+        raise ValueError(f"unsupported date format: {date_format!r}")
+
+
 def strict_date(text: str, date_format: str = EXPORT_DATE_FORMAT) -> Column:
     """The day that `text` spells in exactly `date_format`, or null.
 
-    The format holds yyyy, MM and dd once each, optionally separated by `-`, `/`, `.` or a space.
     Nothing is trimmed or guessed, and the session's time zone and parser policy play no role.
     """
-    known_symbols = re.fullmatch(r"(?:yyyy|MM|dd|[-/. ])+", date_format)
-    if not known_symbols or any(date_format.count(part) != 1 for part in _PARTS):
-        raise ValueError(f"unsupported date format: {date_format!r}")
+    check_date_format(date_format)
     shape = "".join("[0-9]" if symbol.isalpha() else f"[{symbol}]" for symbol in date_format)
     year, month, day = (
         f"substring({text}, {date_format.index(part) + 1}, {len(part)})" for part in _PARTS

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tallystar.functions.dates import EXPORT_DATE_FORMAT
+from tallystar.functions.dates import EXPORT_DATE_FORMAT, check_date_format
 from tallystar.functions.money import exact_total, stable_total
 from tallystar.jobs.etl import published_stars, write_stars
 from tallystar.jobs.extract import stage_records
@@ -31,6 +31,7 @@ def daily_refresh(
     stages after it, and since every stage can be repeated, a restart ends as an unbroken run does.
     Returns the row count and total sales of the eight star and seven warehouse tables.
     """
+    check_date_format(date_format)
     inputs = Source(spark, source)
     store = open_target(spark, target, "daily_refresh")
 

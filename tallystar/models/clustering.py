@@ -49,6 +49,7 @@ def customer_segments(spark: SparkSession, source: str, target: str | None = Non
         centres = settle(histograms, {EVERYONE: start})[EVERYONE]
 
     segments = with_segments(totals.withColumn("centres", F.lit(centres).cast("array<double>")))
+    # Three rows at most; in one file they keep their order.
     counts = segment_counts(segments).coalesce(1).sortWithinPartitions("segment_label")
     open_target(spark, target, "segments").publish(SEGMENT_COUNTS, counts)
     return segments.selectExpr("customer_name", "value AS total_sales", "segment_label")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallystar.operators.sizing import is_small, local_rows
 
 _SAMPLE_FRACTION = 0.01
-_PIECES_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 16
+_HOT_ABOVE_PIECES = 4
 
 
 def join_on(
@@ -73,13 +74,13 @@ def colocate(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[tuple[int, int]]:
     """The hash of each key that would crowd a shuffle partition, and the pieces to cut it into.
 
-    A piece is a quarter of an average partition and a hot key fills more than one, so there are
-    fewer hot keys than four times the partitions, whatever the data. The sample only steers the
-    balance: a key it misses is joined all the same.
+    A hot key fills more than a quarter of an average partition, so there are fewer of them than
+    four times the partitions, whatever the data. The sample only steers the balance: a key that it
+    misses is joined all the same.
     """
     all_pieces = _PIECES_PER_PARTITION * rows.sparkSession._jconf.numShufflePartitions()
     sample = rows.select(F.xxhash64(*key).alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy("key_hash").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = counts.select("key_hash", F.ceil(share * all_pieces).alias("pieces"))
-    return [tuple(row) for row in pieces.where("pieces > 1").collect()]
+    return [tuple(row) for row in pieces.where(f"pieces > {_HOT_ABOVE_PIECES}").collect()]

@@ -1,7 +1,7 @@
 """Least squares lines through monthly sales, for any number of series at once.
 
-Inputs have one row per series and `time_index`, with its `sales`. Every month weighs the same, and
-a series with a single month gets a flat line.
+Inputs have one row per series and `time_index`, with its `sales`, so the calendar bounds a series.
+Every month weighs the same, and a series with a single month gets a flat line.
 """
 
 from collections.abc import Sequence
@@ -25,9 +25,12 @@ def fit_lines(monthly: DataFrame, series: Sequence[str], *extras: Column) -> Dat
 
 def with_fitted(monthly: DataFrame, series: Sequence[str]) -> DataFrame:
     """Each month's `sales` beside `fitted`, the value of its series' line there."""
-    points = F.expr("collect_list(struct(time_index, sales)) AS points")
-    return (
-        fit_lines(monthly, series, points)
-        .selectExpr(*series, "slope", "intercept", "inline(points)")
-        .selectExpr(*series, "time_index", "sales", "intercept + slope * time_index AS fitted")
+    fits = monthly.groupBy(*series).agg(
+        F.expr(f"{_SLOPE} AS slope"),
+        F.expr("avg(time_index) AS mean_index"),
+        F.expr("avg(double(sales)) AS mean_sales"),
+        F.expr("collect_list(struct(time_index, sales)) AS months"),
+    )
+    return fits.selectExpr("*", "inline(months)").selectExpr(
+        *series, "time_index", "sales", "mean_sales + slope * (time_index - mean_index) AS fitted"
     )

@@ -13,7 +13,7 @@ from tallystar.plans.stars import clean_lines
 from tallystar.schemas import ORDER_LINES, WH_CUSTOMER, WH_CUSTOMER_ORDER
 from tallystar.sources.tables import Source
 
-_ORDERS_PER_STRETCH = 2**20
+_ORDERS_PER_STRETCH = 4096
 
 
 def order_summary(spark: SparkSession, source: str) -> DataFrame:

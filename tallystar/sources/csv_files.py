@@ -59,7 +59,7 @@ def number_lines(text: DataFrame, last_line_id: int = 0) -> DataFrame:
     """Give freshly scanned lines their `line_no` in the file and `line_id` over all files.
 
     Files count in order of their names. Lines are counted within each split that Spark reads, and
-    only the splits' counts are put in order, so no file passes through a single task.
+    only one row per split is put in order, so no file passes through a single task.
     """
     lines = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
     split = ["file_name", "split_start"]

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.operators.joins import join_on
+from tallystar.operators.sizing import stored_if_large
 from tallystar.plans.stars import DIM_CUSTOMER, FACT_SALES
 from tallystar.sources.store import Store
-from tallystar.streaming.runner import new_facts, run_stream, stream_lines
+from tallystar.streaming.runner import append_unseen, new_facts, run_stream, stream_lines
 
 LIVE_FACT_SALES = "live_fact_sales"
 LIVE_DIM_CUSTOMER = "live_dim_customer"
@@ -32,7 +34,13 @@ def _append_facts(batch: DataFrame, store: Store) -> None:
 
 
 def _merge_customers(batch: DataFrame, store: Store) -> None:
+    """New customers are appended; only a line that arrives out of order costs a rewrite."""
     customers = DIM_CUSTOMER.build(batch)
     if store.has(LIVE_DIM_CUSTOMER):
-        customers = DIM_CUSTOMER.merge(store.read(LIVE_DIM_CUSTOMER), customers)
-    store.replace(LIVE_DIM_CUSTOMER, customers)
+        customers, published = stored_if_large(customers), store.read(LIVE_DIM_CUSTOMER)
+        places = published.selectExpr(*DIM_CUSTOMER.key, "first_line_id AS published_line_id")
+        known = join_on(customers, places, DIM_CUSTOMER.key, null_safe=True)
+        if not known.where("first_line_id < published_line_id").isEmpty():
+            store.replace(LIVE_DIM_CUSTOMER, DIM_CUSTOMER.merge(published, customers))
+            return
+    append_unseen(store, LIVE_DIM_CUSTOMER, customers, DIM_CUSTOMER.key)

@@ -140,6 +140,7 @@ def _fresh_line(rng: random.Random, line_id: int) -> dict:
         phone=rng.choice(["007", "", "5" * 51, "\U0001f600" * 50]),
         addressline1=rng.choice(["1 Quay", " a, b ", 'say "hi"', "a\r\nb", "c\rd", "x" * 3000]),
         country=rng.choice(COUNTRIES),
+        dealsize=rng.choice(["Minor", "Major ", "\t"]),
     )
     if rng.random() < 0.01:
         fresh.update(quantityordered=200_000, priceeach=Decimal("99999999.99"), sales=inf)

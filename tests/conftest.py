@@ -17,8 +17,6 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.log.level": "ERROR",
-            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START,
         },
     )

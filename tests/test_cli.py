@@ -5,7 +5,7 @@ from tallystar import cli
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    monkeypatch.setattr(cli, "build_session", lambda cores, settings: spark)
 
 
 def test_options_reach_the_query_and_the_result_is_written(spark, sample, target):
@@ -18,6 +18,11 @@ def test_the_result_is_printed_by_default(empty, capsys):
     assert "0.00" in capsys.readouterr().out
 
 
+def test_spark_settings_are_parsed():
+    options = cli.build_parser().parse_args(["total_sales", "--source", ".", "--conf", "a.b=c=d"])
+    assert options.conf == [("a.b", "c=d")]
+
+
 def test_a_source_is_required(capsys):
     with pytest.raises(SystemExit):
         cli.main(["total_sales"])

@@ -111,7 +111,7 @@ def test_lines_equal_numpy_and_a_single_month_is_flat(spark):
 
 def test_orders_are_linked_across_stretches_and_days(spark):
     rng = random.Random(3)
-    numbers = rng.sample(range(-(2**22), 2**22), 400)
+    numbers = rng.sample(range(-20_000, 20_000), 400)
     orders = sorted(
         (rng.choice("aab"), date(2024, 1, rng.randint(1, 4)), number) for number in numbers
     )

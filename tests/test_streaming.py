@@ -100,6 +100,16 @@ def test_deliveries_end_where_a_full_load_would(spark, tmp_path, target, order):
     assert_full_load(Store(spark, target), inbox.source)
 
 
+def test_lines_in_order_only_add_to_the_customer_dimension(spark, tmp_path, target):
+    inbox = Inbox(tmp_path)
+    inbox.deliver(LINES[:30])
+    first_files = streaming.stream_dim_customer(spark, inbox.source, target).inputFiles()
+    inbox.deliver(LINES[30:])
+    customers = streaming.stream_dim_customer(spark, inbox.source, target)
+    assert set(first_files) < set(customers.inputFiles())
+    assert_matches_sql(customers, sql.STREAM_DIM_CUSTOMER, inbox.source)
+
+
 def test_a_fact_waits_until_its_order_is_known(spark, tmp_path, target):
     inbox = Inbox(tmp_path, stored={})
     elsewhere = 3 * ORDERS_PER_BLOCK
