@@ -2,7 +2,11 @@
 
 from tallystar.jobs.backlog import load_successive_exports
 from tallystar.jobs.daily import daily_refresh
-from tallystar.jobs.dashboard import dashboard_refresh, product_line_chart_json
+from tallystar.jobs.dashboard import (
+    dashboard_chart_json,
+    dashboard_refresh,
+    product_line_chart_json,
+)
 from tallystar.jobs.etl import etl_customer_order, etl_sales, etl_sales_by_location
 from tallystar.jobs.exports import publish_customer_csv, publish_star_csv
 from tallystar.jobs.extract import csv_quarantine, extract_csv
@@ -24,6 +28,7 @@ from tallystar.jobs.load import (
 __all__ = [
     "csv_quarantine",
     "daily_refresh",
+    "dashboard_chart_json",
     "dashboard_refresh",
     "etl_customer_order",
     "etl_sales",

@@ -18,6 +18,7 @@ from tallystar.sources.store import open_target
 from tallystar.sources.tables import Source
 
 CHART_POINTS = "chart_points"
+CHART_PAGES = "chart_pages"
 PRODUCT_LINE_CHARTS = "product_line_charts"
 
 
@@ -27,28 +28,39 @@ def dashboard_refresh(spark: SparkSession, source: str, target: str | None = Non
     All reports read one listing of the inputs, and each star is summed only once. They are
     published together: if one fails the job fails, and the last run's charts stay.
     """
-    tables = Source(spark, source)
-    orders = tables.read(WH_CUSTOMER_ORDER, "customer_name", "sales")
-    customers = tables.read(WH_CUSTOMER, "customer_name")
-    by_country = charts.country_sales(*read_location_star(tables), monthly=True)
-    by_line = charts.product_line_sales(*read_product_star(tables), monthly=True)
-    parts = run_together(
-        spark,
-        [
-            lambda: _customer_points(orders, customers),
-            lambda: _country_points(materialize(by_country)),
-            lambda: _product_points(materialize(by_line)),
-        ],
-    )
-    points = with_position(_stack(*parts), ["label"], "point_no", group=["report", "series"])
-
+    points = chart_points(Source(spark, source))
     store = open_target(spark, target, "dashboard")
-    points = points.select("report", "series", "label", "point_no", "value")
     store.replace(CHART_POINTS, points, partition=F.col("report"))
     store.commit()
     return store.read(CHART_POINTS)
 
 
+def dashboard_chart_json(
+    spark: SparkSession, source: str, target: str | None = None, page_size: int = 1000
+) -> DataFrame:
+    """Publish every dashboard series as ready JSON arrays of labels and values: `chart_pages`.
+
+    A series with a point per customer cannot be one payload, so each series is cut into pages of
+    `page_size` points. Values have two decimals; one that is infinite is null.
+    """
+    if page_size < 1:
+        raise ValueError("page_size must be at least 1")
+    point = "struct(point_no, label, try_cast(value AS decimal(38,2)) AS value)"
+    pages = (
+        chart_points(Source(spark, source))
+        .groupBy("report", "series", F.expr(f"(point_no - 1) div {page_size:d} + 1 AS page_no"))
+        .agg(F.expr(f"sort_array(collect_list({point})) AS points"))
+        .selectExpr(
+            "report",
+            "series",
+            "page_no",
+            "to_json(points.label) AS labels_json",
+            "to_json(points.value) AS values_json",
+        )
+    )
+    return open_target(spark, target, "dashboard").publish(CHART_PAGES, pages)
+
+
 def product_line_chart_json(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -69,6 +81,24 @@ def product_line_chart_json(
     return open_target(spark, target, "dashboard").publish(PRODUCT_LINE_CHARTS, payloads)
 
 
+def chart_points(tables: Source) -> DataFrame:
+    """One row per point of the eight charts, numbered by label within its report and series."""
+    orders = tables.read(WH_CUSTOMER_ORDER, "customer_name", "sales")
+    customers = tables.read(WH_CUSTOMER, "customer_name")
+    by_country = charts.country_sales(*read_location_star(tables), monthly=True)
+    by_line = charts.product_line_sales(*read_product_star(tables), monthly=True)
+    parts = run_together(
+        tables.spark,
+        [
+            lambda: _customer_points(orders, customers),
+            lambda: _country_points(materialize(by_country)),
+            lambda: _product_points(materialize(by_line)),
+        ],
+    )
+    points = with_position(_stack(*parts), ["label"], "point_no", group=["report", "series"])
+    return points.select("report", "series", "label", "point_no", "value")
+
+
 def _customer_points(orders: DataFrame, customers: DataFrame) -> DataFrame:
     totals = charts.customer_sales(orders, customers)
     counts = segment_counts(value_segments(orders))

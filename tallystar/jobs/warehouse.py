@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tallystar.operators.dedup import upsert
 from tallystar.operators.sizing import local_rows, stored_if_large
 from tallystar.plans import admission, stars
-from tallystar.plans.stars import StarTable, read_star, scan_facts
+from tallystar.plans.stars import StarTable, read_star, scan_star
 from tallystar.schemas import (
     WH_CUSTOMER,
     WH_CUSTOMER_ORDER,
@@ -132,8 +132,8 @@ class WarehouseLoad:
         return star in self._given or self._source.published.has(star.name)
 
     def _scan(self, star: StarTable) -> DataFrame:
-        """Incoming facts for the steps that repeats do not disturb, without a shuffle."""
-        return self._given[star] if star in self._given else scan_facts(self._source, star)
+        """Incoming rows for the steps that repeated keys do not disturb, without a shuffle."""
+        return self._given[star] if star in self._given else scan_star(self._source, star)
 
     def _stored(self, table: Table, touched_by: Table | None = None) -> DataFrame:
         """The part of a table that the incoming rows, or those of another table, can meet."""
@@ -146,8 +146,8 @@ class WarehouseLoad:
         keys = self.current(dimension).select(*dimension.key)
         if dimension in self._loaded:
             return keys
-        accepted = self.checked(dimension).where("reason IS NULL")
-        return stored_if_large(keys.union(accepted.select(*FED_BY[dimension].key)).distinct())
+        accepted = admission.complete_keys(self._scan(FED_BY[dimension]), FED_BY[dimension].key)
+        return stored_if_large(keys.union(accepted).distinct())
 
     def _known_orders(self) -> DataFrame:
         keys = self._stored(WH_CUSTOMER_ORDER, touched_by=WH_SALES_FACT).select("order_number")

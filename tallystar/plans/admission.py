@@ -4,9 +4,12 @@ Each check returns its rows with one more column, `reason`: the first rule that
 null if it may be stored. Tables of known keys have the warehouse's column names.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.operators.dedup import first_per_key
 from tallystar.operators.joins import lookup
 from tallystar.operators.sizing import stored_if_large
 
@@ -21,6 +24,13 @@ def check_amounts(facts: DataFrame) -> DataFrame:
     return check_complete(facts.withColumn("sales", F.expr("try_cast(sales AS decimal(15,2))")))
 
 
+def complete_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose first row passes `check_complete`, found without building the dimension."""
+    flagged = rows.withColumn("complete", _null_value(rows).isNull())
+    first = first_per_key(flagged, key, ["complete"], "first_line_id")
+    return first.where("complete").select(*key)
+
+
 def order_claims(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Per order and customer of the complete order facts: the first line, and if it is `known`.
 

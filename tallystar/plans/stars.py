@@ -156,11 +156,11 @@ def read_location_star(source: Source) -> tuple[DataFrame, DataFrame]:
     return read_star(source, FACT_SALES_BY_LOCATION), read_star(source, CUSTOMER_COUNTRIES)
 
 
-def scan_facts(source: Source, table: StarTable) -> DataFrame:
-    """A fact table's key and `first_line_id` straight from storage: repeats may still be in."""
+def scan_star(source: Source, table: StarTable) -> DataFrame:
+    """A table's source columns and `first_line_id` without a shuffle, so keys may still repeat."""
     if source.published.has(table.name):
         return read_star(source, table).drop(*table.computed)
-    lines = clean_lines(source.read(ORDER_LINES, *table.key, "line_id"))
+    lines = clean_lines(source.read(ORDER_LINES, *table.source_columns, "line_id"))
     return lines.withColumnRenamed("line_id", "first_line_id")
 
 

@@ -46,15 +46,15 @@ class Folder:
             stream.close()
         return not self.exists(relative) and self._fs.rename(draft, self._at(relative))
 
-    def parquet_columns(self, relative: str) -> list[str] | None:
-        """The columns of the first Parquet file at or below a path; None if there is no file.
+    def parquet_columns(self, relative: str, *, last: bool = False) -> list[str] | None:
+        """The columns of the first or `last` Parquet file at or below a path; None without one.
 
         Columns that the path holds as `name=value` folders are included.
         """
         if self._fs.getFileStatus(self._at(relative)).isFile():
             return self._footer_columns(relative)
-        for name in self.names(relative):
-            columns = self.parquet_columns(f"{relative}/{name}")
+        for name in sorted(self.names(relative), reverse=last):
+            columns = self.parquet_columns(f"{relative}/{name}", last=last)
             if columns is not None:
                 return [*columns, name.partition("=")[0]] if "=" in name else columns
         return None

@@ -34,7 +34,7 @@ class Source:
     def stream(self, table: Table, *columns: str, files_per_batch: int | None = None) -> DataFrame:
         """The given columns of the files that arrive in `<name>.parquet`, as a stream."""
         needed = columns or table.columns
-        require_columns(table.name, self._stored_columns(table), needed)
+        require_columns(table.name, self._stored_columns(table, last=True), needed)
         reader = self.spark.readStream.schema(table.ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -49,11 +49,11 @@ class Source:
         path = self.folder.path(_file_name(table))
         return self.spark.read.schema(table.ddl).parquet(path), present
 
-    def _stored_columns(self, table: Table) -> list[str]:
+    def _stored_columns(self, table: Table, *, last: bool = False) -> list[str]:
         """What the files really hold: under a declared schema a missing column reads as nulls."""
         if not self.folder.exists(_file_name(table)):
             raise FileNotFoundError(f"{self.folder.path(_file_name(table))} does not exist")
-        return self.folder.parquet_columns(_file_name(table)) or list(table.columns)
+        return self.folder.parquet_columns(_file_name(table), last=last) or list(table.columns)
 
 
 def _file_name(table: Table) -> str:

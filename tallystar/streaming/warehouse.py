@@ -37,6 +37,7 @@ def stream_load_warehouse(
     the reject log and is loaded once the order is. Deliveries are expected in line_id order; one
     that is not costs a full reload, with the same result. Returns wh_sales_fact.
     """
+    _require_own_target(source, target)
     lines = stream_lines(spark, source, STAR_TABLES, files_per_batch)
 
     def load(batch: DataFrame, store: Store) -> None:
@@ -57,6 +58,7 @@ def stream_daily_refresh(
 
     Each batch of files is published as a whole. Returns the same summary as `daily_refresh`.
     """
+    _require_own_target(source, target)
     deliveries = stream_deliveries(Source(spark, source), files_per_batch)
 
     def refresh(batch: DataFrame, store: Store) -> None:
@@ -79,6 +81,11 @@ def load_lines(lines: DataFrame, opening: Source, store: Store, date_format: str
         store.note(_LAST_LINE, max(last, loaded_up_to))
 
 
+def _require_own_target(source: str, target: str | None) -> None:
+    if target and target.rstrip("/") == source.rstrip("/"):
+        raise ValueError("the target must differ from the source, whose warehouse a reload needs")
+
+
 class _ContinuedLoad(WarehouseLoad):
     """A load that adds to the reject logs of the loads before it."""
 

@@ -1,8 +1,10 @@
 """What the batch jobs write, and how they behave when they are repeated or stopped."""
 
 import csv
+import json
 from datetime import date, datetime
 from decimal import Decimal
+from math import isfinite
 from pathlib import Path
 
 import pytest
@@ -26,6 +28,7 @@ from tests.support import (
     assert_full_load,
     assert_matches_sql,
     assert_same_rows,
+    duck,
     line,
     record,
     rows_of,
@@ -186,6 +189,20 @@ def test_a_failing_report_fails_the_dashboard(spark, awkward, target, monkeypatc
     assert Store(spark, target).paths(CHART_POINTS) == per_report and len(per_report) == 8
 
 
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_json_pages_decode_to_the_dashboards_points(spark, request, tables):
+    source, decoded = request.getfixturevalue(tables), []
+    pages = jobs.dashboard_chart_json(spark, source, page_size=7)
+    for report, series, page_no, labels, values in rows_of(pages):
+        points = zip(json.loads(labels), json.loads(values), strict=True)
+        for point_no, (label, value) in enumerate(points, start=7 * page_no - 6):
+            decoded.append((report, series, label, point_no, value))
+    with duck(source) as connection:
+        points = connection.sql(sql.DASHBOARD_REFRESH).fetchall()
+    expected = [(*place, round(value, 2) if isfinite(value) else None) for *place, value in points]
+    assert_same_rows(decoded, expected)
+
+
 def test_customer_csv_files_hold_the_returned_records(spark, awkward, target):
     returned = rows_of(jobs.publish_customer_csv(spark, awkward, target), "csv_record")
     (folder,) = Store(spark, target).paths(csv_name(DIM_CUSTOMER))

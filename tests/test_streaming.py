@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallystar import streaming
 from tallystar.jobs import sql as jobs_sql
 from tallystar.jobs.extract import QUARANTINE
-from tallystar.schemas import CSV_LINES, ORDER_LINES
+from tallystar.schemas import CSV_LINES, ORDER_LINES, MissingColumnsError, Table
 from tallystar.sources.blocks import ORDERS_PER_BLOCK
 from tallystar.sources.store import Store
 from tallystar.streaming import sql
@@ -125,6 +125,20 @@ def test_a_fact_waits_until_its_order_is_known(spark, tmp_path, target):
     assert rows_of(waiting, "ordernumber", "reason") == [(elsewhere, "missing_order")]
 
 
+def test_a_delivery_without_a_needed_column_stops_the_stream(spark, tmp_path, target):
+    inbox = Inbox(tmp_path)
+    inbox.deliver([line(1)])
+    narrow = Table("order_lines", {"line_id": "bigint"}, key=("line_id",))
+    write_table(tmp_path / "order_lines.parquet" / "1.parquet", narrow, [(2,)])
+    with pytest.raises(MissingColumnsError, match="priceeach"):
+        streaming.stream_fact_sales(spark, inbox.source, target)
+
+
+def test_the_warehouse_stream_does_not_publish_over_its_opening_tables(spark, empty):
+    with pytest.raises(ValueError, match="must differ"):
+        streaming.stream_load_warehouse(spark, empty, empty + "/")
+
+
 def test_each_file_is_extracted_once(spark, tmp_path, target):
     inbox, rows = Inbox(tmp_path / "inbox", CSV_LINES), TABLES["csv_lines"]
     inbox.deliver([row for row in rows if row[1] < "n"], rows)
