@@ -111,10 +111,10 @@ class WarehouseLoad:
         self.store.replace(reject_log(table), admission.rejected(checked))
 
     def blocks(self, table: Table) -> OrderBlocks:
-        """The blocks of a fact table that this load rewrites: on its first load, all of them."""
+        """The blocks of a fact table that this load rewrites: all, if it has none yet."""
         if table not in self._blocks:
             orders = self._scan(FED_BY[table]).select("ordernumber")
-            if not self.store.has(table.name):
+            if not self.store.is_partitioned(table.name):
                 orders = orders.union(self.current(table).select("order_number"))
             self._blocks[table] = OrderBlocks.touched_by(orders)
         return self._blocks[table]
@@ -137,7 +137,7 @@ class WarehouseLoad:
 
     def _stored(self, table: Table, touched_by: Table | None = None) -> DataFrame:
         """The part of a table that the incoming rows, or those of another table, can meet."""
-        if "order_number" in table.key and self.store.has(table.name):
+        if "order_number" in table.key and self.store.is_partitioned(table.name):
             return self.blocks(touched_by or table).read(self.store, table.name)
         return self.current(table)
 

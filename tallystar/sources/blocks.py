@@ -2,7 +2,8 @@
 
 Every fact key includes the order number, and a day's lines belong to recent orders. Fact tables are
 therefore stored in blocks of consecutive order numbers. A small warehouse is a single block; a
-large one has many, most of which a daily load neither reads nor writes.
+large one has many, most of which a daily load neither reads nor writes. Where order numbers are so
+scattered that blocks would be tiny, rows are written without them.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,8 @@ from tallystar.sources.store import Store
 ORDERS_PER_BLOCK = 2**25
 MAX_BLOCKS = 4096
 
-_FEW_BLOCKS = 4
+_FEW_BLOCKS = 16
+_MIN_ROWS_PER_BLOCK = 10_000
 _WRITERS_PER_BLOCK = 8
 
 
@@ -30,30 +32,37 @@ class OrderBlocks:
     """The blocks that one load works on."""
 
     numbers: frozenset[int]
+    row_count: int
 
     @classmethod
-    def touched_by(cls, rows: DataFrame, order_number: str = "ordernumber") -> "OrderBlocks":
-        blocks = rows.select(order_block(order_number)).distinct()
-        return cls(frozenset(number for (number,) in blocks.collect()))
+    def touched_by(cls, rows: DataFrame) -> "OrderBlocks":
+        """The blocks of the rows' `ordernumber`."""
+        counts = dict(rows.groupBy(order_block("ordernumber")).count().collect())
+        return cls(frozenset(counts), sum(counts.values()))
 
     def read(self, store: Store, name: str) -> DataFrame:
-        """These blocks of a published table."""
+        """These blocks of a published table, and whatever it holds outside of blocks."""
         return store.read(name, self.numbers)
 
     def replace(self, store: Store, name: str, rows: DataFrame, order_number: str) -> None:
         """Write `rows` in place of what `read` returns, leaving all other blocks as they are."""
-        store.replace(
-            name,
-            self._gathered(rows, order_number),
-            partition=order_block(order_number),
-            parts=self.numbers,
-        )
+        if self._scattered and not store.is_partitioned(name):
+            store.replace(name, rows)
+            return
+        gathered = self._gathered(rows, order_number)
+        store.replace(name, gathered, partition=order_block(order_number), parts=self.numbers)
 
     def append(self, store: Store, name: str, rows: DataFrame, order_number: str) -> DataFrame:
         """Add `rows` to their blocks, and return them as written."""
+        if self._scattered:
+            return store.append(name, rows)
         gathered = self._gathered(rows, order_number)
         return store.append(name, gathered, partition=order_block(order_number))
 
+    @property
+    def _scattered(self) -> bool:
+        return len(self.numbers) > max(_FEW_BLOCKS, self.row_count / _MIN_ROWS_PER_BLOCK)
+
     def _gathered(self, rows: DataFrame, order_number: str) -> DataFrame:
         """Bring rows of a block together, lest every task write a small file to every block."""
         if len(self.numbers) <= _FEW_BLOCKS:

@@ -60,6 +60,9 @@ class Store:
     def has(self, name: str) -> bool:
         return name in self._tables
 
+    def is_partitioned(self, name: str) -> bool:
+        return any(map(_part_of, self._folders(name)))
+
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's files, for readers that do not use this library."""
         return [self.folder.path(folder) for folder in self._table(name)["folders"]]

@@ -1,5 +1,6 @@
 """Loading the warehouse delivery by delivery, ending where one full load would."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,11 +88,24 @@ def _require_own_target(source: str, target: str | None) -> None:
 
 
 class _ContinuedLoad(WarehouseLoad):
-    """A load that adds to the reject logs of the loads before it."""
+    """A load that adds to the reject logs of the loads before it.
+
+    The rejected facts of the `retried` blocks are judged anew, so they must be incoming.
+    """
+
+    def __init__(
+        self,
+        source: Source,
+        store: Store,
+        incoming: Mapping[StarTable, DataFrame],
+        retried: OrderBlocks,
+    ):
+        super().__init__(source, store, incoming)
+        self._retried = retried
 
     def log_rejects(self, table: Table, checked: DataFrame) -> None:
         if table is WH_SALES_FACT:
-            self.blocks(table).replace(self.store, _WAITING_FACTS, rejected(checked), "ordernumber")
+            self._retried.replace(self.store, _WAITING_FACTS, rejected(checked), "ordernumber")
         else:
             self.store.append(reject_log(table), rejected(checked))
 
@@ -109,7 +123,7 @@ def _load_new_rows(
         # Only a line of its own order can free a fact, so other blocks need not be looked at.
         waiting = blocks.read(store, _WAITING_FACTS).drop("reason")
         incoming[FACT_SALES] = incoming[FACT_SALES].unionByName(waiting)
-    _ContinuedLoad(opening, store, incoming).load_all()
+    _ContinuedLoad(opening, store, incoming, blocks).load_all()
 
 
 def _reload(
@@ -128,4 +142,5 @@ def _reload(
     for table in WAREHOUSE:
         store.start_over(table.name)
         store.start_over(reject_log(table))
-    _ContinuedLoad(opening, store, published_stars(store)).load_all()
+    stars = published_stars(store)
+    _ContinuedLoad(opening, store, stars, OrderBlocks.touched_by(stars[FACT_SALES])).load_all()

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.schemas import WH_TIME, MissingColumnsError
+from tallystar.sources.blocks import ORDERS_PER_BLOCK, OrderBlocks
 from tallystar.sources.csv_files import read_deliveries
 from tallystar.sources.scratch import materialize, new_folder
 from tallystar.sources.store import ConcurrentUpdateError, Store
@@ -48,6 +49,17 @@ def test_an_unpartitioned_table_is_read_whole_for_any_partition(spark, target):
     assert store.read("t", [7]).count() == 3
 
 
+@pytest.mark.parametrize("rows_per_block, folders", [(10_000, 20), (5, 1)])
+def test_only_well_filled_blocks_get_folders(spark, target, rows_per_block, folders):
+    number = f"id % 20 * {ORDERS_PER_BLOCK} + id AS ordernumber"
+    rows, store = spark.range(20 * rows_per_block).selectExpr(number), Store(spark, target)
+    blocks = OrderBlocks.touched_by(rows)
+    blocks.replace(store, "t", rows, "ordernumber")
+    blocks.append(store, "t", rows, "ordernumber")
+    assert len(store.paths("t")) == 2 * folders
+    assert blocks.read(store, "t").count() == 40 * rows_per_block
+
+
 def test_jobs_may_share_a_store_but_not_a_table(spark, target):
     first, second, rival = (Store(spark, target) for _ in range(3))
     first.publish("t", spark.range(1))

@@ -29,7 +29,12 @@ from tests.support import (
 )
 
 TABLES = awkward_tables(2)
-LINES = TABLES["order_lines"]
+
+# Some lines get far-flung orders, so that one batch of each test is too scattered for blocks.
+LINES = [
+    {**row, "ordernumber": index % 41 * ORDERS_PER_BLOCK} if index in range(101, 300, 2) else row
+    for index, row in enumerate(TABLES["order_lines"])
+]
 
 
 class Inbox:
