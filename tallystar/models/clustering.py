@@ -92,9 +92,10 @@ def customer_segments_multi_feature(spark: SparkSession, source: str) -> DataFra
         return customers.withColumn("segment_no", F.lit(1))
 
     points = _standardised(customers)
+    # The block solver fails where there are fewer distinct points than clusters.
+    kmeans = KMeans(k=_SEGMENTS, seed=SEED, maxIter=MAX_ITERATIONS, solver="row")
     for init_steps in _INIT_STEPS:
-        kmeans = KMeans(k=_SEGMENTS, seed=SEED, maxIter=MAX_ITERATIONS, initSteps=init_steps)
-        clustered = kmeans.fit(points).transform(points)
+        clustered = kmeans.setInitSteps(init_steps).fit(points).transform(points)
         means = clustered.groupBy("prediction").agg(F.avg("total_sales").alias("mean")).collect()
         if len(means) == _SEGMENTS or len(means) == points.select("point").distinct().count():
             ascending = [row.prediction for row in sorted(means, key=lambda row: row.mean)]

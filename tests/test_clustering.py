@@ -175,6 +175,15 @@ def test_few_distinct_points_get_a_segment_each(spark, tmp_path, totals):
     assert set(rows_of(result, "segment_no", "total_sales")) == numbered
 
 
+@pytest.mark.parametrize("customers", [1, 2])
+def test_fewer_customers_than_segments(spark, tmp_path, customers):
+    orders = [(1, "A", 0.1, 1), (2, "B", 50.0, 9), (3, "B", 70.0, 30)][: 2 * customers - 1]
+    source = write_source(tmp_path, wh_customer_order=orders)
+    result = models.customer_segments_multi_feature(spark, source)
+    numbered = sorted(rows_of(result, "customer_name", "segment_no"))
+    assert numbered == [("A", 1), ("B", 2)][:customers]
+
+
 @pytest.mark.parametrize(
     "query",
     [

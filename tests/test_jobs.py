@@ -126,6 +126,16 @@ def test_orders_keep_their_owner_and_their_correction(spark, tmp_path, target):
     ]
 
 
+def test_an_amount_beyond_the_warehouses_type_is_rejected_but_stays_in_the_star(spark, tmp_path):
+    price = Decimal("99999999.99")
+    fits = line(-(2**63), quantityordered=100_000, priceeach=price)
+    too_large = line(2**63 - 1, quantityordered=2**31 - 1, priceeach=price)
+    source = write_source(tmp_path, order_lines=[fits, too_large])
+    assert rows_of(jobs.upsert_sales_by_location(spark, source), "sales") == [(100_000 * price,)]
+    total = (100_000 + 2**31 - 1) * price
+    assert rows_of(reports.sales_by_country(spark, source)) == [("Norland", total)]
+
+
 def test_a_later_load_rewrites_only_the_blocks_it_touches(spark, tmp_path, target):
     old, recent = 1, 5 * ORDERS_PER_BLOCK
     monday = write_source(tmp_path / "1", order_lines=[line(1), line(2, ordernumber=recent)])
