@@ -131,6 +131,12 @@ def clean_lines(export: DataFrame, date_format: str = EXPORT_DATE_FORMAT) -> Dat
     return export.withColumns({name: cleaned[name] for name in export.columns if name in cleaned})
 
 
+def complete_lines_by_order(export: DataFrame) -> DataFrame:
+    """The lines without a null or NaN, each order's together unless an order is hot."""
+    # The full filter comes last so that the search for hot orders reads a single column.
+    return colocate(export.where("ordernumber IS NOT NULL"), ["ordernumber"]).dropna()
+
+
 def unreadable_dates(export: DataFrame, date_format: str = EXPORT_DATE_FORMAT) -> DataFrame:
     """The lines that have an order date which is not a real day in `date_format`."""
     written = export.select("line_id", "ordernumber", "orderdate").where("orderdate IS NOT NULL")
@@ -168,5 +174,5 @@ def read_complete_facts(source: Source, table: StarTable) -> DataFrame:
     """The facts without a null, prepared for further grouping by order."""
     if source.published.has(table.name):
         return read_star(source, table).dropna()
-    export = source.read(ORDER_LINES, *export_columns([table])).dropna()
-    return table.build(colocate(export, ["ordernumber"])).dropna()
+    export = source.read(ORDER_LINES, *export_columns([table]))
+    return table.build(complete_lines_by_order(export)).dropna()

@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import time_index
 from tallystar.functions.money import exact_total, is_finite, stable_total
-from tallystar.operators.joins import colocate
 from tallystar.operators.series import label_months
-from tallystar.plans.stars import FACT_CUSTOMER_ORDER, FACT_SALES, clean_lines, read_complete_facts
+from tallystar.plans.stars import (
+    FACT_CUSTOMER_ORDER,
+    FACT_SALES,
+    clean_lines,
+    complete_lines_by_order,
+    read_complete_facts,
+)
 from tallystar.schemas import ORDER_LINES
 from tallystar.sources.tables import Source
 
@@ -25,7 +30,7 @@ def reconcile_fact_totals(spark: SparkSession, source: str) -> DataFrame:
     once_per_star = "stack(2, true, productcode, false, customername) AS (by_product, subject)"
     key = ("by_product", "ordernumber", "subject", "orderdate")
     return (
-        colocate(clean_lines(export.dropna()), ["ordernumber"])
+        clean_lines(complete_lines_by_order(export))
         .selectExpr("*", once_per_star)
         .groupBy(*key, "quantityordered", "priceeach")
         .agg(F.expr("count(*) AS copies"), F.expr("min(line_id) AS first_line_id"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import colocate, lookup
+from tallystar.operators.joins import lookup
 from tallystar.plans.rollups import order_values
-from tallystar.plans.stars import FACT_CUSTOMER_ORDER
+from tallystar.plans.stars import FACT_CUSTOMER_ORDER, complete_lines_by_order
 from tallystar.sources.blocks import OrderBlocks
 from tallystar.sources.store import Store
 from tallystar.streaming.runner import add_to_totals, run_stream, stream_lines
@@ -45,7 +45,7 @@ def _restate(batch: DataFrame, store: Store) -> None:
     """For the orders that a batch mentions, subtract their old value and add their new one."""
     blocks = OrderBlocks.touched_by(batch)
     earlier = blocks.read(store, _SEEN_FACTS) if store.has(_SEEN_FACTS) else None
-    facts = FACT_CUSTOMER_ORDER.build(colocate(batch.dropna(), ["ordernumber"]))
+    facts = FACT_CUSTOMER_ORDER.build(complete_lines_by_order(batch))
     facts = blocks.append(store, _SEEN_FACTS, facts, "ordernumber")
     if earlier is None:
         changes = _signed_values(facts, 1)
