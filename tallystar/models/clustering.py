@@ -56,7 +56,7 @@ def customer_segments(spark: SparkSession, source: str, target: str | None = Non
 
 
 def segment_count_selection(spark: SparkSession, source: str, most: int = 8) -> DataFrame:
-    """The customer totals split into 2 to `most` clusters, to judge how many segments to use.
+    """The customer totals split into 2 to `most` clusters, to help choose how many to use.
 
     `cost` is a cluster's summed squared distance to its centre. For each k, the costs add up to at
     most 12% above the least possible.
