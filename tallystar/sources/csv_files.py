@@ -7,7 +7,7 @@ from tallystar.operators.sizing import stored_if_large
 from tallystar.schemas import CSV_LINES
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import FileFormat
-from tallystar.sources.tables import Source
+from tallystar.sources.tables import Source, file_stream
 
 _CSV_FILES = "*.csv"
 
@@ -41,20 +41,13 @@ def read_deliveries(source: Source) -> DataFrame:
 
 
 def stream_deliveries(source: Source, files_per_batch: int | None = None) -> DataFrame:
-    """Like `read_deliveries`, as a stream. Pass each of its batches through `batch_lines`."""
+    """Like `read_deliveries`, as a stream. Batches of *.csv files still need `number_lines`."""
     if source.has(CSV_LINES):
         return source.stream(CSV_LINES, files_per_batch=files_per_batch)
-    reader = source.spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(source.spark, files_per_batch)
     return _with_origin(reader.text(source.folder.path(_CSV_FILES)))
 
 
-def batch_lines(batch: DataFrame, last_line_id: int) -> DataFrame:
-    """A batch of `stream_deliveries` as `csv_lines`; new line ids follow `last_line_id`."""
-    return batch if "line_id" in batch.columns else number_lines(batch, last_line_id)
-
-
 def number_lines(text: DataFrame, last_line_id: int = 0) -> DataFrame:
     """Give freshly scanned lines their `line_no` in the file and `line_id` over all files.
 

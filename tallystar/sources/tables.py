@@ -1,6 +1,7 @@
 """Reading input tables with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallystar.schemas import Table, require_columns
 from tallystar.sources.store import Store
@@ -35,9 +36,7 @@ class Source:
         """The given columns of the files that arrive in `<name>.parquet`, as a stream."""
         needed = columns or table.columns
         require_columns(table.name, self._stored_columns(table, last=True), needed)
-        reader = self.spark.readStream.schema(table.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(table.ddl)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(self.folder.path("{" + _file_name(table) + "}")).selectExpr(*needed)
 
@@ -56,5 +55,11 @@ class Source:
         return self.folder.parquet_columns(_file_name(table), last=last) or list(table.columns)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for which no file is too old; by default Spark skips those a week behind."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _file_name(table: Table) -> str:
     return f"{table.name}.parquet"

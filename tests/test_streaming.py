@@ -130,6 +130,17 @@ def test_a_fact_waits_until_its_order_is_known(spark, tmp_path, target):
     assert rows_of(waiting, "ordernumber", "reason") == [(elsewhere, "missing_order")]
 
 
+def test_files_with_an_old_timestamp_are_not_too_late(spark, tmp_path, target):
+    inbox = Inbox(tmp_path / "inbox", stored={"csv_lines": None})
+    for number, modified in enumerate([1.7e9, 1.6e9]):
+        inbox.deliver([line(number, ordernumber=number)])
+        Path(inbox.source, f"{number}.csv").write_text(HEADER)
+        for name in (f"order_lines.parquet/{number}.parquet", f"{number}.csv"):
+            os.utime(Path(inbox.source, name), (modified, modified))
+        assert streaming.stream_fact_sales(spark, inbox.source, target).count() == number + 1
+        assert streaming.stream_extract_csv(spark, inbox.source, target).count() == number + 1
+
+
 def test_a_delivery_without_a_needed_column_stops_the_stream(spark, tmp_path, target):
     inbox = Inbox(tmp_path)
     inbox.deliver([line(1)])
