@@ -66,9 +66,10 @@ def lookup(
 def colocate(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Shuffle once by `key`, so that all later groupings that include it need no shuffle.
 
-    If a key is hot the rows are left as they are, and each grouping reduces before it shuffles.
+    If a key is hot, or the rows are too few to be worth that check, they are left as they are, and
+    each grouping reduces before it shuffles.
     """
-    return rows.repartition(*key) if is_small(rows) or not hot_keys(rows, key) else rows
+    return rows if is_small(rows) or hot_keys(rows, key) else rows.repartition(*key)
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[tuple[int, int]]:

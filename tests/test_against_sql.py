@@ -65,3 +65,10 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_result_equals_sql(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "name", ["load_change_preview", "order_value_last_vs_sum", "reconcile_fact_totals"]
+)
+def test_large_data_plans_without_a_hot_order(spark, sample, large_data_plans, name):
+    check(spark, name, sample)

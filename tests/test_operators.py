@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.operators.dedup import first_per_key, upsert
-from tallystar.operators.joins import hot_keys, lookup
+from tallystar.operators.joins import colocate, hot_keys, lookup
 from tallystar.operators.ordering import top_per_group, with_position
 from tallystar.operators.regression import fit_lines
 from tallystar.operators.series import fill_months
@@ -69,6 +69,12 @@ def test_lookup_broadcasts_a_small_dimension(spark, skewed):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_colocated_rows_are_shuffled_once_unless_a_key_is_hot(spark, large_data_plans, skewed):
+    even = colocate(spark.range(60_000).selectExpr("id", "id div 6 AS key"), ["key"])
+    assert final_plan(even.distinct().groupBy("key").count()).count("Exchange") == 1
+    assert colocate(skewed, ["key"]) is skewed
+
+
 def test_large_inputs_are_numbered_without_a_window_over_their_rows(spark, large_data_plans):
     rows = spark.range(3000).selectExpr("id * 7919 % 3001 AS value", "nullif(id % 9 div 7, 1) AS g")
     with settings(spark, FIXED_PARTITIONS):
