@@ -1,8 +1,10 @@
 """Creating a Spark session, and sharing one between the steps of a job."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +43,18 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let Python workers import this package from where it lies, as in a checkout.
+
+    Executors on other machines need it installed or shipped with `--py-files`.
+    """
+    environment = spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    home = str(Path(__file__).resolve().parents[1])
+    if home not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
     steps = list(steps)

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -25,9 +26,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor, every later reader sees the same values, and Spark knows its
     true size when it chooses a join.
     """
-    path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_reopen(rows, new_folder(rows.sparkSession, "step"))
+
+
+class Workspace:
+    """A new folder for the intermediate tables of a `with` block, removed when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._own_folder = new_folder(spark, "work")
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once; the result can be read until the block ends."""
+        return _write_and_reopen(rows, f"{self._own_folder}/{uuid4().hex}")
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._own_folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
+    """Once rows are written nothing needs their shuffle files, so Spark may free them at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @cache
