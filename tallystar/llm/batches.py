@@ -73,3 +73,11 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_portions(texts: pa.Array | pa.ChunkedArray, limit: int) -> Iterator[slice]:
     """Slices of about `limit` bytes, so that working memory does not follow the batch size."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+
+
+def word_spans(in_word: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each longest run of bytes marked `in_word` that lies within one text."""
+    continued = np.zeros(len(in_word) + 1, bool)
+    continued[1:-1] = in_word[1:] & in_word[:-1]
+    continued[text_bounds] = False
+    return np.flatnonzero(in_word & ~continued[:-1]), np.flatnonzero(in_word & ~continued[1:]) + 1

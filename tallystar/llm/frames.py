@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DOCUMENT = ["doc", "version"]
+TILE = ["probe_slice", "target_slice"]
 SALTS = 1024
 
 
@@ -19,39 +20,45 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """`doc`, `version` and `text` of the rows with an id; a null text becomes empty.
+def identity(row_id: Column, *content: Column) -> list[Column]:
+    """`doc`, the id, and `version`, a hash that tells apart different contents under one id."""
+    return [row_id.cast("long").alias("doc"), F.xxhash64(*content).alias("version")]
 
-    `version` is a hash of the text, which tells apart different texts under one id.
-    """
+
+def text_identity(id_column: str, text_column: str) -> list[Column]:
+    return identity(column(id_column), F.coalesce(column(text_column), F.lit("")))
+
+
+def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """`doc`, `version` and `text` of the rows with an id; a null text becomes empty."""
     text = F.coalesce(column(text_column), F.lit("")).alias("text")
-    return docs.select(*_identity(id_column, text_column), text).where("doc IS NOT NULL")
+    return docs.select(*text_identity(id_column, text_column), text).where("doc IS NOT NULL")
 
 
-def with_findings(
-    docs: DataFrame,
-    findings: DataFrame,
-    id_column: str,
-    text_column: str,
-    results: Callable[[Column], Mapping[str, Column]],
-) -> DataFrame:
-    """Every row of `docs` with the columns `results(text)`, which replace any of the same name.
+def packed(rows: DataFrame, *working_columns: Column) -> DataFrame:
+    """The caller's columns in one struct `row`, where they cannot clash with working columns."""
+    return rows.select(*working_columns, F.struct("*").alias("row"))
+
+
+def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """The columns of `row` again, and `results`, which replace any of the same name."""
+    replaced = {name.lower() for name in results}
+    names = rows.schema["row"].dataType.names
+    own = {n: F.col("row")[n] for n in names if n in results or n.lower() not in replaced}
+    return rows.select(*(value.alias(name) for name, value in {**own, **results}.items()))
 
-    `findings` has at most one row per `doc` and `version`, and `results` may use its columns. The
-    caller's own columns travel in a struct, so their names cannot clash with these.
-    """
-    packed = docs.select(*_identity(id_column, text_column), F.struct("*").alias("row"))
-    row = F.col("row")
-    added = results(row[text_column])
-    replaced = {name.lower() for name in added}
-    own = {name: row[name] for name in docs.columns if name in added or name.lower() not in replaced}
-    joined = packed.join(findings, DOCUMENT, "left")
-    return joined.select(*(value.alias(name) for name, value in {**own, **added}.items()))
 
+def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """At most `limit` rows, those whose keys hash lowest, whatever the partitioning."""
+    lot = F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(2**52)) / 2**52
+    # The filter keeps the tasks from each sending `limit` rows to the one that picks the lowest.
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(lot < share).orderBy(lot, *keys).limit(limit)
 
-def salted(rows: DataFrame, *identity: str) -> DataFrame:
+
+def salted(rows: DataFrame, *keys: str) -> DataFrame:
     """Add `salt`, a hash of the identifying columns, so a repeated task deals rows the same way."""
-    return rows.withColumn("salt", F.pmod(F.hash(*identity), F.lit(SALTS)))
+    return rows.withColumn("salt", F.pmod(F.hash(*keys), F.lit(SALTS)))
 
 
 def totals_per_salt(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -80,11 +87,32 @@ def each_of(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count.cast("int") - 1))
 
 
-def one_of(count: Column, *identity: Column | str) -> Column:
+def one_of(count: Column, *keys: Column | str) -> Column:
     """A number from 0 to `count` - 1, chosen by a hash of the identifying columns."""
-    return F.pmod(F.xxhash64(*identity), count).cast("int")
+    return F.pmod(F.xxhash64(*keys), count).cast("int")
+
 
+def tiled(rows: DataFrame, cell: Sequence[str], side_limit: int) -> DataFrame:
+    """Cut each cell into tiles, so that each of its probes meets each of its targets in one tile.
 
-def _identity(id_column: str, text_column: str) -> list[Column]:
-    text = F.coalesce(column(text_column), F.lit(""))
-    return [column(id_column).cast("long").alias("doc"), F.xxhash64(text).alias("version")]
+    Rows have a `node`, a `size` and `probe`, which is false for targets. They come back once per
+    tile with the TILE columns. Either side of a tile adds up to about `side_limit` at most, and
+    cells that lack a side vanish.
+    """
+    probe = F.col("probe")
+
+    def slices(side: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(side, F.col("size"))) / side_limit), F.count_if(side))
+
+    counts = [slices(probe).alias("probe_slices"), slices(~probe).alias("target_slices")]
+    counted = with_totals(salted(rows, "node"), cell, *counts)
+    own = one_of(F.expr("if(probe, probe_slices, target_slices)"), "node")
+    return (
+        counted.where("probe_slices > 0 AND target_slices > 0")
+        .withColumn("other", each_of(F.expr("if(probe, target_slices, probe_slices)")))
+        .select(
+            *rows.columns,
+            F.when(probe, own).otherwise(F.col("other")).alias("probe_slice"),
+            F.when(probe, F.col("other")).otherwise(own).alias("target_slice"),
+        )
+    )

@@ -16,9 +16,11 @@ from tallystar.llm.frames import (
     DOCUMENT,
     identified_texts,
     let,
+    packed,
     salted,
+    text_identity,
     totals_per_salt,
-    with_findings,
+    unpacked,
     with_totals,
 )
 from tallystar.sources.scratch import Workspace, materialize
@@ -54,17 +56,17 @@ def remove_repeated_chunks(
     chunks = chunks.where(F.col("body").contains("\n") & F.col("body").rlike(r"\S"))
     with Workspace(docs.sparkSession) as workspace:
         removals = materialize(_later_occurrences(workspace.materialize(_suspects(chunks))))
-
-    def cleaned(text: Column) -> dict[str, Column]:
-        removed = F.col("removed")
-        rest = let(line_chunks(text, window, radius), lambda bodies: _without(bodies, removed))
-        return {
+    rows = packed(docs, *text_identity(id_column, text_column)).join(removals, DOCUMENT, "left")
+    text, removed = F.col("row")[text_column], F.col("removed")
+    rest = let(line_chunks(text, window, radius), lambda bodies: _without(bodies, removed))
+    return unpacked(
+        rows,
+        {
             text_column: F.when(removed.isNull(), text).otherwise(rest),
             "n_chunks_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
             "n_lines_removed": F.coalesce("lines", F.lit(0)),
-        }
-
-    return with_findings(docs, removals, id_column, text_column, cleaned)
+        },
+    )
 
 
 def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:

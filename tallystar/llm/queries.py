@@ -4,16 +4,20 @@ A source holds `documents.parquet` (doc_id, text), `embeddings.parquet` (vec_id,
 and `labels.parquet` (doc_id, toxic), each a file or a folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm import byte_bpe
+from tallystar.llm.embedding_dedup import near_duplicate_embeddings
 from tallystar.llm.licenses import scan_licenses
 from tallystar.llm.line_chunks import remove_repeated_chunks
+from tallystar.llm.minhash import near_duplicate_classes
 from tallystar.llm.packing import cut_pieces, pack_pieces
 from tallystar.llm.pivot_search import top_k_inner_products
 from tallystar.llm.sharding import shuffle_into_shards
+from tallystar.llm.suffix_dedup import remove_repeated_substrings
 from tallystar.llm.tokens import tokenizer_file
+from tallystar.llm.toxicity import ToxicityModel, fit_toxicity
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -37,6 +41,19 @@ def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     return remove_repeated_chunks(docs)
 
 
+def suffix_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """What each document loses with the 50-byte strings that a smaller doc_id holds too."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    removed = F.expr("aggregate(spans, 0L, (bytes, span) -> bytes + span.end - span.start)")
+    return remove_repeated_substrings(docs, min_bytes=50).select(
+        "doc_id",
+        (F.length("kept_bytes") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, source: str) -> DataFrame:
     """The licences that each document states, with the sentences that show it."""
     scanned = scan_licenses(read_table(spark, source, "documents"))
@@ -82,3 +99,32 @@ def byte_bpe_round_trip(
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).alias("n_chars_covered"),
     )
+
+
+def embedding_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Each embedding's links to others of its label with a cosine from 0.98, and its component."""
+    linked = near_duplicate_embeddings(read_table(spark, source, "embeddings"), threshold=0.98)
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def minhash_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class of near copies (five-word shingles, similarity from 0.8)."""
+    classes = near_duplicate_classes(read_table(spark, source, "documents"))
+    return classes.select("doc_id", "class_id", "kept")
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    docs = read_table(spark, source, "documents")
+    scored = toxicity_model(docs, source).score(docs)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(docs: DataFrame, source: str) -> ToxicityModel:
+    """A model fitted on `docs` with those labels of the source that are not held out."""
+    return fit_toxicity(docs, read_table(docs.sparkSession, source, "labels").where(~held_out()))
+
+
+def held_out() -> Column:
+    """True for the fifth of all doc_ids whose labels are kept for measuring accuracy."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
