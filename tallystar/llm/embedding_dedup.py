@@ -19,10 +19,10 @@ from tallystar.llm.frames import (
     column,
     dealt,
     identity,
-    packed,
     salted,
     tiled,
     unpacked,
+    with_findings,
     with_totals,
 )
 from tallystar.llm.quantizer import ProductQuantizer
@@ -84,7 +84,7 @@ def near_duplicate_embeddings(
         results = materialize(_per_member(members, found, connected_components(links, workspace)))
     component = F.coalesce("component", "doc")
     return unpacked(
-        packed(embeddings, *keys).join(results, DOCUMENT, "left"),
+        with_findings(embeddings, keys, results),
         {
             "n_links": F.coalesce("links", F.lit(0)),
             "component_id": component,

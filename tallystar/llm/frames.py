@@ -40,6 +40,15 @@ def packed(rows: DataFrame, *working_columns: Column) -> DataFrame:
     return rows.select(*working_columns, F.struct("*").alias("row"))
 
 
+def with_findings(rows: DataFrame, keys: Sequence[Column], findings: DataFrame) -> DataFrame:
+    """The `packed` rows, each with what `findings` holds for its identity, if anything.
+
+    Findings grow with the corpus and unpack to many times their stored size, so they are never
+    broadcast. They are the smaller side, and hashing them spares sorting the texts.
+    """
+    return packed(rows, *keys).join(findings.hint("shuffle_hash"), DOCUMENT, "left")
+
+
 def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns of `row` again, and `results`, which replace any of the same name."""
     replaced = {name.lower() for name in results}

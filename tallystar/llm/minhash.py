@@ -21,11 +21,11 @@ from tallystar.llm.frames import (
     DOCUMENT,
     TILE,
     identified_texts,
-    packed,
     salted,
     text_identity,
     tiled,
     unpacked,
+    with_findings,
     with_totals,
 )
 from tallystar.llm.shingles import WeightedSampler, shingle_hashes
@@ -103,7 +103,7 @@ def _with_first_of_class(
         vectors = workspace.materialize(_weighted_vectors(texts, similarity))
         links = _links(vectors, similarity, workspace)
         followers = materialize(links.select("node.*", F.col("other.doc").alias("first")))
-    return packed(docs, *text_identity(id_column, text_column)).join(followers, DOCUMENT, "left")
+    return with_findings(docs, text_identity(id_column, text_column), followers)
 
 
 def _weighted_vectors(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -17,9 +17,9 @@ from tallystar.llm.frames import (
     DOCUMENT,
     identified_texts,
     let,
-    packed,
     text_identity,
     unpacked,
+    with_findings,
 )
 from tallystar.llm.hashing import PrefixHashes
 from tallystar.llm.suffix_sort import BASES, sort_suffixes
@@ -49,7 +49,7 @@ def remove_repeated_substrings(
         first = workspace.materialize(_sorted_out(segments, min_bytes))
         second = _sorted_out(first.where("route IS NOT NULL"), min_bytes)
         spans = materialize(_longest_spans(first.where("route IS NULL").unionByName(second)))
-    rows = packed(docs, *text_identity(id_column, text_column)).join(spans, DOCUMENT, "left")
+    rows = with_findings(docs, text_identity(id_column, text_column), spans)
     text, spans = F.col("row")[text_column], F.col("spans")
     content = F.coalesce(text, F.lit("")).cast("binary")
     kept_bytes = let(content, lambda data: _outside(data, spans)).cast("binary")
