@@ -1,10 +1,8 @@
-import os
-
 import pytest
 
 from tallystar.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import LARGE_DATA_PLANS, settings, write_source
+from tests.support import LARGE_DATA_PLANS, data_folder, settings, write_source
 
 # Tiny queries end before the JVM's optimising compiler pays off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -27,7 +25,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of the generated tables at a size that shows every kind of their dirt."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Writing small input folders, and comparing results."""
 
 import math
+import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -11,7 +12,8 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tallystar.jobs import sql as jobs_sql
 from tallystar.schemas import CSV_LINES, ORDER_LINES, SOURCE_COLUMNS, WAREHOUSE, Table
@@ -45,6 +47,13 @@ class Stopped(Exception):
     """Stands for whatever ends a job midway."""
 
 
+def data_folder(scale: str) -> str:
+    """The generated tables at one scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def line(line_id: int, **changes: object) -> dict:
     """A complete order line. Its customer and contact data are made up for the tests."""
     return {
@@ -174,6 +183,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that is written within the block, by any thread."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        start_writer(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that a DataFrame really ran with."""
     frame.collect()
