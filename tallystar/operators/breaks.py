@@ -9,21 +9,29 @@ costs M + W on the values themselves, and by the triangle inequality no split co
 the least possible.
 """
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 from math import fsum
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from tallystar.operators.histogram import Bin, Histograms
+from tallystar.operators.histogram import BINS, Bin, histograms_of, sharpen
+from tallystar.operators.sizing import local_rows
 
 _COST_OVER_SCATTER = 400
 _BINS_SHARPENED_PER_PASS = 64
 
 
-def best_splits(histograms: Histograms, cohort: Hashable, most: int) -> dict[int, list[Bin]]:
-    """For each k up to `most`, or the number of distinct values: k ascending clusters, as bins."""
-    while bins := histograms.bins[cohort]:
+def best_splits(values: DataFrame, most: int) -> dict[int, list[Bin]]:
+    """For each k up to `most`, or the number of distinct values: k ascending clusters, as bins.
+
+    `values` is a stored table with a single `cohort`, so one histogram is held at a time.
+    """
+    columns = f"cohort {values.schema['cohort'].dataType.simpleString()}, bins {BINS}, chosen {BINS}"
+    histograms = histograms_of(values)
+    while histogram := histograms.first():
+        bins = [Bin(*fields) for fields in histogram.bins]
         splits = _split_bins(bins, min(most, len(bins)))
         scatter = fsum(bin_.scatter for bin_ in bins)
         cost = fsum(cluster.scatter for cluster in splits[max(splits)])
@@ -31,7 +39,8 @@ def best_splits(histograms: Histograms, cohort: Hashable, most: int) -> dict[int
         if not wide or (len(bins) > most and scatter * _COST_OVER_SCATTER <= cost - scatter):
             return splits
         wide.sort(key=lambda bin_: bin_.scatter)
-        histograms.sharpen({cohort: wide[-_BINS_SHARPENED_PER_PASS:]})
+        choice = (histogram.cohort, bins, wide[-_BINS_SHARPENED_PER_PASS:])
+        histograms = sharpen(values, local_rows(values.sparkSession, [choice], columns))
     return {}
 
 

@@ -1,30 +1,25 @@
-"""Histograms of bounded size that can be sharpened where detail is needed.
+"""Histograms that can be sharpened where detail is needed.
 
 The first pass sorts values into logarithmic bins, whose number depends on the range of the values
 and not on how many there are. Each further pass cuts only the chosen bins into finer ones. Counts,
-sums and edges of every bin are exact.
+sums and edges of every bin are exact. A cohort's histogram is one row, `bins` in ascending order,
+so there may be any number of cohorts.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Hashable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import stable_total
-from tallystar.operators.sizing import local_rows
+from tallystar.operators.joins import lookup
 
-MAX_BINS = 1_000_000
+BINS = "array<struct<low: double, high: double, size: long, total: double, scatter: double>>"
 
 _BINS_PER_LOG_UNIT = 64
 _CUTS_PER_BIN = 64
 
 
-class TooManyBinsError(RuntimeError):
-    """The histograms would outgrow the limit on what is held in local memory."""
-
-
 class Bin(NamedTuple):
     """The values from `low` to `high`; `scatter` is their summed squared distance to their mean."""
 
@@ -35,52 +30,45 @@ class Bin(NamedTuple):
     scatter: float
 
 
-class Histograms:
-    """Per `cohort` of a table, the ascending bins of its `value` column.
+def histograms_of(values: DataFrame) -> DataFrame:
+    """Per `cohort` of a table, the `bins` of its `value` column."""
+    return _gathered(_binned(values, _log_bin("value")))
 
-    The table is read once per pass, so it should be stored rather than derived.
-    """
 
-    def __init__(self, values: DataFrame, max_bins: int = MAX_BINS):
-        self.cohort_type = values.schema["cohort"].dataType.simpleString()
-        self.bins: dict[Hashable, list[Bin]] = defaultdict(list)
-        self._values = values
-        self._max_bins = max_bins
-        self._add(values, _log_bin("value"))
-
-    def sharpen(self, chosen: Mapping[Hashable, Collection[Bin]]) -> None:
-        """Replace the chosen bins, which must hold different values, by at least two each."""
-        edges = [(cohort, bin_.low, bin_.high) for cohort in chosen for bin_ in chosen[cohort]]
-        ranges = local_rows(
-            self._values.sparkSession, edges, f"cohort {self.cohort_type}, low double, high double"
-        )
-        inside = (
-            self._values.withColumn("log_bin", _log_bin("value"))
-            .join(F.broadcast(ranges.withColumn("log_bin", _log_bin("low"))), ["cohort", "log_bin"])
-            .where("value BETWEEN low AND high")
-        )
-        for cohort, replaced in chosen.items():
-            self.bins[cohort] = list(set(self.bins[cohort]).difference(replaced))
-        self._add(inside, "low", F.expr(f"floor((value - low) / (high - low) * {_CUTS_PER_BIN})"))
-
-    def _add(self, values: DataFrame, *bin_key: Column | str) -> None:
-        room = self._max_bins - sum(map(len, self.bins.values()))
-        summary = values.groupBy("cohort", *bin_key).agg(
-            F.struct(
-                F.min("value"),
-                F.max("value"),
-                F.count("*"),
-                stable_total("value"),
-                F.expr("var_pop(value) * count(*)"),
-            ).alias("bin")
-        )
-        rows = summary.select("cohort", "bin").take(room + 1)
-        if len(rows) > room:
-            raise TooManyBinsError(f"more than {self._max_bins} bins are needed")
-        for cohort, fields in rows:
-            self.bins[cohort].append(Bin(*fields))
-        for bins in self.bins.values():
-            bins.sort()
+def sharpen(values: DataFrame, histograms: DataFrame) -> DataFrame:
+    """The histograms with each of their `chosen` bins replaced by at least two.
+
+    Chosen bins must hold different values. `values` is read once, so it should be a stored table.
+    """
+    chosen = (
+        histograms.select("cohort", F.inline("chosen"))
+        .groupBy("cohort", _log_bin("low").alias("log_bin"))
+        .agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    )
+    candidates = lookup(
+        values.withColumn("log_bin", _log_bin("value")), chosen, ["cohort", "log_bin"]
+    )
+    inside = candidates.selectExpr(
+        "cohort", "value", "inline(filter(ranges, bin -> value BETWEEN bin.low AND bin.high))"
+    )
+    finer = _binned(inside, "low", F.expr(f"floor((value - low) / (high - low) * {_CUTS_PER_BIN})"))
+    untouched = histograms.select("cohort", F.explode(F.array_except("bins", "chosen")))
+    return _gathered(finer.union(untouched))
+
+
+def _binned(values: DataFrame, *bin_key: Column | str) -> DataFrame:
+    summary = F.struct(
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.count("*").alias("size"),
+        stable_total("value").alias("total"),
+        F.expr("var_pop(value) * count(*)").alias("scatter"),
+    )
+    return values.groupBy("cohort", *bin_key).agg(summary.alias("bin")).select("cohort", "bin")
+
+
+def _gathered(bins: DataFrame) -> DataFrame:
+    return bins.groupBy("cohort").agg(F.sort_array(F.collect_list("bin")).alias("bins"))
 
 
 def _log_bin(value: str) -> Column:

@@ -4,21 +4,21 @@ In one dimension an iteration needs only the count and sum of the values below e
 two centres. A histogram answers that exactly unless the cut falls inside a bin. So the iterations
 are traced on the histogram, the bins that a cut fell into are sharpened in one Spark pass, and the
 trace is repeated until no cut touches a bin. That last trace is the plain algorithm's own, at the
-price of a handful of passes instead of one per iteration.
+price of a handful of passes instead of one per iteration. Each cohort is traced on an executor.
 """
 
 from bisect import bisect_right
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import stable_total
-from tallystar.operators.histogram import MAX_BINS, Bin, Histograms, TooManyBinsError
-from tallystar.operators.joins import lookup
-from tallystar.operators.sizing import local_rows
+from tallystar.operators.histogram import BINS, Bin, histograms_of, sharpen
+from tallystar.session import expose_library
 from tallystar.sources.scratch import materialize
 
 MAX_ITERATIONS = 300
@@ -32,36 +32,38 @@ def nearest_centre(value: str) -> Column:
     )
 
 
-def three_means(values: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
+def three_means(values: DataFrame) -> DataFrame:
     """Per `cohort` of a stored table, the three ascending `centres` of its `value` column.
 
     Centres start at the minimum, mean and maximum. A centre without values stays where it is.
-    Cohorts too many for `max_bins` are iterated entirely on the cluster instead.
     """
-    try:
-        histograms = Histograms(values, max_bins)
-        starts = {cohort: _spread_start(bins) for cohort, bins in histograms.bins.items()}
-        centres = settle(histograms, starts)
-    except TooManyBinsError:
-        return _three_means_by_passes(values)
-    ddl = f"cohort {histograms.cohort_type}, centres array<double>"
-    return local_rows(values.sparkSession, list(centres.items()), ddl)
+    return settle(values, histograms_of(values))
 
 
 def settle(
-    histograms: Histograms, starts: Mapping[Hashable, Sequence[float]]
-) -> dict[Hashable, list[float]]:
-    """Per cohort, the centres at which Lloyd's iterations end when they begin at `starts`."""
-    centres = {}
-    unsettled = list(starts)
-    while unsettled:
-        cut_bins = {}
-        for cohort in unsettled:
-            centres[cohort], cut_bins[cohort] = _trace(histograms.bins[cohort], starts[cohort])
-        unsettled = [cohort for cohort in unsettled if cut_bins[cohort]]
-        if unsettled:
-            histograms.sharpen(cut_bins)
-    return centres
+    values: DataFrame, histograms: DataFrame, start: Sequence[float] | None = None
+) -> DataFrame:
+    """Per cohort, the `centres` at which Lloyd's iterations end, from `start` if it is given."""
+    expose_library(values.sparkSession)
+    cohort = values.schema["cohort"].dataType.simpleString()
+    schema = f"cohort {cohort}, bins {BINS}, chosen {BINS}, centres array<double>"
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cohorts = ([Bin(**fields) for fields in bins.as_py()] for bins in batch["bins"])
+            centres, cut = zip(*(_trace(bins, start or _spread_start(bins)) for bins in cohorts))
+            traced = batch.append_column("chosen", pa.array(map(sorted, cut), batch["bins"].type))
+            yield traced.append_column("centres", pa.array(centres))
+
+    settled = []
+    while True:
+        typed = histograms.withColumn("bins", F.col("bins").cast(BINS))
+        traced = materialize(typed.mapInArrow(trace, schema))
+        settled.append(traced.where("size(chosen) = 0").select("cohort", "centres"))
+        unsettled = traced.where("size(chosen) > 0")
+        if unsettled.isEmpty():
+            return reduce(DataFrame.union, settled)
+        histograms = sharpen(values, unsettled)
 
 
 def _spread_start(bins: Sequence[Bin]) -> list[float]:
@@ -105,34 +107,3 @@ def _trace(bins: Sequence[Bin], start: Sequence[float]) -> tuple[list[float], se
 def _exact_total(bin_: Bin) -> Fraction:
     """A bin's sum, such that the mean of equal values is that very value."""
     return Fraction(bin_.low) * bin_.size if bin_.low == bin_.high else Fraction(bin_.total)
-
-
-def _three_means_by_passes(values: DataFrame) -> DataFrame:
-    start = F.array(F.min("value"), _mean("value"), F.max("value"))
-    state = materialize(
-        values.groupBy("cohort").agg(start.alias("centres"), F.expr("array(0L, 0L, 0L) AS sizes"))
-    )
-    members = [f"if(segment = {segment}, value, NULL)" for segment in range(3)]
-    moved_centres = [
-        F.coalesce(_mean(member), F.expr(f"first(centres[{segment}])"))
-        for segment, member in enumerate(members)
-    ]
-    for _ in range(MAX_ITERATIONS):
-        state = materialize(
-            lookup(values, state.select("cohort", "centres", "sizes"), ["cohort"])
-            .withColumn("segment", nearest_centre("value"))
-            .groupBy("cohort", F.col("sizes").alias("previous_sizes"))
-            .agg(
-                F.array(*moved_centres).alias("centres"),
-                F.array(*(F.expr(f"count({member})") for member in members)).alias("sizes"),
-            )
-        )
-        if state.where("sizes != previous_sizes").isEmpty():
-            break
-    return state.select("cohort", "centres")
-
-
-def _mean(value: str) -> Column:
-    """The mean, kept within the values' range despite rounding; null without values."""
-    mean = F.try_divide(stable_total(value), F.expr(f"count({value})"))
-    return F.least(F.greatest(mean, F.expr(f"min({value})")), F.expr(f"max({value})"))

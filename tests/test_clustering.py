@@ -11,12 +11,13 @@ import pytest
 
 from tallystar import models
 from tallystar.models.clustering import SEGMENT_COUNTS
-from tallystar.operators.histogram import Histograms
+from tallystar.operators import lloyd
+from tallystar.operators.histogram import sharpen
 from tallystar.operators.lloyd import three_means
 from tallystar.operators.sizing import local_rows
 from tallystar.plans.segments import SEGMENT_LABELS
 from tallystar.sources.store import Store
-from tests.support import assert_same_rows, line, rows_of, settings, write_source
+from tests.support import assert_same_rows, duck, line, rows_of, settings, write_source
 
 _rng = random.Random(7)
 SHAPES = {
@@ -82,22 +83,25 @@ def test_histogram_passes_give_the_plain_algorithms_centres(spark):
     assert centres == {name: pytest.approx(plain_lloyd(shapes[name]), rel=1e-13) for name in shapes}
 
 
-def test_too_many_bins_fall_back_to_the_same_centres(spark):
-    shapes = {name: SHAPES[name] for name in ("many ties", "on the cuts", "empty middle")}
-    shapes |= TOO_FEW_VALUES
-    centres = three_means(cohorts(spark, shapes), max_bins=5)
+def test_thousands_of_cohorts_are_traced_without_being_collected(spark, monkeypatch):
+    rng = random.Random(3)
+    shapes = {str(n): [1000 + rng.random() * 40 for _ in range(n % 9 + 1)] for n in range(2000)}
+    values = cohorts(spark, shapes)
+    with monkeypatch.context() as patch:
+        for action in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(values), action, None)
+        centres = three_means(values)
     assert_same_rows(rows_of(centres), [(name, plain_lloyd(shapes[name])) for name in shapes])
 
 
 def test_a_million_values_take_few_passes_and_few_bins(spark, monkeypatch):
     held = []
-    sharpen = Histograms.sharpen
 
-    def counting(histograms, chosen):
-        sharpen(histograms, chosen)
-        held.append(len(histograms.bins[0]))
+    def counting(values, histograms):
+        held.append(len(histograms.first().bins))
+        return sharpen(values, histograms)
 
-    monkeypatch.setattr(Histograms, "sharpen", counting)
+    monkeypatch.setattr(lloyd, "sharpen", counting)
     values = spark.range(1, 10**6).selectExpr("0 AS cohort", "-1000 * ln(id / 1e6) AS value")
     centres = np.array(three_means(values).first().centres)
     assert len(held) <= 8 and held[-1] < 20_000
@@ -158,6 +162,12 @@ def test_every_segment_count_is_near_its_best_split(spark, tmp_path, shape):
 def test_multi_feature_segments_are_settled_and_numbered_by_sales(spark, request, tables):
     result = models.customer_segments_multi_feature(spark, request.getfixturevalue(tables))
     rows = np.array(rows_of(result, "total_sales", "order_count", "mean_days", "segment_no"))
+    with duck(request.getfixturevalue(tables)) as connection:
+        per_customer = connection.sql(
+            """SELECT customer_name, sum(if(isfinite(sales), sales, 0)), count(*),
+                      avg(days_since_last_order) FROM wh_customer_order GROUP BY 1"""
+        )
+        assert_same_rows(rows_of(result.drop("segment_no")), per_customer.fetchall())
     features, segments = rows[:, :3], rows[:, 3]
     logs = np.sign(features) * np.log1p(np.abs(features))
     assert_nearest_own_mean((logs - logs.mean(axis=0)) / logs.std(axis=0), segments, 0.97)
