@@ -20,8 +20,10 @@ _HELP = {
     "source": "folder that holds the input tables",
     "target": "folder to publish to (default: a new one below spark.checkpoint.dir)",
     "date_format": "how order dates are written (default: %(default)s)",
-    "files_per_batch": "most input files per micro-batch (default: all that have arrived)",
+    "files_per_batch": "most input files per micro-batch (default: as many as make 64 GB)",
     "product_line": "product line to report on (default: the first in sorted order)",
+    "job": "the one daily job to run (default: all three)",
+    "table": "the one table to list (default: all)",
     "model_folder": "folder that segment_new_customers published its model to",
 }
 

@@ -62,3 +62,18 @@ def strict_number(text: str, data_type: str) -> Column:
     if data_type == "double":
         number = f"if(octet_length({text}) < 300 OR abs({number}) < double('inf'), {number}, NULL)"
     return F.when(has_number_form(text, data_type), F.expr(number))
+
+
+def plain_decimal(number: str) -> Column:
+    """A double in the digits that Spark prints for it, but never with an exponent."""
+    text = f"string({number})"
+    sign = f"if({number} < 0, '-', '')"
+    digits = f"trim(TRAILING '0' FROM translate(substring_index({text}, 'E', 1), '-.', ''))"
+    whole_digits = f"(try_cast(substring_index({text}, 'E', -1) AS int) + 1)"
+    fraction = f"coalesce(nullif(substring({digits}, {whole_digits} + 1), ''), '0')"
+    return F.expr(
+        f"""CASE WHEN NOT contains({text}, 'E') THEN {text}
+                 WHEN abs({number}) < 1
+                 THEN concat({sign}, '0.', repeat('0', -{whole_digits}), {digits})
+                 ELSE concat({sign}, rpad({digits}, {whole_digits}, '0'), '.', {fraction}) END"""
+    )

@@ -33,6 +33,11 @@ def strict_date(text: str, date_format: str = EXPORT_DATE_FORMAT) -> Column:
     )
 
 
+def export_date_text(day: str) -> Column:
+    """A day as the export writes it, dd/MM/yyyy."""
+    return F.expr(f"array_join(reverse(split(string({day}), '-')), '/')")
+
+
 def time_index(day: str) -> Column:
     """The month of `day` as year * 12 + month, so that consecutive months differ by one."""
     return F.expr(f"year({day}) * 12 + month({day})")

@@ -1,5 +1,6 @@
 """Catching up on a backlog of daily exports in one pass."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,13 @@ from tallystar.sources.scratch import materialize
 from tallystar.sources.store import open_target
 from tallystar.sources.tables import Source
 
+log = logging.getLogger(__name__)
+
 LOADED_EXPORTS = "loaded_exports"
 REJECTED_OFFERS = "rejected_customer_offers"
 
+_LINES_TAKEN = "lines_per_loaded_export"
+
 
 def load_successive_exports(
     spark: SparkSession, source: str, target: str | None = None
@@ -26,18 +31,24 @@ def load_successive_exports(
 
     A day of `received_at` is one export, and offers each customer's first line of that day. The
     latest offer without a null wins, and its day is kept in `last_loaded`. `loaded_exports`
-    records the days taken, which later runs skip; an older export that turns up afterwards never
-    overwrites a newer one. Offers with a null go to `rejected_customer_offers`.
+    records the days taken, which later runs skip, with a warning if one has gained lines since. An
+    older export that turns up afterwards never overwrites a newer one. Offers with a null go to
+    `rejected_customer_offers`.
     """
     tables = Source(spark, source)
     store = open_target(spark, target, "successive_exports")
     lines = tables.read(ORDER_LINES, "line_id", "received_at", *DIM_CUSTOMER.columns)
     lines = lines.withColumn("export_day", F.to_date("received_at"))
+    delivered = {str(day): count for day, count in lines.groupBy("export_day").count().collect()}
+    taken = store.progress.get(_LINES_TAKEN, {})
+    for day in sorted(taken):
+        if (late := delivered.get(day, 0) - taken[day]) > 0:
+            log.warning("%d lines came for the export of %s after it was loaded", late, day)
     if store.has(LOADED_EXPORTS):
+        if delivered.keys() <= taken.keys():
+            return _with_last_loaded(store.read(WH_CUSTOMER.name))
         loaded_days = store.read(LOADED_EXPORTS).select("export_day")
         lines = lookup(lines, loaded_days, ["export_day"], "left_anti")
-        if lines.isEmpty():
-            return _with_last_loaded(store.read(WH_CUSTOMER.name))
 
     first_run = not store.has(WH_CUSTOMER.name)
     stored = tables.read(WH_CUSTOMER) if first_run else store.read(WH_CUSTOMER.name)
@@ -54,6 +65,7 @@ def load_successive_exports(
         partial(store.append, REJECTED_OFFERS, rejected(offers)),
     ]
     run_together(spark, writes)
+    store.note(_LINES_TAKEN, delivered | taken)
     store.commit()
     return store.read(WH_CUSTOMER.name)
 

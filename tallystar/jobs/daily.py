@@ -38,10 +38,11 @@ def daily_refresh(
     staged, _ = stage_records(store, checked_records(read_deliveries(inputs)))
     store.commit()
 
-    write_stars(store, staged, STAR_TABLES, date_format)
+    write_stars(store, staged, date_format)
     store.commit()
 
-    WarehouseLoad(inputs, store, published_stars(store)).load_all()
+    with WarehouseLoad(inputs, store, published_stars(store)) as load:
+        load.load_all()
     store.commit()
     return run_summary(store)
 

@@ -14,6 +14,7 @@ from tallystar.plans.stars import (
     STAR_TABLES,
     StarTable,
     export_columns,
+    note_origin,
     unreadable_dates,
 )
 from tallystar.schemas import ORDER_LINES
@@ -21,7 +22,11 @@ from tallystar.session import run_together
 from tallystar.sources.store import Store, open_target
 from tallystar.sources.tables import Source
 
-UNREADABLE_DATES = "unreadable_dates"
+STAR_JOBS = {
+    "etl_sales": PRODUCT_STAR,
+    "etl_customer_order": CUSTOMER_STAR,
+    "etl_sales_by_location": LOCATION_STAR,
+}
 
 
 def etl_sales(
@@ -33,7 +38,8 @@ def etl_sales(
     """Publish the product star: fact_sales, dim_product and dim_time.
 
     Sales are quantity times price. Lines whose date is unreadable keep a null date and are listed
-    in `unreadable_dates`. Returns each published fact with its product's and date's attributes.
+    in `fact_sales_unreadable_dates`. Returns each published fact with its product's and date's
+    attributes.
     """
     return _run_star(spark, source, target, PRODUCT_STAR, date_format)
 
@@ -56,20 +62,52 @@ def etl_sales_by_location(
     """Publish the location star: fact_sales_by_location, dim_location and dim_time_loc.
 
     These facts name no product, so two products of an order at the same quantity and price are one
-    fact. Unreadable dates are listed in `unreadable_dates`. Returns each published fact with its
-    customer's and date's attributes.
+    fact. Unreadable dates are listed in `fact_sales_by_location_unreadable_dates`. Returns each
+    published fact with its customer's and date's attributes.
     """
     return _run_star(spark, source, target, LOCATION_STAR, date_format)
 
 
-def write_stars(
-    store: Store, export: DataFrame, tables: Sequence[StarTable], date_format: str
+def date_report(facts: StarTable) -> str:
+    """The name of a star's list of unreadable dates. Each has its own, so jobs never share one."""
+    return f"{facts.name}_unreadable_dates"
+
+
+def write_star(
+    store: Store, export: DataFrame, star: Sequence[StarTable], date_format: str
 ) -> None:
-    """Write star tables in place of the last run's, and the lines with an unreadable date."""
-    outputs = {table.name: table.build(export, date_format) for table in tables}
-    if "orderdate" in export_columns(tables):
-        outputs[UNREADABLE_DATES] = unreadable_dates(export, date_format).hint("rebalance")
-    run_together(store.spark, (partial(store.replace, *output) for output in outputs.items()))
+    """Write a star's tables in place of the last run's, and its lines with an unreadable date."""
+    facts, *dimensions = star
+    calendars = [table for table in dimensions if table.key == ("orderdate",)]
+    outputs = {t.name: t.build(export, date_format) for t in dimensions if t not in calendars}
+    if calendars:
+        outputs[date_report(facts)] = unreadable_dates(export, date_format).hint("rebalance")
+
+    def write_facts() -> None:
+        store.replace(facts.name, facts.build(export, date_format))
+        for calendar in calendars:
+            store.replace(calendar.name, calendar.derive(store.read(facts.name)))
+
+    others = (partial(store.replace, *output) for output in outputs.items())
+    run_together(store.spark, [write_facts, *others])
+    for table in star:
+        note_origin(store, table, date_format)
+
+
+def write_stars(store: Store, export: DataFrame, date_format: str) -> None:
+    """Write all three stars, side by side."""
+    writes = (partial(write_star, store, export, star, date_format) for star in STAR_JOBS.values())
+    run_together(store.spark, writes)
+
+
+def wide_facts(store: Store, star: Sequence[StarTable]) -> DataFrame:
+    """Each published fact of a star with the attributes of its dimensions."""
+    fact_table, *dimensions = star
+    wide = facts = store.read(fact_table.name).drop("first_line_id")
+    for table in dimensions:
+        dimension = store.read(table.name).drop("first_line_id")
+        wide = lookup(wide, dimension, table.key, "left", null_safe=True, keys_from=facts)
+    return wide
 
 
 def published_stars(store: Store) -> dict[StarTable, DataFrame]:
@@ -84,14 +122,8 @@ def _run_star(
     star: Sequence[StarTable],
     date_format: str,
 ) -> DataFrame:
-    fact_table, *dimensions = star
     export = Source(spark, source).read(ORDER_LINES, *export_columns(star))
-    store = open_target(spark, target, fact_table.name)
-    write_stars(store, export, star, date_format)
+    store = open_target(spark, target, star[0].name)
+    write_star(store, export, star, date_format)
     store.commit()
-
-    wide = facts = store.read(fact_table.name).drop("first_line_id")
-    for table in dimensions:
-        dimension = store.read(table.name).drop("first_line_id")
-        wide = lookup(wide, dimension, table.key, "left", null_safe=True, keys_from=facts)
-    return wide
+    return wide_facts(store, star)

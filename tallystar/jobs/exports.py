@@ -1,9 +1,12 @@
-"""Star tables as CSV files, for readers outside Spark."""
+"""For readers outside Spark: star tables as CSV files, and where published tables lie."""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallystar.functions.csv_text import plain_decimal
+from tallystar.operators.sizing import local_rows
 from tallystar.plans.stars import DIM_CUSTOMER, STAR_TABLES, StarTable, read_star
 from tallystar.session import run_together
 from tallystar.sources.csv_files import PUBLISHED_CSV, csv_record
@@ -26,9 +29,9 @@ def publish_customer_csv(spark: SparkSession, source: str, target: str | None =
 
 
 def publish_star_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish all eight star tables as CSV files, with dates as yyyy-MM-dd.
+    """Publish all eight star tables as CSV files, with yyyy-MM-dd dates and plain decimals.
 
-    Returns each table's header and its number of records, counted by reading the files back.
+    Returns each table's header and its number of records, both by reading the files back.
     """
     tables = Source(spark, source)
     store = open_target(spark, target, "csv")
@@ -40,20 +43,33 @@ def publish_star_csv(spark: SparkSession, source: str, target: str | None = None
     return reduce(DataFrame.union, (_read_back(store, table) for table in STAR_TABLES))
 
 
+def published_tables(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
+    """The current folders of every table, or of one `table`, that jobs have published there."""
+    store = Store(spark, source)
+    names = [table] if table else store.names()
+    folders = [(name, path) for name in names for path in store.paths(name)]
+    return local_rows(spark, folders, "table_name string, folder string")
+
+
 def csv_name(table: StarTable) -> str:
     """The name under which a star table's CSV files are published."""
     return f"{table.name}_csv"
 
 
 def _write_csv(store: Store, table: StarTable, rows: DataFrame) -> None:
-    upper_case = rows.selectExpr(*(f"{column} AS {column.upper()}" for column in table.columns))
-    store.replace(csv_name(table), upper_case, file_format=PUBLISHED_CSV)
+    types = dict(rows.dtypes)
+    fields = (
+        (plain_decimal(name) if types[name] == "double" else F.col(name)).alias(name.upper())
+        for name in table.columns
+    )
+    read_as = rows.select(*table.columns).toDF(*map(str.upper, table.columns)).schema
+    store.replace(csv_name(table), rows.select(*fields), file_format=PUBLISHED_CSV, schema=read_as)
 
 
 def _read_back(store: Store, table: StarTable) -> DataFrame:
-    written = store.read(csv_name(table))
-    return written.selectExpr(
-        f"'{table.name}' AS table_name",
-        f"'{','.join(written.columns)}' AS header",
-        "count(*) AS records",
+    files = store.spark.read.csv(store.paths(csv_name(table)), **PUBLISHED_CSV.read_options)
+    return files.select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(",".join(files.columns)).alias("header"),
+        F.count("*").alias("records"),
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.filters import filter_late
-from tallystar.plans.deliveries import QUARANTINE_COLUMNS, STAGED_COLUMNS, checked_records
-from tallystar.schemas import ORDER_LINES
+from tallystar.plans.deliveries import QUARANTINE_COLUMNS, checked_records
+from tallystar.schemas import ORDER_LINES, SOURCE_COLUMNS
 from tallystar.sources.csv_files import read_deliveries
 from tallystar.sources.store import Store, open_target
 from tallystar.sources.tables import Source
@@ -18,13 +18,13 @@ def extract_csv(spark: SparkSession, source: str, target: str | None = None) ->
 
     Fields are found by each file's own header. A record is refused if the header lacks a source
     column, its quoting is broken, its field count is off, or a number is unreadable. Null markers
-    become null; all other text stays as written. Publishes `order_lines` and `csv_quarantine`,
-    and returns the former.
+    become null; all other text stays as written. Publishes `csv_quarantine` and `order_lines`, whose
+    lines also keep their `file_name` and `received_at`, and returns their ids and source columns.
     """
     store = open_target(spark, target, "extract_csv")
     staged, _ = stage_records(store, checked_records(read_deliveries(Source(spark, source))))
     store.commit()
-    return staged.drop("file_name")
+    return staged.select("line_id", *SOURCE_COLUMNS)
 
 
 def csv_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -39,11 +39,17 @@ def csv_quarantine(spark: SparkSession, source: str, target: str | None = None)
 
 
 def stage_records(
-    store: Store, checked: DataFrame, *, append: bool = False
+    store: Store,
+    checked: DataFrame,
+    *,
+    staging: str = ORDER_LINES.name,
+    quarantine: str = QUARANTINE,
+    append: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Write checked records to staging or the quarantine in one pass, and return both parts."""
-    destination = F.expr(f"if(reason IS NULL, '{ORDER_LINES.name}', '{QUARANTINE}')")
+    destination = F.expr(f"if(reason IS NULL, '{staging}', '{quarantine}')")
     rows = checked.withColumn("raw_text", F.expr("if(reason IS NULL, NULL, raw_text)"))
-    columns = {ORDER_LINES.name: STAGED_COLUMNS, QUARANTINE: QUARANTINE_COLUMNS}
+    staged_columns = checked.drop("line_no", "raw_text", "reason", "bad_column").columns
+    columns = {staging: staged_columns, quarantine: QUARANTINE_COLUMNS}
     written = store.distribute(rows, destination, columns, append=append)
-    return written[ORDER_LINES.name], written[QUARANTINE]
+    return written[staging], written[quarantine]

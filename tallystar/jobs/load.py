@@ -33,9 +33,9 @@ def load_warehouse(spark: SparkSession, source: str, target: str | None = None)
     The tables are published together, so a load that stops midway leaves the warehouse as it was.
     Returns each table's row count before and after, counted from what was written.
     """
-    load = _start_load(spark, source, target)
-    before = {table: load.current(table) for table in WAREHOUSE}
-    load.load_all()
+    with _start_load(spark, source, target) as load:
+        before = {table: load.current(table) for table in WAREHOUSE}
+        load.load_all()
     load.store.commit()
     growth = (_growth(table.name, before[table], load.current(table)) for table in WAREHOUSE)
     return reduce(DataFrame.union, growth)
@@ -128,8 +128,8 @@ def _start_load(spark: SparkSession, source: str, target: str | None) -> Warehou
 
 
 def _upsert(spark: SparkSession, source: str, target: str | None, table: Table) -> DataFrame:
-    load = _start_load(spark, source, target)
-    load.load(table)
+    with _start_load(spark, source, target) as load:
+        load.load(table)
     load.store.commit()
     return load.current(table)
 
@@ -137,8 +137,8 @@ def _upsert(spark: SparkSession, source: str, target: str | None, table: Table)
 def _rejects(
     spark: SparkSession, source: str, target: str | None, table: Table, *shown: str
 ) -> DataFrame:
-    load = _start_load(spark, source, target)
-    load.log_rejects(table, load.checked(table))
+    with _start_load(spark, source, target) as load:
+        load.log_rejects(table, load.checked(table))
     load.store.commit()
     log = load.store.read(reject_log(table))
     return log.selectExpr("first_line_id AS line_id", "ordernumber", *shown, "reason")

@@ -1,10 +1,18 @@
 """What the batch jobs return, in DuckDB SQL, for tests to compare with."""
 
 from tallystar.models import sql as models
-from tallystar.plans.sql import EXTRACTION, LOAD, STARS, stars_of, statement
+from tallystar.plans.sql import (
+    EXTRACTION,
+    LOAD,
+    STARS,
+    day,
+    extraction_of,
+    stars_of,
+    statement,
+)
 from tallystar.plans.stars import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, STAR_TABLES, StarTable
 from tallystar.reports import sql as reports
-from tallystar.schemas import WAREHOUSE, Table
+from tallystar.schemas import SOURCE_TYPES, WAREHOUSE, Table
 
 
 def _written(table: StarTable | Table) -> str:
@@ -22,18 +30,95 @@ FROM verdicts WHERE reason IS NOT NULL""",
 )
 
 _CALENDAR = "month(orderdate)::INT AS month, year(orderdate)::INT AS year"
-ETL_SALES = statement(
-    STARS, f"SELECT * EXCLUDE (first_line_id, period, time_index), {_CALENDAR} FROM product_facts"
+_PRODUCT_FACTS = (
+    f"SELECT * EXCLUDE (first_line_id, period, time_index), {_CALENDAR} FROM product_facts"
+)
+_LOCATION_FACTS = f"SELECT * EXCLUDE (first_line_id, period), {_CALENDAR} FROM location_facts"
+_ORDER_FACTS = """
+SELECT f.* EXCLUDE first_line_id, c.* EXCLUDE (customername, first_line_id)
+FROM fact_customer_order f
+JOIN dim_customer c ON f.customername IS NOT DISTINCT FROM c.customername"""
+ETL_SALES = statement(STARS, _PRODUCT_FACTS)
+ETL_SALES_BY_LOCATION = statement(STARS, _LOCATION_FACTS)
+ETL_CUSTOMER_ORDER = statement(STARS, _ORDER_FACTS)
+
+
+def _star_from_deliveries(job: str, needed: str, facts: str) -> str:
+    columns = needed.split()
+    absent = (f"NULL::{kind} AS {name}" for name, kind in SOURCE_TYPES.items() if name not in columns)
+    stars = stars_of(f"(SELECT *, {', '.join(absent)} FROM staged)")
+    return f"SELECT '{job}' AS job, * FROM ({statement(extraction_of(columns), stars, facts)})"
+
+
+_STARS_FROM_DELIVERIES = (
+    _star_from_deliveries(
+        "etl_sales",
+        "ordernumber productcode orderdate quantityordered priceeach productline msrp",
+        _PRODUCT_FACTS,
+    ),
+    _star_from_deliveries(
+        "etl_customer_order",
+        "ordernumber customername sales days_since_lastorder contactfirstname contactlastname"
+        " phone addressline1 city country dealsize",
+        f"SELECT * RENAME (sales AS billed_sales) FROM ({_ORDER_FACTS})",
+    ),
+    _star_from_deliveries(
+        "etl_sales_by_location",
+        "ordernumber customername orderdate quantityordered priceeach productline country"
+        " addressline1",
+        _LOCATION_FACTS,
+    ),
 )
-ETL_SALES_BY_LOCATION = statement(
-    STARS, f"SELECT * EXCLUDE (first_line_id, period), {_CALENDAR} FROM location_facts"
+ETL_STARS_FROM_DELIVERIES = f"""
+SELECT job, ordernumber, productcode, customername, orderdate, quantityordered, priceeach, sales,
+       billed_sales, days_since_lastorder, productline, msrp, contactfirstname, contactlastname,
+       phone, addressline1, city, country, dealsize, month, year
+FROM ({" UNION ALL BY NAME ".join(_STARS_FROM_DELIVERIES)})"""
+
+LOAD_MIXED_DATE_DELIVERIES = statement(
+    EXTRACTION,
+    f"""
+readings AS (
+    SELECT line_id, file_name, {day("orderdate", "%Y-%m-%d")} AS year_first,
+           {day("orderdate", "%m/%d/%Y")} AS month_first, {day("orderdate")} AS day_first
+    FROM verdicts WHERE well_formed),
+chosen AS (
+    SELECT line_id,
+           CASE greatest(count(year_first) OVER own, count(month_first) OVER own,
+                         count(day_first) OVER own)
+                WHEN count(year_first) OVER own THEN year_first
+                WHEN count(month_first) OVER own THEN month_first ELSE day_first END AS read_date
+    FROM readings WINDOW own AS (PARTITION BY file_name)),
+redated AS (
+    SELECT staged.* REPLACE (strftime(read_date, '%d/%m/%Y') AS orderdate)
+    FROM staged JOIN chosen USING (line_id))""",
+    stars_of("redated"),
+    LOAD,
+    "FROM loaded_sales_fact",
 )
-ETL_CUSTOMER_ORDER = statement(
+
+CUSTOMER_LOCATION_HISTORY = statement(
     STARS,
     """
-SELECT f.* EXCLUDE first_line_id, c.* EXCLUDE (customername, first_line_id)
-FROM fact_customer_order f
-JOIN dim_customer c ON f.customername IS NOT DISTINCT FROM c.customername""",
+located_days AS (
+    SELECT customername, orderdate, addressline1, city, country
+    FROM (SELECT line_id, customername, orderdate, addressline1, city, country FROM lines)
+    WHERE COLUMNS(*) IS NOT NULL
+    QUALIFY line_id = min(line_id) OVER (PARTITION BY customername, orderdate)),
+moves AS (
+    FROM located_days
+    QUALIFY [addressline1, city, country] IS DISTINCT FROM
+            lag([addressline1, city, country]) OVER (PARTITION BY customername ORDER BY orderdate)),
+versions AS (
+    SELECT customername, (row_number() OVER by_date)::INT AS version_no, addressline1, city,
+           country, orderdate AS valid_from, lead(orderdate) OVER by_date AS valid_to
+    FROM moves WINDOW by_date AS (PARTITION BY customername ORDER BY orderdate))""",
+    """
+SELECT v.*, count(f.sales) AS fact_count, coalesce(sum(f.sales), 0)::DECIMAL(38,2) AS sales
+FROM versions v LEFT JOIN fact_sales_by_location f
+  ON f.customername = v.customername AND (f.orderdate >= valid_from OR version_no = 1)
+     AND (f.orderdate < valid_to OR valid_to IS NULL)
+GROUP BY ALL""",
 )
 
 UPSERT_CUSTOMER = statement(STARS, LOAD, "FROM loaded_customer")

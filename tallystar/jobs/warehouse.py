@@ -1,14 +1,15 @@
 """One load of star tables into the warehouse; the batch and streaming jobs both run it."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallystar.operators.dedup import upsert
-from tallystar.operators.sizing import local_rows, stored_if_large
+from tallystar.operators.sizing import is_small, local_rows
 from tallystar.plans import admission, stars
-from tallystar.plans.stars import StarTable, read_star, scan_star
+from tallystar.plans.stars import StarTable, is_published, read_star, scan_star
 from tallystar.schemas import (
     WH_CUSTOMER,
     WH_CUSTOMER_ORDER,
@@ -19,8 +20,9 @@ from tallystar.schemas import (
     WH_TIME,
     Table,
 )
-from tallystar.session import run_together
+from tallystar.session import cached, run_together
 from tallystar.sources.blocks import OrderBlocks
+from tallystar.sources.scratch import Workspace
 from tallystar.sources.store import Store
 from tallystar.sources.tables import Source
 
@@ -48,6 +50,9 @@ class WarehouseLoad:
     if `source` holds no warehouse at all. The incoming rows are the stars of `source`, unless
     stored ones are passed as `incoming`. The caller commits the store, so readers see either none
     of a load or all of it.
+
+    Use it in a `with` block: a star that is built from a large export is stored once, for all the
+    checks that need it, until the block ends.
     """
 
     def __init__(
@@ -55,18 +60,33 @@ class WarehouseLoad:
     ):
         self.store = store
         self._source = source
-        self._given = incoming or {}
+        self._incoming = dict(incoming or {})
+        self._workspace = Workspace(store.spark)
         self._blocks: dict[Table, OrderBlocks] = {}
         self._loaded: set[Table] = set()
 
+    def __enter__(self) -> "WarehouseLoad":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._workspace.close()
+
     def current(self, table: Table) -> DataFrame:
         """All of a warehouse table as it stands at this point of the load."""
         if self.store.has(table.name):
             return self.store.read(table.name).select(*table.columns)
+        return self.opening(table)
+
+    def opening(self, table: Table) -> DataFrame:
+        """A warehouse table as it was before the first load into this store."""
         if any(map(self._source.has, (table, *FED_BY))):
             return self._source.read(table)
         return local_rows(self.store.spark, [], table.ddl)
 
+    def starting_rows(self, table: Table) -> DataFrame:
+        """The rows into which this load merges a table's accepted ones."""
+        return self._stored(table)
+
     def load_all(self) -> None:
         """Load all seven tables, each after those it refers to and otherwise side by side."""
 
@@ -85,19 +105,18 @@ class WarehouseLoad:
     def load(self, table: Table) -> None:
         """Write one merged table and its reject log."""
         checked = self.checked(table)
-        if table in (WH_CUSTOMER_ORDER, WH_SALES_FACT) or not self._is_stored(FED_BY[table]):
-            checked = stored_if_large(checked)
-        merge = partial(self._merge, table, checked.where("reason IS NULL"))
-        log = partial(self.log_rejects, table, checked)
-        run_together(self.store.spark, [merge, log])
+        needs_joins = table in (WH_CUSTOMER_ORDER, WH_SALES_FACT)
+        with cached(checked) if needs_joins else nullcontext():
+            merge = partial(self._merge, table, checked.where("reason IS NULL"))
+            run_together(self.store.spark, [merge, partial(self.log_rejects, table, checked)])
         self._loaded.add(table)
 
     def checked(self, table: Table) -> DataFrame:
         """The star rows offered to a table, each with the `reason` to reject it, if any."""
         star = FED_BY[table]
-        rows = self._given[star] if star in self._given else read_star(self._source, star)
+        rows = self._star(star)
         if table is WH_CUSTOMER_ORDER:
-            stored = self._stored(table)
+            stored = self.starting_rows(table)
             return admission.check_orders(rows, self._claims(), stored, self._scan(star))
         if table is WH_SALES_FACT:
             orders, products = self._known_orders(), self._known(WH_PRODUCT)
@@ -116,29 +135,39 @@ class WarehouseLoad:
             orders = self._scan(FED_BY[table]).select("ordernumber")
             if not self.store.is_partitioned(table.name):
                 orders = orders.union(self.current(table).select("order_number"))
-            self._blocks[table] = OrderBlocks.touched_by(orders)
+            self._blocks[table] = OrderBlocks.touched_by(self.store, orders)
         return self._blocks[table]
 
     def _merge(self, table: Table, accepted: DataFrame) -> None:
         offered = accepted.select(*FED_BY[table].columns, "first_line_id")
         renamed = offered.toDF(*table.columns, "first_line_id")
-        merged = upsert(self._stored(table), renamed, table.key)
+        merged = upsert(self.starting_rows(table), renamed, table.key)
         if "order_number" in table.key:
-            self.blocks(table).replace(self.store, table.name, merged, "order_number")
-        else:
+            self.blocks(table).replace(table.name, merged, "order_number")
+        elif not (self.store.has(table.name) and accepted.isEmpty()):
             self.store.replace(table.name, merged)
 
-    def _is_stored(self, star: StarTable) -> bool:
-        return star in self._given or self._source.published.has(star.name)
+    def _star(self, star: StarTable) -> DataFrame:
+        if star not in self._incoming:
+            rows = read_star(self._source, star)
+            if is_published(self._source, star) or self._has_few_lines(star):
+                return rows
+            self._incoming[star] = self._workspace.materialize(rows)
+        return self._incoming[star]
 
     def _scan(self, star: StarTable) -> DataFrame:
-        """Incoming rows for the steps that repeated keys do not disturb, without a shuffle."""
-        return self._given[star] if star in self._given else scan_star(self._source, star)
+        """Incoming rows for the steps that repeated keys do not disturb, without a new shuffle."""
+        if star not in self._incoming and self._has_few_lines(star):
+            return scan_star(self._source, star)
+        return self._star(star)
+
+    def _has_few_lines(self, star: StarTable) -> bool:
+        return is_small(scan_star(self._source, star))
 
     def _stored(self, table: Table, touched_by: Table | None = None) -> DataFrame:
         """The part of a table that the incoming rows, or those of another table, can meet."""
         if "order_number" in table.key and self.store.is_partitioned(table.name):
-            return self.blocks(touched_by or table).read(self.store, table.name)
+            return self.blocks(touched_by or table).read(table.name)
         return self.current(table)
 
     def _known(self, dimension: Table) -> DataFrame:
@@ -147,7 +176,8 @@ class WarehouseLoad:
         if dimension in self._loaded:
             return keys
         accepted = admission.complete_keys(self._scan(FED_BY[dimension]), FED_BY[dimension].key)
-        return stored_if_large(keys.union(accepted).distinct())
+        keys = keys.union(accepted).distinct()
+        return keys if is_small(keys) else self._workspace.materialize(keys)
 
     def _known_orders(self) -> DataFrame:
         keys = self._stored(WH_CUSTOMER_ORDER, touched_by=WH_SALES_FACT).select("order_number")

@@ -9,6 +9,8 @@ from tallystar.operators.joins import join_on
 from tallystar.operators.sizing import is_small, stored_if_large
 from tallystar.sources.scratch import materialize
 
+_PAGE_ROWS = 10_000
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, name: str
@@ -48,3 +50,17 @@ def with_position(
     )
     shifted = join_on(ranges, stored_if_large(shifts), [*group, "_range"], null_safe=True)
     return shifted.selectExpr(*rows.columns, f"_serial + _shift AS {name}")
+
+
+def with_running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """All rows, with the sum of `amount` up to and including each. `order` must have no ties.
+
+    Rows are added up within pages, and only one sum per page goes through a single task.
+    """
+    paged = with_position(rows, order, "_position")
+    paged = paged.withColumn("_page", F.expr(f"_position div {_PAGE_ROWS}"))
+    pages = paged.groupBy("_page").agg(F.sum(amount).alias("_own"))
+    before = F.sum("_own").over(Window.orderBy("_page")) - F.col("_own")
+    within = F.sum(amount).over(Window.partitionBy("_page").orderBy("_position"))
+    shifted = paged.join(pages.select("_page", before.alias("_before")), "_page")
+    return shifted.select(*rows.columns, (F.col("_before") + within).alias(name))

@@ -10,27 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.csv_text import field_value, split_fields, strict_number
+from tallystar.functions.dates import strict_date
 from tallystar.operators.joins import lookup
 from tallystar.operators.sizing import stored_if_large
 from tallystar.schemas import SOURCE_COLUMNS, SOURCE_TYPES
 
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "raw_text", "reason", "bad_column")
-STAGED_COLUMNS = ("line_id", *SOURCE_COLUMNS, "file_name")
 
-_NUMERIC_TYPES = {column: kind for column, kind in SOURCE_TYPES.items() if kind != "string"}
+# Date formats that deliveries use, in order of preference.
+DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy")
 
 
 def file_headers(csv_lines: DataFrame) -> DataFrame:
-    """Per file_name, the `names` in its line 1; none if that is missing, empty or broken."""
+    """Per file_name that has a line 1, the `names` in it; none if it is empty or broken."""
     first_lines = (
-        csv_lines.selectExpr(
-            "file_name",
-            "if(line_no = 1, raw_text, NULL) AS text",
-            "if(line_no = 1, line_id, NULL) AS line_id",
-        )
-        .distinct()
+        csv_lines.where("line_no = 1")
         .groupBy("file_name")
-        .agg(F.expr(r"regexp_replace(min_by(text, line_id), r'\A\x{FEFF}', '') AS text"))
+        .agg(F.expr(r"regexp_replace(min_by(raw_text, line_id), r'\A\x{FEFF}', '') AS text"))
     )
     names = F.when(F.expr("text != ''"), split_fields("text"))
     return first_lines.select("file_name", F.coalesce(names, F.array()).alias("names"))
@@ -55,24 +51,30 @@ def records(csv_lines: DataFrame, headers: DataFrame, columns: Sequence[str] = (
         .withColumn("texts", texts)
         .selectExpr(
             *csv_lines.columns,
-            "NOT array_contains(places, -1) AS header_ok",
+            "array_contains(places, -1) <=> false AS header_ok",
             "fields",
-            "array_size(fields) <=> width AS well_formed",
+            "coalesce(array_size(fields) = width, false) AS well_formed",
             *(f"texts[{index}] AS {column}" for index, column in enumerate(columns)),
         )
     )
 
 
-def checked_records(csv_lines: DataFrame) -> DataFrame:
-    """Every record with its typed source columns, and the `reason` to refuse it, if any."""
-    texts = records(csv_lines, file_headers(csv_lines), SOURCE_COLUMNS)
-    numbers = texts.withColumnsRenamed({column: f"{column}_text" for column in _NUMERIC_TYPES})
+def checked_records(
+    csv_lines: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, headers: DataFrame | None = None
+) -> DataFrame:
+    """Every record with the given source columns typed, and the `reason` to refuse it, if any.
+
+    Only these columns are judged. The `file_headers` are those among the lines, unless given.
+    """
+    numeric = {column: SOURCE_TYPES[column] for column in columns if SOURCE_TYPES[column] != "string"}
+    texts = records(csv_lines, file_headers(csv_lines) if headers is None else headers, columns)
+    numbers = texts.withColumnsRenamed({column: f"{column}_text" for column in numeric})
     numbers = numbers.withColumns(
-        {column: strict_number(f"{column}_text", kind) for column, kind in _NUMERIC_TYPES.items()}
+        {column: strict_number(f"{column}_text", kind) for column, kind in numeric.items()}
     )
     first_unreadable = " ".join(
         f"WHEN {column}_text IS NOT NULL AND {column} IS NULL THEN '{column.upper()}'"
-        for column in _NUMERIC_TYPES
+        for column in numeric
     )
     bad_column = f"CASE WHEN NOT (header_ok AND well_formed) THEN NULL {first_unreadable} END"
     reason = """CASE WHEN NOT header_ok THEN 'bad_header'
@@ -82,5 +84,31 @@ def checked_records(csv_lines: DataFrame) -> DataFrame:
     return (
         numbers.withColumn("bad_column", F.expr(bad_column))
         .withColumn("reason", F.expr(reason))
-        .selectExpr(*QUARANTINE_COLUMNS, *SOURCE_COLUMNS)
+        .selectExpr(*csv_lines.columns, *columns, "reason", "bad_column")
+    )
+
+
+def date_format_fits(csv_lines: DataFrame) -> DataFrame:
+    """Per file with `date_values` in well-formed records, how many fit each of DATE_FORMATS.
+
+    Besides those `fits` it gives `best_format`, null if nothing fits, and `guessed`, the number
+    from 1 of the first format that the file's first value fits.
+    """
+    numbers = range(1, len(DATE_FORMATS) + 1)
+    first_fit = " ".join(f"WHEN day_{number} IS NOT NULL THEN {number}" for number in numbers)
+    fits = ", ".join(f"count(day_{number})" for number in numbers)
+    return (
+        records(csv_lines, file_headers(csv_lines), ["orderdate"])
+        .selectExpr("file_name", "line_no", "if(well_formed, orderdate, NULL) AS text")
+        .withColumns({f"day_{n}": strict_date("text", DATE_FORMATS[n - 1]) for n in numbers})
+        .groupBy("file_name")
+        .agg(
+            F.expr("count(text) AS date_values"),
+            F.expr(f"min_by(CASE {first_fit} END, if(text IS NULL, NULL, line_no)) AS guessed"),
+            F.expr(f"array({fits}) AS fits"),
+        )
+        .where("date_values > 0")
+        .withColumn("best", F.expr("int(array_position(fits, nullif(array_max(fits), 0)))"))
+        .withColumn("best_format", F.expr(f"try_element_at(array{DATE_FORMATS}, best)"))
+        .drop("best")
     )

@@ -4,7 +4,8 @@ Each package's `sql` module states its queries with these. The SQL is written fo
 for scale; tests compare the Spark results with it.
 """
 
-from tallystar.functions.csv_text import NULL_MARKERS, NUMBER_FORMS
+from collections.abc import Iterable
+
 from tallystar.schemas import SOURCE_TYPES
 
 # NaN as null. DuckDB's isnan is not used: it trusts Parquet statistics, which leave NaN out.
@@ -206,7 +207,17 @@ def labelled(totals: str) -> str:
 
 SEGMENTS = f"{CUSTOMER_TOTALS}, {segments_of('SELECT *, 0 AS cohort FROM customer_totals')}"
 
-MARKERS = str(NULL_MARKERS)
+# The null markers and number forms, stated apart from the library's so that a slip in either shows.
+MARKERS = """('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>',
+              '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"""
+_NUMBER_FORMS = {
+    "ordernumber": "-?[0-9]+",
+    "quantityordered": "-?[0-9]+",
+    "priceeach": "-?[0-9]+([.][0-9][0-9]?)?",
+    "sales": "-?[0-9]+([.][0-9]+)?",
+    "days_since_lastorder": "-?[0-9]+",
+    "msrp": "-?[0-9]+([.][0-9][0-9]?)?",
+}
 _FIELD = '"(?:[^"]|"")*"|[^,"]*'
 
 # Every file's header `names`, and its `records` with their unquoted `fields`.
@@ -232,24 +243,28 @@ def field(column: str) -> str:
     return f"(CASE WHEN {text} NOT IN {MARKERS} THEN {text} END)"
 
 
-_TEXTS = ", ".join(f"{field(column)} AS {column}" for column in SOURCE_TYPES)
-_TYPED = ", ".join(f"try_cast({name} AS {kind}) AS {name}" for name, kind in SOURCE_TYPES.items())
-_UNREADABLE = " ".join(
-    f"""WHEN {name} IS NOT NULL AND NOT (regexp_full_match({name}, '{NUMBER_FORMS[kind]}')
-             AND coalesce(isfinite(try_cast({name} AS {kind})::DOUBLE), false))
-        THEN '{name.upper()}'"""
-    for name, kind in SOURCE_TYPES.items()
-    if kind != "string"
-)
-
-# The verdict on each record, and the accepted ones as `staged` order lines.
-EXTRACTION = f"""{CSV_RECORDS},
+def extraction_of(columns: Iterable[str]) -> str:
+    """The verdict on each record by these columns, and the accepted ones as `staged` lines."""
+    types = {name: SOURCE_TYPES[name] for name in columns}
+    texts = ", ".join(f"{field(name)} AS {name}" for name in types)
+    typed = ", ".join(f"try_cast({name} AS {kind}) AS {name}" for name, kind in types.items())
+    unreadable = " ".join(
+        f"""WHEN {name} IS NOT NULL AND NOT (regexp_full_match({name}, '{form}')
+                 AND coalesce(isfinite(try_cast({name} AS {types[name]})::DOUBLE), false))
+            THEN '{name.upper()}'"""
+        for name, form in _NUMBER_FORMS.items()
+        if name in types
+    )
+    return f"""{CSV_RECORDS},
 verdicts AS (
-    SELECT *, CASE {_UNREADABLE} END AS unreadable,
-           CASE WHEN NOT list_has_all(names, {[name.upper() for name in SOURCE_TYPES]})
+    SELECT *, CASE {unreadable} END AS unreadable,
+           CASE WHEN NOT list_has_all(names, {[name.upper() for name in types]})
                 THEN 'bad_header'
                 WHEN fields IS NULL THEN 'broken_quoting'
                 WHEN NOT well_formed THEN 'field_count'
                 WHEN unreadable IS NOT NULL THEN 'bad_number' END AS reason
-    FROM (SELECT *, {_TEXTS} FROM records)),
-staged AS (SELECT line_id, {_TYPED} FROM verdicts WHERE reason IS NULL)"""
+    FROM (SELECT *, {texts} FROM records)),
+staged AS (SELECT line_id, {typed} FROM verdicts WHERE reason IS NULL)"""
+
+
+EXTRACTION = extraction_of(SOURCE_TYPES)

@@ -18,7 +18,8 @@ from tallystar.functions.dates import EXPORT_DATE_FORMAT, strict_date
 from tallystar.operators.dedup import first_per_key
 from tallystar.operators.joins import colocate
 from tallystar.schemas import ORDER_LINES, require_columns
-from tallystar.sources.tables import Source
+from tallystar.sources.store import Store
+from tallystar.sources.tables import Source, edition
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,6 +55,10 @@ class StarTable:
         # so hashing the lines down to those first leaves little to sort.
         return self._first_rows(first_per_key(lines, self.source_columns), "first_line_id")
 
+    def derive(self, facts: DataFrame) -> DataFrame:
+        """This table from a fact table that has all its source columns, instead of the export."""
+        return self._first_rows(facts, "first_line_id")
+
     def merge(self, *parts: DataFrame) -> DataFrame:
         """This table for several sets of lines together, given the rows built from each."""
         return self._first_rows(reduce(DataFrame.unionByName, parts), "first_line_id")
@@ -143,13 +148,28 @@ def unreadable_dates(export: DataFrame, date_format: str = EXPORT_DATE_FORMAT) -
     return written.where(strict_date("orderdate", date_format).isNull())
 
 
+def note_origin(store: Store, table: StarTable, date_format: str) -> None:
+    """Record which export lay beside a star table when it was written, and its date format."""
+    origin = {"export": edition(store, ORDER_LINES), "date_format": date_format}
+    store.note(f"origin of {table.name}", origin)
+
+
+def is_published(source: Source, table: StarTable) -> bool:
+    """Whether `source` holds a star table that no newer export in it has made stale."""
+    if not source.published.has(table.name):
+        return False
+    export = edition(source.published, ORDER_LINES)
+    return export is None or _origin(source, table).get("export", export) == export
+
+
 def read_star(source: Source, table: StarTable) -> DataFrame:
-    """A star table as published in `source`, or else built from the export that lies there."""
-    if source.published.has(table.name):
+    """A star table as published in `source`; if missing or stale, built from the export there."""
+    if is_published(source, table):
         rows = source.published.read(table.name)
         require_columns(table.name, rows.columns, table.columns)
         return rows.select(*table.columns, "first_line_id")
-    return table.build(source.read(ORDER_LINES, *export_columns([table])))
+    export = source.read(ORDER_LINES, *export_columns([table]))
+    return table.build(export, _date_format(source, table))
 
 
 def read_product_star(source: Source) -> tuple[DataFrame, DataFrame]:
@@ -164,15 +184,24 @@ def read_location_star(source: Source) -> tuple[DataFrame, DataFrame]:
 
 def scan_star(source: Source, table: StarTable) -> DataFrame:
     """A table's source columns and `first_line_id` without a shuffle, so keys may still repeat."""
-    if source.published.has(table.name):
+    if is_published(source, table):
         return read_star(source, table).drop(*table.computed)
-    lines = clean_lines(source.read(ORDER_LINES, *table.source_columns, "line_id"))
+    export = source.read(ORDER_LINES, *table.source_columns, "line_id")
+    lines = clean_lines(export, _date_format(source, table))
     return lines.withColumnRenamed("line_id", "first_line_id")
 
 
 def read_complete_facts(source: Source, table: StarTable) -> DataFrame:
     """The facts without a null, prepared for further grouping by order."""
-    if source.published.has(table.name):
+    if is_published(source, table):
         return read_star(source, table).dropna()
     export = source.read(ORDER_LINES, *export_columns([table]))
-    return table.build(complete_lines_by_order(export)).dropna()
+    return table.build(complete_lines_by_order(export), _date_format(source, table)).dropna()
+
+
+def _origin(source: Source, table: StarTable) -> dict:
+    return source.published.progress.get(f"origin of {table.name}", {})
+
+
+def _date_format(source: Source, table: StarTable) -> str:
+    return _origin(source, table).get("date_format", EXPORT_DATE_FORMAT)

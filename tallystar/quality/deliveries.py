@@ -9,16 +9,13 @@ from tallystar.functions.csv_text import field_value, has_number_form, unescape
 from tallystar.functions.dates import EXPORT_DATE_FORMAT, strict_date, time_index
 from tallystar.functions.money import stable_total
 from tallystar.operators.series import label_months
-from tallystar.operators.sizing import stored_if_large
-from tallystar.plans.deliveries import file_headers, records
+from tallystar.operators.sizing import local_rows, stored_if_large
+from tallystar.plans.deliveries import DATE_FORMATS, date_format_fits, file_headers, records
 from tallystar.plans.stars import CUSTOMER_STAR, LOCATION_STAR, PRODUCT_STAR
 from tallystar.schemas import SOURCE_COLUMNS
-from tallystar.sources.csv_files import read_deliveries
+from tallystar.sources.csv_files import read_deliveries, unread_files
 from tallystar.sources.tables import Source
 
-# Date formats that deliveries use, in order of preference.
-DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy")
-
 _STAR_FLAGS = {
     "sales_ok": PRODUCT_STAR,
     "customer_order_ok": CUSTOMER_STAR,
@@ -32,7 +29,12 @@ def csv_required_columns(spark: SparkSession, source: str) -> DataFrame:
         f"size({_lacking(name for table in star for name in table.source_columns)}) = 0 AS {flag}"
         for flag, star in _STAR_FLAGS.items()
     ]
-    return file_headers(read_deliveries(Source(spark, source))).selectExpr(
+    inbox = Source(spark, source)
+    lines = read_deliveries(inbox)
+    empty = [(name,) for name, reason in unread_files(inbox).items() if reason == "empty"]
+    files = lines.select("file_name").distinct().union(local_rows(spark, empty, "file_name string"))
+    headers = files.join(file_headers(lines), "file_name", "left")
+    return headers.withColumn("names", F.coalesce("names", F.array())).selectExpr(
         "file_name", f"array_join({_lacking(SOURCE_COLUMNS)}, ',') AS missing_columns", *flags
     )
 
@@ -78,30 +80,13 @@ def csv_date_formats(spark: SparkSession, source: str) -> DataFrame:
 
     Where the two differ, a reader that guesses from the first value swaps days and months.
     """
-    lines = read_deliveries(Source(spark, source))
-    numbers = range(1, len(DATE_FORMATS) + 1)
-    first_fit = " ".join(f"WHEN day_{number} IS NOT NULL THEN {number}" for number in numbers)
-    fits = ", ".join(f"count(day_{number})" for number in numbers)
-    return (
-        records(lines, file_headers(lines), ["orderdate"])
-        .selectExpr("file_name", "line_no", "if(well_formed, orderdate, NULL) AS text")
-        .withColumns({f"day_{n}": strict_date("text", DATE_FORMATS[n - 1]) for n in numbers})
-        .groupBy("file_name")
-        .agg(
-            F.expr("count(text) AS date_values"),
-            F.expr(f"min_by(CASE {first_fit} END, if(text IS NULL, NULL, line_no)) AS guessed"),
-            F.expr(f"array({fits}) AS fits"),
-        )
-        .where("date_values > 0")
-        .withColumn("best", F.expr("int(array_position(fits, nullif(array_max(fits), 0)))"))
-        .selectExpr(
-            "file_name",
-            "date_values",
-            f"try_element_at(array{DATE_FORMATS}, guessed) AS guessed_format",
-            f"try_element_at(array{DATE_FORMATS}, best) AS best_format",
-            "date_values - coalesce(try_element_at(fits, guessed), 0) AS unreadable_as_guessed",
-            "date_values - array_max(fits) AS unreadable_as_best",
-        )
+    return date_format_fits(read_deliveries(Source(spark, source))).selectExpr(
+        "file_name",
+        "date_values",
+        f"try_element_at(array{DATE_FORMATS}, guessed) AS guessed_format",
+        "best_format",
+        "date_values - coalesce(try_element_at(fits, guessed), 0) AS unreadable_as_guessed",
+        "date_values - array_max(fits) AS unreadable_as_best",
     )
 
 

@@ -3,9 +3,15 @@
 from string import ascii_lowercase, ascii_uppercase
 
 from tallystar.plans.sql import CSV_RECORDS, MARKERS, STARS, day, field, statement
-from tallystar.quality.export import MAX_LENGTHS
 from tallystar.schemas import SOURCE_COLUMNS
 
+# The allowed text lengths, stated apart from the library's so that a slip in either shows.
+MAX_LENGTHS = {
+    **dict.fromkeys(["customername", "addressline1"], 255),
+    **dict.fromkeys(["contactfirstname", "contactlastname", "city", "country", "productline"], 100),
+    **dict.fromkeys(["phone", "dealsize", "productcode"], 50),
+}
+
 CSV_REQUIRED_COLUMNS = statement(
     CSV_RECORDS,
     f"""

@@ -2,8 +2,9 @@
 
 Every fact key includes the order number, and a day's lines belong to recent orders. Fact tables are
 therefore stored in blocks of consecutive order numbers. A small warehouse is a single block; a
-large one has many, most of which a daily load neither reads nor writes. Where order numbers are so
-scattered that blocks would be tiny, rows are written without them.
+large one has many, most of which a daily load neither reads nor writes.
+
+A target takes its block width from WIDTH_SETTING when it is first written, and keeps it for good.
 """
 
 from dataclasses import dataclass
@@ -13,60 +14,61 @@ from pyspark.sql import functions as F
 
 from tallystar.sources.store import Store
 
-# Published tables are laid out by these two numbers; changing them needs a full rewrite.
-ORDERS_PER_BLOCK = 2**25
-MAX_BLOCKS = 4096
+WIDTH_SETTING = "spark.tallystar.ordersPerBlock"
+ORDERS_PER_BLOCK = 2**22
+MAX_BLOCKS = 2**14
 
+_WIDTH_NOTE = "orders_per_block"
 _FEW_BLOCKS = 16
-_MIN_ROWS_PER_BLOCK = 10_000
 _WRITERS_PER_BLOCK = 8
 
 
-def order_block(order_number: str) -> Column:
-    """The block of an order number. Block numbers wrap around, so they stay bounded."""
-    return F.expr(f"coalesce(pmod({order_number} div {ORDERS_PER_BLOCK}, {MAX_BLOCKS}), 0)")
-
-
 @dataclass(frozen=True)
 class OrderBlocks:
-    """The blocks that one load works on."""
+    """The blocks of a store that one load works on."""
 
+    store: Store
     numbers: frozenset[int]
-    row_count: int
 
     @classmethod
-    def touched_by(cls, rows: DataFrame) -> "OrderBlocks":
+    def touched_by(cls, store: Store, rows: DataFrame) -> "OrderBlocks":
         """The blocks of the rows' `ordernumber`."""
-        counts = dict(rows.groupBy(order_block("ordernumber")).count().collect())
-        return cls(frozenset(counts), sum(counts.values()))
+        numbers = rows.select(_block(store, "ordernumber")).distinct().collect()
+        return cls(store, frozenset(number for (number,) in numbers))
+
+    def __or__(self, other: "OrderBlocks") -> "OrderBlocks":
+        return OrderBlocks(self.store, self.numbers | other.numbers)
+
+    def hold(self, order_number: str) -> Column:
+        """Whether an order number lies in one of these blocks."""
+        return _block(self.store, order_number).isin(sorted(self.numbers))
 
-    def read(self, store: Store, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """These blocks of a published table, and whatever it holds outside of blocks."""
-        return store.read(name, self.numbers)
+        return self.store.read(name, self.numbers)
 
-    def replace(self, store: Store, name: str, rows: DataFrame, order_number: str) -> None:
+    def replace(self, name: str, rows: DataFrame, order_number: str = "ordernumber") -> None:
         """Write `rows` in place of what `read` returns, leaving all other blocks as they are."""
-        if self._scattered and not store.is_partitioned(name):
-            store.replace(name, rows)
-            return
-        gathered = self._gathered(rows, order_number)
-        store.replace(name, gathered, partition=order_block(order_number), parts=self.numbers)
-
-    def append(self, store: Store, name: str, rows: DataFrame, order_number: str) -> DataFrame:
-        """Add `rows` to their blocks, and return them as written."""
-        if self._scattered:
-            return store.append(name, rows)
-        gathered = self._gathered(rows, order_number)
-        return store.append(name, gathered, partition=order_block(order_number))
-
-    @property
-    def _scattered(self) -> bool:
-        return len(self.numbers) > max(_FEW_BLOCKS, self.row_count / _MIN_ROWS_PER_BLOCK)
-
-    def _gathered(self, rows: DataFrame, order_number: str) -> DataFrame:
+        block = _block(self.store, order_number)
+        self.store.replace(name, self._gathered(rows, block), partition=block, parts=self.numbers)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the blocks of their `ordernumber`, and return them as written."""
+        block = _block(self.store, "ordernumber")
+        return self.store.append(name, self._gathered(rows, block), partition=block)
+
+    def _gathered(self, rows: DataFrame, block: Column) -> DataFrame:
         """Bring rows of a block together, lest every task write a small file to every block."""
         if len(self.numbers) <= _FEW_BLOCKS:
             return rows
         writer = F.pmod(F.xxhash64(*rows.columns), F.lit(_WRITERS_PER_BLOCK))
-        spread = rows.withColumns({"_block": order_block(order_number), "_writer": writer})
+        spread = rows.withColumns({"_block": block, "_writer": writer})
         return spread.hint("rebalance", "_block", "_writer").drop("_block", "_writer")
+
+
+def _block(store: Store, order_number: str) -> Column:
+    """The block of an order number. Block numbers wrap around, so they stay bounded."""
+    if _WIDTH_NOTE not in store.progress:
+        store.note(_WIDTH_NOTE, int(store.spark.conf.get(WIDTH_SETTING, str(ORDERS_PER_BLOCK))))
+    width = store.progress[_WIDTH_NOTE]
+    return F.expr(f"coalesce(pmod({order_number} div {width}, {MAX_BLOCKS}), 0)")

@@ -1,15 +1,25 @@
 """CSV files on disk: numbering the lines of deliveries, and the format of published files."""
 
+import logging
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.operators.ordering import with_running_total
 from tallystar.operators.sizing import stored_if_large
 from tallystar.schemas import CSV_LINES
 from tallystar.sources.scratch import materialize
 from tallystar.sources.store import FileFormat
 from tallystar.sources.tables import Source, file_stream
 
-_CSV_FILES = "*.csv"
+log = logging.getLogger(__name__)
+
+# Names of deliveries, as a Hadoop pattern and as a regular expression.
+_CSV_FILES = "*.[cC][sS][vV]{,.gz,.bz2}"
+_CSV_NAME = re.compile(r".*\.(?i:csv)(\.gz|\.bz2)?")
+_RECEIVED_AT = """convert_timezone('UTC', cast(_metadata.file_modification_time AS timestamp_ntz))
+                  AS received_at"""
 
 # A field is quoted only if it holds a comma, a quote or a line break, and is never trimmed.
 # The writer also quotes text that starts with the comment sign, so that is set to the comma.
@@ -34,20 +44,37 @@ def csv_record(*columns: str) -> Column:
 
 
 def read_deliveries(source: Source) -> DataFrame:
-    """The `csv_lines` table of a source, or else the lines of the *.csv files that lie there."""
+    """The `csv_lines` table of a source, or else the lines of the CSV files that lie there.
+
+    Each line is `received_at` the time, in UTC, at which the file that holds it was last changed.
+    """
     if source.has(CSV_LINES):
-        return source.read(CSV_LINES)
+        return source.read(CSV_LINES).selectExpr("*", _RECEIVED_AT)
+    _warn_of_unread_files(source)
     return number_lines(_with_origin(source.spark.read.text(source.folder.path(_CSV_FILES))))
 
 
 def stream_deliveries(source: Source, files_per_batch: int | None = None) -> DataFrame:
-    """Like `read_deliveries`, as a stream. Batches of *.csv files still need `number_lines`."""
+    """Like `read_deliveries`, as a stream. Batches of CSV files still need `number_lines`."""
     if source.has(CSV_LINES):
-        return source.stream(CSV_LINES, files_per_batch=files_per_batch)
+        lines = source.stream(CSV_LINES, files_per_batch=files_per_batch)
+        return lines.selectExpr("*", _RECEIVED_AT)
+    _warn_of_unread_files(source)
     reader = file_stream(source.spark, files_per_batch)
     return _with_origin(reader.text(source.folder.path(_CSV_FILES)))
 
 
+def unread_files(source: Source) -> dict[str, str]:
+    """The files in a folder of deliveries that give no line, as `empty` or as `not_csv`."""
+    if source.has(CSV_LINES):
+        return {}
+    return {
+        name: "empty" if _CSV_NAME.fullmatch(name) else "not_csv"
+        for name, size in source.folder.file_sizes().items()
+        if not name.endswith(".parquet") and not (size and _CSV_NAME.fullmatch(name))
+    }
+
+
 def number_lines(text: DataFrame, last_line_id: int = 0) -> DataFrame:
     """Give freshly scanned lines their `line_no` in the file and `line_id` over all files.
 
@@ -57,24 +84,30 @@ def number_lines(text: DataFrame, last_line_id: int = 0) -> DataFrame:
     lines = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
     split = ["file_name", "split_start"]
     in_file = Window.partitionBy("file_name").orderBy("split_start")
-    in_all_files = Window.orderBy(*split)
     splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    shifts = splits.select(
+    shifts = with_running_total(splits, split, "lines", "reached").select(
         *split,
         (F.sum("lines").over(in_file) - F.col("last")).alias("line_no_shift"),
-        (F.sum("lines").over(in_all_files) - F.col("last") + last_line_id).alias("line_id_shift"),
+        (F.col("reached") - F.col("last") + last_line_id).alias("line_id_shift"),
     )
     return lines.join(stored_if_large(shifts), split).selectExpr(
         "serial + line_id_shift AS line_id",
         "file_name",
         "serial + line_no_shift AS line_no",
         "raw_text",
+        "received_at",
     )
 
 
+def _warn_of_unread_files(source: Source) -> None:
+    for name, reason in unread_files(source).items():
+        log.warning("no lines are read from %s: %s", source.folder.path(name), reason)
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS split_start",
         "value AS raw_text",
+        _RECEIVED_AT,
     )

@@ -10,10 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._jvm = spark._jvm
-        self._conf = spark._jsc.hadoopConfiguration()
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path_class(self.root).getFileSystem(self._conf)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path_class(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
@@ -28,6 +26,19 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._at(relative)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file that lies directly in the folder, hidden ones left out."""
+        entries = (entry for entry in self._fs.listStatus(self._at("")) if entry.isFile())
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+    def size(self, relative: str) -> int:
+        """The bytes of all files at or below a path."""
+        return self._fs.getContentSummary(self._at(relative)).getLength()
+
+    def modification_time(self, relative: str) -> int:
+        return self._fs.getFileStatus(self._at(relative)).getModificationTime()
+
     def read_text(self, relative: str) -> str:
         stream = self._fs.open(self._at(relative))
         try:
@@ -35,38 +46,41 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, relative: str, text: str) -> bool:
-        """Make a file appear with all of its text at once; False if the name is already taken."""
-        parent, _, name = relative.rpartition("/")
-        draft = self._at(f"{parent}/_{name}.{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def write_text(self, relative: str, text: str) -> None:
+        stream = self._fs.create(self._at(relative), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(relative) and self._fs.rename(draft, self._at(relative))
 
-    def parquet_columns(self, relative: str, *, last: bool = False) -> list[str] | None:
-        """The columns of the first or `last` Parquet file at or below a path; None without one.
+    def claim(self, folder: str, file: str, text: str) -> bool:
+        """Make a new subfolder appear with one whole file in it; False if someone else was first.
 
-        Columns that the path holds as `name=value` folders are included.
+        A local rename would replace a rival's file without a word. A folder cannot replace one that
+        has content, there or on HDFS, so of several simultaneous claims exactly one succeeds.
         """
-        if self._fs.getFileStatus(self._at(relative)).isFile():
-            return self._footer_columns(relative)
-        for name in sorted(self.names(relative), reverse=last):
-            columns = self.parquet_columns(f"{relative}/{name}", last=last)
-            if columns is not None:
-                return [*columns, name.partition("=")[0]] if "=" in name else columns
-        return None
-
-    def _footer_columns(self, relative: str) -> list[str]:
-        reader_class = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        reader = reader_class.open(self._conf, self._at(relative))
-        try:
-            schema = reader.getFileMetaData().getSchema()
-            return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
-        finally:
-            reader.close()
+        parent, _, name = folder.rpartition("/")
+        token = uuid4().hex
+        draft = f"{parent}/_{name}.{token}"
+        self.write_text(f"{draft}/{file}", text)
+        self.write_text(f"{draft}/_{token}", "")
+        if not self.exists(folder):
+            self._fs.rename(self._at(draft), self._at(folder))
+        return self.exists(f"{folder}/_{token}")
 
     def _at(self, relative: str):
         return self._path_class(self.path(relative))
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The columns of one Parquet file, with those that its path holds as `name=value` folders."""
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    reader_class = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = reader_class.open(spark._jsc.hadoopConfiguration(), path)
+    try:
+        schema = reader.getFileMetaData().getSchema()
+        stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+    finally:
+        reader.close()
+    return stored + [part.partition("=")[0] for part in uri.split("/") if "=" in part]

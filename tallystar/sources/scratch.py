@@ -44,6 +44,10 @@ class Workspace:
         return self
 
     def __exit__(self, *_) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Remove the folder. It has a fresh random name, so it holds only what was written here."""
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._own_folder)
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 

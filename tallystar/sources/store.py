@@ -1,18 +1,20 @@
 """Publishing tables so that a stopped job never leaves half a result.
 
 Every write goes to a new folder. A small JSON file, the release, names the folders that make up
-each table, and a job's writes become visible together when it adds the next release. Nothing is
+each table, and a job's writes become visible together when it adds the next release. No data is
 overwritten or deleted, so a job can read the table it is replacing and running readers keep
-their files.
+their files. For other tools, `current/<table>` lists a table's folders under a fixed name.
 """
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.sources.files import Folder
@@ -20,10 +22,14 @@ from tallystar.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
+MAX_FOLDERS = 16
+
 _RELEASES = "_releases"
+_RELEASE_FILE = "release.json"
+_CURRENT = "current"
 _DATA = "data"
 _PART = "part"
-_COMMIT_ATTEMPTS = 10
+_COMMIT_ATTEMPTS = 50
 
 
 class ConcurrentUpdateError(RuntimeError):
@@ -61,7 +67,15 @@ class Store:
         return name in self._tables
 
     def is_partitioned(self, name: str) -> bool:
-        return any(map(_part_of, self._folders(name)))
+        return any(map(_part_of, self.folders(name)))
+
+    def folders(self, name: str, parts: Collection | None = None) -> list[str]:
+        """A table's folders relative to the store, or those that may hold the given partitions."""
+        folders = self._table(name)["folders"] if self.has(name) else []
+        if parts is None:
+            return folders
+        wanted = {None, *map(str, parts)}
+        return [folder for folder in folders if _part_of(folder) in wanted]
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's files, for readers that do not use this library."""
@@ -69,7 +83,7 @@ class Store:
 
     def read(self, name: str, parts: Collection | None = None) -> DataFrame:
         """A table, or only the folders that may hold the given partitions of it."""
-        return self._load(name, self._folders(name, parts))
+        return self._load(name, self.folders(name, parts))
 
     def replace(
         self,
@@ -79,18 +93,23 @@ class Store:
         partition: Column | None = None,
         parts: Collection | None = None,
         file_format: FileFormat = PARQUET,
+        schema: StructType | None = None,
     ) -> None:
-        """Write `rows` in place of what `read(name, parts)` returns."""
-        replaced = set(self._folders(name, parts))
-        kept = [folder for folder in self._folders(name) if folder not in replaced]
+        """Write `rows` in place of what `read(name, parts)` returns, to be read as `schema`."""
+        replaced = set(self.folders(name, parts))
+        kept = [folder for folder in self.folders(name) if folder not in replaced]
         written = self._write(name, rows, partition, file_format)
-        self._record(name, rows.schema, kept + written, file_format)
+        self._record(name, schema or rows.schema, kept + written, file_format)
 
     def append(self, name: str, rows: DataFrame, *, partition: Column | None = None) -> DataFrame:
         """Add `rows` to a table, creating it if need be, and return them as written."""
         written = self._write(name, rows, partition)
-        self._record(name, rows.schema, self._folders(name) + written)
-        return self._load(name, written)
+        added = self.spark.read.load(list(map(self.folder.path, written)), "parquet", rows.schema)
+        if partition is None and added.isEmpty():
+            written = []
+        if written or not self.has(name):
+            self._record(name, rows.schema, self._compacted(name, partition) + written)
+        return added
 
     def distribute(
         self,
@@ -107,7 +126,7 @@ class Store:
         written = self._write("-".join(columns), rows, destination)
         new_rows = {}
         for name, own_columns in columns.items():
-            kept = self._folders(name) if append else []
+            kept = self._compacted(name, F.lit(name)) if append else []
             own_folders = [folder for folder in written if _part_of(folder) == name]
             schema = StructType([rows.schema[column] for column in own_columns])
             self._record(name, schema, kept + own_folders)
@@ -134,7 +153,11 @@ class Store:
                 if self.has(name):
                     release["tables"][name] = self._tables[name]
             release["progress"].update(self._notes)
-            if self.folder.create_text(f"{_RELEASES}/{number + 1:010}.json", json.dumps(release)):
+            next_release = f"{_RELEASES}/{number + 1:010}"
+            if self.folder.claim(next_release, _RELEASE_FILE, json.dumps(release)):
+                for name in filter(self.has, changed):
+                    listing = "".join(f"{path}\n" for path in self.paths(name))
+                    self.folder.write_text(f"{_CURRENT}/{name}", listing)
                 log.info("published %s in %s", ", ".join(changed), self.folder.root)
                 self._opened, self._notes = dict(self._tables), {}
                 return
@@ -148,7 +171,7 @@ class Store:
 
     def unused_paths(self) -> list[str]:
         """Folders that no current table uses. They may go once no job is running."""
-        used = {folder for name in self._tables for folder in self._folders(name)}
+        used = {folder for name in self._tables for folder in self.folders(name)}
         return [
             self.folder.path(folder)
             for name in self.folder.names(_DATA)
@@ -161,12 +184,23 @@ class Store:
             raise FileNotFoundError(f"{name} is not published in {self.folder.root}")
         return self._tables[name]
 
-    def _folders(self, name: str, parts: Collection | None = None) -> list[str]:
-        folders = self._table(name)["folders"] if self.has(name) else []
-        if parts is None:
-            return folders
-        wanted = {None, *map(str, parts)}
-        return [folder for folder in folders if _part_of(folder) in wanted]
+    def _compacted(self, name: str, partition: Column | None) -> list[str]:
+        """A table's folders, after merging the smaller half wherever a partition has MAX_FOLDERS.
+
+        Large folders are left alone, so a row is rewritten only a few times over many appends.
+        """
+        by_part = defaultdict(list)
+        for folder in self.folders(name):
+            by_part[_part_of(folder)].append(folder)
+        small = [
+            folder
+            for folders in by_part.values()
+            if len(folders) >= MAX_FOLDERS
+            for folder in sorted(folders, key=self.folder.size)[: len(folders) // 2 + 1]
+        ]
+        merged = self._write(name, self._load(name, small), partition) if small else []
+        gone = set(small)
+        return [folder for folder in self.folders(name) if folder not in gone] + merged
 
     def _load(self, name: str, folders: list[str]) -> DataFrame:
         table = self._table(name)
@@ -206,8 +240,8 @@ class Store:
         names = self.folder.names(_RELEASES)
         if not names:
             return 0, {"tables": {}, "progress": {}}
-        text = self.folder.read_text(f"{_RELEASES}/{names[-1]}")
-        return int(names[-1].removesuffix(".json")), json.loads(text)
+        text = self.folder.read_text(f"{_RELEASES}/{names[-1]}/{_RELEASE_FILE}")
+        return int(names[-1]), json.loads(text)
 
 
 def open_target(spark: SparkSession, target: str | None, job: str) -> Store:

@@ -1,11 +1,24 @@
 """Reading input tables with their declared schemas."""
 
+from collections.abc import Sequence
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallystar.schemas import Table, require_columns
+from tallystar.sources.columns import (
+    SUSPECT_FILE,
+    require_in_all_files,
+    require_in_file,
+    revealing_schema,
+    shows_default,
+)
 from tallystar.sources.store import Store
 
+_BYTES_PER_BATCH = 64 << 30
+
 
 class Source:
     """A folder of input tables.
@@ -18,47 +31,74 @@ class Source:
         self.spark = spark
         self.published = Store(spark, root)
         self.folder = self.published.folder
-        self._opened: dict[Table, tuple[DataFrame, list[str]]] = {}
+        self._opened: dict[Table, DataFrame] = {}
+        self._verified: set[tuple[Table, str]] = set()
 
     def has(self, table: Table) -> bool:
         return self.published.has(table.name) or self.folder.exists(_file_name(table))
 
     def read(self, table: Table, *columns: str) -> DataFrame:
-        """The given columns of a table, by default all; stops if the table lacks one of them."""
+        """The given columns of a table, by default all; stops if any file lacks one of them."""
         if table not in self._opened:
             self._opened.setdefault(table, self._open(table))
-        rows, present = self._opened[table]
         needed = columns or table.columns
-        require_columns(table.name, present, needed)
-        return rows.selectExpr(*needed)
+        if unverified := [name for name in needed if (table, name) not in self._verified]:
+            self._verified.update((table, name) for name in self._verify(table, unverified))
+        return self._opened[table].selectExpr(*needed)
 
     def stream(self, table: Table, *columns: str, files_per_batch: int | None = None) -> DataFrame:
-        """The given columns of the files that arrive in `<name>.parquet`, as a stream."""
+        """The given columns of a table's new files, as a stream for `checked_batch` to verify."""
         needed = columns or table.columns
-        require_columns(table.name, self._stored_columns(table, last=True), needed)
-        reader = file_stream(self.spark, files_per_batch).schema(table.ddl)
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return reader.parquet(self.folder.path("{" + _file_name(table) + "}")).selectExpr(*needed)
+        if self.published.has(table.name):
+            self.read(table, *needed)
+            folders = self.published.folders(table.name) or [_file_name(table)]
+        else:
+            folders = [self._existing(table)]
+        reader = file_stream(self.spark, files_per_batch).schema(revealing_schema(table))
+        # A file stream refuses a single file or several folders, but takes a pattern for them.
+        rows = reader.parquet(self.folder.path("{" + ",".join(folders) + "}"))
+        suspect = F.when(shows_default(table, needed), F.col("_metadata.file_path"))
+        return rows.select(*needed, suspect.alias(SUSPECT_FILE, metadata={"needed": list(needed)}))
 
-    def _open(self, table: Table) -> tuple[DataFrame, list[str]]:
+    def _open(self, table: Table) -> DataFrame:
         if self.published.has(table.name):
-            rows = self.published.read(table.name)
-            return rows, rows.columns
-        present = self._stored_columns(table)
-        path = self.folder.path(_file_name(table))
-        return self.spark.read.schema(table.ddl).parquet(path), present
-
-    def _stored_columns(self, table: Table, *, last: bool = False) -> list[str]:
-        """What the files really hold: under a declared schema a missing column reads as nulls."""
+            return self.published.read(table.name)
+        return self.spark.read.schema(table.ddl).parquet(self.folder.path(self._existing(table)))
+
+    def _existing(self, table: Table) -> str:
         if not self.folder.exists(_file_name(table)):
             raise FileNotFoundError(f"{self.folder.path(_file_name(table))} does not exist")
-        return self.folder.parquet_columns(_file_name(table), last=last) or list(table.columns)
+        return _file_name(table)
+
+    def _verify(self, table: Table, needed: Sequence[str]) -> Sequence[str]:
+        """Columns that all files are found to have; stops unless the needed ones are among them."""
+        rows = self._opened[table]
+        if self.published.has(table.name):
+            require_columns(table.name, rows.columns, needed)
+            return rows.columns
+        files = rows._jdf.inputFiles()
+        if len(files) == 1:
+            return require_in_file(self.spark, files[0], needed)
+        require_in_all_files(self.spark, table, self.folder.path(_file_name(table)), needed)
+        return needed
+
+
+def edition(store: Store, table: Table) -> str | None:
+    """A mark that changes whenever a folder's input table does; None if it has no such table."""
+    if store.has(table.name):
+        return sha256(" ".join(store.folders(table.name)).encode()).hexdigest()
+    if store.folder.exists(_file_name(table)):
+        name = _file_name(table)
+        return f"{store.folder.size(name)} bytes at {store.folder.modification_time(name)}"
+    return None
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader for which no file is too old; by default Spark skips those a week behind."""
+    """A reader of bounded batches for which no file is too old, as by default some would be."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
 
 
 def _file_name(table: Table) -> str:

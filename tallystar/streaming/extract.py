@@ -1,25 +1,36 @@
-"""Extracting CSV files as they are delivered."""
+"""Extracting CSV files as they are delivered, whole or in parts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.jobs.extract import stage_records
-from tallystar.operators.joins import lookup
-from tallystar.plans.deliveries import checked_records
+from tallystar.jobs.extract import QUARANTINE, stage_records
+from tallystar.operators.joins import join_on, lookup
+from tallystar.plans.deliveries import QUARANTINE_COLUMNS, checked_records, file_headers
+from tallystar.schemas import CSV_LINES
+from tallystar.session import cached
 from tallystar.sources.csv_files import number_lines, stream_deliveries
 from tallystar.sources.store import Store
 from tallystar.sources.tables import Source
-from tallystar.streaming.runner import run_stream
+from tallystar.streaming.runner import add_to_totals, run_stream
 
 LEDGER = "extracted_files"
 
+_HEADERS = "seen_headers"
+# Which lines have come, as one bit each in a word per 64 lines of a file.
+_SEEN_LINES = "seen_lines"
+_WORD = "shiftright(line_no, 6) AS word"
+_BIT = "shiftleft(1L, int(line_no & 63))"
+# The partition of the quarantine whose records still wait for their file's header.
+_WAITING = "waiting"
+
 
 def stream_extract_csv(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Extract each delivered file once, appending to `order_lines` and `csv_quarantine`.
+    """Extract each delivered line once, appending to `order_lines` and `csv_quarantine`.
 
-    A file must arrive whole, and one whose name was extracted before is skipped. Returns the ledger
+    A file's lines may come in any order and over several batches. A record that is ahead of its
+    header is refused as bad_header, and judged anew when the header comes. Returns the ledger
     `extracted_files`: per file its accepted and refused records, and the units accepted.
     """
     deliveries = stream_deliveries(Source(spark, source), files_per_batch)
@@ -28,28 +39,64 @@ def stream_extract_csv(
 
 
 def extract_batch(batch: DataFrame, store: Store) -> DataFrame:
-    """Extract the batch's new files, enter them in the ledger, and return their order lines."""
+    """Extract the batch's new lines, enter them in the ledger, and return the order lines."""
     lines = batch if "line_id" in batch.columns else number_lines(batch, _last_line_id(store))
-    if store.has(LEDGER):
-        lines = lookup(lines, store.read(LEDGER).select("file_name"), ["file_name"], "left_anti")
-    staged, refused = stage_records(store, checked_records(lines), append=True)
-    store.append(LEDGER, _ledger(lines, staged, refused))
+    with cached(_unseen(lines, store)) as lines:
+        words = lines.groupBy("file_name", F.expr(_WORD)).agg(F.expr(f"bit_or({_BIT}) AS seen"))
+        store.append(_SEEN_LINES, words)
+        store.append(_HEADERS, lines.where("line_no = 1"))
+        headers = store.read(_HEADERS)
+
+        waited = store.read(QUARANTINE, [_WAITING]) if store.has(QUARANTINE) else lines.limit(0)
+        waited = waited.select(*CSV_LINES.columns)
+        arrivals = headers.selectExpr("file_name", "received_at AS header_received_at")
+        pending = lines.unionByName(waited, allowMissingColumns=True)
+        pending = lookup(pending, arrivals, ["file_name"], "left")
+        ready = pending.where("header_received_at IS NOT NULL").selectExpr(
+            *CSV_LINES.columns, "greatest(received_at, header_received_at) AS received_at"
+        )
+        checked = checked_records(ready, headers=file_headers(headers))
+        staged, refused = stage_records(store, checked, append=True)
+        waiting = _hold_back(pending.where("header_received_at IS NULL"), store)
+        _update_ledger(store, lines, staged, refused.unionByName(waiting), waited)
     return staged
 
 
-def _ledger(lines: DataFrame, staged: DataFrame, refused: DataFrame) -> DataFrame:
-    """Per file of the batch, also one without records, the counts of what was written."""
-    entries = (
-        lines.selectExpr("file_name", "line_id", "NULL AS accepted", "0 AS quantityordered")
-        .union(staged.selectExpr("file_name", "line_id", "true", "coalesce(quantityordered, 0)"))
-        .union(refused.selectExpr("file_name", "line_id", "false", "0"))
+def _unseen(lines: DataFrame, store: Store) -> DataFrame:
+    """One line for each file name and line number that no earlier batch had."""
+    lines = lines.dropDuplicates(["file_name", "line_no"])
+    if not store.has(_SEEN_LINES):
+        return lines
+    words = store.read(_SEEN_LINES).groupBy("file_name", "word").agg(F.bit_or("seen").alias("seen"))
+    marked = join_on(lines.selectExpr("*", _WORD), words, ["file_name", "word"], "left")
+    return marked.where(f"coalesce(seen, 0) & {_BIT} = 0").select(*lines.columns)
+
+
+def _hold_back(headless: DataFrame, store: Store) -> DataFrame:
+    records = headless.where("raw_text != ''").withColumns(
+        {"reason": F.lit("bad_header"), "bad_column": F.expr("string(NULL)")}
     )
-    return entries.groupBy("file_name").agg(
-        F.expr("count_if(accepted) AS accepted_records"),
-        F.expr("count_if(NOT accepted) AS refused_records"),
-        F.expr("sum(quantityordered) AS quantity"),
-        F.expr("max(line_id) AS last_line_id"),
+    store.replace(
+        QUARANTINE, records.select(*QUARANTINE_COLUMNS), partition=F.lit(_WAITING), parts=[_WAITING]
+    )
+    return store.read(QUARANTINE, [_WAITING])
+
+
+def _update_ledger(
+    store: Store, lines: DataFrame, staged: DataFrame, refused: DataFrame, withdrawn: DataFrame
+) -> None:
+    """Add the counts of what was written, and an entry for each file, also one without records."""
+    counts = ("accepted_records", "refused_records", "quantity")
+    changes = (
+        lines.selectExpr("file_name", "line_id", "0L", "0L", "0L")
+        .union(staged.selectExpr("file_name", "line_id", "1", "0", "coalesce(quantityordered, 0)"))
+        .union(refused.selectExpr("file_name", "line_id", "0", "1", "0"))
+        .union(withdrawn.selectExpr("file_name", "line_id", "0", "-1", "0"))
+        .toDF("file_name", "last_line_id", *counts)
     )
+    sums = [F.sum(count).alias(count) for count in counts]
+    last = F.max("last_line_id").alias("last_line_id")
+    add_to_totals(store, LEDGER, changes, ["file_name"], *sums, last)
 
 
 def _last_line_id(store: Store) -> int:

@@ -3,29 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.money import stable_total
 from tallystar.operators.joins import lookup
 from tallystar.plans.rollups import order_values
 from tallystar.plans.stars import FACT_CUSTOMER_ORDER, complete_lines_by_order
 from tallystar.sources.blocks import OrderBlocks
 from tallystar.sources.store import Store
-from tallystar.streaming.runner import add_to_totals, run_stream, stream_lines
+from tallystar.streaming.runner import run_stream, stream_lines
 
 ORDER_SUMMARY = "live_order_summary"
 
 _SEEN_FACTS = "seen_order_facts"
-
-# A total is kept in parts from which a value can be taken out again without leaving a trace:
-# ordinary amounts as exact decimals, absurdly large ones apart from them, and infinities as counts.
-_PARTS = {
-    "order_count": "sign",
-    "ordinary_sales": "cast(if(abs(sales) < 1e12, sign * sales, 0) AS decimal(38,12))",
-    "huge_sales": "if(abs(sales) >= 1e12 AND abs(sales) < double('inf'), sign * sales, 0)",
-    "plus_infinities": "if(sales = double('inf'), sign, 0)",
-    "minus_infinities": "if(sales = double('-inf'), sign, 0)",
-}
-_TOTAL = """double(sum(ordinary_sales)) + sum(huge_sales)
-            + if(sum(plus_infinities) > 0, double('inf'), 0)
-            + if(sum(minus_infinities) > 0, double('-inf'), 0) AS total_sales"""
+_ORDER_VALUES = "live_order_values"
 
 
 def stream_order_summary(
@@ -37,27 +26,34 @@ def stream_order_summary(
     earlier value out of the total, and a line that is sent again never brings it back.
     """
     lines = stream_lines(spark, source, [FACT_CUSTOMER_ORDER], files_per_batch)
-    store = run_stream("stream_order_summary", lines, target, _restate)
-    return store.read(ORDER_SUMMARY).select("customername", "order_count", "total_sales")
+    return run_stream("stream_order_summary", lines, target, _restate).read(ORDER_SUMMARY)
 
 
 def _restate(batch: DataFrame, store: Store) -> None:
-    """For the orders that a batch mentions, subtract their old value and add their new one."""
-    blocks = OrderBlocks.touched_by(batch)
-    earlier = blocks.read(store, _SEEN_FACTS) if store.has(_SEEN_FACTS) else None
-    facts = FACT_CUSTOMER_ORDER.build(complete_lines_by_order(batch))
-    facts = blocks.append(store, _SEEN_FACTS, facts, "ordernumber")
-    if earlier is None:
-        changes = _signed_values(facts, 1)
-    else:
-        mentioned = facts.select("ordernumber").distinct()
-        history = lookup(earlier, mentioned, ["ordernumber"], "left_semi")
-        before = _signed_values(FACT_CUSTOMER_ORDER.merge(history), -1)
-        changes = before.union(_signed_values(FACT_CUSTOMER_ORDER.merge(history, facts), 1))
-    sums = [F.sum(part).alias(part) for part in _PARTS]
-    add_to_totals(store, ORDER_SUMMARY, changes, ["customername"], *sums, F.expr(_TOTAL))
-
-
-def _signed_values(facts: DataFrame, sign: int) -> DataFrame:
-    parts = [f"{formula} AS {part}" for part, formula in _PARTS.items()]
-    return order_values(facts).withColumn("sign", F.lit(sign)).selectExpr("customername", *parts)
+    """Revalue the orders that a batch mentions, and add up their customers anew.
+
+    Subtracting an old value instead would leave its rounding error in the total for good.
+    """
+    blocks = OrderBlocks.touched_by(store, batch)
+    facts = blocks.append(_SEEN_FACTS, FACT_CUSTOMER_ORDER.build(complete_lines_by_order(batch)))
+    if not store.has(ORDER_SUMMARY):
+        blocks.replace(_ORDER_VALUES, order_values(facts))
+        store.replace(ORDER_SUMMARY, _summary(store.read(_ORDER_VALUES)))
+        return
+
+    def split(rows: DataFrame, key: str, how: str) -> DataFrame:
+        return lookup(rows, facts.select(key).distinct(), [key], how)
+
+    history = FACT_CUSTOMER_ORDER.merge(split(blocks.read(_SEEN_FACTS), "ordernumber", "left_semi"))
+    other_orders = split(blocks.read(_ORDER_VALUES), "ordernumber", "left_anti")
+    blocks.replace(_ORDER_VALUES, other_orders.unionByName(order_values(history)))
+
+    orders = split(store.read(_ORDER_VALUES), "customername", "left_semi")
+    other_customers = split(store.read(ORDER_SUMMARY), "customername", "left_anti")
+    store.replace(ORDER_SUMMARY, other_customers.unionByName(_summary(orders)))
+
+
+def _summary(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("customername").agg(
+        F.count("*").alias("order_count"), stable_total("sales").alias("total_sales")
+    )

@@ -8,13 +8,15 @@ batch that Spark replays after a stop is applied exactly once.
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallystar.operators.joins import join_on
 from tallystar.operators.sizing import local_rows
 from tallystar.plans.stars import StarTable, export_columns
-from tallystar.schemas import ORDER_LINES
+from tallystar.schemas import ORDER_LINES, MissingColumnsError
 from tallystar.sources.blocks import OrderBlocks
+from tallystar.sources.columns import SUSPECT_FILE, checked_batch
 from tallystar.sources.scratch import new_folder
 from tallystar.sources.store import Store
 from tallystar.sources.tables import Source
@@ -31,9 +33,13 @@ def stream_lines(
 
 
 def run_stream(name: str, rows: DataFrame, target: str | None, apply_batch: ApplyBatch) -> Store:
-    """Apply all that has arrived since the last run with this target, then return its store."""
+    """Apply all that has arrived since the last run with this target, then return its store.
+
+    A file that lacks a column stops the stream before its batch publishes anything.
+    """
     spark = rows.sparkSession
     target = target or new_folder(spark, name)
+    refusals: list[MissingColumnsError] = []
 
     def apply_once(batch: DataFrame, batch_id: int | None) -> None:
         store = Store(batch.sparkSession, target)
@@ -43,21 +49,33 @@ def run_stream(name: str, rows: DataFrame, target: str | None, apply_batch: Appl
             store.note(name, position)
             store.commit()
 
+    def check_and_apply(batch: DataFrame, batch_id: int) -> None:
+        try:
+            apply_once(checked_batch(batch), batch_id)
+        except MissingColumnsError as refusal:
+            refusals.append(refusal)
+            raise
+
     query = (
-        rows.writeStream.foreachBatch(apply_once)
+        rows.writeStream.foreachBatch(check_and_apply)
         .option("checkpointLocation", f"{target}/_checkpoints/{name}")
         .trigger(availableNow=True)
         .start()
     )
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        if refusals:
+            raise refusals[0] from None
+        raise
     finally:
         query.stop()
     store = Store(spark, target)
     if name in store.progress:
         return store
     # Nothing has ever arrived: publish empty tables, so that readers find them.
-    apply_once(local_rows(spark, [], rows.schema.toDDL()), None)
+    columns = ", ".join(map(" ".join, rows.drop(SUSPECT_FILE).dtypes))
+    apply_once(local_rows(spark, [], columns), None)
     return Store(spark, target)
 
 
@@ -69,15 +87,15 @@ def append_unseen(
     With `blocks` the table is stored by order number, and only those blocks are searched.
     """
     if store.has(name):
-        seen = blocks.read(store, name) if blocks else store.read(name)
+        seen = blocks.read(name) if blocks else store.read(name)
         rows = join_on(rows, seen.select(*key), key, "left_anti", null_safe=True)
-    return blocks.append(store, name, rows, "ordernumber") if blocks else store.append(name, rows)
+    return blocks.append(name, rows) if blocks else store.append(name, rows)
 
 
 def new_facts(store: Store, name: str, table: StarTable, batch: DataFrame) -> DataFrame:
     """The facts of a batch that no earlier batch had; table `name` remembers them."""
     facts = table.build(batch).drop("first_line_id")
-    return append_unseen(store, name, facts, table.key, OrderBlocks.touched_by(batch))
+    return append_unseen(store, name, facts, table.key, OrderBlocks.touched_by(store, batch))
 
 
 def add_to_totals(

@@ -1,21 +1,30 @@
 """Loading the warehouse delivery by delivery, ending where one full load would."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import EXPORT_DATE_FORMAT
 from tallystar.jobs.daily import run_summary
-from tallystar.jobs.etl import published_stars
-from tallystar.jobs.warehouse import WarehouseLoad, reject_log
-from tallystar.plans.admission import rejected
-from tallystar.plans.stars import FACT_SALES, STAR_TABLES, StarTable
-from tallystar.schemas import WAREHOUSE, WH_SALES_FACT, Table
+from tallystar.jobs.warehouse import FED_BY, WarehouseLoad, reject_log
+from tallystar.operators.joins import join_on, lookup
+from tallystar.plans.admission import check_complete, rejected
+from tallystar.plans.stars import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_CUSTOMER_ORDER,
+    FACT_SALES,
+    STAR_TABLES,
+    StarTable,
+)
+from tallystar.schemas import WH_SALES_FACT, Table
 from tallystar.session import cached, run_together
 from tallystar.sources.blocks import OrderBlocks
 from tallystar.sources.csv_files import stream_deliveries
+from tallystar.sources.scratch import Workspace
 from tallystar.sources.store import Store
 from tallystar.sources.tables import Source
 from tallystar.streaming.extract import extract_batch
@@ -23,6 +32,8 @@ from tallystar.streaming.runner import append_unseen, run_stream, stream_lines
 
 _LAST_LINE = "last_loaded_line_id"
 _WAITING_FACTS = reject_log(WH_SALES_FACT)
+# The facts that are admitted only if their key is known in a dimension.
+_DEPENDENT_FACTS = {DIM_CUSTOMER: FACT_CUSTOMER_ORDER, DIM_PRODUCT: FACT_SALES}
 
 
 def stream_load_warehouse(
@@ -36,7 +47,7 @@ def stream_load_warehouse(
 
     Only star rows that no earlier delivery had are loaded. A fact whose order is unknown waits in
     the reject log and is loaded once the order is. Deliveries are expected in line_id order; one
-    that is not costs a full reload, with the same result. Returns wh_sales_fact.
+    that is not has the blocks it affects loaded again, with the same result. Returns wh_sales_fact.
     """
     _require_own_target(source, target)
     lines = stream_lines(spark, source, STAR_TABLES, files_per_batch)
@@ -73,7 +84,7 @@ def load_lines(lines: DataFrame, opening: Source, store: Store, date_format: str
     first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
     loaded_up_to = store.progress.get(_LAST_LINE)
     batch_stars = {table: table.build(lines, date_format) for table in STAR_TABLES}
-    blocks = OrderBlocks.touched_by(lines)
+    blocks = OrderBlocks.touched_by(store, lines)
     if loaded_up_to is None or (first is not None and first > loaded_up_to):
         _load_new_rows(batch_stars, blocks, opening, store)
         store.note(_LAST_LINE, last)
@@ -90,7 +101,7 @@ def _require_own_target(source: str, target: str | None) -> None:
 class _ContinuedLoad(WarehouseLoad):
     """A load that adds to the reject logs of the loads before it.
 
-    The rejected facts of the `retried` blocks are judged anew, so they must be incoming.
+    The rejected sales facts of the `touched` blocks are judged anew, so they must be incoming.
     """
 
     def __init__(
@@ -98,16 +109,36 @@ class _ContinuedLoad(WarehouseLoad):
         source: Source,
         store: Store,
         incoming: Mapping[StarTable, DataFrame],
-        retried: OrderBlocks,
+        touched: OrderBlocks,
     ):
         super().__init__(source, store, incoming)
-        self._retried = retried
+        self.touched = touched
 
     def log_rejects(self, table: Table, checked: DataFrame) -> None:
-        if table is WH_SALES_FACT:
-            self._retried.replace(self.store, _WAITING_FACTS, rejected(checked), "ordernumber")
-        else:
+        if "order_number" not in table.key:
             self.store.append(reject_log(table), rejected(checked))
+        elif self.judges_anew(table):
+            self.touched.replace(reject_log(table), rejected(checked))
+        else:
+            self.touched.append(reject_log(table), rejected(checked))
+
+    def judges_anew(self, facts: Table) -> bool:
+        return facts is WH_SALES_FACT
+
+
+class _RepeatedLoad(_ContinuedLoad):
+    """Loads the `touched` blocks again from their opening rows; all their facts are incoming."""
+
+    def judges_anew(self, facts: Table) -> bool:
+        return True
+
+    def blocks(self, table: Table) -> OrderBlocks:
+        return self.touched
+
+    def starting_rows(self, table: Table) -> DataFrame:
+        if "order_number" in table.key:
+            return self.opening(table).where(self.touched.hold("order_number"))
+        return super().starting_rows(table)
 
 
 def _load_new_rows(
@@ -121,26 +152,54 @@ def _load_new_rows(
     incoming = dict(zip(batch_stars, unseen))
     if store.has(_WAITING_FACTS):
         # Only a line of its own order can free a fact, so other blocks need not be looked at.
-        waiting = blocks.read(store, _WAITING_FACTS).drop("reason")
+        waiting = blocks.read(_WAITING_FACTS).drop("reason")
         incoming[FACT_SALES] = incoming[FACT_SALES].unionByName(waiting)
-    _ContinuedLoad(opening, store, incoming, blocks).load_all()
+    with _ContinuedLoad(opening, store, incoming, blocks) as load:
+        load.load_all()
 
 
 def _reload(
     batch_stars: dict[StarTable, DataFrame], blocks: OrderBlocks, opening: Source, store: Store
 ) -> None:
-    """An earlier line can change any key's first line, so start again from the opening tables."""
+    """Take lines that belong before others: redo their blocks, and those that depend on them."""
+    facts = [table for table in batch_stars if "ordernumber" in table.key]
+    dimensions = [table for table in batch_stars if table not in facts]
 
-    def merge(table: StarTable) -> None:
-        if "ordernumber" in table.key:
-            merged = table.merge(blocks.read(store, table.name), batch_stars[table])
-            blocks.replace(store, table.name, merged, "ordernumber")
-        else:
-            store.replace(table.name, table.merge(store.read(table.name), batch_stars[table]))
-
-    run_together(store.spark, (partial(merge, table) for table in batch_stars))
-    for table in WAREHOUSE:
-        store.start_over(table.name)
-        store.start_over(reject_log(table))
-    stars = published_stars(store)
-    _ContinuedLoad(opening, store, stars, OrderBlocks.touched_by(stars[FACT_SALES])).load_all()
+    def merge_facts(table: StarTable) -> None:
+        blocks.replace(table.name, table.merge(blocks.read(table.name), batch_stars[table]))
+
+    run_together(store.spark, (partial(merge_facts, table) for table in facts))
+    merges = (partial(_merge_dimension, store, table, batch_stars[table]) for table in dimensions)
+    offered, dependents = zip(*run_together(store.spark, merges))
+    affected = reduce(or_, dependents, blocks)
+    incoming = dict(zip(dimensions, offered)) | {table: affected.read(table.name) for table in facts}
+    with _RepeatedLoad(opening, store, incoming, affected) as load:
+        load.load_all()
+
+
+def _merge_dimension(
+    store: Store, table: StarTable, batch: DataFrame
+) -> tuple[DataFrame, OrderBlocks]:
+    """The rows to offer to the warehouse, and the blocks whose facts must be judged anew.
+
+    Only if the batch displaces a key's first line is the dimension loaded afresh, and only if that
+    makes the key complete or incomplete are any facts affected.
+    """
+    published, dependents = store.read(table.name), OrderBlocks(store, frozenset())
+    before = check_complete(published).selectExpr(
+        *table.key, "first_line_id AS line_before", "reason AS reason_before"
+    )
+    compared = join_on(check_complete(batch), before, table.key, null_safe=True)
+    with Workspace(store.spark) as workspace:
+        displaced = workspace.materialize(compared.where("first_line_id < line_before"))
+        if displaced.isEmpty():
+            return append_unseen(store, table.name, batch, table.key), dependents
+        flipped = displaced.where("NOT reason <=> reason_before").select(*table.key)
+        if table in _DEPENDENT_FACTS and not flipped.isEmpty():
+            facts = store.read(_DEPENDENT_FACTS[table].name).select("ordernumber", *table.key)
+            dependents = OrderBlocks.touched_by(store, lookup(facts, flipped, table.key))
+    store.replace(table.name, table.merge(published, batch))
+    for loaded in (loaded for loaded, star in FED_BY.items() if star is table):
+        store.start_over(loaded.name)
+        store.start_over(reject_log(loaded))
+    return store.read(table.name), dependents

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 from math import isfinite
@@ -9,16 +10,23 @@ from pathlib import Path
 
 import pytest
 
-from tallystar import jobs, models, reports
+from tallystar import jobs, models, reports, streaming
 from tallystar.jobs import sql
 from tallystar.jobs.backlog import LOADED_EXPORTS, REJECTED_OFFERS
 from tallystar.jobs.dashboard import CHART_POINTS
-from tallystar.jobs.etl import UNREADABLE_DATES
+from tallystar.jobs.deliveries import FILE_DATE_FORMATS, UNREADABLE_DELIVERED_DATES
+from tallystar.jobs.etl import date_report
 from tallystar.jobs.exports import csv_name
 from tallystar.jobs.extract import QUARANTINE
 from tallystar.plans import charts
-from tallystar.plans.stars import DIM_CUSTOMER, STAR_TABLES, read_star
-from tallystar.schemas import ORDER_LINES, MissingColumnsError
+from tallystar.plans.stars import (
+    DIM_CUSTOMER,
+    FACT_CUSTOMER_ORDER,
+    FACT_SALES,
+    STAR_TABLES,
+    read_star,
+)
+from tallystar.schemas import ORDER_LINES, MissingColumnsError, Table
 from tallystar.sources.blocks import ORDERS_PER_BLOCK
 from tallystar.sources.store import Store
 from tallystar.sources.tables import Source
@@ -28,9 +36,11 @@ from tests.support import (
     assert_full_load,
     assert_matches_sql,
     assert_same_rows,
+    csv_rows,
     duck,
     line,
     record,
+    recorded_plans,
     rows_of,
     stopping_at,
     write_source,
@@ -42,7 +52,7 @@ def test_extraction_replaces_staging_and_quarantine(spark, sample, awkward, targ
     jobs.extract_csv(spark, sample, target)
     jobs.extract_csv(spark, awkward, target)
     store = Store(spark, target)
-    staged = store.read("order_lines").drop("file_name")
+    staged = store.read("order_lines").drop("file_name", "received_at")
     assert_matches_sql(staged, sql.EXTRACT_CSV, awkward)
     assert_matches_sql(store.read(QUARANTINE), sql.CSV_QUARANTINE, awkward)
     reasons = {reason for (reason,) in rows_of(store.read(QUARANTINE), "reason")}
@@ -57,7 +67,8 @@ def test_one_jobs_target_is_the_next_ones_source(spark, tmp_path):
     jobs.extract_csv(spark, str(inbox), str(staging))
     jobs.etl_sales(spark, str(staging), str(stars), date_format="yyyy-MM-dd")
 
-    assert rows_of(Store(spark, str(stars)).read(UNREADABLE_DATES)) == [(3, 2, "15/01/2024")]
+    unreadable = Store(spark, str(stars)).read(date_report(FACT_SALES))
+    assert rows_of(unreadable) == [(3, 2, "15/01/2024")]
     assert rows_of(reports.sales_by_product_line(spark, str(stars))) == [("Boats", 40, 4)]
     assert rows_of(models.predict_sales_month(spark, str(stars))) == [("2024-01", 24289, 20, 20.0)]
 
@@ -72,6 +83,101 @@ def test_a_star_stops_only_for_the_columns_it_needs(spark, tmp_path, awkward, ta
     assert_matches_sql(jobs.etl_sales(spark, str(tmp_path), target), sql.ETL_SALES, awkward)
 
 
+def export_in_three_files(folder, narrow=None):
+    """One line per file. The `narrow` file lacks both amounts; in the others they are null or odd."""
+    source = write_source(folder, order_lines=None)
+    fewer = {c: kind for c, kind in ORDER_LINES.types.items() if c not in ("priceeach", "sales")}
+    for number, price in enumerate([None, Decimal("-99999999.99"), Decimal(1)]):
+        table = Table("order_lines", fewer, ORDER_LINES.key) if number == narrow else ORDER_LINES
+        path = folder / "order_lines.parquet" / f"part {number}.parquet"
+        write_table(path, table, [line(number, ordernumber=number, priceeach=price)])
+    return source
+
+
+@pytest.mark.parametrize("narrow", range(3))
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.etl_sales,
+        jobs.etl_customer_order,
+        jobs.etl_sales_by_location,
+        jobs.dashboard_refresh,
+        streaming.stream_fact_sales,
+        lambda spark, source, _: reports.sales_by_country_month(spark, source),
+        lambda spark, source, _: models.predict_sales_month(spark, source),
+    ],
+)
+def test_any_file_without_a_needed_column_stops_a_job(spark, tmp_path, target, job, narrow):
+    with pytest.raises(MissingColumnsError, match=f"{narrow}.parquet lacks the columns"):
+        job(spark, export_in_three_files(tmp_path, narrow), target)
+    assert Store(spark, target).names() == []
+
+
+def test_nulls_and_extreme_values_are_not_taken_for_a_missing_column(spark, tmp_path):
+    source = export_in_three_files(tmp_path)
+    assert jobs.etl_sales(spark, source).count() == 3
+    assert streaming.stream_fact_sales(spark, source).count() == 3
+
+
+def test_the_daily_jobs_run_together_and_their_tables_are_found_by_name(spark, awkward, target):
+    daily = (jobs.etl_sales, jobs.etl_customer_order, jobs.etl_sales_by_location)
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda job: job(spark, awkward, target), daily))
+    listed = dict(rows_of(jobs.published_tables(spark, target)))
+    for table in STAR_TABLES:
+        assert Path(target, "current", table.name).read_text().splitlines() == [listed[table.name]]
+
+
+def test_a_failing_star_job_does_not_stop_the_other_two(spark, tmp_path, target):
+    source = write_source(tmp_path, csv_lines=csv_rows({"f": [HEADER, record(msrp="x")]}))
+    with stopping_at("dim_product"), pytest.raises(Stopped):
+        jobs.etl_stars_from_deliveries(spark, source, target)
+    missing = {table.name for table in STAR_TABLES}.difference(Store(spark, target).names())
+    assert missing == {"fact_sales", "dim_product", "dim_time"}
+
+    assert jobs.etl_stars_from_deliveries(spark, source, target, job="etl_sales").isEmpty()
+    store = Store(spark, target)
+    assert rows_of(store.read("etl_sales_refused"), "bad_column") == [("MSRP",)]
+    assert store.read("fact_customer_order").count() == 1
+
+
+def test_each_files_date_format_and_unreadable_dates_are_recorded(spark, tmp_path, target):
+    dates = {"tie": ["02/03/2024"], "iso": ["2024-01-15", "2024-01-16", "15/01/2024"]}
+    files = {name: [HEADER, *(record(orderdate=day) for day in dates[name])] for name in dates}
+    jobs.load_mixed_date_deliveries(spark, write_source(tmp_path, csv_lines=csv_rows(files)), target)
+    store = Store(spark, target)
+    formats = sorted(rows_of(store.read(FILE_DATE_FORMATS)))
+    assert formats == [("iso", "yyyy-MM-dd", False), ("tie", "MM/dd/yyyy", True)]
+    assert rows_of(store.read(UNREADABLE_DELIVERED_DATES)) == [(6, "iso", 1, "15/01/2024")]
+    assert {row.month for row in jobs.etl_sales(spark, target).collect()} == {1, 2, None}
+
+
+def test_a_star_older_than_its_export_is_built_again(spark, tmp_path, target):
+    for day in "12":
+        files = {"f": [HEADER, record(ordernumber=day, productcode=f"P{day}")]}
+        jobs.extract_csv(spark, write_source(tmp_path / day, csv_lines=csv_rows(files)), target)
+        if day == "1":
+            jobs.etl_sales(spark, target, target)
+    jobs.load_warehouse(spark, target, target)
+    facts = Store(spark, target).read("wh_sales_fact")
+    assert rows_of(facts, "order_number", "product_code") == [(2, "P2")]
+
+
+def test_a_large_load_reads_the_export_once_per_star(spark, sample, target, large_data_plans):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with recorded_plans() as plans:
+        jobs.load_warehouse(spark, sample, target)
+    scans = [step for plan in plans for step in plan.splitlines() if "FileScan" in step]
+    assert sum("[line_id#" in scan for scan in scans) == 7
+    assert not list(shared.glob("tallystar/work-*"))
+
+
+def test_the_search_for_headers_is_pushed_into_the_scan(spark, sample):
+    with recorded_plans() as plans:
+        jobs.extract_csv(spark, sample)
+    assert any(" EqualTo(line_no,1)" in plan for plan in plans)
+
+
 def test_a_stopped_star_job_leaves_the_last_star_whole(spark, sample, awkward, target):
     jobs.etl_sales(spark, sample, target)
     published = Store(spark, target).paths("fact_sales")
@@ -150,7 +256,7 @@ def test_a_later_load_rewrites_only_the_blocks_it_touches(spark, tmp_path, targe
     assert before[0] == after[0] and before[1] != after[1]
 
 
-def test_a_backlog_takes_each_export_once_and_in_date_order(spark, tmp_path, target):
+def test_a_backlog_takes_each_export_once_and_in_date_order(spark, tmp_path, target, caplog):
     def sent(line_id, day, **changes):
         return line(line_id, received_at=datetime(2024, 3, day, 4), **changes)
 
@@ -167,7 +273,9 @@ def test_a_backlog_takes_each_export_once_and_in_date_order(spark, tmp_path, tar
         ("Idle", "Port", None),
         ("New", "Port", date(2024, 3, 1)),
     ]
-    unchanged = jobs.load_successive_exports(spark, everything, target)
+    with_straggler = write_source(tmp_path / "3", order_lines=[*early, *late, sent(6, 2)])
+    unchanged = jobs.load_successive_exports(spark, with_straggler, target)
+    assert "1 lines came for the export of 2024-03-02" in caplog.text
     assert unchanged.inputFiles() == customers.inputFiles()
     store = Store(spark, target)
     assert [(day.day, *counts) for day, *counts in sorted(rows_of(store.read(LOADED_EXPORTS)))] == [
@@ -235,3 +343,12 @@ def test_star_csv_files_read_back_as_the_star_tables(spark, awkward, target):
         rows = rows_of(read_star(Source(spark, awkward), table), *table.columns)
         expected = [tuple(None if value == "" else value for value in row) for row in rows]
         assert_same_rows(rows_of(Store(spark, target).read(csv_name(table))), expected)
+
+
+def test_published_amounts_are_plain_decimals(spark, tmp_path, target):
+    texts = ["12345678.9", "0.0005", "-0.00001234", "10000000.0", "-1200000000000000000000.0", "2.5"]
+    lines = [line(number, sales=float(text)) for number, text in enumerate(texts)]
+    jobs.publish_star_csv(spark, write_source(tmp_path, order_lines=lines), target)
+    (folder,) = Store(spark, target).paths(csv_name(FACT_CUSTOMER_ORDER))
+    files = [csv.DictReader(path.read_text().splitlines()) for path in Path(folder).glob("*.csv")]
+    assert sorted(row["SALES"] for file in files for row in file) == sorted(texts)

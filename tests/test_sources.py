@@ -1,14 +1,17 @@
+import gzip
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.quality import csv_required_columns
 from tallystar.schemas import WH_TIME, MissingColumnsError
-from tallystar.sources.blocks import ORDERS_PER_BLOCK, OrderBlocks
+from tallystar.sources.blocks import ORDERS_PER_BLOCK, WIDTH_SETTING, OrderBlocks
 from tallystar.sources.csv_files import read_deliveries
-from tallystar.sources.scratch import materialize, new_folder
-from tallystar.sources.store import ConcurrentUpdateError, Store
+from tallystar.sources.scratch import Workspace, materialize, new_folder
+from tallystar.sources.store import MAX_FOLDERS, ConcurrentUpdateError, Store
 from tallystar.sources.tables import Source
 from tests.support import csv_rows, rows_of, settings
 
@@ -49,15 +52,44 @@ def test_an_unpartitioned_table_is_read_whole_for_any_partition(spark, target):
     assert store.read("t", [7]).count() == 3
 
 
-@pytest.mark.parametrize("rows_per_block, folders", [(10_000, 20), (5, 1)])
-def test_only_well_filled_blocks_get_folders(spark, target, rows_per_block, folders):
+@pytest.mark.parametrize("rows_per_block", [10_000, 5])
+def test_blocks_get_folders_however_few_their_rows(spark, target, rows_per_block):
     number = f"id % 20 * {ORDERS_PER_BLOCK} + id AS ordernumber"
     rows, store = spark.range(20 * rows_per_block).selectExpr(number), Store(spark, target)
-    blocks = OrderBlocks.touched_by(rows)
-    blocks.replace(store, "t", rows, "ordernumber")
-    blocks.append(store, "t", rows, "ordernumber")
-    assert len(store.paths("t")) == 2 * folders
-    assert blocks.read(store, "t").count() == 40 * rows_per_block
+    blocks = OrderBlocks.touched_by(store, rows)
+    blocks.replace("t", rows)
+    blocks.append("t", rows)
+    assert len(store.paths("t")) == 40
+    assert blocks.read("t").count() == 40 * rows_per_block
+    assert store.read("t", [3]).count() == 2 * rows_per_block
+
+
+def test_a_target_keeps_the_block_width_it_was_first_written_with(spark, target):
+    rows, store = spark.range(30).toDF("ordernumber"), Store(spark, target)
+    with settings(spark, {WIDTH_SETTING: "10"}):
+        OrderBlocks.touched_by(store, rows).replace("t", rows)
+    store.commit()
+    assert OrderBlocks.touched_by(Store(spark, target), rows).numbers == {0, 1, 2}
+
+
+def test_appends_keep_the_folders_few_and_empty_ones_add_none(spark, target):
+    store = Store(spark, target)
+    for number in range(2 * MAX_FOLDERS):
+        assert rows_of(store.append("t", spark.range(number, number + 1, 1, 1))) == [(number,)]
+    folders = store.paths("t")
+    store.append("t", spark.range(0))
+    assert ids(store) == list(range(2 * MAX_FOLDERS))
+    assert store.paths("t") == folders and len(folders) <= MAX_FOLDERS
+
+
+def test_simultaneous_commits_lose_nothing(spark, target):
+    with ThreadPoolExecutor(3) as pool:
+        for trial in range(30):
+            stores = [Store(spark, target) for _ in range(3)]
+            for job, store in enumerate(stores):
+                store.note(f"job {job}", trial)
+            list(pool.map(Store.commit, stores))
+            assert list(Store(spark, target).progress.values()) == [trial] * 3
 
 
 def test_jobs_may_share_a_store_but_not_a_table(spark, target):
@@ -86,6 +118,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_workspace_removes_only_its_own_tables(spark):
+    lasting = materialize(spark.range(3))
+    with Workspace(spark) as workspace:
+        own = Path(workspace.materialize(lasting).inputFiles()[0].removeprefix("file:"))
+        assert own.exists()
+    assert not own.exists() and lasting.count() == 3
+
+
 def session_without_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={}, sparkContext=context)
@@ -110,4 +150,16 @@ def test_lines_of_split_files_are_numbered_in_file_order(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        assert sorted(rows_of(read_deliveries(Source(spark, str(tmp_path))))) == csv_rows(files)
+        lines = read_deliveries(Source(spark, str(tmp_path))).drop("received_at")
+        assert sorted(rows_of(lines)) == csv_rows(files)
+
+
+def test_no_delivered_file_is_skipped_without_a_word(spark, tmp_path, caplog):
+    (tmp_path / "UP.CSV").write_text("CITY")
+    (tmp_path / "z.csv.gz").write_bytes(gzip.compress(b"CITY"))
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "notes.txt").write_text("CITY")
+    checked = rows_of(csv_required_columns(spark, str(tmp_path)), "file_name", "missing_columns")
+    lacks_city = {name: "CITY" in missing for name, missing in checked}
+    assert lacks_city == {"UP.CSV": False, "z.csv.gz": False, "empty.csv": True}
+    assert "notes.txt: not_csv" in caplog.text and "empty.csv: empty" in caplog.text

@@ -1,16 +1,17 @@
 """Streams end where a batch query does, however their input is cut, ordered or interrupted."""
 
 import os
+from datetime import UTC, date, datetime
 from math import inf
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallystar import streaming
+from tallystar import jobs, quality, streaming
 from tallystar.jobs import sql as jobs_sql
 from tallystar.jobs.extract import QUARANTINE
-from tallystar.schemas import CSV_LINES, ORDER_LINES, MissingColumnsError, Table
+from tallystar.schemas import CSV_LINES, ORDER_LINES, WAREHOUSE, MissingColumnsError, Table
 from tallystar.sources.blocks import ORDERS_PER_BLOCK
 from tallystar.sources.store import Store
 from tallystar.streaming import sql
@@ -20,6 +21,7 @@ from tests.support import (
     Stopped,
     assert_full_load,
     assert_matches_sql,
+    duck,
     line,
     record,
     rows_of,
@@ -29,8 +31,9 @@ from tests.support import (
 )
 
 TABLES = awkward_tables(2)
+SECOND_OF_FEBRUARY = datetime(2024, 2, 2, tzinfo=UTC).timestamp()
 
-# Some lines get far-flung orders, so that one batch of each test is too scattered for blocks.
+# Some lines get far-flung orders, so that one batch of each test touches many blocks.
 LINES = [
     {**row, "ordernumber": index % 41 * ORDERS_PER_BLOCK} if index in range(101, 300, 2) else row
     for index, row in enumerate(TABLES["order_lines"])
@@ -162,11 +165,81 @@ def test_each_file_is_extracted_once(spark, tmp_path, target):
 
     each_once, store = write_source(tmp_path / "once", csv_lines=rows), Store(spark, target)
     assert_matches_sql(ledger, sql.STREAM_EXTRACT_CSV, each_once)
-    staged = store.read("order_lines").drop("file_name")
+    staged = store.read("order_lines").drop("file_name", "received_at")
     assert_matches_sql(staged, jobs_sql.EXTRACT_CSV, each_once)
     assert_matches_sql(store.read(QUARANTINE), jobs_sql.CSV_QUARANTINE, each_once)
 
 
+def sample_in_three_parts(sample):
+    with duck(sample) as connection:
+        rows = connection.sql("FROM csv_lines ORDER BY line_id").fetchall()
+        stored = {table.name: connection.sql(f"FROM {table.name}").fetchall() for table in WAREHOUSE}
+    third = len(rows) // 3
+    return stored, [rows[:third], rows[third : 2 * third], rows[2 * third :]]
+
+
+@pytest.mark.parametrize("direction", [1, -1], ids=["in order", "headers last"])
+def test_a_file_cut_over_several_batches_loses_no_line(spark, sample, tmp_path, target, direction):
+    inbox = Inbox(tmp_path / "inbox", CSV_LINES)
+    first, *others = sample_in_three_parts(sample)[1][::direction]
+    inbox.deliver(first)
+    streaming.stream_extract_csv(spark, inbox.source, target)
+    inbox.deliver(*others)
+    ledger = streaming.stream_extract_csv(spark, inbox.source, target, files_per_batch=1)
+
+    store = Store(spark, target)
+    assert_matches_sql(ledger, sql.STREAM_EXTRACT_CSV, sample)
+    staged = store.read("order_lines").drop("file_name", "received_at")
+    assert_matches_sql(staged, jobs_sql.EXTRACT_CSV, sample)
+    assert_matches_sql(store.read(QUARANTINE), jobs_sql.CSV_QUARANTINE, sample)
+
+
+def test_the_streamed_refresh_of_cut_files_equals_the_daily_one(spark, sample, tmp_path, target):
+    stored, (first, second, third) = sample_in_three_parts(sample)
+    inbox = Inbox(tmp_path / "inbox", CSV_LINES, stored)
+    inbox.deliver(second, first, third)
+    summary = streaming.stream_daily_refresh(spark, inbox.source, target, files_per_batch=1)
+    assert_matches_sql(summary, jobs_sql.DAILY_REFRESH, sample)
+
+
+def test_an_earlier_line_redoes_only_the_blocks_that_depend_on_it(spark, tmp_path, target):
+    def sent(line_id, block, **changes):
+        return line(line_id, ordernumber=block * ORDERS_PER_BLOCK, **changes)
+
+    inbox = Inbox(tmp_path, stored={})
+    inbox.deliver(
+        [sent(10, 1), sent(11, 2, customername="Rival"), sent(12, 3, productcode="P2"), sent(13, 4)]
+    )
+    streaming.stream_load_warehouse(spark, inbox.source, target)
+    before = Store(spark, target)
+    inbox.deliver([sent(1, 4, customername="Rival", phone=None, productcode="P2", msrp=None)])
+    facts = streaming.stream_load_warehouse(spark, inbox.source, target)
+    after = Store(spark, target)
+
+    assert sorted(row.order_number // ORDERS_PER_BLOCK for row in facts.collect()) == [1, 4]
+    assert_full_load(after, inbox.source)
+    for name in ("wh_sales_fact", "wh_customer_order", "wh_sales_by_location", "fact_sales"):
+        assert after.folders(name, [1]) == before.folders(name, [1]) != []
+
+    inbox.deliver([sent(20, 1, quantityordered=9)])
+    streaming.stream_load_warehouse(spark, inbox.source, target)
+    for name in ("wh_customer", "wh_product", "wh_time", "wh_location", "dim_customer"):
+        assert Store(spark, target).folders(name) == after.folders(name)
+
+
+def test_extractions_target_feeds_streams_and_reports_on_arrival(spark, tmp_path, target):
+    inbox, staging = tmp_path / "inbox", write_source(tmp_path / "staging", order_lines=None)
+    inbox.mkdir()
+    for day, number in enumerate("12"):
+        (inbox / f"{number}.csv").write_text("\n".join([HEADER, record(ordernumber=number)]))
+        os.utime(inbox / f"{number}.csv", (SECOND_OF_FEBRUARY - 1 + day,) * 2)
+        jobs.extract_csv(spark, str(inbox), staging)
+        assert streaming.stream_fact_sales(spark, staging, target).count() == day + 1
+    assert rows_of(quality.late_delivery_restatement(spark, staging)) == [("2024-01", 20, 40, 1)]
+    loaded = rows_of(jobs.load_successive_exports(spark, staging), "last_loaded")
+    assert loaded == [(date(2024, 2, 2),)]
+
+
 def test_csv_files_flow_into_the_warehouse_day_by_day(spark, tmp_path, target):
     source = write_source(tmp_path / "inbox", csv_lines=None)
     Path(source, "b.csv").write_text("\n".join([HEADER, record(), record(quantityordered="5")]))
@@ -197,3 +270,13 @@ def test_a_corrected_value_leaves_no_trace_in_the_total(spark, tmp_path, target)
     inbox.deliver(corrections, [line(20, ordernumber=0, sales=inf)])
     totals = streaming.stream_order_summary(spark, inbox.source, target, files_per_batch=1)
     assert rows_of(totals) == [("Acme", 4, 3.125)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_huge_and_tiny_amounts_survive_any_batch_cut(spark, tmp_path, target, files_per_batch):
+    inbox = Inbox(tmp_path)
+    tiny = line(3, ordernumber=3, customername="Tiny", sales=4e-13)
+    inbox.deliver([line(1, sales=1e30), line(2, ordernumber=2, sales=2e12), tiny])
+    inbox.deliver([line(4, sales=5.0)])
+    totals = streaming.stream_order_summary(spark, inbox.source, target, files_per_batch)
+    assert sorted(rows_of(totals)) == [("Acme", 2, 2000000000005.0), ("Tiny", 1, 4e-13)]
