@@ -10,7 +10,7 @@ from tallystar.models import sql as models
 from tallystar.quality import sql as quality
 from tallystar.reports import sql as reports
 from tallystar.streaming import sql as streaming
-from tests.support import LARGE_DATA_PLANS, assert_matches_sql, settings
+from tests.support import LARGE_DATA_PLANS, assert_matches_sql, recorded_plans, settings
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -44,22 +44,29 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 def check(spark, name, folder):
     result = COMMANDS[name](spark, folder)
     assert_matches_sql(result, STATEMENTS[name], folder, ordered=name in SORTED_RESULTS)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result._jdf.queryExecution().executedPlan().toString())
+
+
+def assert_scalable(plan):
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def comparisons(request, spark):
     """The checks of all selected queries on one folder, run side by side to save time.
 
-    The awkward tables are skewed, so they go through the plans for large data.
+    The awkward tables are skewed, so they go through the plans for large data. What a job returns is
+    only its last read, so the plans of all that the jobs write are checked as well.
     """
     folder = request.getfixturevalue(request.param)
     tests = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
     plans = LARGE_DATA_PLANS if request.param == "awkward" else {}
-    with settings(spark, plans), ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(check, spark, name, folder) for name in names}
+    with settings(spark, plans), recorded_plans() as written, ThreadPoolExecutor(5) as pool:
+        checks = {name: pool.submit(check, spark, name, folder) for name in names}
+    for plan in written:
+        assert_scalable(plan)
+    return checks
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
