@@ -64,6 +64,12 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of two columns of 31-bit numbers in ascending order, and their counts."""
+    pairs, counts = np.unique(first.astype(np.int64) << 32 | second, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of rows, each of which exceeds `limit` by less than its last row."""
     bounds = run_bounds(bounds_of(sizes)[:-1] // limit).tolist()

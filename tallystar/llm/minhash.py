@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.batches import binary_array, bounds_of, flat_bytes, list_array, whole
+from tallystar.llm.batches import (
+    binary_array,
+    bounds_of,
+    distinct_pairs,
+    flat_bytes,
+    list_array,
+    whole,
+)
 from tallystar.llm.census import Answer, Census, Tally, in_blocks
 from tallystar.llm.components import NODE, connected_components, spanning_links, with_original
 from tallystar.llm.frames import (
@@ -119,8 +126,7 @@ def _weighted_vectors(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def term_counts(block: pa.Table) -> tuple[np.ndarray, ...]:
         hashes, rows = shingle_hashes(block["text"], similarity.words)
         keys, terms = np.unique(census.keys(hashes), return_inverse=True)
-        pairs, counts = np.unique(rows << 32 | terms, return_counts=True)
-        return keys, pairs >> 32, pairs & 0xFFFFFFFF, counts
+        return keys, *distinct_pairs(rows, terms)
 
     def tally(block: pa.Table) -> Tally:
         keys, _, terms, _ = term_counts(block)

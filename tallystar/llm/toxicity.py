@@ -15,7 +15,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.llm.batches import list_array, run_bounds, text_portions, whole
+from tallystar.llm.batches import distinct_pairs, list_array, run_bounds, text_portions, whole
 from tallystar.llm.frames import bounded_sample, column, packed, unpacked
 from tallystar.llm.toxicity_features import FEATURES, TERM_WIDTHS, Lexicon, Words, dense_features
 from tallystar.session import expose_library
@@ -26,7 +26,9 @@ THRESHOLD = 0.5
 _FOLDS = 5
 _CALIBRATION_FOLD = 0
 _PORTION_BYTES = 2 << 20
-_MIN_TOXIC_TEXTS = 2
+# A text votes for a term once per distinct word that has it, but cannot get one listed by itself.
+_VOTES_PER_TEXT = 5
+_MIN_TOXIC_VOTES = _VOTES_PER_TEXT + 1
 _CONFIDENCE_SIGMAS = 2.0
 
 
@@ -119,38 +121,39 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
     sizes = dict(grouped.groupBy("group").count().collect())
     sizes = np.array([sizes.get(group, 0) for group in groups]).reshape(_FOLDS, 2)
     base_rate = (sizes[:, 1].sum() + 1) / (sizes.sum() + 2)
-    counts = grouped.mapInArrow(_term_counts, "width int, term string, group int, texts long")
-    per_group = [F.expr(f"sum(if(group = {group}, texts, 0))") for group in groups]
-    toxic, seen = F.expr("sum(group % 2 * texts)"), F.sum("texts")
+    counts = grouped.mapInArrow(_term_votes, "width int, term string, group int, votes long")
+    per_group = [F.expr(f"sum(if(group = {group}, votes, 0))") for group in groups]
+    toxic, seen = F.expr("sum(group % 2 * votes)"), F.sum("votes")
     terms = (
         counts.groupBy("width", "term")
-        .agg(F.array(*per_group).alias("texts"), toxic.alias("toxic"), seen.alias("seen"))
-        .where(f"toxic >= {_MIN_TOXIC_TEXTS} AND toxic / seen > {base_rate}")
+        .agg(F.array(*per_group).alias("votes"), toxic.alias("toxic"), seen.alias("seen"))
+        .where(f"toxic >= {_MIN_TOXIC_VOTES} AND toxic / seen > {base_rate}")
         .orderBy(F.desc(F.expr(f"toxic / (seen + {_CONFIDENCE_SIGMAS**2})")), "width", "term")
         .limit(max_terms)
         .toArrow()
     )
-    by_fold = whole(terms["texts"]).flatten().to_numpy().reshape(-1, _FOLDS, 2)
+    by_fold = whole(terms["votes"]).flatten().to_numpy().reshape(-1, _FOLDS, 2)
     overall = by_fold.sum(axis=1)
     tallies = [*(overall - by_fold[:, fold] for fold in range(_FOLDS)), overall]
     return [_lexicon(terms, _strengths(*tally.T, base_rate)) for tally in tallies]
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of each group hold each term."""
+def _term_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The votes of each group of texts for each term."""
     for batch in batches:
         for group, texts in _alike(batch["group"], batch["text"]):
             words = Words(texts)
+            rows, numbers, _ = distinct_pairs(words.rows, words.numbers)
             for width in TERM_WIDTHS:
                 terms = words.terms(width).dictionary_encode()
-                pairs = np.sort(words.rows << 32 | terms.indices.to_numpy()[words.numbers])
-                holders = np.bincount(pairs[run_bounds(pairs)[:-1]] & 0xFFFFFFFF)
+                _, chosen, counts = distinct_pairs(rows, terms.indices.to_numpy()[numbers])
+                votes = np.bincount(chosen, np.minimum(counts, _VOTES_PER_TEXT)).astype(np.int64)
                 yield pa.record_batch(
                     {
-                        "width": np.full(len(holders), width, np.int32),
+                        "width": np.full(len(votes), width, np.int32),
                         "term": terms.dictionary,
-                        "group": np.full(len(holders), group, np.int32),
-                        "texts": holders,
+                        "group": np.full(len(votes), group, np.int32),
+                        "votes": votes,
                     }
                 )
 
@@ -168,7 +171,7 @@ def _strengths(clean: np.ndarray, toxic: np.ndarray, base_rate: float) -> np.nda
     """How far the Wilson lower bound of a term's toxic share lies above the base rate."""
     z, seen = _CONFIDENCE_SIGMAS, np.maximum(clean + toxic, 1)
     share = (toxic + z**2 / 2 - z * np.sqrt(toxic * clean / seen + z**2 / 4)) / (seen + z**2)
-    return (toxic >= _MIN_TOXIC_TEXTS) * np.maximum(share - base_rate, 0) / (1 - base_rate)
+    return (toxic >= _MIN_TOXIC_VOTES) * np.maximum(share - base_rate, 0) / (1 - base_rate)
 
 
 def _lexicon(terms: pa.Table, strengths: np.ndarray) -> Lexicon:

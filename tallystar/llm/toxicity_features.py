@@ -27,8 +27,8 @@ SECOND_PERSON = """
 """.split()
 
 FEATURES = (
-    *(f"{lexicon}_{what}" for lexicon in ("listed", "word", "stem") for what in ("top", "density")),
-    "abuse_top",
+    *(f"{lexicon}_top" for lexicon in ("listed", "word", "stem", "abuse")),
+    *(f"{lexicon}_density" for lexicon in ("listed", "word", "stem", "abuse")),
     "abuse_mass",
     "second_person_rate",
     "second_person_proximity",
@@ -116,13 +116,12 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
         return highest
 
     found = {}
-    for name, strengths in by_lexicon.items():
+    for name, strengths in (by_lexicon | {"abuse": abuse}).items():
         found[f"{name}_top"] = top(strengths[hit_words])
         found[f"{name}_density"] = total(hits, strengths[hit_words] ** _SHARPNESS) / word_counts
     weights = abuse[hit_words] ** _SHARPNESS
     addresses = np.flatnonzero(words.among(SECOND_PERSON)[words.numbers])
     found |= {
-        "abuse_top": top(abuse[hit_words]),
         "abuse_mass": total(hits, weights),
         "second_person_rate": total(addresses) / word_counts,
         "second_person_proximity": top(weights * _closeness(hits, addresses, words.rows)),
