@@ -51,10 +51,16 @@ _ROUNDING_MARGIN = 1e-9
 
 @dataclass(frozen=True)
 class Similarity:
-    """What counts as a near copy. The defaults miss a pair at the threshold once in 20,000."""
+    """What counts as a near copy. The default bands miss a pair at the threshold once in 20,000.
+
+    A shingle weighs (1 + ln tf) * idf ** idf_power, where idf = 1 + ln((1 + N) / (1 + df)). A large
+    group of copies makes its own shingles common; under the full idf, the few words that each copy
+    changes would outweigh them and hide the group. The square root keeps it visible.
+    """
 
     threshold: float = 0.8
     words: int = 5
+    idf_power: float = 0.5
     sampler: WeightedSampler = WeightedSampler(bands=25, rows=5)
 
     def __post_init__(self):
@@ -77,8 +83,7 @@ def near_duplicate_classes(
     """Add `class_id`, the smallest id that links reach, and `kept`, true for that document.
 
     Two documents are linked if the weighted Jaccard similarity of their shingles reaches the
-    threshold. A shingle weighs (1 + ln tf) * (1 + ln((1 + N) / (1 + df))), with df counted over all
-    N documents, each read whole however long.
+    threshold. Document frequencies are counted over all documents, each read whole however long.
 
     A text without words, null included, and a row without an id link with nothing and are kept.
     Rows with the same id and text are one document and get the same result; different texts under
@@ -135,7 +140,8 @@ def _weighted_vectors(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def weigh(block: pa.Table, answer: Answer) -> pa.Table:
         keys, rows, terms, counts = term_counts(block)
         frequency = answer.totals[terms]
-        weights = (1 + np.log(counts)) * (1 + np.log((1 + documents) / (1 + frequency)))
+        idf = 1 + np.log((1 + documents) / (1 + frequency))
+        weights = (1 + np.log(counts)) * idf**similarity.idf_power
         return _vector_rows(
             block, rows, keys[terms], weights.astype(np.float32), frequency == 1, similarity
         )

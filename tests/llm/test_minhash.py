@@ -32,17 +32,20 @@ def brute_force(rows):
             counts[doc_id, text] = Counter(" ".join(words[start : start + 5]) for start in starts)
     total = len({(doc_id, text or "") for doc_id, text in rows if doc_id is not None})
     holders = Counter(shingle for own in counts.values() for shingle in own)
+    idf = {shingle: 1 + log((1 + total) / (1 + count)) for shingle, count in holders.items()}
     weights = {
-        doc: {s: (1 + log(n)) * (1 + log((1 + total) / (1 + holders[s]))) for s, n in own.items()}
+        doc: {shingle: (1 + log(count)) * idf[shingle] ** 0.5 for shingle, count in own.items()}
         for doc, own in counts.items()
     }
     sums = {doc: sum(own.values()) for doc, own in weights.items()}
 
     def similar(a, b):
-        shared = sum(min(weights[a][s], weights[b][s]) for s in weights[a].keys() & weights[b].keys())
+        common = weights[a].keys() & weights[b].keys()
+        shared = sum(min(weights[a][shingle], weights[b][shingle]) for shingle in common)
         return shared / (sums[a] + sums[b] - shared) >= 0.8
 
-    first = smallest_reachable(weights, (pair for pair in combinations(weights, 2) if similar(*pair)))
+    links = (pair for pair in combinations(weights, 2) if similar(*pair))
+    first = smallest_reachable(weights, links)
     return [(*row, first.get(row, row)[0], first.get(row, row) == row) for row in rows]
 
 
