@@ -60,7 +60,8 @@ def etl_stars_from_deliveries(
         raise ValueError(f"job must be one of {', '.join(STAR_JOBS)}")
     lines = read_deliveries(Source(spark, source))
     target = target or new_folder(spark, "stars")
-    runs = (partial(_star_from_lines, name, lines, target) for name in ([job] if job else STAR_JOBS))
+    chosen = [job] if job else STAR_JOBS
+    runs = (partial(_star_from_lines, name, lines, target) for name in chosen)
     return reduce(DataFrame.union, run_together(spark, runs))
 
 
@@ -102,7 +103,8 @@ def load_mixed_date_deliveries(
 
 def _star_from_lines(job: str, lines: DataFrame, target: str) -> DataFrame:
     star, store = STAR_JOBS[job], Store(lines.sparkSession, target)
-    checked = checked_records(lines, [name for name in SOURCE_COLUMNS if name in export_columns(star)])
+    needed = [name for name in SOURCE_COLUMNS if name in export_columns(star)]
+    checked = checked_records(lines, needed)
     staged, _ = stage_records(store, checked, staging=f"{job}_lines", quarantine=f"{job}_refused")
     write_star(store, staged, star, EXPORT_DATE_FORMAT)
     store.commit()
@@ -118,13 +120,14 @@ def _star_from_lines(job: str, lines: DataFrame, target: str) -> DataFrame:
 
 
 def _with_export_dates(records: DataFrame) -> DataFrame:
-    """Rewrite `orderdate` from each record's `date_format`, keeping the text as it was delivered."""
+    """Rewrite `orderdate` from each record's `date_format`, keeping the delivered text."""
     readings = (
         F.when(F.col("date_format") == date_format, strict_date("orderdate", date_format))
         for date_format in DATE_FORMATS
     )
     return (
         records.withColumn("day", F.coalesce(*readings))
-        .withColumns({"delivered_orderdate": F.col("orderdate"), "orderdate": export_date_text("day")})
+        .withColumn("delivered_orderdate", F.col("orderdate"))
+        .withColumn("orderdate", export_date_text("day"))
         .drop("day", "date_format")
     )

@@ -18,8 +18,8 @@ def extract_csv(spark: SparkSession, source: str, target: str | None = None) ->
 
     Fields are found by each file's own header. A record is refused if the header lacks a source
     column, its quoting is broken, its field count is off, or a number is unreadable. Null markers
-    become null; all other text stays as written. Publishes `csv_quarantine` and `order_lines`, whose
-    lines also keep their `file_name` and `received_at`, and returns their ids and source columns.
+    become null; all other text stays as written. Publishes `csv_quarantine` and `order_lines`,
+    which also has each line's `file_name` and `received_at`. Returns the lines without those two.
     """
     store = open_target(spark, target, "extract_csv")
     staged, _ = stage_records(store, checked_records(read_deliveries(Source(spark, source))))

@@ -45,7 +45,8 @@ ETL_CUSTOMER_ORDER = statement(STARS, _ORDER_FACTS)
 
 def _star_from_deliveries(job: str, needed: str, facts: str) -> str:
     columns = needed.split()
-    absent = (f"NULL::{kind} AS {name}" for name, kind in SOURCE_TYPES.items() if name not in columns)
+    others = [name for name in SOURCE_TYPES if name not in columns]
+    absent = (f"NULL::{SOURCE_TYPES[name]} AS {name}" for name in others)
     stars = stars_of(f"(SELECT *, {', '.join(absent)} FROM staged)")
     return f"SELECT '{job}' AS job, * FROM ({statement(extraction_of(columns), stars, facts)})"
 

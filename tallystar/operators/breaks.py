@@ -28,7 +28,8 @@ def best_splits(values: DataFrame, most: int) -> dict[int, list[Bin]]:
 
     `values` is a stored table with a single `cohort`, so one histogram is held at a time.
     """
-    columns = f"cohort {values.schema['cohort'].dataType.simpleString()}, bins {BINS}, chosen {BINS}"
+    cohort_type = values.schema["cohort"].dataType.simpleString()
+    columns = f"cohort {cohort_type}, bins {BINS}, chosen {BINS}"
     histograms = histograms_of(values)
     while histogram := histograms.first():
         bins = [Bin(*fields) for fields in histogram.bins]

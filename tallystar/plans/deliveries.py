@@ -66,7 +66,7 @@ def checked_records(
 
     Only these columns are judged. The `file_headers` are those among the lines, unless given.
     """
-    numeric = {column: SOURCE_TYPES[column] for column in columns if SOURCE_TYPES[column] != "string"}
+    numeric = {name: SOURCE_TYPES[name] for name in columns if SOURCE_TYPES[name] != "string"}
     texts = records(csv_lines, file_headers(csv_lines) if headers is None else headers, columns)
     numbers = texts.withColumnsRenamed({column: f"{column}_text" for column in numeric})
     numbers = numbers.withColumns(

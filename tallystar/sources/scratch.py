@@ -55,12 +55,14 @@ class Workspace:
 def _write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Once rows are written nothing needs their shuffle files, so Spark may free them at once."""
     spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    was_off = spark.conf.get(_FREE_SHUFFLES_SETTING) == "false"
+    if was_off:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLES_SETTING, "false")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -172,7 +172,8 @@ def _reload(
     merges = (partial(_merge_dimension, store, table, batch_stars[table]) for table in dimensions)
     offered, dependents = zip(*run_together(store.spark, merges))
     affected = reduce(or_, dependents, blocks)
-    incoming = dict(zip(dimensions, offered)) | {table: affected.read(table.name) for table in facts}
+    incoming = dict(zip(dimensions, offered))
+    incoming |= {table: affected.read(table.name) for table in facts}
     with _RepeatedLoad(opening, store, incoming, affected) as load:
         load.load_all()
 

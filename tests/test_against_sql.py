@@ -55,8 +55,8 @@ def assert_scalable(plan):
 def comparisons(request, spark):
     """The checks of all selected queries on one folder, run side by side to save time.
 
-    The awkward tables are skewed, so they go through the plans for large data. What a job returns is
-    only its last read, so the plans of all that the jobs write are checked as well.
+    The awkward tables are skewed, so they go through the plans for large data. What a job returns
+    is only its last read, so the plans of all that the jobs write are checked as well.
     """
     folder = request.getfixturevalue(request.param)
     tests = [item for item in request.session.items if item.module is request.module]

@@ -84,7 +84,7 @@ def test_a_star_stops_only_for_the_columns_it_needs(spark, tmp_path, awkward, ta
 
 
 def export_in_three_files(folder, narrow=None):
-    """One line per file. The `narrow` file lacks both amounts; in the others they are null or odd."""
+    """One line per file. The `narrow` file lacks both amounts; elsewhere they are odd or null."""
     source = write_source(folder, order_lines=None)
     fewer = {c: kind for c, kind in ORDER_LINES.types.items() if c not in ("priceeach", "sales")}
     for number, price in enumerate([None, Decimal("-99999999.99"), Decimal(1)]):
@@ -144,7 +144,8 @@ def test_a_failing_star_job_does_not_stop_the_other_two(spark, tmp_path, target)
 def test_each_files_date_format_and_unreadable_dates_are_recorded(spark, tmp_path, target):
     dates = {"tie": ["02/03/2024"], "iso": ["2024-01-15", "2024-01-16", "15/01/2024"]}
     files = {name: [HEADER, *(record(orderdate=day) for day in dates[name])] for name in dates}
-    jobs.load_mixed_date_deliveries(spark, write_source(tmp_path, csv_lines=csv_rows(files)), target)
+    source = write_source(tmp_path, csv_lines=csv_rows(files))
+    jobs.load_mixed_date_deliveries(spark, source, target)
     store = Store(spark, target)
     formats = sorted(rows_of(store.read(FILE_DATE_FORMATS)))
     assert formats == [("iso", "yyyy-MM-dd", False), ("tie", "MM/dd/yyyy", True)]
@@ -346,7 +347,7 @@ def test_star_csv_files_read_back_as_the_star_tables(spark, awkward, target):
 
 
 def test_published_amounts_are_plain_decimals(spark, tmp_path, target):
-    texts = ["12345678.9", "0.0005", "-0.00001234", "10000000.0", "-1200000000000000000000.0", "2.5"]
+    texts = "12345678.9 0.0005 -0.00001234 10000000.0 -1200000000000000000000.0 2.5".split()
     lines = [line(number, sales=float(text)) for number, text in enumerate(texts)]
     jobs.publish_star_csv(spark, write_source(tmp_path, order_lines=lines), target)
     (folder,) = Store(spark, target).paths(csv_name(FACT_CUSTOMER_ORDER))

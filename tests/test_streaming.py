@@ -173,7 +173,7 @@ def test_each_file_is_extracted_once(spark, tmp_path, target):
 def sample_in_three_parts(sample):
     with duck(sample) as connection:
         rows = connection.sql("FROM csv_lines ORDER BY line_id").fetchall()
-        stored = {table.name: connection.sql(f"FROM {table.name}").fetchall() for table in WAREHOUSE}
+        stored = {wh.name: connection.sql(f"FROM {wh.name}").fetchall() for wh in WAREHOUSE}
     third = len(rows) // 3
     return stored, [rows[:third], rows[third : 2 * third], rows[2 * third :]]
 

@@ -44,7 +44,7 @@ COUNTRY_SALES = {
 # Per query, its input tables and the rows that it must return.
 CASES = {
     "csv_required_columns": (
-        delivered(full=[HEADER], misspelt=[HEADER.replace("DEALSIZE", "DealSize").replace("CITY", "")]),
+        delivered(full=[HEADER], misspelt=[HEADER.replace("SIZE", "Size").replace("CITY", "")]),
         [("full", "", True, True, True), ("misspelt", "CITY,DEALSIZE", True, False, True)],
     ),
     "csv_column_profile": (
@@ -82,7 +82,10 @@ CASES = {
     ),
     "dimension_conflicts": (
         {"order_lines": [line(1), line(2, city="Bay", phone=None), line(3, msrp=Decimal(95))]},
-        [("customer", "Acme", "city", 2, "Port", "Port"), ("product", "P1", "msrp", 2, "12.00", "95.00")],
+        [
+            ("customer", "Acme", "city", 2, "Port", "Port"),
+            ("product", "P1", "msrp", 2, "12.00", "95.00"),
+        ],
     ),
     "customer_name_variants": (
         {
@@ -118,7 +121,11 @@ CASES = {
     "load_change_preview": (
         {
             "order_lines": [line(order, ordernumber=order) for order in (1, 2, 3)],
-            "wh_sales_fact": [fact(1, "P1", JAN, 20, 2), fact(2, "P1", JAN, 20), fact(4, "P1", JAN, 7)],
+            "wh_sales_fact": [
+                fact(1, "P1", JAN, 20, 2),
+                fact(2, "P1", JAN, 20),
+                fact(4, "P1", JAN, 7),
+            ],
         },
         [
             ("2024-01", "same", 1, 20, 20),
@@ -135,7 +142,7 @@ CASES = {
             "wh_time": [(JAN, 1, 2024)],
             "wh_sales_fact": [fact(1, "P1", FEB, 1), fact(9, "P1", MAR, 1)],
             "wh_location": [("a", "Boats", "Sudland", "1 Quay"), ("z", "Boats", "x", "x")],
-            "wh_sales_by_location": [fact(1, "a", JAN, 1), fact(2, "a", JAN, 1), fact(3, "b", JAN, 1)],
+            "wh_sales_by_location": [fact(n, name, JAN, 1) for n, name in enumerate("aab", 1)],
         },
         [
             ("order_without_customer", 3, 1),
@@ -150,14 +157,21 @@ CASES = {
     ),
     "rejects_dimensions": (
         {"order_lines": [line(1, phone=None, country=None), line(2, phone=None), line(3, city="")]},
-        [("dim_customer", 1, "Acme", "phone,country", 3), ("dim_location", 1, "Acme", "country", 2)],
+        [
+            ("dim_customer", 1, "Acme", "phone,country", 3),
+            ("dim_location", 1, "Acme", "country", 2),
+        ],
     ),
     "sales_cube_country_line_year": (
         {
             "wh_customer": [customer("a")],
             "wh_customer_order": [(1, "a", 1.0, 0)],
             "wh_product": [("P1", "Boats", Decimal(1)), ("P2", "Cars", Decimal(1))],
-            "wh_sales_fact": [fact(1, "P1", JAN, 10, 2), fact(1, "P2", JAN, 5), fact(2, "P1", JAN, 9)],
+            "wh_sales_fact": [
+                fact(1, "P1", JAN, 10, 2),
+                fact(1, "P2", JAN, 5),
+                fact(2, "P1", JAN, 9),
+            ],
         },
         [
             (country, product_line, year, sales, quantity, 1)
@@ -170,8 +184,9 @@ CASES = {
         {
             "wh_customer_order": [(1, "a", 0.0, 0), (2, "b", 0.0, 0), (3, "c", 0.0, 0)],
             "wh_sales_fact": [
-                *(fact(n, "P1", date(2023, 5, 1), sales) for n, sales in [(1, 1), (2, 50), (3, 99)]),
-                *(fact(1, "P1", JAN, 80), fact(2, "P1", JAN, 2), fact(3, "P1", date(2026, 1, 1), 1)),
+                *(fact(n, "P1", date(2023, 5, 1), 49 * n - 48) for n in (1, 2, 3)),
+                *(fact(1, "P1", JAN, 80), fact(2, "P1", JAN, 2)),
+                fact(3, "P1", date(2026, 1, 1), 1),
             ],
         },
         [
@@ -213,8 +228,10 @@ CASES = {
                 line(1, orderdate="01/01/2024", city=None),
                 *(line(2), line(3), line(4, city="Not the day's first", quantityordered=None)),
                 line(5, orderdate="15/02/2024", city="Bay", priceeach=None),
-                *(line(6, orderdate="15/03/2024"), line(7, orderdate="16/03/2024", quantityordered=1)),
-                *(line(8, customername="Nowhere", country=None), line(9, orderdate="x", city="Lost")),
+                line(6, orderdate="15/03/2024"),
+                line(7, orderdate="16/03/2024", quantityordered=1),
+                line(8, customername="Nowhere", country=None),
+                line(9, orderdate="x", city="Lost"),
             ]
         },
         [
