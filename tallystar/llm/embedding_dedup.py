@@ -108,7 +108,7 @@ def _fit_index(originals: DataFrame, max_training_rows: int) -> Broadcast:
 def _search(
     originals: DataFrame, index: Broadcast, threshold: float, probe_sigmas: float
 ) -> DataFrame:
-    """Per tile, the number of `links` of each node, and enough (`node`, `other`) to connect them."""
+    """Per tile, each node's number of `links`, and enough (`node`, `other`) to connect them."""
     radius = sqrt(2 - 2 * threshold) + _ROUNDING_MARGIN
 
     @F.arrow_udf(_INDEXED)

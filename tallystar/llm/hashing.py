@@ -8,7 +8,7 @@ _CACHED_POWERS = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a bijection in which every output bit depends on every input bit."""
+    """The SplitMix64 finaliser: a bijection in which each output bit depends on all the input."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(30)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)

@@ -16,7 +16,7 @@ UNKNOWN = "UNKNOWN"
 
 _PROSE = "PROSE"
 _COMMENT_MARKS = r"[ \t\r#*/;%>!-]*+"
-_NOTICE_OPENERS = "Copyright|Licen[sc]ed|Licen[sc]e:|Released|Distributed|Permission|SPDX|This |All "
+_NOTICE_OPENERS = "Copyright|Licen[sc]e[d:]|Released|Distributed|Permission|SPDX|This |All "
 _SENTENCE_END = "|".join(
     [
         r"[.!?](?<!\b[vV]\.)(?<!\bInc\.)(?<!\bLtd\.)[\"')]?\s",
@@ -93,7 +93,8 @@ def _matching_rules(identifiers: Column) -> Column:
 
     def apply(state: Column, rule: Column) -> Column:
         used_up = F.regexp_replace(state["rest"], rule["pattern"], F.lit("<>"))
-        matched = F.struct(used_up.alias("rest"), F.array_append(state["found"], rule).alias("found"))
+        found = F.array_append(state["found"], rule)
+        matched = F.struct(used_up.alias("rest"), found.alias("found"))
         return F.when(F.regexp_like(state["rest"], rule["pattern"]), matched).otherwise(state)
 
     def finish(state: Column) -> Column:

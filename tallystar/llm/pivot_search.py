@@ -3,7 +3,7 @@
 For any pivot p the triangle inequality gives |q - x| >= | |q - p| - |x - p| |. The largest of
 these lower bounds turns into an upper bound on the score, since 2 q.x = |q|^2 + |x|^2 - |q - x|^2.
 Candidates are scored in the order of their bounds until none can enter the top k (Micó, Oncina
-and Vidal, 1994). How many that spares depends on how clustered the vectors are; the result does not.
+and Vidal, 1994). The more clustered the vectors are, the more of them that spares.
 """
 
 from math import ceil
@@ -134,7 +134,8 @@ def _integer_vectors(rows: DataFrame, row_id: Column, vector: Column, scale: int
 
 
 def _search_tile(tile: pa.Table, k: int, pivots: int) -> pa.Table:
-    vectors, ids, is_query = matrix(tile["vector"]), tile["id"].to_numpy(), tile["is_query"].to_numpy()
+    vectors = matrix(tile["vector"])
+    ids, is_query = tile["id"].to_numpy(), tile["is_query"].to_numpy()
     offered = np.flatnonzero(~is_query)
     offered = np.repeat(offered, np.minimum(tile["copies"].to_numpy()[offered], k))
     found = [np.empty((3, 0), np.int64)]

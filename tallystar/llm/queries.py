@@ -89,7 +89,7 @@ def uniform_sharding(spark: SparkSession, source: str) -> DataFrame:
 def byte_bpe_round_trip(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's token count, digests of its ids and their decoding, and characters covered."""
+    """Each document's token count, digests of its ids and their decoding, and its last offset."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     docs = read_table(spark, source, "documents")
     return byte_bpe.round_trip(docs, byte_bpe.Vocabulary.from_ranks(ranks)).select(

@@ -41,7 +41,8 @@ class Layout:
         return F.expr(f"int({section} div {self.sections})")
 
     def first_slot(self, section: str) -> Column:
-        size = f"(({self.rows + self.shards - 1} - {section} div {self.sections}) div {self.shards})"
+        shard = f"{section} div {self.sections}"
+        size = f"(({self.rows + self.shards - 1} - {shard}) div {self.shards})"
         before = f"({section} % {self.sections})"
         longer = f"least({before}, {size} % {self.sections})"
         return F.expr(f"{before} * ({size} div {self.sections}) + {longer}")

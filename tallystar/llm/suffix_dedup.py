@@ -95,17 +95,19 @@ def _judge(segments: pa.Table, judged: int, length: int) -> tuple[pa.Table, pa.T
 
     def cut(starts: np.ndarray, routes: np.ndarray | None = None) -> pa.Table:
         rows = row_of[starts]
-        return cut_segments(segments, rows, starts - bounds[rows], np.ones_like(rows), length, routes)
+        offsets, windows = starts - bounds[rows], np.ones_like(rows)
+        return cut_segments(segments, rows, offsets, windows, length, routes)
 
     results = [cut(np.sort(order[repeated & (order >= bounds[judged])]))]
     crowded, routes = segments["crowded"].to_numpy(), segments["route"].to_numpy()
     if crowded.any():
         # Another salt may hold a smaller id, so these windows meet again by their own hash.
         doubtful = np.sort(order[~repeated & crowded[row_of[order]]])
-        results.append(cut(doubtful, PrefixHashes(data, BASES[0]).spans(doubtful, doubtful + length)))
+        results.append(cut(doubtful, PrefixHashes(data, BASES[0]).windows(length)[doubtful]))
     holds_first = np.zeros(len(segments), bool)
     holds_first[row_of[np.minimum.reduceat(order, runs[:-1])]] = True
-    return pa.concat_tables(results), segments.filter(holds_first & ~crowded & (routes == routes[-1]))
+    witnesses = segments.filter(holds_first & ~crowded & (routes == routes[-1]))
+    return pa.concat_tables(results), witnesses
 
 
 def _longest_spans(repeats: DataFrame) -> DataFrame:

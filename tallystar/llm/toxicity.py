@@ -178,7 +178,7 @@ def _lexicon(terms: pa.Table, strengths: np.ndarray) -> Lexicon:
     widths = terms["width"].to_numpy()
     used = {width: (widths == width) & (strengths > 0) for width in TERM_WIDTHS}
     spellings = whole(terms["term"])
-    return Lexicon({width: (spellings.filter(rows), strengths[rows]) for width, rows in used.items()})
+    return Lexicon({width: (spellings.filter(own), strengths[own]) for width, own in used.items()})
 
 
 def _features(

@@ -46,7 +46,7 @@ TERM_WIDTHS = (WHOLE_WORD, 3, 4, 5, 6, 7, 8)
 
 _SEPARATORS = string.whitespace + ',;:/()[]"?'
 _WRAPPING = string.punctuation + "“”„‘’«»¡¿…"
-_LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+_LOOKALIKES = dict(zip("013457@$!", "oieastasi"))
 # Raised to this power, the many weak terms of a long text stay below one strong term.
 _SHARPNESS = 4
 

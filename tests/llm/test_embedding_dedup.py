@@ -27,7 +27,8 @@ def test_an_estimate_is_off_by_at_most_the_error_of_its_code():
     lists, codes, errors = index.encode(vectors)
     own = lists == 2
     exact = np.linalg.norm(vectors[:50, None] - vectors[own], axis=2)
-    assert (np.abs(index.distances(vectors[:50], 2, codes[own]) - exact) <= errors[own] + 1e-3).all()
+    estimates = index.distances(vectors[:50], 2, codes[own])
+    assert (np.abs(estimates - exact) <= errors[own] + 1e-3).all()
     assert codes.shape == (1500, 3) and errors.mean() < 0.6
     assert index.probes(vectors, 0)[np.arange(1500), lists].all()
 

@@ -41,7 +41,7 @@ CASES = {
     BSD_GRANT + BSD_BINARY + BSD_SOURCE + DISCLAIMER: (["All-Rights-Reserved"], "proprietary"),
     GNU.format("", "3"): (["GPL-3.0-or-later"], "copyleft"),
     GNU.format("Lesser ", "2.1"): (["LGPL-2.1-or-later"], "weak_copyleft"),
-    "It is licensed under the GNU General Public License, version 2.": (["GPL-2.0-only"], "copyleft"),
+    "Licensed under the GNU General Public License, version 2.": (["GPL-2.0-only"], "copyleft"),
     "// SPDX-License-Identifier: AGPL-3.0-only\nint x;": (["AGPL-3.0-only"], "copyleft"),
     "# SPDX-License-Identifier: MIT\nimport os": (["MIT"], "permissive"),
     "no stop\nLicensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),

@@ -35,10 +35,11 @@ def test_two_are_traded_for_one_where_no_single_exchange_helps():
     assert fills[fills > 0].tolist() == [20, 20]
 
 
-def test_swaps_close_most_of_the_gap_on_lengths_that_are_hard_for_best_fit():
+def test_swaps_narrow_the_gap_on_lengths_that_are_hard_for_best_fit():
     lengths = np.random.default_rng(0).integers(250, 500, 600)
     fewest = lengths.sum() / 1000
-    assert pack_lengths(lengths, 1000).max() - fewest < 0.8 * (best_fit(lengths, 1000).max() - fewest)
+    excess = best_fit(lengths, 1000).max() - fewest
+    assert pack_lengths(lengths, 1000).max() - fewest < 0.8 * excess
 
 
 @settings(deadline=None, database=None)

@@ -54,7 +54,8 @@ def test_fewer_candidates_than_k_or_none(spark):
 
 def test_bounds_hold_and_spare_most_of_a_clustered_table():
     rng = np.random.default_rng(1)
-    vectors = rng.integers(-500, 500, (20, 16)).repeat(100, axis=0) + rng.integers(-9, 9, (2000, 16))
+    vectors = rng.integers(-500, 500, (20, 16)).repeat(100, axis=0)
+    vectors += rng.integers(-9, 9, vectors.shape)
     table = PivotTable(np.arange(2000), vectors, pivots=32)
     for query in vectors[::100]:
         assert (table.score_bounds(query) >= vectors @ query).all()

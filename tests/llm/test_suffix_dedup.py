@@ -46,7 +46,9 @@ def assert_sorted(content, depth, bases=BASES):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"a" * 9, b"ab", b"\x00", b"\xff"]), max_size=90), st.integers(1, 70))
+@given(
+    st.lists(st.sampled_from([b"a" * 9, b"ab", b"\x00", b"\xff"]), max_size=90), st.integers(1, 70)
+)
 def test_suffixes_come_out_in_byte_order(parts, depth):
     assert_sorted(b"".join(parts), depth)
 
@@ -68,9 +70,11 @@ def test_equals_brute_force_over_many_blocks_and_odd_rows(spark, monkeypatch, le
     base, exact = prose(rng, 200), "".join(rng.choices("ABCDEFGH", k=length))
     rows = [
         *((number, edited(rng, base, number)) for number in range(12)),
-        *((20, exact), (21, f"<{exact}>"), (22, exact[:-1]), (23, exact * 2), (24, exact[1:] + "!")),
+        *((20, exact), (21, f"<{exact}>"), (22, exact[:-1])),
+        *((23, exact * 2), (24, exact[1:] + "!")),
         *((30, f"é{exact[::-1]}é"), (31, f"©{exact[::-1]}è"), (32, prose(rng, 40) * 3)),
-        *((40, "a" * 70_000), (41, "a" * 300), (42, "ab" * 3000), (43, "ba" * 40), (44, "\x00" * 99)),
+        *((40, "a" * 70_000), (41, "a" * 300)),
+        *((42, "ab" * 3000), (43, "ba" * 40), (44, "\x00" * 99)),
         *odd_rows(rng),
     ]
     assert_equals_brute_force(spark, rows, length)
