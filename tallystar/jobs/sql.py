@@ -118,7 +118,7 @@ versions AS (
 SELECT v.*, count(f.sales) AS fact_count, coalesce(sum(f.sales), 0)::DECIMAL(38,2) AS sales
 FROM versions v LEFT JOIN fact_sales_by_location f
   ON f.customername = v.customername AND (f.orderdate >= valid_from OR version_no = 1)
-     AND (f.orderdate < valid_to OR valid_to IS NULL)
+     AND (f.orderdate < valid_to OR valid_to IS NULL) AND f.orderdate IS NOT NULL
 GROUP BY ALL""",
 )
 
