@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tallystar.llm.batches import binary_array, bounds_of, flat_bytes, list_array
 from tallystar.llm.components import NODE, connected_components, spanning_links, with_original
 from tallystar.llm.frames import (
-    DOCUMENT,
     TILE,
     bounded_sample,
     column,
