@@ -16,11 +16,11 @@ from tallystar.llm.frames import (
     DOCUMENT,
     identified_texts,
     let,
-    packed,
     salted,
     text_identity,
     totals_per_salt,
     unpacked,
+    with_findings,
     with_totals,
 )
 from tallystar.sources.scratch import Workspace, materialize
@@ -56,7 +56,7 @@ def remove_repeated_chunks(
     chunks = chunks.where(F.col("body").contains("\n") & F.col("body").rlike(r"\S"))
     with Workspace(docs.sparkSession) as workspace:
         removals = materialize(_later_occurrences(workspace.materialize(_suspects(chunks))))
-    rows = packed(docs, *text_identity(id_column, text_column)).join(removals, DOCUMENT, "left")
+    rows = with_findings(docs, text_identity(id_column, text_column), removals)
     text, removed = F.col("row")[text_column], F.col("removed")
     rest = let(line_chunks(text, window, radius), lambda bodies: _without(bodies, removed))
     return unpacked(
@@ -127,8 +127,8 @@ def _later_occurrences(suspects: DataFrame) -> DataFrame:
     """Per document, the chunks that equal an earlier one byte for byte, and their line count."""
     place = F.struct(*DOCUMENT, "number")
     compared = with_totals(suspects, ["hash", "body"], F.min(place).alias("first"))
-    lines = F.regexp_count("body", F.lit("\n")) + 1
-    later = compared.where(place != F.col("first")).select(*DOCUMENT, "number", lines.alias("lines"))
+    lines = (F.regexp_count("body", F.lit("\n")) + 1).alias("lines")
+    later = compared.where(place != F.col("first")).select(*DOCUMENT, "number", lines)
     return (
         later.distinct()
         .groupBy(*DOCUMENT)
