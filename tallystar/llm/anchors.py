@@ -23,6 +23,8 @@ from tallystar.llm.census import Answer, Census, Tally, in_blocks
 from tallystar.llm.frames import DOCUMENT
 from tallystar.llm.hashing import PrefixHashes, mix, odd_base
 
+# `data` begins at byte `start` of a text. It reaches to `end`, or is a single window whose
+# overlapping copies do.
 SEGMENTS = "doc long, version long, start long, end long, route long, crowded boolean, data binary"
 
 SLICE_BYTES = 1 << 16
@@ -76,18 +78,18 @@ def cut_segments(
     joined = run_bounds(rows, offsets - reached[:-1], crowded, rows if routes is None else routes)
     first, sizes = joined[:-1], np.diff(reached[joined]) + length - 1
     rows, offsets = rows[first], offsets[first]
+    data, bounds = flat_bytes(source["data"])
     route, content = pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.binary())
     if routes is not None:
-        data, bounds = flat_bytes(source["data"])
         route = routes[first].view(np.int64)
         content = binary_array(data[ranges(bounds[rows] + offsets, sizes)], bounds_of(sizes))
-    starts = source["start"].to_numpy()[rows] + offsets
+    bytes_after = np.diff(bounds)[rows] - offsets - sizes
     return pa.table(
         {
             "doc": source["doc"].take(rows),
             "version": source["version"].take(rows),
-            "start": starts,
-            "end": starts + sizes,
+            "start": source["start"].to_numpy()[rows] + offsets,
+            "end": source["end"].to_numpy()[rows] - bytes_after,
             "route": route,
             "crowded": crowded[first],
             "data": content,
@@ -102,7 +104,8 @@ def _slices(texts: DataFrame, length: int) -> DataFrame:
     starts = F.when(last_window >= 0, F.sequence(F.lit(0), last_window, F.lit(SLICE_BYTES)))
     data = F.substring("bytes", F.col("start") + 1, SLICE_BYTES + length - 1)
     sliced = content.withColumn("start", F.explode(starts))
-    return sliced.select(*DOCUMENT, F.col("start").cast("long"), data.alias("data"))
+    sliced = sliced.select(*DOCUMENT, F.col("start").cast("long"), data.alias("data"))
+    return sliced.withColumn("end", F.col("start") + F.length("data"))
 
 
 def _anchor_runs(block: pa.Table, length: int, census: Census) -> _AnchorRuns:

@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.anchors import SEGMENTS, cut_segments, routed_segments
-from tallystar.llm.batches import flat_bytes, owners_of, ranges, text_portions
+from tallystar.llm.batches import (
+    distinct_pairs,
+    flat_bytes,
+    owners_of,
+    ranges,
+    run_bounds,
+    text_portions,
+)
 from tallystar.llm.frames import (
     DOCUMENT,
     identified_texts,
@@ -92,26 +99,37 @@ def _judge(segments: pa.Table, judged: int, length: int) -> tuple[pa.Table, pa.T
     order, runs = sort_suffixes(data, ranges(bounds[:-1], np.diff(bounds) - length + 1), length)
     docs = segments["doc"].to_numpy()[row_of[order]]
     repeated = docs > np.repeat(np.minimum.reduceat(docs, runs[:-1]), np.diff(runs))
-
-    def cut(starts: np.ndarray, routes: np.ndarray | None = None) -> pa.Table:
-        rows = row_of[starts]
-        offsets, windows = starts - bounds[rows], np.ones_like(rows)
-        return cut_segments(segments, rows, offsets, windows, length, routes)
-
-    results = [cut(np.sort(order[repeated & (order >= bounds[judged])]))]
+    starts = np.sort(order[repeated & (order >= bounds[judged])])
+    rows = row_of[starts]
+    results = [cut_segments(segments, rows, starts - bounds[rows], np.ones_like(rows), length)]
     crowded, routes = segments["crowded"].to_numpy(), segments["route"].to_numpy()
     if crowded.any():
-        # Another salt may hold a smaller id, so these windows meet again by their own hash.
-        doubtful = np.sort(order[~repeated & crowded[row_of[order]]])
-        results.append(cut(doubtful, PrefixHashes(data, BASES[0]).windows(length)[doubtful]))
+        doubtful = ~repeated & crowded[row_of[order]]
+        strings, starts, _ = distinct_pairs(owners_of(runs)[doubtful], order[doubtful])
+        results.append(_sent_on(segments, strings, starts, length))
     holds_first = np.zeros(len(segments), bool)
     holds_first[row_of[np.minimum.reduceat(order, runs[:-1])]] = True
     witnesses = segments.filter(holds_first & ~crowded & (routes == routes[-1]))
     return pa.concat_tables(results), witnesses
 
 
+def _sent_on(segments: pa.Table, strings: np.ndarray, starts: np.ndarray, length: int) -> pa.Table:
+    """Windows for which another salt may hold a smaller id, routed by their own hash.
+
+    Equal `strings` that overlap share their fate, so periodic text travels as a few windows.
+    """
+    data, bounds = flat_bytes(segments["data"])
+    rows = np.searchsorted(bounds, starts, side="right") - 1
+    chains = run_bounds(strings, rows, np.cumsum(np.diff(starts, prepend=0) > length))
+    first, last, rows = starts[chains[:-1]], starts[chains[1:] - 1], rows[chains[:-1]]
+    routes = PrefixHashes(data, BASES[0]).spans(first, first + length)
+    windows = cut_segments(segments, rows, first - bounds[rows], np.ones_like(rows), length, routes)
+    ends = pa.array(windows["end"].to_numpy() + last - first)
+    return windows.set_column(windows.column_names.index("end"), "end", ends)
+
+
 def _longest_spans(repeats: DataFrame) -> DataFrame:
-    """Per document, its repeats joined where they touch. None of them lies inside another."""
+    """Per document, its repeats joined where they touch: a gap opens once all so far have ended."""
 
     def joined(parts: Column) -> Column:
         def apart(number: Column) -> Column:
@@ -122,8 +140,9 @@ def _longest_spans(repeats: DataFrame) -> DataFrame:
         closing = F.filter(parts, lambda _, number: apart(number + 1))
         return F.zip_with(opening, closing, lambda first, last: _span(first["start"], last["end"]))
 
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return repeats.groupBy(*DOCUMENT).agg(let(in_order, joined).alias("spans"))
+    starts, ends = (F.sort_array(F.collect_list(edge)) for edge in ("start", "end"))
+    spans = let(F.zip_with(starts, ends, _span), joined)
+    return repeats.groupBy(*DOCUMENT).agg(spans.alias("spans"))
 
 
 def _span(start: Column, end: Column) -> Column:

@@ -87,6 +87,7 @@ def test_a_passage_in_most_documents_is_settled_across_salts(spark, monkeypatch)
     edges = [prose(rng, 4) for _ in range(60)]
     passages = [crowded] * (anchors.CROWDED + 50) + [frequent] * (anchors.FREQUENT + 50)
     texts = [f"{rng.choice(edges)} {passage} {rng.choice(edges)}" for passage in passages]
+    texts += [f"{edge}{'So it goes. ' * 700}{edge}{'So it goes. ' * 9}" for edge in edges]
     assert_equals_brute_force(spark, list(enumerate(texts)), 50)
 
 
