@@ -85,10 +85,13 @@ def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFr
     return rows.join(totals_per_salt(rows, keys, *totals), [*keys, "salt"])
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def dealt(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Rows partitioned by key for CPU-heavy work, which Spark must not merge by its byte size."""
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, at_least), *keys)
+    return rows.repartition(max(shuffle_partitions(rows), at_least), *keys)
 
 
 def each_of(count: Column) -> Column:

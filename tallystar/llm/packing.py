@@ -18,7 +18,7 @@ from tallystar.llm.batches import (
     text_portions,
 )
 from tallystar.llm.bin_search import pack_lengths
-from tallystar.llm.frames import column, dealt, one_of
+from tallystar.llm.frames import column, one_of, shuffle_partitions
 from tallystar.llm.tokens import PORTION_BYTES, word_encoder
 from tallystar.session import expose_library
 from tallystar.sources.scratch import materialize
@@ -95,8 +95,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, group_size: int = 16_384) -
         )
 
     grouped = numbered.withColumn("group", one_of(F.lit(groups), "number"))
+    # Dealt in turn: hashing so few keys would give some tasks several groups and others none.
+    grouped = grouped.repartitionById(min(groups, shuffle_partitions(grouped)), "group")
     schema = StructType([numbered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    packed = dealt(grouped, "group").groupBy("group").applyInArrow(pack, schema)
+    packed = grouped.groupBy("group").applyInArrow(pack, schema)
     return packed.select("row.*", "sequence_id", "offset")
 
 
