@@ -14,7 +14,7 @@ from tallystar.llm.batches import binary_array, bounds_of, flat_bytes
 ID_TYPE = np.dtype("<u4")
 PORTION_BYTES = 2 << 20
 
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 2048
 _SPACE, _LINE_FEED = b" \n"
 
