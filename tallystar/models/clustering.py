@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.breaks import best_splits, centre_of
-from tallystar.operators.histogram import histograms_of
+from tallystar.operators.histogram import SingleHistogram
 from tallystar.operators.lloyd import MAX_ITERATIONS, settle
 from tallystar.operators.sizing import local_rows
 from tallystar.plans.rollups import customer_totals
@@ -33,13 +33,14 @@ def customer_segments(spark: SparkSession, source: str, target: str | None = Non
     one or two distinct totals.
     """
     totals = stored_totals(Source(spark, source).read(WH_CUSTOMER_ORDER))
-    splits = best_splits(totals, _SEGMENTS)
+    histogram = SingleHistogram(totals)
+    splits = best_splits(histogram, _SEGMENTS)
     if splits and _SEGMENTS not in splits:
         raise ValueError(f"{len(splits)} distinct totals cannot form {_SEGMENTS} segments")
     centres = None
     if splits:
         start = [centre_of(cluster) for cluster in splits[_SEGMENTS]]
-        centres = settle(totals, histograms_of(totals), start).first().centres
+        centres = settle(histogram, start)
 
     segments = with_segments(totals.withColumn("centres", F.lit(centres).cast("array<double>")))
     # Three rows at most; in one file they keep their order.
@@ -57,7 +58,7 @@ def segment_count_selection(spark: SparkSession, source: str, most: int = 8) ->
     totals = stored_totals(Source(spark, source).read(WH_CUSTOMER_ORDER))
     rows = [
         (k, number, cluster.size, cluster.low, centre_of(cluster), cluster.high, cluster.scatter)
-        for k, clusters in best_splits(totals, most).items()
+        for k, clusters in best_splits(SingleHistogram(totals), most).items()
         for number, cluster in enumerate(clusters, start=1)
         if k > 1
     ]

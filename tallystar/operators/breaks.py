@@ -14,25 +14,16 @@ from itertools import pairwise
 from math import fsum
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from tallystar.operators.histogram import BINS, Bin, histograms_of, sharpen
-from tallystar.operators.sizing import local_rows
+from tallystar.operators.histogram import Bin, SingleHistogram
 
 _COST_OVER_SCATTER = 400
 _BINS_SHARPENED_PER_PASS = 64
 
 
-def best_splits(values: DataFrame, most: int) -> dict[int, list[Bin]]:
-    """For each k up to `most`, or the number of distinct values: k ascending clusters, as bins.
-
-    `values` is a stored table with a single `cohort`, so one histogram is held at a time.
-    """
-    cohort_type = values.schema["cohort"].dataType.simpleString()
-    columns = f"cohort {cohort_type}, bins {BINS}, chosen {BINS}"
-    histograms = histograms_of(values)
-    while histogram := histograms.first():
-        bins = [Bin(*fields) for fields in histogram.bins]
+def best_splits(histogram: SingleHistogram, most: int) -> dict[int, list[Bin]]:
+    """For each k up to `most`, or the number of distinct values: k ascending clusters, as bins."""
+    while bins := histogram.bins:
         splits = _split_bins(bins, min(most, len(bins)))
         scatter = fsum(bin_.scatter for bin_ in bins)
         cost = fsum(cluster.scatter for cluster in splits[max(splits)])
@@ -40,8 +31,7 @@ def best_splits(values: DataFrame, most: int) -> dict[int, list[Bin]]:
         if not wide or (len(bins) > most and scatter * _COST_OVER_SCATTER <= cost - scatter):
             return splits
         wide.sort(key=lambda bin_: bin_.scatter)
-        choice = (histogram.cohort, bins, wide[-_BINS_SHARPENED_PER_PASS:])
-        histograms = sharpen(values, local_rows(values.sparkSession, [choice], columns))
+        histogram.sharpen(wide[-_BINS_SHARPENED_PER_PASS:])
     return {}
 
 

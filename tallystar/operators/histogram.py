@@ -6,6 +6,7 @@ sums and edges of every bin are exact. A cohort's histogram is one row, `bins` i
 so there may be any number of cohorts.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.money import stable_total
 from tallystar.operators.joins import lookup
+from tallystar.operators.sizing import local_rows
 
 BINS = "array<struct<low: double, high: double, size: long, total: double, scatter: double>>"
 
@@ -56,6 +58,22 @@ def sharpen(values: DataFrame, histograms: DataFrame) -> DataFrame:
     return _gathered(finer.union(untouched))
 
 
+class SingleHistogram:
+    """The `bins` of a stored table with just one cohort, held locally between the passes."""
+
+    def __init__(self, values: DataFrame):
+        self._values = values.withColumn("cohort", F.lit(0))
+        self._fetch(histograms_of(self._values))
+
+    def sharpen(self, chosen: Collection[Bin]) -> None:
+        columns = f"cohort int, bins {BINS}, chosen {BINS}"
+        choice = local_rows(self._values.sparkSession, [(0, self.bins, list(chosen))], columns)
+        self._fetch(sharpen(self._values, choice))
+
+    def _fetch(self, histograms: DataFrame) -> None:
+        self.bins = [Bin(*fields) for row in histograms.collect() for fields in row.bins]
+
+
 def _binned(values: DataFrame, *bin_key: Column | str) -> DataFrame:
     summary = F.struct(
         F.min("value").alias("low"),

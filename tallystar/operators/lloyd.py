@@ -4,7 +4,7 @@ In one dimension an iteration needs only the count and sum of the values below e
 two centres. A histogram answers that exactly unless the cut falls inside a bin. So the iterations
 are traced on the histogram, the bins that a cut fell into are sharpened in one Spark pass, and the
 trace is repeated until no cut touches a bin. That last trace is the plain algorithm's own, at the
-price of a handful of passes instead of one per iteration. Each cohort is traced on an executor.
+price of a handful of passes instead of one per iteration.
 """
 
 from bisect import bisect_right
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.histogram import BINS, Bin, histograms_of, sharpen
+from tallystar.operators.histogram import BINS, Bin, SingleHistogram, histograms_of, sharpen
 from tallystar.session import expose_library
 from tallystar.sources.scratch import materialize
 
@@ -36,14 +36,8 @@ def three_means(values: DataFrame) -> DataFrame:
     """Per `cohort` of a stored table, the three ascending `centres` of its `value` column.
 
     Centres start at the minimum, mean and maximum. A centre without values stays where it is.
+    Each cohort is traced on an executor, so there may be any number of them.
     """
-    return settle(values, histograms_of(values))
-
-
-def settle(
-    values: DataFrame, histograms: DataFrame, start: Sequence[float] | None = None
-) -> DataFrame:
-    """Per cohort, the `centres` at which Lloyd's iterations end, from `start` if it is given."""
     expose_library(values.sparkSession)
     cohort = values.schema["cohort"].dataType.simpleString()
     schema = f"cohort {cohort}, bins {BINS}, chosen {BINS}, centres array<double>"
@@ -51,11 +45,11 @@ def settle(
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             cohorts = ([Bin(**fields) for fields in bins.as_py()] for bins in batch["bins"])
-            centres, cut = zip(*(_trace(bins, start or _spread_start(bins)) for bins in cohorts))
+            centres, cut = zip(*(_trace(bins, _spread_start(bins)) for bins in cohorts))
             traced = batch.append_column("chosen", pa.array(map(sorted, cut), batch["bins"].type))
             yield traced.append_column("centres", pa.array(centres))
 
-    settled = []
+    settled, histograms = [], histograms_of(values)
     while True:
         typed = histograms.withColumn("bins", F.col("bins").cast(BINS))
         traced = materialize(typed.mapInArrow(trace, schema))
@@ -66,6 +60,15 @@ def settle(
         histograms = sharpen(values, unsettled)
 
 
+def settle(histogram: SingleHistogram, start: Sequence[float]) -> list[float]:
+    """The centres at which Lloyd's iterations end when they begin at `start`."""
+    while True:
+        centres, cut_bins = _trace(histogram.bins, start)
+        if not cut_bins:
+            return centres
+        histogram.sharpen(cut_bins)
+
+
 def _spread_start(bins: Sequence[Bin]) -> list[float]:
     low, high = bins[0].low, bins[-1].high
     mean = sum(map(_exact_total, bins)) / sum(bin_.size for bin_ in bins)
