@@ -128,6 +128,7 @@ def _search(
         "size(vector) AS width",
         "list",
         "visit > 0 AS probe",
+        "list != entry.list AS guest",
         "1 AS size",
         "entry.code",
         "entry.error",
@@ -142,8 +143,9 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _index_entries(index: ProductQuantizer, units: np.ndarray, reach: float) -> pa.Array:
+    """A pair across a border need only be seen from one side, so no vector probes a lower list."""
     lists, codes, errors = index.encode(units)
-    probed = index.probes(units, reach)
+    probed = index.probes(units, reach) & (np.arange(len(index.centroids)) >= lists[:, None])
     fields = {
         "list": lists,
         "code": binary_array(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]),
@@ -156,11 +158,11 @@ def _index_entries(index: ProductQuantizer, units: np.ndarray, reach: float) ->
 def _search_tile(
     tile: pa.Table, index: ProductQuantizer, threshold: float, radius: float
 ) -> pa.Table:
-    """A pair is judged once: by its smaller node, in the list of the larger."""
+    """A pair is judged once: by the guest from a lower list, or else by its smaller node."""
     tile = tile.take(pc.sort_indices(tile.flatten(), [(name, "ascending") for name in _ORDER]))
     is_probe, copies = tile["probe"].to_numpy(), tile["copies"].to_numpy()
     probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
-    linked = probes[:, None] < targets
+    linked = (probes[:, None] < targets) | tile["guest"].to_numpy()[probes, None]
     if linked.any():
         units = _unit_rows(tile["vector"])
         codes = flat_bytes(tile["code"])[0].reshape(len(tile), -1)[targets]

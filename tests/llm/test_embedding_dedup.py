@@ -54,6 +54,17 @@ def test_recall_against_brute_force_with_a_hot_group_and_borderline_pairs(spark,
     assert (kept == (ids == components)).all()
 
 
+def test_pairs_across_list_borders_count_exactly_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 50)
+    vectors = np.random.default_rng(2).normal(size=(900, 3))
+    table = embeddings(spark, [(number, row, 0) for number, row in enumerate(vectors.tolist())])
+    found = sorted(rows_of(near_duplicate_embeddings(table), "vec_id", "n_links", "component_id"))
+
+    linked = unit(vectors) @ unit(vectors).T >= 0.98
+    first = smallest_reachable(range(900), np.argwhere(linked).tolist())
+    assert found == [(number, linked[number].sum() - 1, first[number]) for number in range(900)]
+
+
 def test_odd_rows_link_with_nothing_and_repeats_with_each_other(spark):
     unusable = [None, [0.0, 0.0], [], [1.0, None], [nan, 1.0], [inf, 1.0]]
     rows = [
