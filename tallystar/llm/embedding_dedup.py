@@ -78,7 +78,8 @@ def near_duplicate_embeddings(
         members = workspace.materialize(counted.distinct())
         originals = members.where("node = original").select("node", "label", "vector", "copies")
         index = _fit_index(originals, max_training_rows)
-        found = workspace.materialize(_search(originals, index, threshold, probe_sigmas))
+        entries = workspace.materialize(_with_entries(originals, index, threshold, probe_sigmas))
+        found = workspace.materialize(_search(entries, index, threshold))
         links = found.where("other IS NOT NULL").select("node", "other")
         results = materialize(_per_member(members, found, connected_components(links, workspace)))
     component = F.coalesce("component", "doc")
@@ -104,37 +105,44 @@ def _fit_index(originals: DataFrame, max_training_rows: int) -> Broadcast:
     return originals.sparkSession.sparkContext.broadcast(quantizer)
 
 
-def _search(
+def _radius(threshold: float) -> float:
+    """How far apart two unit vectors can lie if their cosine reaches the threshold."""
+    return sqrt(2 - 2 * threshold) + _ROUNDING_MARGIN
+
+
+def _with_entries(
     originals: DataFrame, index: Broadcast, threshold: float, probe_sigmas: float
 ) -> DataFrame:
-    """Per tile, each node's number of `links`, and enough (`node`, `other`) to connect them."""
-    radius = sqrt(2 - 2 * threshold) + _ROUNDING_MARGIN
+    """Each vector with its `entry` in the index, which also names the lists that it probes."""
 
     @F.arrow_udf(_INDEXED)
     def indexed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reach = radius * min(1, probe_sigmas / sqrt(index.value.centroids.shape[1]))
+        reach = _radius(threshold) * min(1, probe_sigmas / sqrt(index.value.centroids.shape[1]))
         for vectors in batches:
             for at in range(0, len(vectors), TILE_ROWS):
                 yield _index_entries(index.value, _unit_rows(vectors[at : at + TILE_ROWS]), reach)
 
+    return originals.withColumn("entry", indexed("vector"))
+
+
+def _search(entries: DataFrame, index: Broadcast, threshold: float) -> DataFrame:
+    """Per tile, each node's number of `links`, and enough (`node`, `other`) to connect them.
+
+    Tiles are laid out without the vectors, so that their copies pass through one shuffle only.
+    """
+
     def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, index.value, threshold, radius)
+        return _search_tile(tile, index.value, threshold)
 
     entry = F.col("entry")
     visits = F.posexplode(F.array_prepend(entry["probes"], entry["list"])).alias("visit", "list")
-    sides = originals.withColumn("entry", indexed("vector")).select("*", visits)
+    sides = entries.select("node", "label", F.size("vector").alias("width"), "entry", visits)
     sides = sides.selectExpr(
-        *originals.columns,
-        "size(vector) AS width",
-        "list",
-        "visit > 0 AS probe",
-        "list != entry.list AS guest",
-        "1 AS size",
-        "entry.code",
-        "entry.error",
+        "node", *_CELL, "visit > 0 AS probe", "list != entry.list AS guest", "1 AS size"
     )
-    tiles = dealt(tiled(sides, _CELL, TILE_ROWS), *_CELL, *TILE)
-    return tiles.groupBy(*_CELL, *TILE).applyInArrow(search, _FINDINGS)
+    contents = entries.select("node", "vector", "copies", "entry.code", "entry.error")
+    tiles = tiled(sides, _CELL, TILE_ROWS).join(contents.hint("merge"), "node")
+    return dealt(tiles, *_CELL, *TILE).groupBy(*_CELL, *TILE).applyInArrow(search, _FINDINGS)
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -155,9 +163,7 @@ def _index_entries(index: ProductQuantizer, units: np.ndarray, reach: float) ->
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _search_tile(
-    tile: pa.Table, index: ProductQuantizer, threshold: float, radius: float
-) -> pa.Table:
+def _search_tile(tile: pa.Table, index: ProductQuantizer, threshold: float) -> pa.Table:
     """A pair is judged once: by the guest from a lower list, or else by its smaller node."""
     tile = tile.take(pc.sort_indices(tile.flatten(), [(name, "ascending") for name in _ORDER]))
     is_probe, copies = tile["probe"].to_numpy(), tile["copies"].to_numpy()
@@ -168,7 +174,7 @@ def _search_tile(
         codes = flat_bytes(tile["code"])[0].reshape(len(tile), -1)[targets]
         estimates = index.distances(units[probes], tile["list"][0].as_py(), codes)
         # By the triangle inequality, an estimate is off by at most the error of its code.
-        linked &= estimates <= radius + tile["error"].to_numpy()[targets]
+        linked &= estimates <= _radius(threshold) + tile["error"].to_numpy()[targets]
         rows, columns = linked.any(axis=1), linked.any(axis=0)
         probes, targets, linked = probes[rows], targets[columns], linked[rows][:, columns]
         linked &= units[probes] @ units[targets].T >= threshold
