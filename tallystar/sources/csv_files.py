@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallystar.operators.ordering import with_running_total
 from tallystar.operators.sizing import stored_if_large
 from tallystar.schemas import CSV_LINES
-from tallystar.sources.scratch import materialize
 from tallystar.sources.store import FileFormat
 from tallystar.sources.tables import Source, file_stream
 
@@ -79,9 +78,10 @@ def number_lines(text: DataFrame, last_line_id: int = 0) -> DataFrame:
     """Give freshly scanned lines their `line_no` in the file and `line_id` over all files.
 
     Files count in order of their names. Lines are counted within each split that Spark reads, and
-    only one row per split is put in order, so no file passes through a single task.
+    only one row per split is put in order, so no file passes through a single task. The text is
+    read again rather than copied, so the files must not change while the result is in use.
     """
-    lines = materialize(text.withColumn("serial", F.monotonically_increasing_id()))
+    lines = _with_fixed_splits(text.withColumn("serial", F.monotonically_increasing_id()))
     split = ["file_name", "split_start"]
     in_file = Window.partitionBy("file_name").orderBy("split_start")
     splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
@@ -99,6 +99,15 @@ def number_lines(text: DataFrame, last_line_id: int = 0) -> DataFrame:
     )
 
 
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """`scan` planned once, so that every action and every retried task reads the same splits.
+
+    Spark would otherwise cut the files anew for each action, by the cores it has at that moment.
+    """
+    spark, planned = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema()), spark)
+
+
 def _warn_of_unread_files(source: Source) -> None:
     for name, reason in unread_files(source).items():
         log.warning("no lines are read from %s: %s", source.folder.path(name), reason)

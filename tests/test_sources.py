@@ -2,12 +2,15 @@ import gzip
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
+from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallystar.quality import csv_required_columns
 from tallystar.schemas import WH_TIME, MissingColumnsError
+from tallystar.sources import scratch
 from tallystar.sources.blocks import ORDERS_PER_BLOCK, WIDTH_SETTING, OrderBlocks
 from tallystar.sources.csv_files import read_deliveries
 from tallystar.sources.scratch import Workspace, materialize, new_folder
@@ -154,6 +157,20 @@ def test_lines_of_split_files_are_numbered_in_file_order(spark, tmp_path):
         assert sorted(rows_of(lines)) == csv_rows(files)
 
 
+def test_lines_keep_their_numbers_without_a_copy_of_their_text(spark, tmp_path):
+    inbox, shared = tmp_path / "inbox", tmp_path / "shared"
+    files = {"a.csv": [f"line {number}" for number in range(3000)]}
+    inbox.mkdir()
+    (inbox / "a.csv").write_text("\n".join(files["a.csv"]))
+    small_splits = {"spark.sql.files.maxPartitionBytes": "5000"}
+    with settings(spark, small_splits), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "new_folder", lambda *_: str(shared / uuid4().hex))
+        lines = read_deliveries(Source(spark, str(inbox))).drop("received_at")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
+        assert sorted(rows_of(lines)) == csv_rows(files)
+    assert not any("raw_text" in pq.read_schema(file).names for file in shared.rglob("*.parquet"))
+
+
 def test_no_delivered_file_is_skipped_without_a_word(spark, tmp_path, caplog):
     (tmp_path / "UP.CSV").write_text("CITY")
     (tmp_path / "z.csv.gz").write_bytes(gzip.compress(b"CITY"))
