@@ -24,6 +24,10 @@ _SENTENCE_END = "|".join(
         r":[ \t\r]*+\n(?=[^\p{L}\n]*+Redistribution)",
     ]
 )
+_SPDX_TAG = "SPDX-License-Identifier:"
+# An operand of a tag's expression: after the tag or the last operand, up to an operator.
+_SPDX_OPERAND = rf"((?:{_SPDX_TAG}|\G(?!\A))[\w .+()-]{{1,200}}?) (?:AND|OR) "
+_SPDX_LINE = rf"({_SPDX_TAG}[\w \t.+()*/>-]*+)\r?\n"
 _LIST_MARK = r"^(?:\d{1,2}|[a-z])?$"
 
 
@@ -32,7 +36,8 @@ def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     - `license_sentences`: the identifiers of its legal sentences in order, UNKNOWN for those that
       sound legal but are not known.
-    - `licenses`: the licences whose rules match, in the order of the rules.
+    - `licenses`: the licences whose rules match, in the order of the rules. All that an SPDX
+      expression names count, whether it joins them by AND or by OR.
     - `license`, `license_category`: the most restrictive of them, the earlier rule on a tie. With
       none, `license` is null and the category is "unknown" if there are legal sentences and
       otherwise "none", as for null and empty texts.
@@ -56,11 +61,18 @@ def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 def sentence_identifiers(text: Column) -> Column:
     """An identifier for each sentence of a text; none at all if nothing in it sounds legal."""
-    sentences = F.split(text, _SENTENCE_END)
+    sentences = F.split(_with_tags_apart(text), _SENTENCE_END)
     identifiers = F.array_compact(F.transform(sentences, _identifier))
     return F.when(_sounds_legal(text), identifiers).otherwise(F.array().cast("array<string>"))
 
 
+def _with_tags_apart(text: Column) -> Column:
+    """The text with each licence of an SPDX expression in a sentence of its own."""
+    operands = F.regexp_replace(text, _SPDX_OPERAND, f"$1\n{_SPDX_TAG} ")
+    ended = F.regexp_replace(operands, _SPDX_LINE, "$1.\n")
+    return F.when(text.contains(_SPDX_TAG), ended).otherwise(text)
+
+
 def _sounds_legal(text: Column) -> Column:
     cues = F.array(*map(F.lit, CUES))
     return let(F.lower(text), lambda lowered: F.exists(cues, lambda cue: lowered.contains(cue)))
@@ -69,6 +81,7 @@ def _sounds_legal(text: Column) -> Column:
 def _normalised(sentence: Column) -> Column:
     spelt = F.replace(F.lower(sentence), F.lit("licence"), F.lit("license"))
     spelt = F.replace(spelt, F.lit("©"), F.lit(" copyright "))
+    spelt = F.regexp_replace(spelt, r"\+(?<=\d\+)", " or later ")
     return F.trim(F.regexp_replace(spelt, r"[^\p{L}\p{N}]+", " "))
 
 

@@ -91,3 +91,17 @@ def test_a_scan_needs_neither_python_nor_a_shuffle_nor_rows(spark):
     plan = final_plan(scan_licenses(spark.range(2).selectExpr("string(id) AS text")))
     assert "Python" not in plan and "Exchange" not in plan
     assert scan_licenses(documents(spark, [])).isEmpty()
+
+
+def test_every_license_of_an_spdx_expression_counts(spark):
+    expected = {
+        "MIT AND GPL-3.0-only": (["GPL-3.0-only", "MIT"], "copyleft"),
+        "(MIT OR Apache-2.0) AND MPL-2.0": (["Apache-2.0", "MIT", "MPL-2.0"], "weak_copyleft"),
+        "GPL-2.0+ WITH Linux-syscall-note OR ISC": (["GPL-2.0-or-later", "ISC"], "copyleft"),
+        "MIT\nimport os": (["MIT"], "permissive"),
+        "ISC\nREAD THIS OR GPL-3.0 TOOLS BREAK": (["ISC"], "permissive"),
+        "GPL-2.0\nNeeds Python 3 or later": (["GPL-2.0-only"], "copyleft"),
+    }
+    texts = [f"# SPDX-License-Identifier: {expression}" for expression in expected]
+    scanned = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [(row.licenses, row.license_category) for row in scanned] == list(expected.values())
