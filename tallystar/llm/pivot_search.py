@@ -6,19 +6,20 @@ Candidates are scored in the order of their bounds until none can enter the top
 and Vidal, 1994). The more clustered the vectors are, the more of them that spares.
 """
 
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.frames import column, dealt, each_of, one_of
-from tallystar.llm.vectors import is_finite, matrix, squared_norm
+from tallystar.llm.frames import column, dealt, each_of, one_of, shuffle_partitions
+from tallystar.llm.vectors import block_rows, extent, is_finite, matrix, squared_norm
 from tallystar.session import expose_library
 
 _TILE = ["query_block", "candidate_block"]
 _MATCHES = "query_id long, version long, vec_id long, score long"
+_LEAST_QUERY_ROWS, _LEAST_CANDIDATE_ROWS = 1024, 4096
 _LARGEST_SQUARED_NORM = 9e18
 _ROUNDING_MARGIN = 1e-9
 
@@ -76,8 +77,8 @@ def top_k_inner_products(
     *,
     scale: int = 1024,
     pivots: int = 32,
-    query_block_rows: int = 1024,
-    candidate_block_rows: int = 4096,
+    query_block_rows: int | None = None,
+    candidate_block_rows: int | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -85,7 +86,8 @@ def top_k_inner_products(
 
     Every component x becomes floor(scale * x), so scores are exact integers. Ties go to the smaller
     id, and a query never finds its own id. Both sides are cut into blocks by hash and each task
-    searches one block of candidates for one block of queries, so neither side is broadcast.
+    searches one block of candidates for one block of queries, so neither side is broadcast. Unless
+    their sizes are given, blocks grow with the input as far as memory allows.
 
     Rows take no part if their id or vector is null, a component is null or not finite, or the
     vector is so long that scores could overflow 64 bits. Shorter vectors are filled up with zeros.
@@ -97,8 +99,13 @@ def top_k_inner_products(
     expose_library(queries.sparkSession)
     asked = _integer_vectors(queries, column(id_column), column(vector_column), scale)
     offered = _integer_vectors(candidates, column(id_column), column(vector_column), scale)
-    query_blocks = max(1, ceil(queries.count() / query_block_rows))
-    candidate_blocks = max(1, ceil(candidates.count() / candidate_block_rows))
+    query_count, query_width = extent(queries, column(vector_column))
+    candidate_count, candidate_width = extent(candidates, column(vector_column))
+    query_rows, candidate_rows = tile_shape(
+        query_count * candidate_count, max(query_width, candidate_width), shuffle_partitions(asked)
+    )
+    query_blocks = max(1, ceil(query_count / (query_block_rows or query_rows)))
+    candidate_blocks = max(1, ceil(candidate_count / (candidate_block_rows or candidate_rows)))
     asked = asked.withColumns(
         {"is_query": F.lit(True), "query_block": one_of(F.lit(query_blocks), "id", "version")}
     ).withColumn("candidate_block", each_of(F.lit(candidate_blocks)))
@@ -119,6 +126,15 @@ def top_k_inner_products(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def tile_shape(pairs: int, width: int, tasks: int) -> tuple[int, int]:
+    """The queries and candidates per tile. Square tiles share out the pairs with fewest copies."""
+    side = sqrt(pairs / tasks)
+    return (
+        block_rows(side, width, _LEAST_QUERY_ROWS),
+        block_rows(side, width, _LEAST_CANDIDATE_ROWS),
+    )
+
+
 def _integer_vectors(rows: DataFrame, row_id: Column, vector: Column, scale: int) -> DataFrame:
     """The distinct usable rows as `id`, `vector`, `copies` and `version`, a hash of the vector."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)

@@ -1,12 +1,16 @@
 """Vector columns: which are usable, and how a task sees them."""
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.batches import flat_lists
 
+BLOCK_COMPONENTS = 1 << 21
+
 
 def is_finite(vector: Column) -> Column:
     """True for a vector that is not null and holds no null, NaN or infinite component."""
@@ -18,6 +22,20 @@ def squared_norm(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
 
 
+def extent(rows: DataFrame, vector: Column) -> tuple[int, int]:
+    """The number of rows, and the length of their longest vector."""
+    count, width = rows.agg(F.count("*"), F.max(F.array_size(vector))).first()
+    return count, width or 0
+
+
+def block_rows(share: float, width: int, least: int) -> int:
+    """The vectors per side of a tile: one task's `share` or `least`, as far as they fit in memory.
+
+    A vector is sent once to every block of the other side, so larger blocks mean fewer copies.
+    """
+    return max(1, min(max(ceil(share), least), BLOCK_COMPONENTS // max(width, 1)))
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
     """The vectors as rows, filled up with zeros to the longest of them or to `width`."""
     values, bounds = flat_lists(vectors)

@@ -2,7 +2,7 @@ from math import floor, inf, isfinite, nan
 
 import numpy as np
 
-from tallystar.llm.pivot_search import PivotTable, top_k_inner_products
+from tallystar.llm.pivot_search import PivotTable, tile_shape, top_k_inner_products
 from tallystar.operators.sizing import local_rows
 from tests.llm.corpora import with_clashing_columns
 from tests.support import rows_of
@@ -61,3 +61,10 @@ def test_bounds_hold_and_spare_most_of_a_clustered_table():
         assert (table.score_bounds(query) >= vectors @ query).all()
         assert table.top(query, 10, -1)[1].tolist() == sorted(vectors @ query, reverse=True)[:10]
     assert table.scored < 0.1 * 20 * 2000
+
+
+def test_tiles_grow_with_the_input_until_memory_bounds_them():
+    assert tile_shape(pairs=0, width=0, tasks=8) == (1024, 4096)
+    assert tile_shape(pairs=10**10, width=64, tasks=100) == (10_000, 10_000)
+    assert tile_shape(pairs=10**14, width=64, tasks=100) == (32_768, 32_768)
+    assert tile_shape(pairs=10**14, width=4096, tasks=100) == (512, 512)
