@@ -1,6 +1,7 @@
 """Near-duplicate embeddings: product quantisation finds candidates, exact cosines decide."""
 
 from collections.abc import Iterator
+from itertools import product
 from math import ceil, sqrt
 
 import numpy as np
@@ -19,20 +20,21 @@ from tallystar.llm.frames import (
     dealt,
     identity,
     salted,
+    shuffle_partitions,
     tiled,
     unpacked,
     with_findings,
     with_totals,
 )
 from tallystar.llm.quantizer import ProductQuantizer
-from tallystar.llm.vectors import is_finite, matrix, squared_norm
+from tallystar.llm.vectors import block_rows, extent, is_finite, matrix, squared_norm
 from tallystar.session import expose_library
 from tallystar.sources.scratch import Workspace, materialize
 
 TILE_ROWS = 1024
 
 _CELL = ["label", "width", "list"]
-_ORDER = ["node.doc", "node.version", "probe"]
+_ORDER = ["node.doc", "node.version"]
 _INDEXED = "struct<list: long, code: binary, error: float, probes: array<long>>"
 _FINDINGS = f"node {NODE}, other {NODE}, links long"
 _SAMPLED_ROWS_PER_LIST = 8
@@ -72,14 +74,14 @@ def near_duplicate_embeddings(
     vectors = embeddings.where(usable & column(id_column).isNotNull()).select(
         F.struct(*keys).alias("node"), label.alias("label"), vector.alias("vector")
     )
-    totals = [F.min("node").alias("original"), F.count("*").alias("copies")]
-    counted = with_totals(salted(vectors, "node"), ["label", "vector"], *totals)
     with Workspace(embeddings.sparkSession) as workspace:
-        members = workspace.materialize(counted.distinct())
-        originals = members.where("node = original").select("node", "label", "vector", "copies")
-        index = _fit_index(originals, max_training_rows)
-        entries = workspace.materialize(_with_entries(originals, index, threshold, probe_sigmas))
-        found = workspace.materialize(_search(entries, index, threshold))
+        members = workspace.materialize(_members(vectors))
+        originals = workspace.materialize(_originals(vectors))
+        count, width = extent(originals, F.col("vector"))
+        index = _fit_index(originals, count, max_training_rows)
+        entries = workspace.materialize(_entries(originals, index, threshold, probe_sigmas))
+        side = block_rows(count / shuffle_partitions(entries), width, TILE_ROWS)
+        found = workspace.materialize(_search(originals, entries, index, threshold, side))
         links = found.where("other IS NOT NULL").select("node", "other")
         results = materialize(_per_member(members, found, connected_components(links, workspace)))
     component = F.coalesce("component", "doc")
@@ -93,14 +95,28 @@ def near_duplicate_embeddings(
     )
 
 
-def _fit_index(originals: DataFrame, max_training_rows: int) -> Broadcast:
+def _originals(vectors: DataFrame) -> DataFrame:
+    """Each distinct vector of a label under its smallest `node`, with its number of `copies`."""
+    totals = [F.min("node").alias("node"), F.count("*").alias("copies")]
+    return vectors.groupBy("label", "vector").agg(*totals)
+
+
+def _members(vectors: DataFrame) -> DataFrame:
+    """Each node with its `original` and their `copies`. A 128-bit hash stands in for the vector."""
+    fingerprint = F.struct("node.version", F.xxhash64(F.lit("second half"), "vector", "label"))
+    nodes = salted(vectors.select("node", fingerprint.alias("fingerprint")), "node")
+    totals = [F.min("node").alias("original"), F.count("*").alias("copies")]
+    return with_totals(nodes, ["fingerprint"], *totals).distinct().drop("fingerprint")
+
+
+def _fit_index(originals: DataFrame, count: int, max_training_rows: int) -> Broadcast:
     """A quantiser with about sqrt(n) / 2 lists, for the median length of the sampled vectors."""
     sample = bounded_sample(originals, max_training_rows, "node").toArrow()["vector"]
     points = np.ones((1, 1))
     if len(sample):
         lengths = pc.list_value_length(sample).to_numpy()
         points = _unit_rows(sample.filter(lengths == np.sort(lengths)[len(lengths) // 2]))
-    lists = ceil(min(sqrt(originals.count()) / 2, len(points) / _SAMPLED_ROWS_PER_LIST))
+    lists = ceil(min(sqrt(count) / 2, len(points) / _SAMPLED_ROWS_PER_LIST))
     quantizer = ProductQuantizer.fit(points, max(lists, 1))
     return originals.sparkSession.sparkContext.broadcast(quantizer)
 
@@ -110,10 +126,10 @@ def _radius(threshold: float) -> float:
     return sqrt(2 - 2 * threshold) + _ROUNDING_MARGIN
 
 
-def _with_entries(
+def _entries(
     originals: DataFrame, index: Broadcast, threshold: float, probe_sigmas: float
 ) -> DataFrame:
-    """Each vector with its `entry` in the index, which also names the lists that it probes."""
+    """Each node with its `entry` in the index, which also names the lists that it probes."""
 
     @F.arrow_udf(_INDEXED)
     def indexed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -122,26 +138,37 @@ def _with_entries(
             for at in range(0, len(vectors), TILE_ROWS):
                 yield _index_entries(index.value, _unit_rows(vectors[at : at + TILE_ROWS]), reach)
 
-    return originals.withColumn("entry", indexed("vector"))
+    width, entry = F.size("vector").alias("width"), indexed("vector").alias("entry")
+    return originals.select("node", "label", width, entry)
 
 
-def _search(entries: DataFrame, index: Broadcast, threshold: float) -> DataFrame:
+def _search(
+    originals: DataFrame, entries: DataFrame, index: Broadcast, threshold: float, side: int
+) -> DataFrame:
     """Per tile, each node's number of `links`, and enough (`node`, `other`) to connect them.
 
-    Tiles are laid out without the vectors, so that their copies pass through one shuffle only.
+    Tiles are laid out without the vectors, so that their copies pass through one shuffle only, and
+    a vector that is both probe and target of a tile goes there once.
     """
+    step = TILE_ROWS
 
     def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, index.value, threshold)
+        return _search_tile(tile, index.value, threshold, step)
 
     entry = F.col("entry")
     visits = F.posexplode(F.array_prepend(entry["probes"], entry["list"])).alias("visit", "list")
-    sides = entries.select("node", "label", F.size("vector").alias("width"), "entry", visits)
-    sides = sides.selectExpr(
-        "node", *_CELL, "visit > 0 AS probe", "list != entry.list AS guest", "1 AS size"
+    sides = entries.select("*", visits).selectExpr(
+        "node", *_CELL, "visit > 0 AS probe", "1 AS size"
+    )
+    roles = [F.bool_or("probe").alias("probe"), F.bool_or(~F.col("probe")).alias("target")]
+    places = tiled(sides, _CELL, side).repartition("node").groupBy("node", *_CELL, *TILE)
+    tiles = (
+        places.agg(*roles)
+        .join(entries.select("node", "entry").hint("merge"), "node")
+        .join(originals.select("node", "vector", "copies").hint("merge"), "node")
+        .selectExpr("*", "list != entry.list AS guest", "entry.code", "entry.error")
+        .drop("entry")
     )
-    contents = entries.select("node", "vector", "copies", "entry.code", "entry.error")
-    tiles = tiled(sides, _CELL, TILE_ROWS).join(contents.hint("merge"), "node")
     return dealt(tiles, *_CELL, *TILE).groupBy(*_CELL, *TILE).applyInArrow(search, _FINDINGS)
 
 
@@ -163,25 +190,39 @@ def _index_entries(index: ProductQuantizer, units: np.ndarray, reach: float) ->
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _search_tile(tile: pa.Table, index: ProductQuantizer, threshold: float) -> pa.Table:
-    """A pair is judged once: by the guest from a lower list, or else by its smaller node."""
+def _linked_blocks(
+    tile: pa.Table, index: ProductQuantizer, threshold: float, step: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Up to `step` probes and targets at a time, and which of their pairs are linked.
+
+    A pair is judged once: by the guest from a lower list, or else by its earlier row.
+    """
+    all_probes, all_targets = (np.flatnonzero(tile[role]) for role in ("probe", "target"))
+    guests, errors = tile["guest"].to_numpy(), tile["error"].to_numpy()
+    units, codes = _unit_rows(tile["vector"]), flat_bytes(tile["code"])[0].reshape(len(tile), -1)
+    for row, col in product(range(0, len(all_probes), step), range(0, len(all_targets), step)):
+        probes, targets = all_probes[row : row + step], all_targets[col : col + step]
+        linked = (probes[:, None] < targets) | guests[probes, None]
+        if linked.any():
+            estimates = index.distances(units[probes], tile["list"][0].as_py(), codes[targets])
+            # By the triangle inequality, an estimate is off by at most the error of its code.
+            linked &= estimates <= _radius(threshold) + errors[targets]
+            rows, columns = linked.any(axis=1), linked.any(axis=0)
+            probes, targets, linked = probes[rows], targets[columns], linked[rows][:, columns]
+            yield probes, targets, linked & (units[probes] @ units[targets].T >= threshold)
+
+
+def _search_tile(tile: pa.Table, index: ProductQuantizer, threshold: float, step: int) -> pa.Table:
     tile = tile.take(pc.sort_indices(tile.flatten(), [(name, "ascending") for name in _ORDER]))
-    is_probe, copies = tile["probe"].to_numpy(), tile["copies"].to_numpy()
-    probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
-    linked = (probes[:, None] < targets) | tile["guest"].to_numpy()[probes, None]
-    if linked.any():
-        units = _unit_rows(tile["vector"])
-        codes = flat_bytes(tile["code"])[0].reshape(len(tile), -1)[targets]
-        estimates = index.distances(units[probes], tile["list"][0].as_py(), codes)
-        # By the triangle inequality, an estimate is off by at most the error of its code.
-        linked &= estimates <= _radius(threshold) + tile["error"].to_numpy()[targets]
-        rows, columns = linked.any(axis=1), linked.any(axis=0)
-        probes, targets, linked = probes[rows], targets[columns], linked[rows][:, columns]
-        linked &= units[probes] @ units[targets].T >= threshold
-    counts = np.zeros(len(tile), np.int64)
-    counts[probes], counts[targets] = linked @ copies[targets], copies[probes] @ linked
-    partners = ((probe, targets[row]) for probe, row in zip(probes, linked) if row.any())
-    nodes, others = spanning_links(np.arange(len(tile)), partners)
+    copies, counts = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+
+    def counted_partners() -> Iterator[tuple[int, np.ndarray]]:
+        for probes, targets, linked in _linked_blocks(tile, index, threshold, step):
+            counts[probes] += linked @ copies[targets]
+            counts[targets] += copies[probes] @ linked
+            yield from ((probe, targets[row]) for probe, row in zip(probes, linked) if row.any())
+
+    nodes, others = spanning_links(np.arange(len(tile)), counted_partners())
     counted = np.flatnonzero(counts)
     return pa.table(
         {

@@ -1,6 +1,7 @@
 from math import inf, nan
 
 import numpy as np
+import pytest
 
 from tallystar.llm import embedding_dedup
 from tallystar.llm.embedding_dedup import near_duplicate_embeddings
@@ -35,6 +36,7 @@ def test_an_estimate_is_off_by_at_most_the_error_of_its_code():
 
 def test_recall_against_brute_force_with_a_hot_group_and_borderline_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 100)
+    monkeypatch.setattr("tallystar.llm.vectors.BLOCK_COMPONENTS", 64 * 100)
     rng = np.random.default_rng(1)
     origins = np.r_[np.zeros(400, int), np.arange(400).repeat(2)]
     vectors = unit(rng.normal(size=(400, 64)))[origins] + rng.normal(0, 0.0175, (1200, 64))
@@ -54,8 +56,10 @@ def test_recall_against_brute_force_with_a_hot_group_and_borderline_pairs(spark,
     assert (kept == (ids == components)).all()
 
 
-def test_pairs_across_list_borders_count_exactly_once(spark, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 50)
+@pytest.mark.parametrize("side, step", [(50, 50), (50, 16), (225, 16)])
+def test_pairs_across_list_borders_count_exactly_once(spark, monkeypatch, side, step):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", step)
+    monkeypatch.setattr("tallystar.llm.vectors.BLOCK_COMPONENTS", 3 * side)
     vectors = np.random.default_rng(2).normal(size=(900, 3))
     table = embeddings(spark, [(number, row, 0) for number, row in enumerate(vectors.tolist())])
     found = sorted(rows_of(near_duplicate_embeddings(table), "vec_id", "n_links", "component_id"))
@@ -81,5 +85,11 @@ def test_odd_rows_link_with_nothing_and_repeats_with_each_other(spark):
     assert_columns_untouched(results)
 
 
+def test_zeros_of_either_sign_make_the_same_vector(spark):
+    table = embeddings(spark, [(1, [0.0, 1.0], 0), (2, [-0.0, 1.0], 0), (3, [0.01, 1.0], 0)])
+    found = sorted(rows_of(near_duplicate_embeddings(table), *RESULT))
+    assert found == [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)]
+
+
 def test_no_vectors(spark):
     assert near_duplicate_embeddings(embeddings(spark, [])).isEmpty()
