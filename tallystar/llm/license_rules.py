@@ -27,7 +27,7 @@ CATEGORIES = (
     "proprietary",
 )
 
-# Every known sentence holds one of these; text without any is ordinary prose.
+# A sentence with one of these sounds legal. Every known sentence holds one, or a granting phrase.
 CUES = (
     "licen",
     "copyright",
@@ -45,10 +45,18 @@ CUES = (
     "cc0",
 )
 
+_UNDER = "(?:licensed|released|distributed|published|available|provided|modify it) under"
+_BOUND_BY = "governed by|subject to"
+
+# The granting phrases in lower-case text that is not normalised, whatever parts their words.
+GRANTING_PHRASE = f"{_UNDER}|{_BOUND_BY}".replace(" ", r"[^\p{L}\p{N}]++")
+
+# Some of these are ordinary words too, so they sound legal only beside a granting phrase.
+SHORT_NAME = r"\b(?:[al]?gpl|apache|bsd|bsl|cc by|epl|expat|isc|mit|mpl)(?:v?\d+)?\b"
+
 _GRANT = (
-    r"(?:(?<!not )(?<!never )(?<!longer )(?<!n t )"
-    r"(?:licensed|released|distributed|published|available|provided|modify it) under"
-    r"|governed by|subject to|^license|spdx license identifier)"
+    rf"(?:(?<!not )(?<!never )(?<!longer )(?<!n t ){_UNDER}"
+    rf"|{_BOUND_BY}|^license|spdx license identifier)"
     r"(?: the terms(?: and conditions)? of)?(?: the| an?)?"
 )
 _BY_THE_FOUNDATION = r"(?: as published by the free software foundation)?(?: either)?"

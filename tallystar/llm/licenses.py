@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.frames import column, let
-from tallystar.llm.license_rules import CATEGORIES, CUES, LAST_RESORT, RULES, SENTENCES, Rule
+from tallystar.llm.license_rules import (
+    CATEGORIES,
+    CUES,
+    GRANTING_PHRASE,
+    LAST_RESORT,
+    RULES,
+    SENTENCES,
+    SHORT_NAME,
+    Rule,
+)
 
 UNKNOWN = "UNKNOWN"
 
@@ -60,10 +69,10 @@ def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def sentence_identifiers(text: Column) -> Column:
-    """An identifier for each sentence of a text; none at all if nothing in it sounds legal."""
+    """An identifier for each sentence of a text; none at all if it cannot hold a notice."""
     sentences = F.split(_with_tags_apart(text), _SENTENCE_END)
     identifiers = F.array_compact(F.transform(sentences, _identifier))
-    return F.when(_sounds_legal(text), identifiers).otherwise(F.array().cast("array<string>"))
+    return F.when(_may_hold_notice(text), identifiers).otherwise(F.array().cast("array<string>"))
 
 
 def _with_tags_apart(text: Column) -> Column:
@@ -73,6 +82,11 @@ def _with_tags_apart(text: Column) -> Column:
     return F.when(text.contains(_SPDX_TAG), ended).otherwise(text)
 
 
+def _may_hold_notice(text: Column) -> Column:
+    """False only where no sentence is known or sounds legal, so that matching can be spared."""
+    return _sounds_legal(text) | F.lower(text).rlike(GRANTING_PHRASE)
+
+
 def _sounds_legal(text: Column) -> Column:
     cues = F.array(*map(F.lit, CUES))
     return let(F.lower(text), lambda lowered: F.exists(cues, lambda cue: lowered.contains(cue)))
@@ -89,10 +103,11 @@ def _identifier(sentence: Column) -> Column:
     """Null for list numbers and empty sentences, which must not interrupt a sequence."""
 
     def identify(words: Column) -> Column:
-        cases = F.when(words.rlike(_LIST_MARK), None).when(~_sounds_legal(sentence), _PROSE)
+        cases = F.when(words.rlike(_LIST_MARK), None).when(~_may_hold_notice(sentence), _PROSE)
         for name, pattern in SENTENCES.items():
             cases = cases.when(words.rlike(rf"\b(?:{pattern})\b"), name)
-        return cases.otherwise(UNKNOWN)
+        legal = _sounds_legal(sentence) | (words.rlike(GRANTING_PHRASE) & words.rlike(SHORT_NAME))
+        return cases.when(legal, UNKNOWN).otherwise(_PROSE)
 
     return let(_normalised(sentence), identify)
 

@@ -1,5 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
+from tallystar.llm import licenses as module
+from tallystar.llm.license_rules import SENTENCES
 from tallystar.llm.licenses import scan_licenses
 from tests.llm.corpora import assert_columns_untouched, documents
 from tests.support import final_plan
@@ -105,3 +108,41 @@ def test_every_license_of_an_spdx_expression_counts(spark):
     texts = [f"# SPDX-License-Identifier: {expression}" for expression in expected]
     scanned = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert [(row.licenses, row.license_category) for row in scanned] == list(expected.values())
+
+
+def test_a_grant_by_short_name_needs_no_legal_word(spark):
+    expected = {
+        "Released under the GNU GPL v3.": (["GPL-3.0-only"], "copyleft"),
+        "Distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+        "Available under the MPL 2.0.": (["MPL-2.0"], "weak_copyleft"),
+        "Released under MIT.": (["MIT"], "permissive"),
+        "Released under the MIT License. Parts are distributed under the GPL v3.": (
+            ["GPL-3.0-only", "MIT"],
+            "copyleft",
+        ),
+        "Published under CC Attribution 4.0.": (["CC-BY-4.0"], "permissive"),
+        "Provided under LGPLv2.1+": (["LGPL-2.1-or-later"], "weak_copyleft"),
+        "Available under the MPL 1.1.": ([], "unknown"),
+        "This is not released under the GPL.": ([], "unknown"),
+        "Times are subject to change. Er kam mit dem Zug.": ([], "none"),
+    }
+    scanned = scan_licenses(documents(spark, list(enumerate(expected)))).collect()
+    assert {row.text: (row.licenses, row.license_category) for row in scanned} == expected
+
+
+def test_sparing_prose_loses_no_grant(spark, monkeypatch):
+    verbs = ("Licensed", "Released", "Distributed", "Published", "Available", "Provided")
+    phrases = [f"{verb} under" for verb in (*verbs, "Modify it")]
+    phrases += ["Governed by", "Subject to the", "Licence:", "SPDX-License-Identifier:"]
+    expected = {
+        gap.join([*phrase.split(), *name.removeprefix("GRANT:").split("-")]): [name]
+        for name in SENTENCES
+        if name.startswith("GRANT:")
+        for phrase in phrases
+        for gap in ((" ",) if "SPDX" in phrase else (" ", " \t", "\r\n * "))
+    }
+    docs = documents(spark, list(enumerate(expected)))
+    spared = {row.text: row.license_sentences for row in scan_licenses(docs).collect()}
+    assert spared == expected
+    monkeypatch.setattr(module, "_may_hold_notice", lambda text: F.lit(True))
+    assert {row.text: row.license_sentences for row in scan_licenses(docs).collect()} == spared
