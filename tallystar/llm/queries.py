@@ -76,14 +76,17 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 def uniform_sharding(spark: SparkSession, source: str) -> DataFrame:
     """Each document's size, checksum and place in 24 shuffled shards of equal row count."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
     content = F.coalesce("text", F.lit("")).cast("binary")
-    records = read_table(spark, source, "documents").select(
+    return shuffle_into_shards(docs, SHARDS).select(
         "doc_id",
         (F.length(content).cast("long") + RECORD_HEADER_BYTES).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(records, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def byte_bpe_round_trip(

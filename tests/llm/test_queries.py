@@ -47,6 +47,19 @@ def test_digests_describe_each_whole_text(spark):
     assert sorted(decoded) == [(doc_id, sha256(text).hexdigest()) for doc_id, text in texts]
 
 
+def test_shard_digests_describe_the_texts_that_arrive(spark, monkeypatch):
+    shuffle = queries.shuffle_into_shards
+
+    def marked(rows, shards):
+        return shuffle(rows, shards).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "shuffle_into_shards", marked)
+    folder = data_folder("sf0.001")
+    _, texts = table_rows(folder, "documents", "SELECT doc_id, encode(text || '!') FROM documents")
+    records = rows_of(queries.uniform_sharding(spark, folder), "doc_id", "size", "text_crc32")
+    assert sorted(records) == [(doc_id, len(text) + 8, crc32(text)) for doc_id, text in texts]
+
+
 def test_toxicity_on_the_held_out_labels(spark):
     folder = data_folder("sf0.1")
     scores = queries.toxicity_scores(spark, folder).collect()
