@@ -1,9 +1,12 @@
 """Removing repeated runs of lines, with built-in Spark functions only.
 
-A chunk ends where a rolling hash over the line hashes has a strict local minimum. A boundary thus
+A chunk ends where a rolling hash over the line hashes has a local minimum. A boundary thus
 depends only on the lines around it, so a passage is cut alike wherever it stands, and boundaries
 are never adjacent, so chunks have several lines (Bjørner, Blass and Gurevich, "Content-dependent
 chunking for differential compression, the local maximum approach", 2010).
+
+Of equal minima the first counts. A run of equal hashes, as identical lines give, has no minimum
+inside, so it is cut at even steps from its own start.
 """
 
 from functools import reduce
@@ -39,9 +42,10 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Remove each chunk of lines whose very bytes occur as an earlier chunk in the corpus.
 
-    The rolling hash covers `window` lines, and a boundary must undercut `radius` hashes on either
-    side, so chunks average 2 * radius + 1 lines. Earlier means a smaller id, or higher up in the
-    same text. A text of one line and a chunk of blank lines always stay.
+    The rolling hash covers `window` lines, and a boundary is the lowest within `radius` hashes on
+    either side, so chunks average 2 * radius + 1 lines; inside a run of identical lines they have
+    radius + 1. Earlier means a smaller id, or higher up in the same text. A text of one line and a
+    chunk of blank lines always stay, as do repeated lines that share their chunk with new ones.
 
     Returns every row with its text cleaned, `n_chunks_removed` and `n_lines_removed`; columns of
     these names are replaced and others kept. Null and empty texts and rows without an id stay as
@@ -107,13 +111,39 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
 def _chunk_ends(rolled: Column, radius: int) -> Column:
     """The number of lines up to the end of each chunk."""
     count = F.size(rolled)
+    lines = F.sort_array(F.concat(_minima(rolled, radius), _steps_in_runs(rolled, radius)))
+    ends = F.filter(F.transform(lines, lambda line: line + 1), lambda end: end + radius < count)
+    return F.array_append(ends, count)
+
+
+def _minima(rolled: Column, radius: int) -> Column:
+    """The lines whose hash is below the `radius` hashes before it and not above those after it."""
+
+    def minimum(value: Column, line: Column) -> Column:
+        lowest = (
+            (value < F.get(rolled, line - step)) & (value <= F.get(rolled, line + step))
+            for step in range(1, radius + 1)
+        )
+        return F.when(reduce(and_, lowest), line)
+
+    return F.array_compact(F.transform(rolled, minimum))
+
+
+def _steps_in_runs(rolled: Column, radius: int) -> Column:
+    """Lines radius + 1 apart inside each run of equal hashes, and at least as far from a minimum."""
+
+    def edges(outwards: int) -> Column:
+        def edge(value: Column, line: Column) -> Column:
+            inner, outer = F.get(rolled, line - outwards), F.get(rolled, line + outwards)
+            return F.when((value == inner) & ~value.eqNullSafe(outer), line)
+
+        return F.array_compact(F.transform(rolled, edge))
 
-    def end(value: Column, line: Column) -> Column:
-        around = (F.get(rolled, line + step) for step in range(-radius, radius + 1) if step)
-        lowest = reduce(and_, (value < other for other in around))
-        return F.when(lowest & (line + radius + 1 < count), line + 1)
+    def steps(first: Column, last: Column) -> Column:
+        lines = F.sequence(first, last, F.lit(radius + 1))
+        return F.filter(lines, lambda line: (line > first) & (line + radius <= last))
 
-    return F.array_append(F.array_compact(F.transform(rolled, end)), count)
+    return F.flatten(F.zip_with(edges(-1), edges(1), steps))
 
 
 def _suspects(chunks: DataFrame) -> DataFrame:

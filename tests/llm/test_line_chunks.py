@@ -66,5 +66,25 @@ def test_only_later_chunks_with_equal_bytes_go(spark, chunked, monkeypatch, coll
     assert plans and not any(word in plan for plan in plans for word in ("Python", "InArrow"))
 
 
+def test_a_run_of_identical_lines_loses_its_inner_repeats(spark):
+    texts = [
+        "\n".join([*[f"head {n}"] * (n % 2), *[f"again {n}"] * (500 + n), *[f"tail {n}"] * (n % 3)])
+        for n in range(24)
+    ]
+    for row in remove_repeated_chunks(documents(spark, list(enumerate(texts)))).collect():
+        before, after = texts[row.doc_id].split("\n"), row.text.split("\n")
+        assert after.count(f"again {row.doc_id}") <= 9
+        assert list(dict.fromkeys(after)) == list(dict.fromkeys(before))
+        assert len(after) + row.n_lines_removed == len(before)
+
+
+def test_repeated_runs_of_any_length_are_cut_into_short_chunks_of_several_lines(spark):
+    texts = ["\n".join(([f"again {n}"] * (n % 8 + 1) + ["break"]) * 30) for n in range(80)]
+    docs = documents(spark, list(enumerate(texts)))
+    for text, chunks in rows_of(docs.select("text", line_chunks(F.col("text")))):
+        assert "\n".join(chunks) == text
+        assert all(1 <= chunk.count("\n") < 10 for chunk in chunks)
+
+
 def test_no_documents(spark):
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
