@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallystar.llm.frames import packed, unpacked
 from tallystar.llm.line_chunks import remove_repeated_chunks
 from tallystar.llm.minhash import drop_near_duplicates
-from tallystar.llm.queries import packing_plan, read_table, toxicity_model
+from tallystar.llm.queries import packed_pieces, read_table, toxicity_model
 from tallystar.llm.suffix_dedup import remove_repeated_substrings
 from tallystar.sources.scratch import Workspace, materialize
 
@@ -40,8 +40,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 4096 tokens."""
-    return packing_plan(docs)
+    """Tokenize the documents and place their pieces, ids included, in sequences of 4096 tokens."""
+    return packed_pieces(docs)
 
 
 STAGES = [

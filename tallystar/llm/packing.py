@@ -79,18 +79,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, group_size: int = 16_384) -
     groups = max(1, ceil(numbered.count() / group_size))
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        group = group.sort_by("number")
-        lengths = group["length"].to_numpy()
+        by_number = np.argsort(group["number"].to_numpy())
+        lengths = group["length"].to_numpy()[by_number]
         if lengths.min() < 0 or lengths.max() > capacity:
             raise ValueError(f"lengths must lie between 0 and {capacity}")
         bins = pack_lengths(lengths, capacity)
         order = np.argsort(bins, kind="stable")
         sequences, reached = run_bounds(bins[order]), bounds_of(lengths[order])
+        # The places are put in the rows' order, since reordering the rows would copy all their ids.
+        as_given = np.argsort(by_number[order])
         return pa.table(
             {
-                "row": group["row"].take(order),
-                "sequence_id": bins[order] * groups + key[0].as_py(),
-                "offset": reached[:-1] - reached[sequences[owners_of(sequences)]],
+                "row": group["row"],
+                "sequence_id": (bins[order] * groups + key[0].as_py())[as_given],
+                "offset": (reached[:-1] - reached[sequences[owners_of(sequences)]])[as_given],
             }
         )
 

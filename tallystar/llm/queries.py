@@ -63,15 +63,16 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
 def sequence_packing(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The place of every piece of every document in sequences of 4096 tokens."""
-    return packing_plan(read_table(spark, source, "documents"), tokenizer_dir)
+    """The place and checksum of every piece of every document in sequences of 4096 tokens."""
+    packed = packed_pieces(read_table(spark, source, "documents"), tokenizer_dir)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of `docs`. A checksum stands for the ids, which thus are not shuffled."""
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `docs` with their token ids and places, ready for `assemble_sequences`."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def uniform_sharding(spark: SparkSession, source: str) -> DataFrame:

@@ -9,9 +9,12 @@ import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallystar.llm import queries, sql
+from tallystar.llm.packing import assemble_sequences
+from tallystar.llm.tokens import tokenizer_file
 from tallystar.operators.sizing import local_rows
 from tests.llm.corpora import assert_columns_untouched, documents, edited, odd_rows, prose
 from tests.support import data_folder, rows_of
@@ -60,6 +63,32 @@ def test_shard_digests_describe_the_texts_that_arrive(spark, monkeypatch):
     assert sorted(records) == [(doc_id, len(text) + 8, crc32(text)) for doc_id, text in texts]
 
 
+def test_the_last_stage_gives_sequences_that_hold_every_token(spark):
+    folder = data_folder("sf0.001")
+    docs = queries.read_table(spark, folder, "documents")
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder)
+    sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
+    found = {}
+    for piece in sorted(packed.collect(), key=lambda row: row.piece):
+        ids = np.frombuffer(sequences[piece.sequence_id], "<i4")[piece.offset :][: piece.length]
+        found.setdefault(piece.doc_id, []).extend(ids.tolist())
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json", None)))
+    assert found == {
+        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, queries.END_OF_DOCUMENT]
+        for doc_id, text in rows_of(docs, "doc_id", "text")
+    }
+
+
+def test_piece_digests_describe_the_ids_that_were_packed(spark, monkeypatch):
+    def swapped(pieces, capacity):
+        return pieces.withColumn("ids", F.lit(b"packed"))
+
+    monkeypatch.setattr(queries, "pack_pieces", swapped)
+    result = queries.sequence_packing(spark, data_folder("sf0.001"))
+    assert "ids" not in result.columns
+    assert {row.ids_crc32 for row in result.collect()} == {crc32(b"packed")}
+
+
 def test_toxicity_on_the_held_out_labels(spark):
     folder = data_folder("sf0.1")
     scores = queries.toxicity_scores(spark, folder).collect()
