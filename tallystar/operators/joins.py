@@ -1,12 +1,16 @@
 """Joining and co-locating rows in ways that survive hot keys."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.sizing import is_small, local_rows
 
+TASK_SIZE_SETTING = "spark.tallystar.rowsPerTask"
+ROWS_PER_TASK = 250_000
+
 _SAMPLE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 16
 _HOT_ABOVE_PIECES = 4
@@ -66,10 +70,23 @@ def lookup(
 def colocate(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Shuffle once by `key`, so that all later groupings that include it need no shuffle.
 
+    Those groupings hold their hash tables in the same task, at many times the compressed size by
+    which Spark merges partitions. So the number of tasks is fixed here, from a sample: enough to
+    use every core, and to give each at most about as many rows as TASK_SIZE_SETTING says.
+
     If a key is hot, or the rows are too few to be worth that check, they are left as they are, and
     each grouping reduces before it shuffles.
     """
-    return rows if is_small(rows) or hot_keys(rows, key) else rows.repartition(*key)
+    if is_small(rows):
+        return rows
+    totals = "coalesce(sum(count), 0)", f"count_if(pieces > {_HOT_ABOVE_PIECES})"
+    sampled, hot = _sampled_keys(rows, key).selectExpr(*totals).first()
+    if hot:
+        return rows
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(TASK_SIZE_SETTING, str(ROWS_PER_TASK)))
+    tasks = ceil(sampled / _SAMPLE_FRACTION / per_task)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *key)
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[tuple[int, int]]:
@@ -79,9 +96,14 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[tuple[int, int]]:
     four times the partitions, whatever the data. The sample only steers the balance: a key that it
     misses is joined all the same.
     """
+    hot = _sampled_keys(rows, key).where(f"pieces > {_HOT_ABOVE_PIECES}")
+    return [tuple(row) for row in hot.select("key_hash", "pieces").collect()]
+
+
+def _sampled_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per `key_hash` in a sample: its `count` there, and how many `pieces` its rows would fill."""
     all_pieces = _PIECES_PER_PARTITION * rows.sparkSession._jconf.numShufflePartitions()
     sample = rows.select(F.xxhash64(*key).alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy("key_hash").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    pieces = counts.select("key_hash", F.ceil(share * all_pieces).alias("pieces"))
-    return [tuple(row) for row in pieces.where(f"pieces > {_HOT_ABOVE_PIECES}").collect()]
+    return counts.withColumn("pieces", F.ceil(share * all_pieces))

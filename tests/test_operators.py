@@ -75,6 +75,14 @@ def test_colocated_rows_are_shuffled_once_unless_a_key_is_hot(spark, large_data_
     assert colocate(skewed, ["key"]) is skewed
 
 
+@pytest.mark.parametrize("count", [0, 2_000_000, 4_000_000])
+def test_more_colocated_rows_make_more_tasks_not_larger_ones(spark, large_data_plans, count):
+    rows = colocate(spark.range(count).selectExpr("id div 6 AS key"), ["key"])
+    per_task = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == count
+    assert max(per_task, default=0) < 300_000
+
+
 def test_large_inputs_are_numbered_without_a_window_over_their_rows(spark, large_data_plans):
     rows = spark.range(3000).selectExpr("id * 7919 % 3001 AS value", "nullif(id % 9 div 7, 1) AS g")
     with settings(spark, FIXED_PARTITIONS):
