@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import stable_total
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import colocate, lookup
 from tallystar.plans.rollups import order_values
 from tallystar.plans.stars import FACT_CUSTOMER_ORDER, complete_lines_by_order
 from tallystar.sources.blocks import OrderBlocks
@@ -44,7 +44,8 @@ def _restate(batch: DataFrame, store: Store) -> None:
     def split(rows: DataFrame, key: str, how: str) -> DataFrame:
         return lookup(rows, facts.select(key).distinct(), [key], how)
 
-    history = FACT_CUSTOMER_ORDER.merge(split(blocks.read(_SEEN_FACTS), "ordernumber", "left_semi"))
+    seen = split(blocks.read(_SEEN_FACTS), "ordernumber", "left_semi")
+    history = FACT_CUSTOMER_ORDER.merge(colocate(seen, ["ordernumber"]))
     other_orders = split(blocks.read(_ORDER_VALUES), "ordernumber", "left_anti")
     blocks.replace(_ORDER_VALUES, other_orders.unionByName(order_values(history)))
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallystar import jobs, quality, streaming
 from tallystar.jobs import sql as jobs_sql
 from tallystar.jobs.extract import QUARANTINE
+from tallystar.operators.joins import TASK_SIZE_SETTING
 from tallystar.schemas import CSV_LINES, ORDER_LINES, WAREHOUSE, MissingColumnsError, Table
 from tallystar.sources.blocks import ORDERS_PER_BLOCK
 from tallystar.sources.store import Store
@@ -25,6 +26,7 @@ from tests.support import (
     line,
     record,
     rows_of,
+    settings,
     stopping_at,
     write_source,
     write_table,
@@ -280,3 +282,18 @@ def test_huge_and_tiny_amounts_survive_any_batch_cut(spark, tmp_path, target, fi
     inbox.deliver([line(4, sales=5.0)])
     totals = streaming.stream_order_summary(spark, inbox.source, target, files_per_batch)
     assert sorted(rows_of(totals)) == [("Acme", 2, 2000000000005.0), ("Tiny", 1, 4e-13)]
+
+
+def test_large_batches_revalue_orders_in_bounded_tasks(spark, tmp_path, target, large_data_plans):
+    inbox, orders = Inbox(tmp_path), range(10_000)
+    first = [line(order, ordernumber=order, sales=1.0) for order in orders]
+    corrections = [line(10_000 + order, ordernumber=order, sales=2.0) for order in orders]
+    inbox.deliver(first, [*corrections, line(20_000, ordernumber=0, sales=1.0)])
+    with settings(spark, {TASK_SIZE_SETTING: "1000"}):
+        totals = streaming.stream_order_summary(spark, inbox.source, target, files_per_batch=1)
+    assert rows_of(totals) == [("Acme", 10_000, 20_000.0)]
+
+    # All orders lie in one block, so a file holds all that one task grouped.
+    for name in ("seen_order_facts", "live_order_values"):
+        per_file = Store(spark, target).read(name).groupBy("_metadata.file_path").count()
+        assert max(size for _, size in rows_of(per_file)) < 1500, name
