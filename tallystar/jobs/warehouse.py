@@ -1,8 +1,8 @@
 """One load of star tables into the warehouse; the batch and streaming jobs both run it."""
 
 from collections.abc import Mapping
-from contextlib import nullcontext
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -61,7 +61,10 @@ class WarehouseLoad:
         self.store = store
         self._source = source
         self._incoming = dict(incoming or {})
+        self._passed = set(self._incoming)
         self._workspace = Workspace(store.spark)
+        self._export_blocks: OrderBlocks | None = None
+        self._export_blocks_lock = Lock()
         self._blocks: dict[Table, OrderBlocks] = {}
         self._loaded: set[Table] = set()
 
@@ -105,10 +108,15 @@ class WarehouseLoad:
     def load(self, table: Table) -> None:
         """Write one merged table and its reject log."""
         checked = self.checked(table)
-        needs_joins = table in (WH_CUSTOMER_ORDER, WH_SALES_FACT)
-        with cached(checked) if needs_joins else nullcontext():
-            merge = partial(self._merge, table, checked.where("reason IS NULL"))
-            run_together(self.store.spark, [merge, partial(self.log_rejects, table, checked)])
+        merge = partial(self._merge, table, checked.where("reason IS NULL"))
+        log_rejects = partial(self.log_rejects, table, checked)
+        if table in (WH_CUSTOMER_ORDER, WH_SALES_FACT):
+            # Side by side, both writes would find the cache empty and each run the check's joins.
+            with cached(checked):
+                log_rejects()
+                merge()
+        else:
+            run_together(self.store.spark, [merge, log_rejects])
         self._loaded.add(table)
 
     def checked(self, table: Table) -> DataFrame:
@@ -116,8 +124,8 @@ class WarehouseLoad:
         star = FED_BY[table]
         rows = self._star(star)
         if table is WH_CUSTOMER_ORDER:
-            stored = self.starting_rows(table)
-            return admission.check_orders(rows, self._claims(), stored, self._scan(star))
+            customers, stored = self._known(WH_CUSTOMER), self.starting_rows(table)
+            return admission.check_orders(rows, self._claims(), customers, stored, self._scan(star))
         if table is WH_SALES_FACT:
             orders, products = self._known_orders(), self._known(WH_PRODUCT)
             return admission.check_sales(rows, orders, products, self._scan(star))
@@ -130,14 +138,31 @@ class WarehouseLoad:
         self.store.replace(reject_log(table), admission.rejected(checked))
 
     def blocks(self, table: Table) -> OrderBlocks:
-        """The blocks of a fact table that this load rewrites: all, if it has none yet."""
+        """The blocks of a fact table that this load rewrites.
+
+        A table that has none yet is rewritten whole, so the blocks of its stored rows only matter
+        for whether there are more than a few.
+        """
         if table not in self._blocks:
-            orders = self._scan(FED_BY[table]).select("ordernumber")
-            if not self.store.is_partitioned(table.name):
-                orders = orders.union(self.current(table).select("order_number"))
-            self._blocks[table] = OrderBlocks.touched_by(self.store, orders)
+            blocks = self.incoming_blocks(FED_BY[table])
+            if blocks.are_few and not self.store.is_partitioned(table.name):
+                stored = self.current(table).selectExpr("order_number AS ordernumber")
+                blocks = blocks.including(stored)
+            self._blocks[table] = blocks
         return self._blocks[table]
 
+    def incoming_blocks(self, facts: StarTable) -> OrderBlocks:
+        """The blocks of a star's incoming facts.
+
+        Every line is in each of the fact tables built from the export, so one look serves them all.
+        """
+        if facts in self._passed or is_published(self._source, facts):
+            return OrderBlocks.touched_by(self.store, self._scan(facts))
+        with self._export_blocks_lock:
+            if self._export_blocks is None:
+                self._export_blocks = OrderBlocks.touched_by(self.store, self._scan(facts))
+        return self._export_blocks
+
     def _merge(self, table: Table, accepted: DataFrame) -> None:
         offered = accepted.select(*FED_BY[table].columns, "first_line_id")
         renamed = offered.toDF(*table.columns, "first_line_id")
@@ -183,8 +208,10 @@ class WarehouseLoad:
         keys = self._stored(WH_CUSTOMER_ORDER, touched_by=WH_SALES_FACT).select("order_number")
         if WH_CUSTOMER_ORDER in self._loaded:
             return keys
-        return keys.union(self._claims().where("known").select("ordernumber")).distinct()
+        claims = admission.mark_known(self._claims(), self._known(WH_CUSTOMER))
+        return keys.union(claims.where("known").select("ordernumber")).distinct()
 
     def _claims(self) -> DataFrame:
-        facts = self._scan(stars.FACT_CUSTOMER_ORDER)
-        return admission.order_claims(facts, self._known(WH_CUSTOMER))
+        """Stored if large, so that their joins look for hot keys in them and not in all facts."""
+        claims = admission.order_claims(self._scan(stars.FACT_CUSTOMER_ORDER))
+        return claims if is_small(claims) else self._workspace.materialize(claims)

@@ -31,34 +31,43 @@ def complete_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return first.where("complete").select(*key)
 
 
-def order_claims(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per order and customer of the complete order facts: the first line, and if it is `known`.
+def order_claims(facts: DataFrame) -> DataFrame:
+    """Per order and customer of the complete order facts: the first line.
 
     An order has several facts, so the customer checks run on these far fewer rows. Repeats among
     the facts do not matter.
     """
-    claims = (
+    return (
         facts.where(_null_value(facts).isNull())
         .groupBy("ordernumber", "customername")
         .agg(F.min("first_line_id").alias("first_line_id"))
     )
+
+
+def mark_known(claims: DataFrame, customers: DataFrame) -> DataFrame:
+    """The claims with `known`, which is true for a known customer and otherwise null."""
     known = customers.selectExpr("customer_name AS customername", "true AS known")
-    return lookup(claims, known, ["customername"], "left", keys_from=facts)
+    return lookup(claims, known, ["customername"], "left")
 
 
 def check_orders(
-    facts: DataFrame, claims: DataFrame, stored_orders: DataFrame, keys_from: DataFrame
+    facts: DataFrame,
+    claims: DataFrame,
+    customers: DataFrame,
+    stored_orders: DataFrame,
+    keys_from: DataFrame,
 ) -> DataFrame:
     """Order facts must be complete and name a known customer who owns the order.
 
     An order belongs to its stored customer, or else to the first known customer who claims it.
     """
     stored = stored_orders.selectExpr("order_number AS ordernumber", "customer_name AS owner")
-    first_claims = claims.groupBy("ordernumber").agg(
+    marked = mark_known(claims, customers)
+    first_claims = marked.groupBy("ordernumber").agg(
         F.expr("min(first_line_id) FILTER (WHERE known) AS first_claim")
     )
     owners = first_claims.join(stored, "ordernumber", "left")
-    verdicts = lookup(claims, owners, ["ordernumber"], keys_from=keys_from).selectExpr(
+    verdicts = lookup(marked, owners, ["ordernumber"], keys_from=claims).selectExpr(
         "ordernumber",
         "customername",
         """CASE WHEN known IS NULL THEN 'missing_customer'

@@ -39,6 +39,23 @@ class OrderBlocks:
     def __or__(self, other: "OrderBlocks") -> "OrderBlocks":
         return OrderBlocks(self.store, self.numbers | other.numbers)
 
+    @property
+    def are_few(self) -> bool:
+        """Whether every task may write a file to each block, so that rows need not be gathered."""
+        return len(self.numbers) <= _FEW_BLOCKS
+
+    def including(self, rows: DataFrame) -> "OrderBlocks":
+        """These few blocks and those of the rows' `ordernumber`.
+
+        Rows in a known block add nothing. The filter for that is pushed down, so files that lie
+        within one are passed over by their footers' statistics.
+        """
+        width = _width(self.store)
+        for number in sorted(self.numbers):
+            first, last = number * width, (number + 1) * width - 1
+            rows = rows.where(f"ordernumber IS NULL OR ordernumber NOT BETWEEN {first} AND {last}")
+        return self | OrderBlocks.touched_by(self.store, rows)
+
     def hold(self, order_number: str) -> Column:
         """Whether an order number lies in one of these blocks."""
         return _block(self.store, order_number).isin(sorted(self.numbers))
@@ -59,7 +76,7 @@ class OrderBlocks:
 
     def _gathered(self, rows: DataFrame, block: Column) -> DataFrame:
         """Bring rows of a block together, lest every task write a small file to every block."""
-        if len(self.numbers) <= _FEW_BLOCKS:
+        if self.are_few:
             return rows
         writer = F.pmod(F.xxhash64(*rows.columns), F.lit(_WRITERS_PER_BLOCK))
         spread = rows.withColumns({"_block": block, "_writer": writer})
@@ -68,7 +85,10 @@ class OrderBlocks:
 
 def _block(store: Store, order_number: str) -> Column:
     """The block of an order number. Block numbers wrap around, so they stay bounded."""
+    return F.expr(f"coalesce(pmod({order_number} div {_width(store)}, {MAX_BLOCKS}), 0)")
+
+
+def _width(store: Store) -> int:
     if _WIDTH_NOTE not in store.progress:
         store.note(_WIDTH_NOTE, int(store.spark.conf.get(WIDTH_SETTING, str(ORDERS_PER_BLOCK))))
-    width = store.progress[_WIDTH_NOTE]
-    return F.expr(f"coalesce(pmod({order_number} div {width}, {MAX_BLOCKS}), 0)")
+    return store.progress[_WIDTH_NOTE]
