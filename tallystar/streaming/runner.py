@@ -7,6 +7,7 @@ batch that Spark replays after a stop is applied exactly once.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tallystar.operators.joins import join_on
 from tallystar.operators.sizing import local_rows
 from tallystar.plans.stars import StarTable, export_columns
 from tallystar.schemas import ORDER_LINES, MissingColumnsError
+from tallystar.session import cached
 from tallystar.sources.blocks import OrderBlocks
 from tallystar.sources.columns import SUSPECT_FILE, checked_batch
 from tallystar.sources.scratch import new_folder
@@ -32,10 +34,18 @@ def stream_lines(
     return Source(spark, source).stream(ORDER_LINES, *columns, files_per_batch=files_per_batch)
 
 
-def run_stream(name: str, rows: DataFrame, target: str | None, apply_batch: ApplyBatch) -> Store:
+def run_stream(
+    name: str,
+    rows: DataFrame,
+    target: str | None,
+    apply_batch: ApplyBatch,
+    *,
+    cache_batches: bool = False,
+) -> Store:
     """Apply all that has arrived since the last run with this target, then return its store.
 
-    A file that lacks a column stops the stream before its batch publishes anything.
+    A file that lacks a column stops the stream before its batch publishes anything. With
+    `cache_batches` the search for such files also fills the cache, so a batch is read only once.
     """
     spark = rows.sparkSession
     target = target or new_folder(spark, name)
@@ -51,7 +61,8 @@ def run_stream(name: str, rows: DataFrame, target: str | None, apply_batch: Appl
 
     def check_and_apply(batch: DataFrame, batch_id: int) -> None:
         try:
-            apply_once(checked_batch(batch), batch_id)
+            with cached(batch) if cache_batches else nullcontext():
+                apply_once(checked_batch(batch), batch_id)
         except MissingColumnsError as refusal:
             refusals.append(refusal)
             raise

@@ -21,7 +21,7 @@ from tallystar.plans.stars import (
     StarTable,
 )
 from tallystar.schemas import WH_SALES_FACT, Table
-from tallystar.session import cached, run_together
+from tallystar.session import run_together
 from tallystar.sources.blocks import OrderBlocks
 from tallystar.sources.csv_files import stream_deliveries
 from tallystar.sources.scratch import Workspace
@@ -53,10 +53,10 @@ def stream_load_warehouse(
     lines = stream_lines(spark, source, STAR_TABLES, files_per_batch)
 
     def load(batch: DataFrame, store: Store) -> None:
-        with cached(batch):
-            load_lines(batch, Source(store.spark, source), store, date_format)
+        load_lines(batch, Source(store.spark, source), store, date_format)
 
-    return run_stream("stream_load_warehouse", lines, target, load).read(WH_SALES_FACT.name)
+    store = run_stream("stream_load_warehouse", lines, target, load, cache_batches=True)
+    return store.read(WH_SALES_FACT.name)
 
 
 def stream_daily_refresh(
@@ -126,6 +126,13 @@ class _ContinuedLoad(WarehouseLoad):
         return facts is WH_SALES_FACT
 
 
+class _FirstLoad(_ContinuedLoad):
+    """Loads the first batch. All its facts are new, so their blocks are the `touched` ones."""
+
+    def incoming_blocks(self, facts: StarTable) -> OrderBlocks:
+        return self.touched
+
+
 class _RepeatedLoad(_ContinuedLoad):
     """Loads the `touched` blocks again from their opening rows; all their facts are incoming."""
 
@@ -148,13 +155,15 @@ def _load_new_rows(
         by_order = blocks if "ordernumber" in table.key else None
         return append_unseen(store, table.name, batch_stars[table], table.key, by_order)
 
+    continued = store.has(_WAITING_FACTS) or any(store.has(table.name) for table in batch_stars)
+    start_load = _ContinuedLoad if continued else _FirstLoad
     unseen = run_together(store.spark, (partial(extend, table) for table in batch_stars))
     incoming = dict(zip(batch_stars, unseen))
     if store.has(_WAITING_FACTS):
         # Only a line of its own order can free a fact, so other blocks need not be looked at.
         waiting = blocks.read(_WAITING_FACTS).drop("reason")
         incoming[FACT_SALES] = incoming[FACT_SALES].unionByName(waiting)
-    with _ContinuedLoad(opening, store, incoming, blocks) as load:
+    with start_load(opening, store, incoming, blocks) as load:
         load.load_all()
 
 

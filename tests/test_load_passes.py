@@ -9,14 +9,15 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
-from tallystar import jobs
+from tallystar import jobs, streaming
 from tallystar.jobs.warehouse import WarehouseLoad
 from tallystar.operators import joins
 from tallystar.operators.sizing import local_rows
-from tallystar.schemas import SOURCE_COLUMNS
+from tallystar.schemas import ORDER_LINES, SOURCE_COLUMNS
 from tallystar.sources.blocks import MAX_BLOCKS, ORDERS_PER_BLOCK, OrderBlocks
 from tallystar.sources.store import Store
-from tests.support import assert_full_load, line, recorded_plans, rows_of, write_source
+from tallystar.streaming import warehouse as streamed_warehouse
+from tests.support import assert_full_load, line, recorded_plans, rows_of, write_source, write_table
 
 DAY = date(2024, 1, 15)
 FAR_ORDER = 5 * ORDERS_PER_BLOCK
@@ -63,6 +64,11 @@ def rows_given_to(owner: object, name: str) -> Iterator[list[int]]:
         yield counts
 
 
+def come_from_a_full_cache(rows: DataFrame) -> bool:
+    relation = rows._jdf.queryExecution().withCachedData().collectLeaves().head()
+    return relation.cacheBuilder().isCachedColumnBuffersLoaded()
+
+
 def test_a_load_plans_its_blocks_and_joins_from_few_rows(spark, tmp_path, target, large_data_plans):
     source = write_source(tmp_path, order_lines=PLAIN_LINES, **STORED)
     with (
@@ -79,8 +85,7 @@ def test_a_merge_finds_its_facts_already_checked(spark, tmp_path):
     ready, merge = [], WarehouseLoad._merge
 
     def look_and_merge(load, table, accepted):
-        checked = accepted._jdf.queryExecution().withCachedData().collectLeaves().head()
-        ready.append(checked.cacheBuilder().isCachedColumnBuffersLoaded())
+        ready.append(come_from_a_full_cache(accepted))
         merge(load, table, accepted)
 
     with patch.object(WarehouseLoad, "_merge", look_and_merge):
@@ -130,3 +135,32 @@ def test_a_large_load_takes_nulls_and_repeats(spark, tmp_path, target, large_dat
     twice = write_source(tmp_path / "twice", order_lines=2 * lines, **STORED)
     jobs.load_warehouse(spark, twice, target)
     assert_full_load(Store(spark, target), once)
+
+
+def test_a_stream_reads_a_batch_and_lists_its_blocks_once(spark, tmp_path):
+    ready, load_lines = [], streamed_warehouse.load_lines
+
+    def look_and_load(lines, *arguments):
+        ready.append(come_from_a_full_cache(lines))
+        load_lines(lines, *arguments)
+
+    with (
+        patch.object(streamed_warehouse, "load_lines", look_and_load),
+        rows_given_to(OrderBlocks, "touched_by") as searched,
+    ):
+        streaming.stream_load_warehouse(spark, write_source(tmp_path, order_lines=PLAIN_LINES))
+    assert (ready, sum(searched)) == ([True], len(PLAIN_LINES))
+
+
+def test_a_stream_takes_nulls_and_rewrites_no_block_for_repeats(spark, tmp_path, target):
+    once = write_source(tmp_path / "once", order_lines=ODD_LINES, **STORED)
+    inbox = write_source(tmp_path / "inbox", order_lines=None, **STORED)
+    deliveries = tmp_path / "inbox" / "order_lines.parquet"
+    write_table(deliveries / "1.parquet", ORDER_LINES, 2 * ODD_LINES)
+    streaming.stream_load_warehouse(spark, inbox, target)
+    orders = Store(spark, target).paths("wh_customer_order")
+
+    write_table(deliveries / "2.parquet", ORDER_LINES, [line(99)])
+    streaming.stream_load_warehouse(spark, inbox, target)
+    assert Store(spark, target).paths("wh_customer_order") == orders
+    assert_full_load(Store(spark, target), once)
