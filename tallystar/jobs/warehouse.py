upsert_sales_fact: find known keys without storing their stars

Symptom: Merging the sales of 1.9 million lines read 22.8 million rows and shuffled 377 MB.
Evidence: The order facts and the customer and product dimensions were built, stored and read back only for their keys. That shuffled 1.9 million order facts (67 MB) and sorted every line with its contact data (75 MB in a task).
Fix: A star that the load does not merge is reduced to its keys in the scan, as small exports already did. Stars that are stored anyway are still reused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 958 -> 653 s, shuffle 4.09 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.68 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3846 -> 3045 s, shuffle 31.16 -> 23.08 GB, spill 1.96 -> 1.96 GB, read 21.58 -> 16.29 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 950 -> 668 s, shuffle 4.05 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.71 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -181,10 +181,11 @@ class WarehouseLoad:
         return self._incoming[star]
 
     def _scan(self, star: StarTable) -> DataFrame:
-        """Incoming rows for the steps that repeated keys do not disturb, without a new shuffle."""
-        if star not in self._incoming and self._has_few_lines(star):
-            return scan_star(self._source, star)
-        return self._star(star)
+        """Incoming rows for the steps that repeated keys do not disturb, without a new shuffle.
+
+        A star that is only asked for its keys is read once, so storing it would gain nothing.
+        """
+        return self._incoming[star] if star in self._incoming else scan_star(self._source, star)
 
     def _has_few_lines(self, star: StarTable) -> bool:
         return is_small(scan_star(self._source, star))

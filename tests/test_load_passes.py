@@ -10,14 +10,24 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallystar import jobs, streaming
+from tallystar.jobs import sql
 from tallystar.jobs.warehouse import WarehouseLoad
 from tallystar.operators import joins
 from tallystar.operators.sizing import local_rows
 from tallystar.schemas import ORDER_LINES, SOURCE_COLUMNS
 from tallystar.sources.blocks import MAX_BLOCKS, ORDERS_PER_BLOCK, OrderBlocks
+from tallystar.sources.scratch import Workspace
 from tallystar.sources.store import Store
 from tallystar.streaming import warehouse as streamed_warehouse
-from tests.support import assert_full_load, line, recorded_plans, rows_of, write_source, write_table
+from tests.support import (
+    assert_full_load,
+    assert_matches_sql,
+    line,
+    recorded_plans,
+    rows_of,
+    write_source,
+    write_table,
+)
 
 DAY = date(2024, 1, 15)
 FAR_ORDER = 5 * ORDERS_PER_BLOCK
@@ -164,3 +174,20 @@ def test_a_stream_takes_nulls_and_rewrites_no_block_for_repeats(spark, tmp_path,
     streaming.stream_load_warehouse(spark, inbox, target)
     assert Store(spark, target).paths("wh_customer_order") == orders
     assert_full_load(Store(spark, target), once)
+
+
+def test_a_sales_upsert_stores_only_the_keys_of_other_stars(spark, tmp_path, large_data_plans):
+    with rows_given_to(Workspace, "materialize") as stored:
+        jobs.upsert_sales_fact(spark, write_source(tmp_path, order_lines=PLAIN_LINES))
+    customers, products, claims, sales_facts = 1, 1, 3, 30
+    assert sorted(stored) == [customers, products, claims, sales_facts]
+
+
+@pytest.mark.parametrize("lines", [ODD_LINES, []], ids=["odd", "empty"])
+def test_a_large_upsert_takes_nulls_and_repeats(spark, tmp_path, target, large_data_plans, lines):
+    once = write_source(tmp_path / "once", order_lines=lines, **STORED)
+    twice = write_source(tmp_path / "twice", order_lines=2 * lines, **STORED)
+    assert_matches_sql(jobs.upsert_sales_fact(spark, twice, target), sql.UPSERT_SALES_FACT, once)
+    log = Store(spark, target).read("rejects_sales_fact")
+    shown = ("first_line_id AS line_id", "ordernumber", "productcode", "orderdate", "reason")
+    assert_matches_sql(log.selectExpr(*shown), sql.REJECTS_SALES_FACT, once)
